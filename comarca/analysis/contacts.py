@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from comarca.functions.places import postal_code, province
 from comarca.functions.text import clean_session_id
+from comarca.operators.skew import has_large_group
 from comarca.plans.contacts import ANSWER_KEY
 from comarca.storage.scratch import materialize
 
@@ -32,34 +33,45 @@ def callers_rollup(log: DataFrame) -> DataFrame:
 
 
 def calls(log: DataFrame) -> DataFrame:
-    """One row per call: who called from where and when, and the distinct answers as `route`.
-
-    Repeats collapse per call and answer first, so a token on very many rows only ever gathers its
-    distinct answers.
-    """
-    time = F.col("answered_at")
-    turn = F.struct(time.isNull().alias("undated"), time, "row_id")
-    rows = log.withColumns({"session_id": clean_session_id("sessionid"), "turn": turn})
-    per_answer = (
-        rows.where("session_id IS NOT NULL")
-        .groupBy("session_id", "funnel_q")
-        .agg(
-            *(
-                F.expr(f"min(if({name} IS NULL, NULL, struct(turn, {name}))) AS first_{name}")
-                for name in ("dni", "cp", "funnel_q")
-            ),
-            F.count("*").alias("log_rows"),
-            F.min(time).alias("started_at"),
-            F.max(time).alias("ended_at"),
+    """One row per call: who called from where and when, and the distinct answers as `route`."""
+    rows = (
+        log.withColumn("session_id", clean_session_id("sessionid"))
+        .where("sessionid IS NOT NULL")
+        .selectExpr(
+            "session_id",
+            "struct(answered_at IS NULL AS undated, answered_at, row_id, dni, cp, funnel_q) AS turn",
+            "1L AS log_rows",
+            "answered_at AS ended_at",
         )
     )
-    return per_answer.groupBy("session_id").agg(
-        F.min("first_dni")["dni"].alias("dni"),
-        F.min("first_cp")["cp"].alias("cp"),
+    if has_large_group(rows, ["session_id"]):
+        rows = _deciding_turns(rows)
+    gathered = rows.groupBy("session_id").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        F.sum("log_rows").alias("log_rows"),
+        F.max("ended_at").alias("ended_at"),
+    )
+    return gathered.selectExpr(
+        "session_id",
+        "get(array_compact(turns.dni), 0) AS dni",
+        "get(array_compact(turns.cp), 0) AS cp",
+        "log_rows",
+        "turns[0].answered_at AS started_at",
+        "ended_at",
+        "array_distinct(array_compact(turns.funnel_q)) AS route",
+    )
+
+
+def _deciding_turns(rows: DataFrame) -> DataFrame:
+    """Collapse each call to at most four rows per distinct answer, with the same outcome.
+
+    Only the first row with an answer, with a person and with a code can decide anything.
+    """
+    kind = F.expr("struct(turn.funnel_q, turn.dni IS NULL, turn.cp IS NULL)")
+    return rows.groupBy("session_id", kind).agg(
+        F.min("turn").alias("turn"),
         F.sum("log_rows").alias("log_rows"),
-        F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
-        F.sort_array(F.collect_list("first_funnel_q"))["funnel_q"].alias("route"),
     )
 
 

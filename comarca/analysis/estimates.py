@@ -54,7 +54,7 @@ def rolling_callers(sketches: DataFrame, months: int = 12) -> DataFrame:
 def income_summary(raw: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The income summary with medians whose rank is off by at most one part in `accuracy`."""
     median = F.percentile_approx("amount", 0.5, accuracy)
-    rows = materialize(coded_rows(raw).select(*AREA_YEAR, "amount"))
+    rows = materialize(coded_rows(raw, "amount"))
     observed = rows.where("amount IS NOT NULL")
     fills = observed.groupBy(*NAME_YEAR).agg(median.alias("amount"))
     gaps = rows.where("amount IS NULL").drop("amount").join(fills, NAME_YEAR, "left")

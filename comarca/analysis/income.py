@@ -33,7 +33,7 @@ def year_change(yearly_summary: DataFrame) -> DataFrame:
 
 def section_incomes(raw: DataFrame) -> DataFrame:
     """The median positive amount `income` of every census section and year."""
-    rows = coded_rows(raw, years=None).select(*AREA_YEAR, "seccion", "amount")
+    rows = coded_rows(raw, "seccion", "amount", years=None)
     rows = materialize(rows.where("seccion IS NOT NULL AND amount > 0"))
     return median_by(rows, [*AREA_YEAR, "seccion"], "amount", "income")
 
@@ -62,8 +62,8 @@ def section_inequality(sections: DataFrame) -> DataFrame:
 def median_rollup(raw: DataFrame) -> DataFrame:
     """The exact median section amount per year at every level, never a median of medians."""
     places = LEVELS["district"]
-    rows = coded_rows(raw, years=None).dropna(subset=["distrito", "seccion", "amount"])
-    rows = materialize(rows.select("periodo", province("cp").alias("province"), *places[1:], "amount"))
+    rows = coded_rows(raw, "distrito", "seccion", "amount", years=None).dropna()
+    rows = materialize(rows.drop("seccion")).withColumn("province", province("cp"))
     areas = [
         F.struct(
             F.lit(level).alias("geo_level"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comarca.operators.medians import median_by
 from comarca.operators.skew import salted_join
-from comarca.plans.income import AREA_YEAR, NAME_YEAR, coded_rows, income_summary
+from comarca.plans.income import AREA_YEAR, NAME_YEAR, coded_rows, summarise
 from comarca.storage.scratch import materialize
 
 _LEVELS = ("municipality", "district", "section")
@@ -13,13 +13,13 @@ _LEVELS = ("municipality", "district", "section")
 
 def imputation_shares(raw: DataFrame) -> DataFrame:
     """How many rows behind each median were observed or filled, and the median without fills."""
-    rows = materialize(coded_rows(raw).select(*AREA_YEAR, "amount"))
+    rows = materialize(coded_rows(raw, "amount"))
     counts = rows.groupBy(*AREA_YEAR).agg(
         F.count("amount").alias("observed_rows"), F.expr("count_if(amount IS NULL) AS gaps")
     )
     groups = counts.groupBy(*NAME_YEAR).agg(F.expr("max(observed_rows) > 0 AS has_median"))
     return (
-        income_summary(raw)
+        summarise(rows)
         .join(median_by(rows, AREA_YEAR, "amount", "observed_median"), AREA_YEAR)
         .join(counts, AREA_YEAR)
         .join(groups, NAME_YEAR)
@@ -42,19 +42,18 @@ def level_medians(raw: DataFrame) -> DataFrame:
         .when(F.col("distritos").isNotNull(), "district")
         .otherwise("municipality")
     )
-    rows = materialize(coded_rows(raw).select(*AREA_YEAR, level.alias("level"), "amount"))
+    rows = materialize(coded_rows(raw.withColumn("level", level), "level", "amount"))
     medians = (
         median_by(rows, [*AREA_YEAR, "level"], "amount")
         .groupBy(*AREA_YEAR)
         .agg(*(F.expr(f"max(if(level = '{n}', median, NULL)) AS {n}_median") for n in _LEVELS))
     )
-    return income_summary(raw).join(medians, AREA_YEAR)
+    return summarise(rows).join(medians, AREA_YEAR)
 
 
 def outliers(raw: DataFrame, min_amounts: int = 5, max_deviations: float = 5.0) -> DataFrame:
     """The amounts that lie many median absolute deviations from their area and year's median."""
-    rows = coded_rows(raw, years=None).select("row_id", *AREA_YEAR, "amount")
-    rows = materialize(rows.where("amount IS NOT NULL"))
+    rows = materialize(coded_rows(raw, "row_id", "amount", years=None).dropna())
     enough = rows.groupBy(*AREA_YEAR).count().where(F.col("count") >= min_amounts)
     medians = median_by(rows, AREA_YEAR, "amount", "group_median").join(enough, AREA_YEAR, "semi")
     rows = materialize(salted_join(rows, medians, AREA_YEAR))

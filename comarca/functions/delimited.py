@@ -66,7 +66,8 @@ def split_fields(line: Column, sep: str) -> Column:
 
 def is_overlong(fields: Column, width: Column) -> Column:
     """Whether a field beyond the header's width holds anything."""
-    return F.array_join(F.slice(fields, width + 1, F.size(fields)), "") != ""
+    count = F.size(fields)
+    return (count > width) & (F.array_join(F.slice(fields, width + 1, count), "") != "")
 
 
 def ends_in_quotes(line: Column, sep: str) -> Column:

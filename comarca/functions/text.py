@@ -32,7 +32,7 @@ def strip_label_prefix(label: Column | str, prefix: str) -> Column:
 
 def last_word(text: Column | str) -> Column:
     """What follows the last white space of a stripped text, or all of it."""
-    return F.element_at(F.split(text, SPACE), -1)
+    return F.regexp_replace(text, f"(?s)^.*{SPACE}", "")
 
 
 def clean_session_id(token: Column | str) -> Column:
@@ -40,5 +40,7 @@ def clean_session_id(token: Column | str) -> Column:
 
     The opening, the closing quote and the padding are each removed only where present.
     """
-    unwrapped = F.regexp_replace(token, r"""^b['"]|['"]\z""", "")
-    return F.rtrim(unwrapped, F.lit("="))
+    token = as_column(token)
+    opening = F.when(token.startswith("b'") | token.startswith('b"'), 2).otherwise(0)
+    closing = (token.endswith("'") | token.endswith('"')).cast("int")
+    return F.rtrim(F.substring(token, opening + 1, F.length(token) - opening - closing), F.lit("="))

@@ -24,9 +24,8 @@ def store_history(log: DataFrame, output: str) -> KeyedTable:
     require_columns(log, contacts.REQUIRED, "the contact log")
     spark = log.sparkSession
     answers = _answers_table(spark, output).replace(_distinct_answers(log)).read()
-    profile = contacts.count_persons(answers)
-    history = profile.selectExpr("cp", "total_dnis AS _history")
-    return profile_table(spark, output).replace(_with_new_persons(profile, history))
+    profile = _with_new_persons(contacts.count_persons(answers), history=None)
+    return profile_table(spark, output).replace(profile)
 
 
 def merge_delivery(records: DataFrame, output: str) -> KeyedTable:
@@ -62,11 +61,12 @@ def _distinct_answers(rows: DataFrame) -> DataFrame:
     return rows.where("cp IS NOT NULL").select(*contacts.ANSWER_KEY).distinct()
 
 
-def _with_new_persons(profile: DataFrame, history: DataFrame) -> DataFrame:
-    """Put `new_dnis` after the total, given the persons `_history` that each code started with."""
+def _with_new_persons(profile: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Put `new_dnis` after the total: the persons beyond each code's `_history`, or else none."""
     cells = profile.columns[2:]
-    new = F.col("total_dnis") - F.coalesce(history["_history"], F.lit(0))
-    rows = profile.join(history, "cp", "left").select(
-        "cp", "total_dnis", new, *(profile[quote(name)] for name in cells)
-    )
+    rows, new = profile, F.lit(0).cast("long")
+    if history is not None:
+        rows = profile.join(history, "cp", "left")
+        new = F.col("total_dnis") - F.coalesce("_history", F.lit(0))
+    rows = rows.select("cp", "total_dnis", new, *map(quote, cells))
     return rows.toDF(*unique_names(["cp", "total_dnis", "new_dnis", *cells]))

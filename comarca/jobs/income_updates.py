@@ -109,5 +109,5 @@ def backfill_years(
         passes = [()]
     for years in passes:
         logger.info("summarising income for %s", years)
-        table.replace(income.yearly_income_summary(raw, years), parts=years)
+        table.replace_parts(income.yearly_income_summary(raw, years), years)
     return table

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comarca.plans import contacts, income
+from comarca.session import side_by_side
 from comarca.sources.documents import Documents
 from comarca.sources.folders import list_files, read_folder
 from comarca.sources.formats import CONTACT_FORMAT, INCOME_FORMAT, TextFormat
@@ -53,14 +54,15 @@ class IngestedFiles:
         ]
         return reduce(DataFrame.unionByName, scans)
 
-    def add(self, parsed: Records) -> None:
-        """Store the files and records of one run, all or nothing."""
-        parsed = parsed.materialized()
-        accepted = parsed.accepted()
-        with self._log.commit(schema=accepted.schema.jsonValue()) as folder:
-            accepted.write.partitionBy(*self._partition_by).parquet(f"{folder}/records")
-            parsed.quarantine().write.parquet(f"{folder}/quarantine")
-            parsed.files.write.parquet(f"{folder}/files")
+    def add(self, files: DataFrame, records: DataFrame, quarantine: DataFrame) -> None:
+        """Store the results of one run, all or nothing."""
+        with self._log.commit(schema=records.schema.jsonValue()) as folder:
+            side_by_side(
+                self._spark,
+                lambda: records.write.partitionBy(*self._partition_by).parquet(f"{folder}/records"),
+                lambda: quarantine.write.parquet(f"{folder}/quarantine"),
+                lambda: files.write.parquet(f"{folder}/files"),
+            )
 
     def _folders(self, part: str) -> list[str]:
         return [f"{commit.folder}/{part}" for commit in self._log.newest_first()]
@@ -72,7 +74,7 @@ def ingest_contact_files(
     """Add the records of all contact exports in `folder` that no earlier run has seen."""
     store = IngestedFiles(spark, path)
     if parsed := _parse_new_files(spark, folder, fmt, store, contacts.parse_exports):
-        store.add(parsed)
+        store.add(parsed.files(), parsed.accepted(), parsed.quarantine())
     return store
 
 
@@ -82,9 +84,9 @@ def ingest_income_files(
     """Add new income downloads to a table divided by year, each distinct content only once."""
     store = IngestedFiles(spark, path, partition_by=["periodo"])
     if parsed := _parse_new_files(spark, folder, fmt, store, income.parse_downloads):
-        files = _mark_repeats(materialize(parsed.files), store)
+        files = _mark_repeats(parsed.files(), store)
         loaded = files.where("status = 'ok'").select("file_id")
-        store.add(Records(files, parsed.rows.join(loaded, "file_id", "left_semi")))
+        store.add(files, parsed.accepted().join(loaded, "file_id", "semi"), parsed.quarantine())
     return store
 
 
@@ -98,11 +100,11 @@ def _parse_new_files(
     """Parse the files that are not on record, without opening the others."""
     if not store.exists():
         logger.info("ingesting all files in %s", folder)
-        return parse(read_folder(spark, folder, fmt))
+        return parse(read_folder(spark, folder, fmt)).materialized()
     unseen = list_files(spark, folder).join(store.files(), "file_id", "left_anti")
     paths = [row.path for row in unseen.select("path").collect()]
     logger.info("ingesting %d new files in %s", len(paths), folder)
-    return parse(read_folder(spark, folder, fmt, only=paths)) if paths else None
+    return parse(read_folder(spark, folder, fmt, only=paths)).materialized() if paths else None
 
 
 def _mark_repeats(files: DataFrame, store: IngestedFiles) -> DataFrame:

@@ -26,35 +26,34 @@ def validate_source_files(
     """
     checks = side_by_side(
         contact_files.heads.sparkSession,
-        lambda: _check_records("contact", contacts.parse_exports(contact_files)),
+        lambda: _check_records("contact", contacts.parse_exports(contact_files, optional=())),
         lambda: _check_records("income", income.parse_downloads(income_files)),
         lambda: _check_reports("crime", Reports(crime_files)),
     )
-    return publish(reduce(DataFrame.unionByName, checks), f"{output}/file_validation")
+    files = materialize(reduce(DataFrame.unionByName, checks))
+    originals = files.groupBy("source", "digest").agg(F.min("file_id").alias("original"))
+    report = files.join(originals, ["source", "digest"]).selectExpr(
+        "source", "file_id", "status", *_COUNTS, "nullif(original, file_id) AS copy_of"
+    )
+    return publish(report, f"{output}/file_validation")
 
 
 def _check_records(source: str, records: Records) -> DataFrame:
-    lines = records.rows.withColumn("overlong", F.col("status") == "overlong")
-    return _check(source, records.files, lines)
+    return _count_faults(source, records.rows.withColumn("overlong", F.col("status") == "overlong"))
 
 
 def _check_reports(source: str, reports: Reports) -> DataFrame:
     status = F.expr("coalesce(problem, if(reason IS NULL, 'ok', 'bad_header'))")
-    return _check(source, reports.heads.withColumn("status", status), reports.lines())
-
-
-def _check(source: str, files: DataFrame, lines: DataFrame) -> DataFrame:
-    files = materialize(files.select("file_id", "digest", "status"))
-    counts = lines.groupBy("file_id").agg(F.count("*"), F.count_if("short"), F.count_if("overlong"))
-    originals = files.groupBy("digest").agg(F.min("file_id").alias("original"))
-    return (
-        files.join(originals, "digest")
-        .join(counts.toDF("file_id", *_COUNTS), "file_id", "left")
-        .select(
-            F.lit(source).alias("source"),
-            "file_id",
-            "status",
-            *(F.expr(f"if(status = 'ok', coalesce({n}, 0), NULL) AS {n}") for n in _COUNTS),
-            F.nullif("original", "file_id").alias("copy_of"),
-        )
+    return _count_faults(source, reports.lines(with_heads=True, status=status))
+
+
+def _count_faults(source: str, lines: DataFrame) -> DataFrame:
+    """One row per file, from its record 0 and its records. Only good files have counts."""
+    files = lines.groupBy("file_id").agg(
+        F.expr("max(struct(status, digest)) FILTER (WHERE record_no = 0) AS head"),
+        F.max("record_no").alias("records"),
+        F.count_if("short").alias("short_records"),
+        F.count_if("overlong").alias("overlong_records"),
     )
+    counts = (f"if(head.status = 'ok', {name}, NULL) AS {name}" for name in _COUNTS)
+    return files.selectExpr(f"'{source}' AS source", "file_id", "head.*", *counts)

@@ -20,7 +20,7 @@ def polished_history(sections: DataFrame, sweeps: int = 5) -> DataFrame:
     polish = median_polish(sections, SECTION, "periodo", "income", F.log, sweeps)
     years = F.explode(polish.column_effects).alias("periodo", "trend")
     return polish.rows.select("*", years).selectExpr(
-        *SECTION, "periodo", "exp(cells[periodo]) AS observed", "exp(effect + trend) AS fitted"
+        *SECTION, "periodo", "cells[periodo] AS observed", "exp(effect + trend) AS fitted"
     )
 
 
@@ -32,10 +32,8 @@ def predict_section_incomes(raw: DataFrame, hold_out_every: int = 10) -> DataFra
     or else of all sections.
     """
     held_out = F.col("amount").isNotNull() & (F.col("row_id") % hold_out_every == 0)
-    rows = coded_rows(raw, years=None).where("seccion IS NOT NULL")
-    rows = materialize(
-        rows.select("row_id", *SECTION, "periodo", "amount", held_out.alias("held_out"))
-    )
+    rows = coded_rows(raw, "row_id", "seccion", "amount", years=None).where("seccion IS NOT NULL")
+    rows = materialize(rows.withColumn("held_out", held_out))
     cells = median_by(_training(rows), [*SECTION, "periodo"], "amount", "income")
     # The inverse hyperbolic sine acts like a logarithm, but accepts zero and negative amounts.
     polish = median_polish(cells, SECTION, "periodo", "income", F.asinh, sweeps=3)

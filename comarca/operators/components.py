@@ -1,8 +1,11 @@
 """Groups of things that are linked through chains of shared values."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca import settings
 from comarca.operators.skew import salted_join
 from comarca.storage.scratch import materialize
 
@@ -32,11 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     By randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the least hash, under a new hash each time. The graph shrinks by a constant
-    factor per pass, so even a long chain takes a logarithmic number of passes.
+    factor per pass, so even a long chain takes a logarithmic number of passes. The last few edges
+    are finished in one step, once a count has shown that they fit in a task.
     """
     edges = materialize(_simplify(edges))
     merges = []
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > settings.max_group_rows(edges.sparkSession):
         merge = materialize(_choose_representatives(edges, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
@@ -44,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.withColumn(end, F.col("component")).drop("component")
         edges = materialize(_simplify(edges))
 
-    labels = merges.pop()
+    labels = materialize(_finish(edges))
     for merge in reversed(merges):
         later = labels.toDF("component", "_final")
         labels = merge.join(later, "component", "left").select(
@@ -66,3 +70,17 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
         F.least(rank_a, rank_b).alias("_rank"),
     )
     return offers.groupBy("node").agg(F.min_by("_offer", "_rank").alias("component"))
+
+
+def _finish(edges: DataFrame) -> DataFrame:
+    def label(few: pd.DataFrame) -> pd.DataFrame:
+        ends, nodes = pd.factorize(few.to_numpy().ravel())
+        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+        while np.ptp(roots := root[ends], axis=1).any():
+            np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
+            while (root != root[root]).any():
+                root = root[root]
+        return pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+    schema = edges.toDF("node", "component").schema
+    return edges.groupBy().applyInPandas(label, schema)

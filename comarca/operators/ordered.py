@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comarca import settings
 from comarca.functions.text import as_column
 from comarca.operators.columns import quote
 from comarca.operators.skew import has_large_group, join_null_safe, salted_join
@@ -34,8 +35,9 @@ def cut_into_blocks(
     if not has_large_group(df, keys):
         return df, Ordering(keys, order)
     # The range bounds come from a sample, so the blocks are fixed by writing them down.
-    ranges = df.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    return materialize(ranges), Ordering(keys, order, "_block")
+    ranges = df.repartitionByRange(settings.shuffle_partitions(df.sparkSession), *keys, *order)
+    blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    return blocks, Ordering(keys, order, "_block")
 
 
 def running_sums(df: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:

@@ -6,7 +6,6 @@ characters has about `n ** k` variants. Very long names are therefore matched an
 is as exact: `k` edits leave at least one of `k + 1` pieces intact.
 """
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +17,8 @@ _LONG_NAME = 64
 def fold_name(name: Column | str) -> Column:
     """A name in lower case and without accents: `Cañada` becomes `canada`."""
     # Spark has no Unicode normalisation of its own.
-    decompose = F.pandas_udf(lambda names: pd.Series(names).str.normalize("NFD"), "string")
-    return F.lower(F.regexp_replace(decompose(name), r"\p{M}", ""))
+    decompose = F.pandas_udf(lambda names: names.str.normalize("NFD").str.lower(), "string")
+    return F.regexp_replace(decompose(name), r"\p{M}", "")
 
 
 def close_pairs(left: DataFrame, right: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -48,7 +47,8 @@ def _deletion_variants(names: DataFrame, max_edits: int) -> DataFrame:
     (name,) = names.columns
     # Few bytes turn into many rows here, so the work is spread by more than the input's size.
     tasks = settings.shuffle_partitions(names.sparkSession)
-    variants = names.repartition(tasks, name).selectExpr(name, f"{name} AS _text", "1 AS _from")
+    spread = names.repartition(tasks, F.xxhash64(name))
+    variants = spread.selectExpr(name, f"{name} AS _text", "1 AS _from")
     for _ in range(max_edits):
         # Deleting from left to right gives each choice once; past the end, nothing is deleted.
         variants = variants.selectExpr(

@@ -1,14 +1,13 @@
 """Household income: from raw figures to one median per municipality and year."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.numbers import nullify_placeholders, parse_number, parse_year
 from comarca.functions.places import extract_district, extract_section, split_code_name
-from comarca.operators.columns import require_columns
+from comarca.operators.columns import compute_once, require_columns
 from comarca.operators.impute import impute_global_median, impute_group_median
 from comarca.operators.medians import median_by, overall_median
 from comarca.sources.documents import Documents
@@ -28,7 +27,7 @@ NAME_YEAR = ["municipios", "periodo"]
 def parse_downloads(documents: Documents) -> Records:
     """The records of income downloads, with the columns of the landed income table."""
     records = parse_records(documents, {name: name.lower() for name in HEADER}, required=HEADER)
-    return replace(records, rows=records.rows.withColumn("periodo", parse_year("periodo")))
+    return Records(records.rows.withColumn("periodo", parse_year("periodo")))
 
 
 def parse_income(raw: DataFrame) -> DataFrame:
@@ -67,14 +66,16 @@ def filter_periods(df: DataFrame, column: str, values: Sequence[int] | None) ->
     return df.where(period.isNotNull() if values is None else period.isin(list(values)))
 
 
-def coded_rows(raw: DataFrame, years: Sequence[int] | None = YEARS) -> DataFrame:
-    """The parsed rows of the given years whose label starts with a code."""
-    return filter_periods(parse_income(raw), "periodo", years).where("cp IS NOT NULL")
+def coded_rows(raw: DataFrame, *columns: str, years: Sequence[int] | None = YEARS) -> DataFrame:
+    """Name, code, year and the given parsed `columns` of the rows whose label has a code."""
+    rows = filter_periods(parse_income(raw), "periodo", years)
+    parsed = compute_once(rows, parsed=F.struct(*AREA_YEAR, *columns))
+    return parsed.select("parsed.*").where("cp IS NOT NULL")
 
 
 def summary_keys(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """The rows of the income summary without their medians, which is far less work."""
-    return coded_rows(raw, years).select(*AREA_YEAR).distinct()
+    return coded_rows(raw, years=years).distinct()
 
 
 def income_summary(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
@@ -83,7 +84,12 @@ def income_summary(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     A missing amount counts as the median of its name and year. Where a name has no amount in a
     year, it gets the median of all rows after that first fill, all years together.
     """
-    filled = _group_filled(raw, years)
+    return summarise(materialize(coded_rows(raw, "amount", years=years)))
+
+
+def summarise(rows: DataFrame) -> DataFrame:
+    """The income summary of `coded_rows` that are cheap to read repeatedly."""
+    filled = _group_filled(rows)
     summary = median_by(filled, AREA_YEAR, "amount", "total_imputed", weight="rows")
     fallback = overall_median(filled, "amount", weight="rows")
     return summary.withColumn("total_imputed", F.coalesce("total_imputed", fallback))
@@ -91,7 +97,7 @@ def income_summary(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
 
 def yearly_income_summary(raw: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """The income summary of every year, with a fallback that never draws on another year."""
-    filled = _group_filled(raw, years)
+    filled = _group_filled(materialize(coded_rows(raw, "amount", years=years)))
     summary = median_by(filled, AREA_YEAR, "amount", "own", weight="rows")
     fallbacks = median_by(filled, ["periodo"], "amount", "fallback", weight="rows")
     return summary.join(fallbacks, "periodo").select(
@@ -115,14 +121,13 @@ def imputed_rows(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     return filled.withColumn("total_imputed", F.when(has_key, F.col("total_imputed")))
 
 
-def _group_filled(raw: DataFrame, years: Sequence[int] | None) -> DataFrame:
+def _group_filled(rows: DataFrame) -> DataFrame:
     """The amounts after the first fill, each standing for `rows` rows.
 
     All gaps of an area and year get the same value, so they are counted and filled as one row.
     The large table is thus never joined, however many rows one name has.
     """
-    rows = materialize(coded_rows(raw, years).select(*AREA_YEAR, "amount"))
-    observed = rows.where("amount IS NOT NULL").withColumn("rows", F.lit(1).cast("long"))
+    observed = rows.where("amount IS NOT NULL").selectExpr(*AREA_YEAR, "amount", "1L AS rows")
     gaps = rows.where("amount IS NULL").groupBy(*AREA_YEAR).agg(F.count("*").alias("rows"))
     fills = median_by(observed, NAME_YEAR, "amount", "amount")
     return observed.unionByName(materialize(gaps.join(fills, NAME_YEAR, "left")))

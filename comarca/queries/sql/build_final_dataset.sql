@@ -1,5 +1,5 @@
-SELECT income.*, crime.* REPLACE (trim(municipio, {space}) AS municipio),
+SELECT income.*, trim(crime.municipio, {space}) AS municipio, crime.* EXCLUDE (municipio),
     profile.* RENAME (cp AS contact_cp)
 FROM load_income_downloads income
-JOIN load_crime_reports crime ON trim(municipios, {space}) = trim(municipio, {space})
+JOIN load_crime_reports crime ON trim(municipios, {space}) = trim(crime.municipio, {space})
 LEFT JOIN persons_by_answer(ingest_contact_files) profile ON trim(profile.cp, {space}) = income.cp

@@ -1,3 +1,3 @@
-SELECT income.*, crime.* REPLACE (trim(municipio, {space}) AS municipio)
+SELECT income.*, trim(crime.municipio, {space}) AS municipio, crime.* EXCLUDE (municipio)
 FROM income_summary income
-JOIN crime_table crime ON trim(municipios, {space}) = trim(municipio, {space})
+JOIN crime_table crime ON trim(municipios, {space}) = trim(crime.municipio, {space})

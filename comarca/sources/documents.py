@@ -6,6 +6,7 @@ has to fit in one task. `Documents` hides the difference from the parsers.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -81,26 +82,31 @@ class Documents:
         """The same texts after their heads have been filtered or given more columns."""
         return replace(self, heads=heads)
 
-    def records(self, where: Column | None = None) -> DataFrame:
+    def records(self, where: Column | None = None, with_heads: bool = False) -> DataFrame:
         """One row per non-empty body line of the texts whose head satisfies `where`.
 
         A row has the columns of its head, `line_no`, `record_no` and `text`, so whatever is
-        derived from a header is computed once per text.
+        derived from a header is computed once per text. `with_heads` adds a record 0 without text
+        for every head, so that one pass over the files also tells which of them gave no records.
         """
         where = F.col("problem").isNull() if where is None else where
         carried = [name for name in self.heads.columns if name not in ("header", "whole", "body")]
         parts = []
         if "body" in self.heads.columns:
-            lines = F.posexplode(F.when(where, F.col("body"))).alias("_index", "_line")
+            body = F.when(where, F.col("body")).otherwise(F.array())
+            lines = F.array_prepend(body, F.lit(None)) if with_heads else body
+            record_no = f"bigint(_index + {int(not with_heads)}) AS record_no"
             parts.append(
                 self.heads.where("whole")
-                .select(*carried, lines)
-                .selectExpr(*carried, "_line.line_no", "_index + 1L AS record_no", "_line.text")
+                .select(*carried, F.posexplode(lines).alias("_index", "_line"))
+                .selectExpr(*carried, "_line.line_no", record_no, "_line.text")
             )
         if self.lines is not None:
-            heads = self.heads.where(~F.col("whole") & where).select(*carried)
-            parts.append(self.lines.join(heads, self.key))
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            heads = self.heads.where("NOT whole")
+            parts.append(self.lines.join(heads.where(where).select(*carried), self.key))
+            if with_heads:
+                parts.append(heads.selectExpr(*carried, "0L AS record_no"))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def classify_lines(lines: DataFrame, ordering: Ordering, fmt: TextFormat) -> DataFrame:

@@ -5,7 +5,6 @@ Every file gets a `file_id` and a `received_at`. They are taken from a name of t
 path and modification time, and counts as received when it was last modified.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -22,8 +21,6 @@ from comarca.storage.scratch import materialize
 
 _DELIVERY_NAME = r"/delivery_(-?\d+)_(-?\d+)\.csv\z"
 _COMPRESSED = r"\.(gz|bz2)\z"
-# Spark counts every file as at least 4 MB, which gives tiny files far too many tasks.
-_BYTES_PER_TASK = 64 * 1024 * 1024
 _FILES_PER_TASK = 2000
 
 
@@ -49,21 +46,15 @@ def read_folder(
     in_splits = F.col("_metadata.file_path").rlike(_COMPRESSED) | (
         F.col("_metadata.file_size") > settings.whole_file_bytes(spark)
     )
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(len(paths) / _FILES_PER_TASK))
-    found = (
-        scan.where(wanted)
-        .select("length", in_splits.alias("split"))
-        .coalesce(tasks)
-        .selectExpr("count(*) files", "bool_or(split) any_split", "sum(if(split, 0, length)) size")
-        .first()
-    )
+    # Listing a file is no work, so a task takes far more of them than Spark would give it.
+    tasks = max(spark.sparkContext.defaultParallelism, len(paths) // _FILES_PER_TASK)
+    listing = _identify(scan.where(wanted)).select("path", in_splits.alias("split")).coalesce(tasks)
+    found = listing.selectExpr("count(*) AS files", "bool_or(split) AS any_split").first()
 
     small = _identify(scan.where(wanted & ~in_splits))
     small = small.select("file_id", "path", "received_at", "content")
-    small = small.coalesce(max(tasks, math.ceil((found.size or 0) / _BYTES_PER_TASK)))
     if found.files < len(paths):
-        small = small.unionByName(materialize(_empty_files(_identify(scan).coalesce(tasks), paths)))
+        small = small.unionByName(_empty_files(listing, paths))
     whole = Documents.from_contents(small, fmt)
     if not found.any_split:
         return whole
@@ -114,6 +105,7 @@ def _identity(path: Column, modified: Column) -> dict[str, Column]:
 def _empty_files(filled: DataFrame, paths: list[str]) -> DataFrame:
     """Rows for the files without bytes, which Spark lists but never scans."""
     listed = filled.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listed.join(filled.select("path"), "path", "left_anti").withColumns(
+    empty = listed.subtract(filled.select("path"))
+    return empty.withColumns(
         {**_identity(F.col("path"), F.lit(None).cast("timestamp")), "content": F.lit(b"")}
     )

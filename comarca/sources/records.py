@@ -14,7 +14,9 @@ from comarca.sources.folders import read_folder
 from comarca.sources.formats import TextFormat
 from comarca.storage.scratch import materialize
 
-_BOOKKEEPING = ("file_id", "path", "line_no", "record_no", "status", "short", "rejected_text")
+_OF_FILE = ("path", "received_at", "digest")
+_OF_RECORD = ("line_no", "status", "short", "rejected_text")
+_BOOKKEEPING = ("file_id", "record_no", *_OF_FILE, *_OF_RECORD)
 
 
 @dataclass(frozen=True)
@@ -22,30 +24,34 @@ class Records:
     """Parsed files.
 
     Attributes:
-        files: One row per file, with the `status` ok, empty, bad_encoding or bad_header.
-        rows: One row per record of the good files, with the `status` ok or overlong. An overlong
-            record keeps its `rejected_text` instead of its values.
+        rows: For every file a record 0 with the `status` ok, empty, bad_encoding or bad_header.
+            For a good file also its records, with the `status` ok or overlong. An overlong record
+            keeps its `rejected_text` instead of its values.
     """
 
-    files: DataFrame
     rows: DataFrame
 
+    def files(self) -> DataFrame:
+        """One row per file."""
+        return self.rows.where("record_no = 0").select("file_id", *_OF_FILE, "status")
+
     def accepted(self) -> DataFrame:
         """The good records: `file_id`, `record_no` and their values."""
-        return self.rows.where("status = 'ok'").drop(
-            "path", "line_no", "status", "short", "rejected_text"
-        )
+        return self.rows.where("record_no > 0 AND status = 'ok'").drop(*_OF_FILE, *_OF_RECORD)
 
     def quarantine(self) -> DataFrame:
         """The bad files and records, each with its `reason`. A whole file has no `line_no`."""
-        records = self.rows.where("status <> 'ok'").selectExpr(
-            "file_id", "path", "line_no", "record_no", "status AS reason", "rejected_text AS text"
+        return self.rows.where("status <> 'ok'").selectExpr(
+            "file_id",
+            "path",
+            "line_no",
+            "nullif(record_no, 0) AS record_no",
+            "status AS reason",
+            "rejected_text AS text",
         )
-        files = self.files.where("status <> 'ok'").selectExpr("file_id", "path", "status AS reason")
-        return records.unionByName(files, allowMissingColumns=True)
 
     def materialized(self) -> Self:
-        """Parse the records now, for a job that reads them more than once."""
+        """Parse the files now, for a job that reads the result more than once."""
         return replace(self, rows=materialize(self.rows))
 
 
@@ -69,25 +75,25 @@ def parse_records(
         }
     )
 
-    lines = documents.with_heads(heads).records(where=F.col("status") == "ok")
-    fields, width = F.col("_fields"), F.col("_width")
+    lines = documents.with_heads(heads).records(F.col("status") == "ok", with_heads=True)
     lines = compute_once(lines, _fields=split_fields(F.col("text"), sep))
-    lines = lines.withColumn("_fits", ~is_overlong(fields, width))
-    fits = F.col("_fits")
-    rows = lines.select(
+    overlong = is_overlong(F.col("_fields"), F.col("_width"))
+    values = [
+        null_if_missing(F.expr(f"get(_values, _places[{i}])")).alias(name)
+        for i, name in enumerate(columns.values())
+    ]
+    rows = lines.withColumn("_overlong", overlong).selectExpr(
         "file_id",
-        "path",
-        "line_no",
         "record_no",
-        F.when(fits, "ok").otherwise("overlong").alias("status"),
-        (F.size(fields) < width).alias("short"),
-        F.when(~fits, F.col("text")).alias("rejected_text"),
-        *(
-            F.when(fits, null_if_missing(F.expr(f"get(_fields, _places[{i}])"))).alias(name)
-            for i, name in enumerate(columns.values())
-        ),
+        *(f"if(record_no = 0 OR _overlong, {name}, NULL) AS {name}" for name in _OF_FILE),
+        "line_no",
+        "if(_overlong, 'overlong', status) AS status",
+        "record_no > 0 AND size(_fields) < _width AS short",
+        "if(_overlong, text, NULL) AS rejected_text",
+        "if(_overlong, NULL, _fields) AS _values",
+        "_places",
     )
-    return Records(heads.select("file_id", "path", "received_at", "digest", "status"), rows)
+    return Records(rows.select(*_BOOKKEEPING, *values))
 
 
 def scan_delimited(

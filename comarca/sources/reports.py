@@ -11,7 +11,7 @@ from comarca.functions import headers
 from comarca.functions.delimited import is_overlong, null_if_missing, split_fields
 from comarca.functions.numbers import parse_count, parse_year
 from comarca.functions.text import last_word, strip
-from comarca.operators.columns import compute_once, distinct_values, unique_names
+from comarca.operators.columns import compute_once, distinct_values, quote, unique_names
 from comarca.sources.documents import Documents
 from comarca.sources.folders import read_folder
 from comarca.sources.formats import TextFormat
@@ -32,17 +32,24 @@ class Reports:
     def __init__(self, documents: Documents):
         self.key = documents.key
         self.heads = _with_layout(documents.heads, documents.fmt.sep)
-        self._documents = documents.with_heads(self.heads)
+        self._documents = documents
 
-    def lines(self, with_clashes: bool = False) -> DataFrame:
-        """The body lines of the usable reports, with `fields`, `label`, `short` and `overlong`."""
+    def lines(
+        self, with_clashes: bool = False, with_heads: bool = False, **per_report: Column
+    ) -> DataFrame:
+        """The body lines of the usable reports, with `fields`, `label`, `short` and `overlong`.
+
+        `per_report` are further columns to derive from each report's head, and `with_heads` is as
+        in `Documents.records`.
+        """
         usable = F.col("problem" if with_clashes else "reason").isNull()
+        documents = self._documents.with_heads(self.heads.withColumns(per_report))
         fields, width = F.col("fields"), F.col("width")
-        split = split_fields(F.col("text"), self._documents.fmt.sep)
-        return compute_once(self._documents.records(usable), fields=split).withColumns(
+        split = split_fields(F.col("text"), documents.fmt.sep)
+        return compute_once(documents.records(usable, with_heads), fields=split).withColumns(
             {
                 "label": null_if_missing(fields[0]),
-                "short": F.size(fields) < width,
+                "short": F.array_size(fields) < width,
                 "overlong": is_overlong(fields, width),
             }
         )
@@ -63,33 +70,33 @@ class Reports:
         """One row per line, with `label` and a count for every measure that any report has."""
         usable = self.heads.where("reason IS NULL")
         names = distinct_values(usable.select(F.inline("measures")), "measure")
-        rows = self.rows().select(self.key, "line_no", label, "measures", "fields")
-        cells = _cells_by_name(F.col("measures.measure"), F.col("measures.column_no"), names)
-        rows = rows.withColumn("_cells", F.transform(cells, parse_count)).drop("measures", "fields")
-        return _spread_cells(rows, names)
+        positions = _positions(names, F.col("measures.measure"), F.col("measures.column_no"))
+        counts = F.transform("positions", lambda i: parse_count(F.get("fields", i)))
+        rows = self.lines(positions=positions).where("NOT overlong")
+        return _spread_cells(rows.select(self.key, "line_no", label, counts.alias("_cells")), names)
 
     def quarantine(self) -> DataFrame:
         """Unusable reports, overlong lines and cells that are neither missing nor a count."""
         source = [self.key, "path"] if "path" in self.heads.columns else [self.key]
 
-        def finding(reason: str, measure: Column, text: Column) -> Column:
-            return F.struct(
-                F.lit(reason).alias("reason"), measure.alias("measure"), text.alias("text")
+        def unreadable(measure: Column) -> Column:
+            cell = F.get("fields", measure["column_no"])
+            return parse_count(cell).isNull() & null_if_missing(cell).isNotNull()
+
+        # A finding about a whole report or line is listed under a null measure.
+        whole = F.col("reason").isNotNull() | F.col("overlong")
+        findings = F.when(whole, F.array(F.lit(None))).otherwise(F.filter("measures", unreadable))
+        return (
+            self.lines(with_heads=True)
+            .withColumn("finding", F.explode(findings))
+            .selectExpr(
+                *source,
+                "line_no",
+                "coalesce(reason, if(overlong, 'overlong', 'unreadable_count')) AS reason",
+                "finding.measure",
+                "coalesce(get(fields, finding.column_no), text) AS text",
             )
-
-        cells = F.transform(
-            "measures",
-            lambda m: finding("unreadable_count", m["measure"], F.get("fields", m["column_no"])),
-        )
-        unreadable = F.filter(
-            cells,
-            lambda c: parse_count(c["text"]).isNull() & null_if_missing(c["text"]).isNotNull(),
         )
-        overlong = F.array(finding("overlong", F.lit(None).cast("string"), F.col("text")))
-        findings = F.inline(F.when(F.col("overlong"), overlong).otherwise(unreadable))
-        reports = self.heads.where("reason IS NOT NULL").select(*source, "reason")
-        lines = self.lines().select(*source, "line_no", findings)
-        return lines.unionByName(reports, allowMissingColumns=True)
 
 
 def scan_spanning_header(spark: SparkSession, folder: str, fmt: TextFormat) -> DataFrame:
@@ -119,14 +126,14 @@ def scan_flat_header(
         return headers.flat_name(column["upper_label"], lower, joiner)
 
     reports = Reports(read_folder(spark, folder, fmt))
-    columns = F.slice("columns", 2, F.size("columns"))
-    flat = F.transform(columns, flatten)
+    flat = F.transform(F.slice("columns", 2, F.size("columns")), flatten)
     readable = reports.heads.where("problem IS NULL")
     names = distinct_values(readable.select(F.explode(flat).alias("name")), "name")
-    cells = F.transform(_cells_by_name(flat, columns["column_no"], names), null_if_missing)
-    lines = reports.lines(with_clashes=True).where("NOT overlong")
+    positions = _positions(names, flat, F.sequence(F.lit(1), F.size("columns")))
+    lines = reports.lines(with_clashes=True, positions=positions).where("NOT overlong")
+    cells = F.transform("positions", lambda i: null_if_missing(F.get("fields", i)))
     wide = _spread_cells(lines.select("file_id", "line_no", "label", cells.alias("_cells")), names)
-    return wide.select(*(wide[i] for i in [*range(2, len(wide.columns)), 0, 1]))
+    return wide.select(*map(quote, wide.columns[2:]), "file_id", "line_no")
 
 
 def _with_layout(heads: DataFrame, sep: str) -> DataFrame:
@@ -166,14 +173,15 @@ def _describe_measure(column: Column) -> Column:
     )
 
 
-def _cells_by_name(own_names: Column, own_positions: Column, names: list[str]) -> Column:
-    """A line's fields in the order of `names`, with null where its report has no such column."""
+def _positions(names: list[str], own_names: Column, own_positions: Column) -> Column:
+    """Where a report has the field for each of `names`, or null if it has none."""
 
-    def cell(name: Column) -> Column:
-        index = F.array_position(own_names, name).cast("int") - 1
-        return F.get("fields", F.get(own_positions, index))
+    def position(name: Column, own: Column) -> Column:
+        return F.get(own_positions, F.array_position(own, name).cast("int") - 1)
 
-    return F.transform(F.lit(names).cast("array<string>"), cell)
+    # Handing `own_names` in as an argument evaluates it once, rather than once for every name.
+    wanted = F.lit(names).cast("array<string>")
+    return F.zip_with(wanted, F.array_repeat(own_names, len(names)), position)
 
 
 def _spread_cells(rows: DataFrame, names: list[str]) -> DataFrame:

@@ -97,24 +97,22 @@ class PartitionedTable(Table):
         self.column = column
 
     def parts(self) -> set[int]:
-        """The values whose part has been written, even if it came out empty."""
-        return {part for commit in self._log.newest_first() for part in commit.facts["parts"]}
+        """The values whose part has been written by `replace_parts`, even if it came out empty."""
+        commits = self._live_commits() if self.exists() else []
+        return {part for commit in commits for part in commit.facts.get("parts", ())}
 
-    def replace(self, df: DataFrame, parts: Sequence[int] = ()) -> Self:
-        """Make `df` the content of the given parts and leave the files of all others alone."""
-        self._commit(df, parts=list(parts))
+    def replace_parts(self, rows: DataFrame, parts: Sequence[int]) -> Self:
+        """Make `rows` the content of the given parts and leave the files of all others alone."""
+        self._commit(rows, parts=list(parts), change=self.exists())
         return self
 
     def read(self) -> DataFrame:
         """Every part as it was last written."""
-        table = self._scan(self._latest()).limit(0)
-        newer: set[int] = set()
-        for commit in self._log.newest_first():
-            current = set(commit.facts["parts"]) - newer
-            if current:
-                rows = self._scan(commit).where(F.col(self.column).isin(*current))
-                table = table.unionByName(rows)
-                newer |= current
+        first, *changes = self._live_commits()
+        table, part = self._scan(first), F.col(self.column)
+        for change in changes:
+            untouched = part.isNull() | ~part.isin(change.facts["parts"])
+            table = table.where(untouched).unionByName(self._scan(change))
         return table
 
     def _write_files(self, df: DataFrame, folder: str) -> None:

@@ -1,12 +1,65 @@
-"""Comparing Spark results with expected rows and with DuckDB."""
+"""Building small inputs, and comparing results with expected rows and with DuckDB."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from comarca.models.common import parameter_frame
+from comarca.storage import filesystem
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return parameter_frame(spark, list(rows), schema)
+
+
+def deliver(folder: Path, file_id: int, content: str | bytes, received: int | None = None) -> str:
+    """Put a file into a delivery folder, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    name = f"delivery_{file_id}_{file_id if received is None else received}.csv"
+    (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at_commit(number: int, after_writing: bool = False) -> Iterator[None]:
+    """Make the job in the block fail at its nth commit, just before or just after writing it."""
+    create_text, calls = filesystem.create_text, count(1)
+
+    def create_or_stop(*args: object) -> None:
+        stop = next(calls) == number
+        if after_writing or not stop:
+            create_text(*args)
+        if stop:
+            raise RuntimeError("stopped on purpose")
+
+    with patch.object(filesystem, "create_text", create_or_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
