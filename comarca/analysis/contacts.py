@@ -39,7 +39,7 @@ def calls(log: DataFrame) -> DataFrame:
         .where("sessionid IS NOT NULL")
         .selectExpr(
             "session_id",
-            "struct(answered_at IS NULL AS undated, answered_at, row_id, dni, cp, funnel_q) AS turn",
+            "struct(answered_at IS NULL, answered_at, row_id, dni, cp, funnel_q) AS turn",
             "1L AS log_rows",
             "answered_at AS ended_at",
         )

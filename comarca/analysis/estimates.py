@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comarca.functions.dates import utc_date
 from comarca.functions.places import postal_code, province
+from comarca.operators.skew import salted_join
 from comarca.plans.income import AREA_YEAR, NAME_YEAR, coded_rows, parse_income
 from comarca.storage.scratch import materialize
 
@@ -39,7 +40,7 @@ def monthly_sketches(log: DataFrame) -> DataFrame:
 
 
 def rolling_callers(sketches: DataFrame, months: int = 12) -> DataFrame:
-    """Estimated callers of each month, and of the `months` that end with it, from sketches alone."""
+    """The callers of each month, and of the `months` that end with it, from sketches alone."""
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .groupBy("province", F.add_months("month_start", "age").alias("month_start"))
@@ -54,10 +55,10 @@ def rolling_callers(sketches: DataFrame, months: int = 12) -> DataFrame:
 def income_summary(raw: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The income summary with medians whose rank is off by at most one part in `accuracy`."""
     median = F.percentile_approx("amount", 0.5, accuracy)
-    rows = materialize(coded_rows(raw, "amount"))
+    rows = materialize(coded_rows(raw, "row_id", "amount"))
     observed = rows.where("amount IS NOT NULL")
     fills = observed.groupBy(*NAME_YEAR).agg(median.alias("amount"))
-    gaps = rows.where("amount IS NULL").drop("amount").join(fills, NAME_YEAR, "left")
+    gaps = salted_join(rows.where("amount IS NULL").drop("amount"), fills, NAME_YEAR, "left")
     filled = observed.unionByName(materialize(gaps))
     summary = filled.groupBy(*AREA_YEAR).agg(median.alias("total_imputed"))
     fallback = filled.agg(median).scalar()

@@ -102,6 +102,7 @@ def _parse_new_files(
         logger.info("ingesting all files in %s", folder)
         return parse(read_folder(spark, folder, fmt)).materialized()
     unseen = list_files(spark, folder).join(store.files(), "file_id", "left_anti")
+    # Only names are collected, from a listing that Spark holds in the same process anyway.
     paths = [row.path for row in unseen.select("path").collect()]
     logger.info("ingesting %d new files in %s", len(paths), folder)
     return parse(read_folder(spark, folder, fmt, only=paths)).materialized() if paths else None

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.jobs.publish import publish
+from comarca.operators.skew import salted_join
 from comarca.plans import contacts, income
 from comarca.session import side_by_side
 from comarca.sources.documents import Documents
@@ -32,7 +33,7 @@ def validate_source_files(
     )
     files = materialize(reduce(DataFrame.unionByName, checks))
     originals = files.groupBy("source", "digest").agg(F.min("file_id").alias("original"))
-    report = files.join(originals, ["source", "digest"]).selectExpr(
+    report = salted_join(files, originals, ["source", "digest"]).selectExpr(
         "source", "file_id", "status", *_COUNTS, "nullif(original, file_id) AS copy_of"
     )
     return publish(report, f"{output}/file_validation")

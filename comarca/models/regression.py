@@ -52,7 +52,9 @@ def least_squares_by_year(panel: DataFrame) -> DataFrame:
     )
 
 
-def median_regression(panel: DataFrame, tolerance: float = 1e-3, max_passes: int = 200) -> DataFrame:
+def median_regression(
+    panel: DataFrame, tolerance: float = 1e-3, max_passes: int = 200
+) -> DataFrame:
     """The coefficients for the crime rate whose mean absolute error is least, within `tolerance`.
 
     Newton's method minimises sqrt(error ** 2 + smoothing ** 2), with one pass over the rows per
@@ -106,7 +108,8 @@ def _evaluate(rows: DataFrame, coefficients: np.ndarray, smoothing: float) -> _S
     sums = (
         rows.selectExpr("*", f"crime_rate - ({fitted}) AS residual")
         .selectExpr("*", f"hypot(residual, {smoothing!r}D) AS loss")
-        .selectExpr("*", "residual / loss AS slope", f"pow({smoothing!r}D / loss, 2) / loss AS bend")
+        .selectExpr("*", "residual / loss AS slope")
+        .selectExpr("*", f"pow({smoothing!r}D / loss, 2) / loss AS bend")
         .selectExpr(
             "avg(abs(residual))",
             "avg(loss)",

@@ -1,10 +1,12 @@
 """Deduplication and exact distinct counts.
 
-All are aggregations, so the copies of a hot key collapse in each task before the shuffle.
+In all of them, the copies of a hot key collapse in each task before the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,23 @@ def dedupe_by_key(
     return _pick_row(df, keys, F.min_by, F.struct(*order_by))
 
 
+def dedupe_stream(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key of a stream, from the first batch that has the key.
+
+    Spark would shuffle every row to its key's state. Copies within a task's Arrow batch are dropped
+    before that, so a hot key sends one row per batch.
+    """
+    keys = list(keys)
+
+    def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = rows.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates(keys)
+
+
 def keep_greatest(df: DataFrame, keys: Sequence[str], precedence: Column) -> DataFrame:
     """One row per key, nulls being equal: the one with the greatest `precedence`."""
     return _pick_row(df, keys, F.max_by, precedence)

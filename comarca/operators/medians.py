@@ -49,8 +49,8 @@ def median_by(
 
 def overall_median(df: DataFrame, value: Column | str, weight: str | None = None) -> Column:
     """The exact median of a whole table, as a scalar subquery. Null if there are no values."""
-    one_group = df.withColumn("_all", F.lit(0))
-    return median_by(one_group, ["_all"], value, weight=weight).select("median").scalar()
+    one_group = df.withColumn("_known", F.when(as_column(value).isNotNull(), True))
+    return median_by(one_group, ["_known"], value, weight=weight).select("median").scalar()
 
 
 def _middle_brackets(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -34,8 +34,10 @@ def cut_into_blocks(
     """Prepare `df` for running totals, adding `_block` if any group is too large for one task."""
     if not has_large_group(df, keys):
         return df, Ordering(keys, order)
+    spark = df.sparkSession
+    needed = df.count() // settings.max_group_rows(spark) + 1
+    ranges = df.repartitionByRange(max(needed, settings.shuffle_partitions(spark)), *keys, *order)
     # The range bounds come from a sample, so the blocks are fixed by writing them down.
-    ranges = df.repartitionByRange(settings.shuffle_partitions(df.sparkSession), *keys, *order)
     blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
     return blocks, Ordering(keys, order, "_block")
 

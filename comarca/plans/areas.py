@@ -9,6 +9,7 @@ from comarca.operators.joins import enrich_by_code, join_on_name
 from comarca.plans.crime import BURGLARIES, TOTAL
 from comarca.plans.income import parse_income
 
+PLACE_YEAR = ["municipio", "periodo"]
 # The housing shares of the panel, and the answer that each counts.
 HOUSING_SHARES = {"chalet_share": "Chalet", "rent_share": "Alquiler", "alarm_share": "Alarma"}
 
@@ -44,31 +45,34 @@ def section_counts(raw_income: DataFrame) -> DataFrame:
     return count_distinct_by(parse_income(raw_income), ["municipios", "cp"], "seccion", "sections")
 
 
-def income_crime_panel(summary: DataFrame, sections: DataFrame, counts: DataFrame) -> DataFrame:
-    """One row per municipality and year with its income and that year's crimes.
-
-    Unlike the enriched table it counts nothing twice: of namesakes, the first by spelling and code
-    stands for the name.
-    """
-    place_year = ["municipio", "periodo"]
-    incomes = dedupe_by_key(
-        summary.withColumn("municipio", strip("municipios")), place_year, ["municipios", "cp"]
-    )
+def yearly_crimes(counts: DataFrame) -> DataFrame:
+    """All `crimes` and the home `burglaries` of each municipality and year that has a total."""
     crime_type, cases = F.col("crime_type"), F.col("cases")
-    crimes = (
+    return (
         counts.where(crime_type.isin(TOTAL, BURGLARIES))
-        .groupBy(*place_year)
+        .groupBy(*PLACE_YEAR)
         .agg(
             F.max(F.when(crime_type == TOTAL, cases)).alias("crimes"),
             F.max(F.when(crime_type == BURGLARIES, cases)).alias("burglaries"),
         )
         .where("crimes IS NOT NULL")
     )
+
+
+def income_crime_panel(summary: DataFrame, sections: DataFrame, crimes: DataFrame) -> DataFrame:
+    """One row per municipality and year with its income and that year's crimes.
+
+    Unlike the enriched table it counts nothing twice: of namesakes, the first by spelling and code
+    stands for the name.
+    """
+    incomes = dedupe_by_key(
+        summary.withColumn("municipio", strip("municipios")), PLACE_YEAR, ["municipios", "cp"]
+    )
     return (
-        incomes.join(crimes, place_year)
+        incomes.join(crimes, PLACE_YEAR)
         .join(sections, ["municipios", "cp"], "left")
         .selectExpr(
-            *place_year,
+            *PLACE_YEAR,
             "cp",
             "total_imputed AS income",
             "coalesce(sections, 0) AS sections",

@@ -8,18 +8,20 @@ from comarca.plans.crime import current_counts
 from comarca.plans.income import income_summary, yearly_income_summary
 from comarca.queries.inputs import Inputs
 from comarca.sources.reports import Reports
+from comarca.storage.scratch import materialize
 from comarca.storage.tables import Table
 
 
 def income_crime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How household income relates to the rate of each crime type."""
-    return correlations.income_crime_correlation(*Inputs(spark, data_dir).panel_and_counts())
+    data = Inputs(spark, data_dir)
+    counts = materialize(data.crime_counts())
+    return correlations.income_crime_correlation(data.income_crime_panel(counts), counts)
 
 
 def property_crime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each property characteristic relates to the burglary rate."""
-    data = Inputs(spark, data_dir)
-    return correlations.property_crime_correlation(data.income_crime_panel(), data.profile())
+    return correlations.property_crime_correlation(*Inputs(spark, data_dir).panel_and_profile())
 
 
 def correlation_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +36,7 @@ def crime_by_income_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_by_income_and_housing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crime rates by income band and prevailing dwelling type, with subtotals."""
-    data = Inputs(spark, data_dir)
-    return bands.crime_by_band_and_dwelling(data.income_crime_panel(), data.profile())
+    return bands.crime_by_band_and_dwelling(*Inputs(spark, data_dir).panel_and_profile())
 
 
 def answers_by_income_quintile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comarca.functions.text import clean_session_id
-from comarca.plans import contacts, crime, income
+from comarca.plans import contacts, crime, income, repairs
 from comarca.queries.inputs import Inputs
 
 
@@ -36,6 +36,11 @@ def impute_income_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", "cp", "municipios", "periodo", "amount", "total_imputed", "origin")
 
 
+def repair_income_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each income row's amount in the notation, plain or Spanish, that fits its municipality."""
+    return repairs.repair_amounts(Inputs(spark, data_dir).income_rows())
+
+
 def trim_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report line with the part of its report that it belongs to."""
     lines = crime.trim_report_lines(Inputs(spark, data_dir).crime_lines())

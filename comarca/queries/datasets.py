@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from comarca.jobs import load, publish
-from comarca.plans import areas, contacts, crime, income
+from comarca.plans import areas, contacts, crime, income, repairs
 from comarca.queries.inputs import Inputs
 from comarca.session import side_by_side
 
@@ -56,6 +56,13 @@ def contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select("cp", "total_dnis", *contacts.usual_answer_columns(profile))
 
 
+def repaired_contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contact profile after slips in codes, ids and answers have been put right."""
+    log = repairs.repair_contacts(Inputs(spark, data_dir).contact_log())
+    profile = contacts.contact_profile(log, contacts.USUAL_ANSWERS)
+    return profile.select("cp", "total_dnis", *contacts.usual_answer_columns(profile))
+
+
 def income_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median household income per municipality, code and year, with gaps filled."""
     data = Inputs(spark, data_dir)

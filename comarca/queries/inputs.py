@@ -45,26 +45,23 @@ class Inputs(Landing):
 
     def profile(self) -> DataFrame:
         """The contact profile for the usual answers."""
-        return contacts.contact_profile(self.contact_log(), contacts.USUAL_ANSWERS)
+        return materialize(contacts.contact_profile(self.contact_log(), contacts.USUAL_ANSWERS))
 
-    def panel_and_counts(self) -> tuple[DataFrame, DataFrame]:
-        """The panel without housing shares, and the crime counts behind it."""
+    def income_crime_panel(self, counts: DataFrame | None = None) -> DataFrame:
+        """The panel without housing shares. Pass the crime `counts` if they are already at hand."""
         raw = self.income_rows()
-        summary, sections, counts = side_by_side(
+        summary, sections, crimes = side_by_side(
             self.spark,
             lambda: materialize(income.income_summary(raw)),
             lambda: materialize(areas.section_counts(raw)),
-            lambda: materialize(self.crime_counts()),
+            lambda: materialize(areas.yearly_crimes(counts or self.crime_counts())),
         )
-        return areas.income_crime_panel(summary, sections, counts), counts
+        return areas.income_crime_panel(summary, sections, crimes)
 
-    def income_crime_panel(self) -> DataFrame:
-        """The panel without housing shares, which does not need the contact log."""
-        return self.panel_and_counts()[0]
+    def panel_and_profile(self, counts: DataFrame | None = None) -> list[DataFrame]:
+        """The panel without housing shares, and the profile from which any shares can be taken."""
+        return side_by_side(self.spark, lambda: self.income_crime_panel(counts), self.profile)
 
     def panel(self) -> DataFrame:
         """One row per municipality and year with income, crime and housing shares."""
-        panel, profile = side_by_side(
-            self.spark, self.income_crime_panel, lambda: materialize(self.profile())
-        )
-        return areas.with_answer_shares(panel, profile, areas.HOUSING_SHARES)
+        return areas.with_answer_shares(*self.panel_and_profile(), areas.HOUSING_SHARES)

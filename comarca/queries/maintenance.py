@@ -88,7 +88,8 @@ def upsert_crime_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival = F.unix_seconds("received_at")
     halfway = archive.agg(F.avg(arrival)).first()[0]
     for deliveries in (archive.where(arrival <= halfway), archive.where(arrival > halfway)):
-        table = crime_updates.merge_editions(Reports(read_archive(deliveries, CRIME_FORMAT)), output)
+        reports = Reports(read_archive(deliveries, CRIME_FORMAT))
+        table = crime_updates.merge_editions(reports, output)
     return table.read().select(*crime.EDITION_KEY, "cases", "file_id")
 
 

@@ -9,22 +9,26 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca import settings
 from comarca.sources.documents import Documents
-from comarca.sources.folders import delivery_name
+from comarca.sources.folders import delivery_name, read_folder
 from comarca.sources.formats import TextFormat
 from comarca.storage import filesystem
 from comarca.storage.scratch import scratch_folder
 
 
 def read_archive(archive: DataFrame, fmt: TextFormat) -> Documents:
-    """The archived files as documents, without unpacking them."""
-    files = archive.select(
+    """The archived files as documents. Those too large for one task are unpacked to be split."""
+    spark = archive.sparkSession
+    too_large = F.length("file_bytes") > settings.whole_file_bytes(spark)
+    files = archive.where(~too_large).select(
         "file_id",
         delivery_name("file_id", "received_at").alias("path"),
         "received_at",
         F.col("file_bytes").alias("content"),
     )
-    return Documents.from_contents(files, fmt)
+    whole, large = Documents.from_contents(files, fmt), archive.where(too_large)
+    return whole if large.isEmpty() else read_folder(spark, unpack(large), fmt).including(whole)
 
 
 def unpack(archive: DataFrame, folder: str | None = None) -> str:

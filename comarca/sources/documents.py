@@ -17,6 +17,7 @@ from comarca.functions.encodings import decode, drop_byte_order_mark, is_decodab
 from comarca.operators.columns import compute_once
 from comarca.operators.ordered import Ordering, running_sums
 from comarca.sources.formats import TextFormat
+from comarca.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,12 @@ class Documents:
         body = classified.where(kind == "body").selectExpr(
             key, "line_no", "body_no AS record_no", "line_text AS text"
         )
-        return cls(key, fmt, heads, body)
+        # Once stored, few heads are broadcast, and with many Spark can split a long text's join.
+        return cls(key, fmt, materialize(heads), body)
+
+    def including(self, whole: Self) -> Self:
+        """These texts together with others that are all held whole."""
+        return self.with_heads(whole.heads.unionByName(self.heads, allowMissingColumns=True))
 
     def with_heads(self, heads: DataFrame) -> Self:
         """The same texts after their heads have been filtered or given more columns."""

@@ -17,7 +17,6 @@ from comarca.sources.documents import Documents
 from comarca.sources.formats import TextFormat
 from comarca.sources.splits import split_documents
 from comarca.storage import filesystem
-from comarca.storage.scratch import materialize
 
 _DELIVERY_NAME = r"/delivery_(-?\d+)_(-?\d+)\.csv\z"
 _COMPRESSED = r"\.(gz|bz2)\z"
@@ -60,8 +59,7 @@ def read_folder(
         return whole
 
     text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    split = split_documents(_identify(text.where(wanted & in_splits)), fmt)
-    return split.with_heads(whole.heads.unionByName(split.heads, allowMissingColumns=True))
+    return split_documents(_identify(text.where(wanted & in_splits)), fmt).including(whole)
 
 
 def scan_encoded(spark: SparkSession, folder: str, encoding: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,11 @@ class Table:
         """The content as of now; later writes do not change the returned frame."""
         return self._scan(self._latest())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions, which new reads no longer need."""
+        commits = list(self._log.newest_first())
+        return [commit.folder for commit in commits[len(self._live_commits()) :]]
+
     def _latest(self) -> Commit:
         return self._live_commits()[-1]
 
@@ -166,13 +171,11 @@ class KeyedTable(Table):
         return commit.facts.get("batch_id") if commit else None
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        base, *changes = layers
-        if not changes:
-            return base
-        numbered = (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(changes))
-        changed = reduce(DataFrame.unionByName, numbered)
-        untouched = join_null_safe(base, changed.select(*self.keys), self.keys, "left_anti")
-        if len(changes) > 1:
-            top = F.max("_layer").over(Window.partitionBy(*self.keys))
-            changed = changed.withColumn("_top", top).where("_layer = _top")
-        return untouched.unionByName(changed.drop("_layer", "_top"))
+        """The rows of each key from the last layer that has the key."""
+        if len(layers) == 1:
+            return layers[0]
+        numbered = (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers))
+        stacked = reduce(DataFrame.unionByName, numbered)
+        tops = stacked.where("_layer > 0").groupBy(*self.keys).agg(F.max("_layer").alias("_top"))
+        marked = join_null_safe(stacked, tops, self.keys, "left")
+        return marked.where("_layer = coalesce(_top, 0)").drop("_layer", "_top")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from comarca.functions.dates import utc_date
 from comarca.functions.text import strip
 from comarca.operators.columns import unique_names
-from comarca.operators.distinct import PIVOT_VALUE
+from comarca.operators.distinct import PIVOT_VALUE, dedupe_stream
 from comarca.operators.intervals import events_to_intervals, merge_intervals
 from comarca.operators.medians import median_by
 from comarca.plans.contacts import ANSWER_KEY, USUAL_ANSWERS
@@ -19,7 +19,7 @@ from comarca.streaming.runner import append_to, for_each_batch, upsert_into
 
 def pass_new_answers(contacts: DataFrame, output: str) -> DataFrame:
     """Append each person's answer for a code to `distinct_answers` the first time it arrives."""
-    firsts = contacts.select(*ANSWER_KEY, "row_id").dropDuplicates(ANSWER_KEY)
+    firsts = dedupe_stream(contacts.select(*ANSWER_KEY, "row_id"), ANSWER_KEY)
     return append_to(firsts, f"{output}/distinct_answers")
 
 
@@ -28,11 +28,9 @@ def keep_profile(
 ) -> KeyedTable:
     """Keep `live_contact_profile` current: distinct persons per code, in total and by answer."""
     # Every row also counts under a null answer, which stands for the person's total.
-    sightings = (
-        contacts.where("cp IS NOT NULL")
-        .select("cp", "dni", F.explode(F.array("funnel_q", F.lit(None))).alias("funnel_q"))
-        .dropDuplicates(ANSWER_KEY)
-    )
+    both = F.explode(F.array("funnel_q", F.lit(None))).alias("funnel_q")
+    rows = contacts.where("cp IS NOT NULL").select("dni", "cp", both)
+    sightings = dedupe_stream(rows, ANSWER_KEY)
     answer, person = F.col("funnel_q"), F.col("dni")
     cells = [
         F.when(F.count(answer) > 0, F.count(F.when(answer == value, person))).alias(
@@ -51,7 +49,7 @@ def keep_daily_answers(contacts: DataFrame, output: str) -> KeyedTable:
     rows = contacts.select(
         utc_date("answered_at").alias("answer_date"), F.col("funnel_q").alias("answer"), "dni"
     ).dropna(subset=day_answer)
-    persons = rows.where("dni IS NOT NULL").dropDuplicates()
+    persons = dedupe_stream(rows.dropna(), rows.columns)
     counts = (
         rows.withColumn("is_row", F.lit(True))
         .unionByName(persons.withColumn("is_row", F.lit(False)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from comarca.functions.numbers import parse_number
 from comarca.jobs.income_updates import FIGURE, revision_precedence
+from comarca.operators.distinct import dedupe_stream
 from comarca.storage.tables import KeyedTable
 from comarca.streaming.runner import upsert_into
 
@@ -16,7 +17,7 @@ def keep_latest_figures(revisions: DataFrame, output: str) -> KeyedTable:
     """
     winner = F.struct("revision_id", "published_at", parse_number("total").alias("amount"))
     figures = (
-        revisions.dropDuplicates(["revision_id"])
+        dedupe_stream(revisions, ["revision_id"])
         .groupBy(*FIGURE)
         .agg(F.max_by(winner, revision_precedence()).alias("winner"), F.count("*").alias("n"))
         .selectExpr(*FIGURE, "winner.*", "n AS revisions")

@@ -40,7 +40,7 @@ def test_too_many_pivot_values_fail_instead_of_being_cut(spark, answers):
 
 
 def test_empty_columns_go_unless_protected(spark):
-    df = frame(spark, "`a.b` string, blank string, none string, dni string", [("x", "", None, None)])
+    df = frame(spark, "`a.b` string, blank string, none long, dni string", [("x", "", None, None)])
     assert columns.drop_empty_columns(df, keep=["DNI"]).columns == ["a.b", "blank", "dni"]
 
 
@@ -89,7 +89,7 @@ def test_profile_equals_totals_joined_to_pivot_beyond_one_bit_mask(spark, answer
 
 def test_name_join_is_exact_after_stripping(spark):
     left = frame(spark, "name string, n long", [("A ", 1), ("b", 2), (None, 3)])
-    right = frame(spark, "key string, n long", [(" A", 4), ("A", 5), ("B", 6), (None, 7)])
+    right = frame(spark, "key string, n long", [("\u00a0A", 4), ("A", 5), ("B", 6), (None, 7)])
     joined = joins.join_on_name(left, right, "name", "key")
     assert joined.columns == ["name", "n_x", "key", "n_y"]
     assert_rows(joined, [("A ", 1, "A", 4), ("A ", 1, "A", 5)])

@@ -79,7 +79,8 @@ def test_the_profile_has_a_column_for_each_answer_found(spark, output):
 def test_validation_uses_the_given_encodings(spark, arguments, tmp_path):
     main(["validate", *arguments, f"--output={tmp_path}", "--crime-encoding=utf-8"])
     report = Table(spark, tmp_path / "file_validation").read().select("source", "status", "records")
-    assert_rows(report, [("contact", "ok", 8), ("income", "ok", 13), ("crime", "bad_encoding", None)])
+    expected = [("contact", "ok", 8), ("income", "ok", 13), ("crime", "bad_encoding", None)]
+    assert_rows(report, expected)
 
 
 def test_queries_can_be_listed_and_stored(spark, data_dir, tmp_path, capsys):

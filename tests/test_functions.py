@@ -38,14 +38,14 @@ def test_session_tokens_lose_wrapping_and_padding(spark):
 
 
 def test_keys_lose_all_unicode_white_space_at_the_ends(spark):
-    cases = {"\t x y \n": "x y", "08001": "08001", " ": "", None: None}
+    cases = {"\t\u00a0x y\u2003\n": "x y", "08001": "08001", " ": "", None: None}
     check(spark, text.normalize_key, cases)
     check(spark, text.normalize_key, {28001: "28001"}, "long")
 
 
 def test_label_prefix_is_removed_only_at_the_very_start(spark):
     cases = {
-        "- Municipio de  X ": "X ",
+        "- Municipio de\u00a0 X ": "X ",
         " - Municipio de X": " - Municipio de X",
         "- municipio de X": "- municipio de X",
         "- Municipio del Río": "l Río",
@@ -75,7 +75,7 @@ def test_counts_years_and_placeholders(spark):
 def test_code_and_name_are_null_together(spark):
     cases = {
         "08001 Álamo ": ["08001", "Álamo "],
-        "28001  A\rB\nC": ["28001", "A\rB"],
+        "28001\u00a0 A\rB\nC": ["28001", "A\rB"],
         "28001 ": ["28001", ""],
         **dict.fromkeys(["2800 X", "280011 X", " 28001 X", "28001", None], [None, None]),
     }
@@ -83,9 +83,9 @@ def test_code_and_name_are_null_together(spark):
 
 
 def test_district_and_section_codes(spark):
-    districts = {"X distrito 01": "01", "X distrito 02\n": "02", "X Distrito 01": None}
+    districts = {"X distrito 01": "01", "X distrito\u00a002\n": "02", "X Distrito 01": None}
     check(spark, places.extract_district, {**districts, "X distrito 01 ": None})
-    unreadable = ["X seccion 01001", "X sección 01001", "X sección 01001 bis", None]
+    unreadable = ["X seccion 01001", "X seccio\u0301n 01001", "X sección 01001 bis", None]
     check(spark, places.extract_section, {"X sección 01001": "01001", **dict.fromkeys(unreadable)})
     check(spark, places.postal_code, {" 08001\t": "08001", "8001": None, "28000.0": None})
 
@@ -93,7 +93,7 @@ def test_district_and_section_codes(spark):
 def test_measure_names(spark):
     cases = {
         "1.-Robos con fuerza_Enero-marzo 2019": "Robos_con_fuerza_2019",
-        "5.1.-Daños leves_Enero-marzo 2020": "1.-Daños_leves_2020",
+        "5.1.-Daños leves_Enero-marzo\u00a02020": "1.-Daños_leves_2020",
         "TOTAL PENAL._2019": "_2019",
         "a_b.c_Enero 2019": "a_2019",
         "Municipio": "Municipio",
@@ -122,10 +122,13 @@ def test_decoding(spark, encoding):
     check(spark, lambda content: encodings.decode(content, encoding), cases, "binary")
 
 
-def test_undecodable_bytes_are_noticed(spark):
-    for encoding in ("utf-8-sig", "ascii", "cp1252"):
-        cases = {b"ok": True, b"\x81": False}
-        check(spark, lambda content, name=encoding: encodings.is_decodable(content, name), cases, "binary")
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "ascii", "cp1252"])
+def test_undecodable_bytes_are_noticed(spark, encoding):
+    cases = {b"ok": True, b"\x81": False}
+    check(spark, lambda content: encodings.is_decodable(content, encoding), cases, "binary")
+
+
+def test_encodings_with_wide_line_ends_are_refused():
     with pytest.raises(ValueError, match="unsupported encoding"):
         encodings.canonical_encoding("utf-16")
 

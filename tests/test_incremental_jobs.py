@@ -59,8 +59,8 @@ def test_income_ingest_loads_each_content_once(spark, tmp_path):
 
 def test_revisions_in_any_batches_give_the_same_figures(spark, tmp_path):
     output = str(tmp_path)
-    start = income_rows(spark, ("A", 2019, "1"), ("A", 2019, "2"), ("B", 2019, "3"), (None, 2019, "4"))
-    table = income_updates.store_figures(start, output)
+    start = [("A", 2019, "1"), ("A", 2019, "2"), ("B", 2019, "3"), (None, 2019, "4")]
+    table = income_updates.store_figures(income_rows(spark, *start), output)
     newer = revisions(spark, (1, "A", None, 9), (2, "C", "5", 2), (3, None, "6", None))
     older = revisions(spark, (4, "A", "7", 8), (5, "A", "8", None), (6, "C", "..", 2))
     with stop_at_commit(1):
@@ -82,8 +82,10 @@ def test_revisions_in_any_batches_give_the_same_figures(spark, tmp_path):
 def test_a_refresh_follows_the_fallback_and_then_writes_nothing(spark, tmp_path):
     output = str(tmp_path)
     start = income_rows(spark, ("28001 A", 2019, "10"), ("28002 B", 2019, "."))
-    summary = income_updates.store_summary(income_updates.store_figures(start, output).read(), output)
-    figures = income_updates.apply_revisions(revisions(spark, (1, "28003 C", "30", 1)), output).read()
+    original = income_updates.store_figures(start, output).read()
+    summary = income_updates.store_summary(original, output)
+    new_village = revisions(spark, (1, "28003 C", "30", 1))
+    figures = income_updates.apply_revisions(new_village, output).read()
     assert_rows(
         income_updates.refresh_summary(figures, output).drop("cp", "periodo"),
         [("A", 10.0, 10.0, 0), ("B", 10.0, 20.0, 0), ("C", None, 30.0, 1)],
@@ -107,7 +109,9 @@ def test_a_backfill_resumes_and_rebuilds_single_years(spark, tmp_path):
 
 
 def test_a_late_edition_never_replaces_a_correction(spark, tmp_path):
-    first = samples.report(";1.-Robos;", ";Enero-marzo 2019;Enero-marzo 2020", "- Municipio de A;1;2")
+    first = samples.report(
+        ";1.-Robos;", ";Enero-marzo 2019;Enero-marzo 2020", "- Municipio de A;1;2"
+    )
     corrected = samples.report(
         ";1.-Robos;;9.-Nuevo",
         ";Enero-marzo 2019;Enero-marzo 2020;Enero-marzo 2020",

@@ -65,10 +65,8 @@ def test_areas_of_whole_codes_and_names(spark, data_dir):
     parsed = cleaning.parse_income_geography(spark, data_dir).select("cp", "municipios").dropna()
     pairs = {(code, name.strip()) for code, name in rows_of(parsed)}
     area = groups_of(pairs)
-    expected = [
-        (code, name, min(area[code]), len(area[code]), len({n for c, n in pairs if c in area[code]}))
-        for code, name in pairs
-    ]
+    names = {code: {name for other, name in pairs if other in area[code]} for code in area}
+    expected = [(cp, name, min(area[cp]), len(area[cp]), len(names[cp])) for cp, name in pairs]
     assert_rows(analyses.link_area_keys(spark, data_dir), expected)
 
 

@@ -19,7 +19,7 @@ from tests.helpers import assert_rows, deliver, frame, rows_of, session_settings
 
 LONG_NOTE = 'line;""x""\n' * 30
 UNTIDY = (
-    "﻿\n"
+    "\ufeff\n"
     '"b";a;a\r\n'
     '"x;""y""";08001;second\r\n'
     "\n"
@@ -136,7 +136,8 @@ def test_each_report_is_read_by_its_own_header(spark, tmp_path, any_file_size):
 
 
 def test_a_footer_longer_than_the_body_leaves_an_empty_table(spark, tmp_path):
-    folder = deliver(tmp_path, 1, "\n" * 5 + "1.-Prueba;Unnamed: 1\nEnero 2019;Enero 2020\nPueblo;10\n")
+    content = "\n" * 5 + "1.-Prueba;Unnamed: 1\nEnero 2019;Enero 2020\nPueblo;10\n"
+    folder = deliver(tmp_path, 1, content)
     for footer, expected in [(7, []), (0, [(1, 8, "Pueblo", 10)])]:
         documents = folders.read_folder(spark, folder, replace(CRIME_FORMAT, skip_footer=footer))
         table = crime.crime_table(reports.Reports(documents))
@@ -164,8 +165,8 @@ def test_flat_header_operators_lead_to_the_names_of_the_crime_table(spark, tmp_p
 def test_landed_lines_are_cut_by_order_despite_gaps(spark, any_group_size):
     texts = ["title", "head", "a", "", ";", "b;1", "source"]
     kinds = ["preamble", "header", "body", "blank", "body", "footer", "footer"]
-    rows = [(1, 10 * i - 5, text) for i, text in enumerate(texts)]
-    lines = frame(spark, "report_id long, line_no long, line_text string", [*rows[::-1], (2, 9, "x")])
+    rows = [(1, 10 * i - 5, text) for i, text in enumerate(texts)] + [(2, 9, "x")]
+    lines = frame(spark, "report_id long, line_no long, line_text string", reversed(rows))
     fmt = TextFormat(skip_rows=1, skip_footer=2, fixed_header=True)
     trimmed = crime.trim_report_lines(lines, fmt).select("line_text", "line_kind", "body_no")
     numbers = [None, None, 1, None, 2, None, None]
@@ -182,7 +183,8 @@ def test_unpacking_restores_every_byte(spark, data_dir, tmp_path):
 
 
 def test_the_generic_scan_agrees_with_the_contact_ingest(spark, data_dir):
-    ingested = maintenance.ingest_contact_files(spark, data_dir).where("status = 'ok'").drop("status")
+    ingested = maintenance.ingest_contact_files(spark, data_dir)
+    ingested = ingested.where("status = 'ok'").drop("status")
     scanned = steps.scan_delimited(spark, data_dir).select(*ingested.columns)
     assert_rows(scanned.join(ingested, "file_id", "semi"), rows_of(ingested))
 

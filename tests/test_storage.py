@@ -44,6 +44,7 @@ def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path, pa
     table.upsert(pairs((None, 9)), batch_id=4)
     assert_rows(table.read(), [(1, 5), (None, 9), (2, 4)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert len(table.superseded_folders()) == 3
     assert table.last_batch_id() == 4
 
 
@@ -61,14 +62,15 @@ def test_appends_last_until_the_table_is_replaced(spark, tmp_path, pairs):
 
 def test_a_part_can_be_replaced_by_nothing(spark, tmp_path, pairs):
     table = PartitionedTable(spark, tmp_path, "key")
-    table.replace_parts(pairs((1, 1), (2, 2), (3, 3)), [1, 2, 3]).replace_parts(pairs((1, 4)), [1, 2])
+    table.replace_parts(pairs((1, 1), (2, 2), (3, 3)), [1, 2, 3])
+    table.replace_parts(pairs((1, 4)), [1, 2])
     assert_rows(table.read().select("key", "v"), [(1, 4), (3, 3)])
     assert table.parts() == {1, 2, 3}
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
     # Awkward text, made up for the test.
-    texts = [" 08001 ", 'a,"b"\\', "x\r\ny\r", "NA", "#", "Á", "\0", "n\n" * 50_000, None]
+    texts = [" 08001 ", 'a,"b"\\', "x\r\ny\r", "NA", "#", "A\u0301", "\0", "n\n" * 50_000, None]
     moment = datetime(2020, 10, 25, 0, 30, 0, 123456, tzinfo=UTC)
     rows = [(text, moment, 0.1 + 0.2, 0) for text in texts] + [("x", None, None, None)]
     with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Madrid"}):

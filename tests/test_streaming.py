@@ -65,7 +65,9 @@ def test_a_late_row_revises_its_own_day(arrive, tmp_path):
     year = 366 * 24 * 60
     first = arrive((1, "A", "1", "Piso", at(0)), (2, None, "1", "Piso", at(year)))
     contacts.keep_daily_answers(first, tmp_path)
-    late = arrive((3, "A", "2", "Piso", at(5)), (4, "B", "1", "Piso", at(9)), (5, "C", "1", None, at(9)))
+    late = arrive(
+        (3, "A", "2", "Piso", at(5)), (4, "B", "1", "Piso", at(9)), (5, "C", "1", None, at(9))
+    )
     table = contacts.keep_daily_answers(late, tmp_path)
     assert_rows(table.read(), [(date(2020, 1, 1), "Piso", 3, 2), (date(2021, 1, 1), "Piso", 1, 0)])
 
@@ -73,7 +75,9 @@ def test_a_late_row_revises_its_own_day(arrive, tmp_path):
 def test_a_late_row_joins_two_visits_once_even_if_its_batch_is_replayed(arrive, tmp_path):
     first = arrive(*((0, "A", "1", "Piso", at(minutes)) for minutes in (0, 0, 60, 90.5)))
     contacts.keep_visits(first, tmp_path)
-    late = arrive((0, "A", "1", "Piso", at(30)), (0, "B", "1", None, at(1)), (0, "B", "1", None, None))
+    late = arrive(
+        (0, "A", "1", "Piso", at(30)), (0, "B", "1", None, at(1)), (0, "B", "1", None, None)
+    )
     with stop_at_commit(1, after_writing=True):
         contacts.keep_visits(late, tmp_path)
     assert_rows(
