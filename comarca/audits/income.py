@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.operators.medians import median_by
-from comarca.operators.skew import salted_join
+from comarca.operators.skew import group_sizes, salted_join
 from comarca.plans.income import AREA_YEAR, NAME_YEAR, coded_rows, summarise
 from comarca.storage.scratch import materialize
 
@@ -55,12 +55,14 @@ def outliers(raw: DataFrame, min_amounts: int = 5, max_deviations: float = 5.0)
     """The amounts that lie many median absolute deviations from their area and year's median."""
     rows = materialize(coded_rows(raw, "row_id", "amount", years=None).dropna())
     enough = rows.groupBy(*AREA_YEAR).count().where(F.col("count") >= min_amounts)
-    medians = median_by(rows, AREA_YEAR, "amount", "group_median").join(enough, AREA_YEAR, "semi")
-    rows = materialize(salted_join(rows, medians, AREA_YEAR))
+    largest = group_sizes(rows, AREA_YEAR).largest
+    medians = median_by(rows, AREA_YEAR, "amount", "group_median", largest=largest)
+    medians = medians.join(enough, AREA_YEAR, "semi")
+    rows = materialize(salted_join(rows, medians, AREA_YEAR, largest=largest))
     deviation = F.abs(F.col("amount") - F.col("group_median"))
-    spreads = median_by(rows, AREA_YEAR, deviation, "group_mad").where("group_mad > 0")
+    spreads = median_by(rows, AREA_YEAR, deviation, "group_mad", largest=largest)
     return (
-        salted_join(rows, spreads, AREA_YEAR)
+        salted_join(rows, spreads.where("group_mad > 0"), AREA_YEAR, largest=largest)
         .where(deviation > max_deviations * F.col("group_mad"))
         .select("row_id", *AREA_YEAR, "amount", "group_median", "group_mad")
     )

@@ -76,7 +76,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _format(args: argparse.Namespace, source: str) -> TextFormat:
     options = ("encoding", "skip_rows", "skip_footer")
     chosen = {option: getattr(args, f"{source}_{option}") for option in options}
-    return replace(FORMATS[source], sep=args.sep, **chosen)
+    marks = {mark: getattr(args, mark) for mark in ("sep", "thousands", "decimal")}
+    return replace(FORMATS[source], **marks, **chosen)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         command.add_argument("--output", required=True, help="folder for the job's tables")
         command.add_argument("--sep", default=TextFormat.sep, help="field separator")
+        command.add_argument("--thousands", help="mark between groups of digits, if any")
+        command.add_argument("--decimal", default=TextFormat.decimal, help="decimal mark")
         for source in sources:
             _add_source_options(command, source)
     commands.choices["build"].add_argument("--years", type=int, nargs="+", default=YEARS)

@@ -40,10 +40,17 @@ def parse_number(text: Column | str, thousands: str | None = None, decimal: str
     return F.nanvl(value % math.inf, F.lit(None))
 
 
-def parse_count(text: Column | str) -> Column:
-    """Read a whole number of up to 18 digits, with spaces allowed around it."""
-    text = as_column(text)
-    return F.when(text.rlike(r"^ *+\d{1,18} *+\z"), text.try_cast("long"))
+def parse_count(text: Column | str, thousands: str | None = None) -> Column:
+    """Read a whole number of up to 18 digits, with spaces allowed around it.
+
+    With `thousands`, its digits may be grouped in threes.
+    """
+    text = digits = as_column(text)
+    number = r"\d{1,18}"
+    if thousands is not None:
+        number = rf"({number}|\d{{1,3}}({re.escape(thousands)}\d{{3}}){{1,5}})"
+        digits = F.translate(text, thousands, "")
+    return F.when(text.rlike(rf"^ *+{number} *+\z"), digits.try_cast("long"))
 
 
 def parse_year(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from comarca.operators.columns import quote, require_columns, tagged_columns, unique_names
 from comarca.operators.distinct import PIVOT_VALUE
-from comarca.operators.skew import join_null_safe
+from comarca.operators.skew import join_null_safe, narrow_to_keys
 from comarca.plans import contacts
 from comarca.storage.scratch import materialize
 from comarca.storage.tables import AppendTable, KeyedTable
@@ -33,9 +33,9 @@ def merge_delivery(records: DataFrame, output: str) -> KeyedTable:
     spark = records.sparkSession
     answers, table = _answers_table(spark, output), profile_table(spark, output)
     known, stored = answers.read(), table.read()
-    fresh = materialize(
-        join_null_safe(_distinct_answers(records), known, contacts.ANSWER_KEY, "left_anti")
-    )
+    delivered = materialize(_distinct_answers(records))
+    seen = narrow_to_keys(known, delivered, contacts.ANSWER_KEY)
+    fresh = materialize(join_null_safe(delivered, seen, contacts.ANSWER_KEY, "left_anti"))
     if fresh.isEmpty():
         return table
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.operators.columns import distinct_values
-from comarca.operators.distinct import dedupe_by_key, keep_greatest
-from comarca.operators.skew import join_null_safe
+from comarca.operators.distinct import dedupe_by_key
 from comarca.plans import income
 from comarca.storage.scratch import materialize
 from comarca.storage.tables import KeyedTable, PartitionedTable
@@ -53,12 +52,8 @@ def apply_revisions(revisions: DataFrame, output: str) -> KeyedTable:
     Each figure remembers the revision that set it, so an older or a repeated one has no effect.
     """
     table = figures_table(revisions.sparkSession, output)
-    stored = table.read().select(*FIGURE, "outcome", revision_precedence().alias("_stored"))
-    winners = keep_greatest(revisions, FIGURE, revision_precedence())
-    changes = join_null_safe(winners, stored, FIGURE, "left").where(
-        F.col("_stored").isNull() | (revision_precedence() > F.col("_stored"))
-    )
-    outcome = "if(outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome"
+    changes = table.outranking(revisions, revision_precedence())
+    outcome = "if(stored.outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome"
     return table.upsert(
         changes.selectExpr(*FIGURE, "total", "revision_id", "published_at", outcome)
     )

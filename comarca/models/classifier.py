@@ -1,12 +1,14 @@
 """Telling municipalities with a high crime rate from the rest, by income and housing alone."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.models.common import complete_rows, feature_vector
-from comarca.operators.medians import overall_median
+from comarca.operators.medians import median_by
 from comarca.operators.ordered import with_ranks
 from comarca.plans.areas import HOUSING_SHARES
 from comarca.storage.scratch import materialize
@@ -20,15 +22,16 @@ def predict_high_crime(panel: DataFrame) -> DataFrame:
     """
     held_out = F.substring("cp", -1, 1).isin("0", "5")
     rows = materialize(complete_rows(panel, "crime_rate").withColumn("held_out", held_out))
-    threshold = overall_median(rows.where("NOT held_out"), "crime_rate")
-    rows = materialize(rows.withColumn("high_crime", F.col("crime_rate") > threshold))
+    training = rows.where("NOT held_out").unpivot([], ["crime_rate", "income"], "name", "value")
+    medians = dict(median_by(training, ["name"], "value").collect())
+    rows = rows.withColumn("high_crime", F.col("crime_rate") > medians.get("crime_rate"))
     columns = ["municipio", "periodo", "held_out", "high_crime"]
+    if not medians:
+        return rows.select(*columns, F.lit(0.5).alias("probability"))
 
     # Some incomes are misread by a factor of ten or a thousand, and would pull the fit askew.
-    usual = rows.where("NOT held_out").approxQuantile("income", [0.02, 0.98], 0.001)
-    if not usual:
-        return rows.select(*columns, F.lit(None).cast("double").alias("probability"))
-    income = F.asinh(F.least(F.greatest("income", F.lit(usual[0])), F.lit(usual[1])))
+    relative = F.asinh("income") - math.asinh(medians["income"])
+    income = F.least(F.greatest(relative, F.lit(-1.0)), F.lit(1.0))
     rows = rows.select(
         *columns,
         feature_vector(income, *HOUSING_SHARES, "periodo"),

@@ -1,6 +1,7 @@
 """Types of municipalities with similar income, crime and housing."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from comarca.models.common import PREDICTORS, complete_rows, feature_vector
 from comarca.operators.ordered import with_ranks
+from comarca.session import side_by_side
 from comarca.storage.scratch import materialize
 
 _ROWS_PER_TASK = 20_000
+_ATTEMPTS = 3
 
 
 def segment_areas(panel: DataFrame, year: int = 2020, segments: int = 6) -> DataFrame:
@@ -31,9 +34,15 @@ def segment_areas(panel: DataFrame, year: int = 2020, segments: int = 6) -> Data
     points = points.select("*", feature_vector(*axes))
     tasks = math.ceil(count / _ROWS_PER_TASK)
     arranged = points.repartition(tasks, "municipio").sortWithinPartitions("municipio")
-    model = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=60, tol=2e-3).fit(arranged)
-
-    assigned = model.transform(points)
+    attempts = [
+        KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=60, tol=2e-3)
+        for seed in range(_ATTEMPTS)
+    ]
+    models = side_by_side(panel.sparkSession, *(partial(a.fit, arranged) for a in attempts))
+    # Rounded, so that the first of two attempts with the same segments always wins.
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost / count, 8))
+
+    assigned = tightest.transform(points)
     means = assigned.groupBy("segment").agg(*(F.avg(a).alias(f"mean_{a}") for a in axes))
     squares = " + ".join(f"pow({a} - mean_{a}, 2)" for a in axes)
     # The means have one row per segment.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comarca.operators.columns import quote
 from comarca.operators.medians import median_by, overall_median
-from comarca.operators.skew import salted_join
+from comarca.operators.skew import group_sizes, salted_join
 
 
 def impute_group_median(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
@@ -16,10 +16,12 @@ def impute_group_median(df: DataFrame, keys: Sequence[str], value: str, alias: s
     A group without values stays null. So does a row with a null key, even if it has a value,
     because it belongs to no group.
     """
-    medians = median_by(df, keys, value, "_median").withColumn("_grouped", F.lit(True))
+    largest = group_sizes(df, keys).largest
+    medians = median_by(df, keys, value, "_median", largest=largest)
+    medians = medians.withColumn("_grouped", F.lit(True))
     filled = F.when(F.col("_grouped"), F.coalesce(value, "_median"))
     others = [quote(name) for name in df.columns if name != alias]
-    return salted_join(df, medians, keys, "left").select(*others, filled.alias(alias))
+    return salted_join(df, medians, keys, "left", largest).select(*others, filled.alias(alias))
 
 
 def impute_global_median(df: DataFrame, value: str) -> DataFrame:

@@ -26,11 +26,13 @@ def median_by(
     alias: str = "median",
     weight: str | None = None,
     keep_null_keys: bool = False,
+    largest: int | None = None,
 ) -> DataFrame:
     """The exact median of `value` per key; an even count averages the middle pair.
 
     A key without values gets null. `weight` names a column that says how many times a row
-    counts. `df` is read more than once, so materialize it first if it is costly.
+    counts, and `largest` is a bound on the rows of any key, if one is known. `df` is read more
+    than once, so materialize it first if it is costly.
     """
     keys = list(keys)
     rows = df if keep_null_keys else df.dropna(subset=keys)
@@ -39,7 +41,7 @@ def median_by(
         F.nanvl(as_column(value).cast("double"), F.lit(None)).alias("_value"),
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
     )
-    if has_large_group(rows, keys):
+    if has_large_group(rows, keys, largest):
         clamped = F.least(F.greatest("_value", "_low"), "_high")
         rows = join_null_safe(rows, _middle_brackets(rows, keys), keys, "left").withColumn(
             "_value", F.when(F.col("_value").isNotNull(), clamped)
@@ -47,10 +49,13 @@ def median_by(
     return rows.groupBy(*keys).agg(F.percentile("_value", 0.5, F.col("_weight")).alias(alias))
 
 
-def overall_median(df: DataFrame, value: Column | str, weight: str | None = None) -> Column:
+def overall_median(
+    df: DataFrame, value: Column | str, weight: str | None = None, largest: int | None = None
+) -> Column:
     """The exact median of a whole table, as a scalar subquery. Null if there are no values."""
     one_group = df.withColumn("_known", F.when(as_column(value).isNotNull(), True))
-    return median_by(one_group, ["_known"], value, weight=weight).select("median").scalar()
+    median = median_by(one_group, ["_known"], value, weight=weight, largest=largest)
+    return median.select("median").scalar()
 
 
 def _middle_brackets(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -41,11 +41,12 @@ def median_polish(
     effects = dict.fromkeys(distinct_values(cells, column), 0.0)
     packed = F.map_from_entries(F.collect_list(F.struct(column, value)))
     rows = materialize(cells.groupBy(*keys).agg(packed.alias("cells")))
+    height = rows.count()
     for _ in range(sweeps):
         fitted = _with_row_effects(rows, scale, _constant_map(effects))
         residual = scale(F.col("value")) - F.col("effect")
-        medians = median_by(fitted.select("effect", F.explode("cells")), ["key"], residual)
-        effects = dict(medians.collect())
+        unpacked = fitted.select("effect", F.explode("cells"))
+        effects = dict(median_by(unpacked, ["key"], residual, largest=height).collect())
     return Polish(fitted, _constant_map(effects))
 
 

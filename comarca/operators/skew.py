@@ -1,6 +1,7 @@
 """Finding keys with too many rows for one task, and joining in spite of them."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,15 @@ from comarca import settings
 from comarca.operators.columns import quote
 from comarca.storage.scratch import materialize
 
+_MAX_BROADCAST_KEYS = 100_000
+
+
+class GroupSizes(NamedTuple):
+    """The rows of the largest group, and of all groups."""
+
+    largest: int
+    total: int
+
 
 def large_groups(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The keys with more rows than one task should get, with `_rows` and the `aggregates`."""
@@ -16,9 +26,21 @@ def large_groups(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     return sizes.where(F.col("_rows") > settings.max_group_rows(df.sparkSession))
 
 
-def has_large_group(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Count the rows of each key now, reading only the key columns, and say if any has too many."""
-    return not large_groups(df, keys).isEmpty()
+def group_sizes(df: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Count the rows of each key now, reading only the key columns."""
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    largest, total = counts.agg(F.max("_rows"), F.sum("_rows")).first()
+    return GroupSizes(largest or 0, total or 0)
+
+
+def has_large_group(df: DataFrame, keys: Sequence[str], largest: int | None = None) -> bool:
+    """Whether a key may have too many rows for one task.
+
+    Here and in the operators that ask this, `largest` is a known bound on the rows of any key.
+    Without it they are counted.
+    """
+    largest = group_sizes(df, keys).largest if largest is None else largest
+    return largest > settings.max_group_rows(df.sparkSession)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -28,8 +50,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of `table` whose key occurs in `batch`, ahead of a join of the two.
+
+    If a count shows the batch to be small, its keys are broadcast and the rest of the table is
+    never shuffled. Otherwise the table is left whole.
+    """
+    if batch.count() > _MAX_BROADCAST_KEYS:
+        return table
+    return join_null_safe(table, F.broadcast(batch.select(*keys)), keys, "left_semi")
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    largest: int | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of `rows` over as many tasks as it needs.
 
@@ -37,7 +74,7 @@ def salted_join(
     task sends every row to the same place. `rows` is read more than once.
     """
     keys = list(keys)
-    if not has_large_group(rows, keys):
+    if not has_large_group(rows, keys, largest):
         return rows.join(lookup, keys, how)
     needed = F.ceil(F.col("_rows") / settings.max_group_rows(rows.sparkSession))
     hot = materialize(large_groups(rows, keys).select(*keys, needed.alias("_salts")))

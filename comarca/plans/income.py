@@ -10,6 +10,7 @@ from comarca.functions.places import extract_district, extract_section, split_co
 from comarca.operators.columns import compute_once, require_columns
 from comarca.operators.impute import impute_global_median, impute_group_median
 from comarca.operators.medians import median_by, overall_median
+from comarca.operators.skew import group_sizes
 from comarca.sources.documents import Documents
 from comarca.sources.records import Records, parse_records
 from comarca.storage.scratch import materialize
@@ -25,9 +26,16 @@ NAME_YEAR = ["municipios", "periodo"]
 
 
 def parse_downloads(documents: Documents) -> Records:
-    """The records of income downloads, with the columns of the landed income table."""
-    records = parse_records(documents, {name: name.lower() for name in HEADER}, required=HEADER)
-    return Records(records.rows.withColumn("periodo", parse_year("periodo")))
+    """The records of income downloads, with the columns of the landed income table.
+
+    `total` stays text. If the format declares another notation, it is rewritten in the plain one.
+    """
+    fmt = documents.fmt
+    rows = parse_records(documents, {name: name.lower() for name in HEADER}, required=HEADER).rows
+    if fmt.thousands or fmt.decimal != ".":
+        amount = parse_number("total", fmt.thousands, fmt.decimal)
+        rows = rows.withColumn("total", amount.cast("string"))
+    return Records(rows.withColumn("periodo", parse_year("periodo")))
 
 
 def parse_income(raw: DataFrame) -> DataFrame:
@@ -89,17 +97,20 @@ def income_summary(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
 
 def summarise(rows: DataFrame) -> DataFrame:
     """The income summary of `coded_rows` that are cheap to read repeatedly."""
-    filled = _group_filled(rows)
-    summary = median_by(filled, AREA_YEAR, "amount", "total_imputed", weight="rows")
-    fallback = overall_median(filled, "amount", weight="rows")
+    sizes = group_sizes(rows, NAME_YEAR)
+    filled = _group_filled(rows, sizes.largest)
+    summary = median_by(filled, AREA_YEAR, "amount", "total_imputed", "rows", largest=sizes.largest)
+    fallback = overall_median(filled, "amount", "rows", largest=sizes.total)
     return summary.withColumn("total_imputed", F.coalesce("total_imputed", fallback))
 
 
 def yearly_income_summary(raw: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """The income summary of every year, with a fallback that never draws on another year."""
-    filled = _group_filled(materialize(coded_rows(raw, "amount", years=years)))
-    summary = median_by(filled, AREA_YEAR, "amount", "own", weight="rows")
-    fallbacks = median_by(filled, ["periodo"], "amount", "fallback", weight="rows")
+    rows = materialize(coded_rows(raw, "amount", years=years))
+    sizes = group_sizes(rows, NAME_YEAR)
+    filled = _group_filled(rows, sizes.largest)
+    summary = median_by(filled, AREA_YEAR, "amount", "own", "rows", largest=sizes.largest)
+    fallbacks = median_by(filled, ["periodo"], "amount", "fallback", "rows", largest=sizes.total)
     return summary.join(fallbacks, "periodo").select(
         *AREA_YEAR, F.coalesce("own", "fallback").alias("total_imputed")
     )
@@ -121,7 +132,7 @@ def imputed_rows(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     return filled.withColumn("total_imputed", F.when(has_key, F.col("total_imputed")))
 
 
-def _group_filled(rows: DataFrame) -> DataFrame:
+def _group_filled(rows: DataFrame, largest: int) -> DataFrame:
     """The amounts after the first fill, each standing for `rows` rows.
 
     All gaps of an area and year get the same value, so they are counted and filled as one row.
@@ -129,5 +140,5 @@ def _group_filled(rows: DataFrame) -> DataFrame:
     """
     observed = rows.where("amount IS NOT NULL").selectExpr(*AREA_YEAR, "amount", "1L AS rows")
     gaps = rows.where("amount IS NULL").groupBy(*AREA_YEAR).agg(F.count("*").alias("rows"))
-    fills = median_by(observed, NAME_YEAR, "amount", "amount")
+    fills = median_by(observed, NAME_YEAR, "amount", "amount", largest=largest)
     return observed.unionByName(materialize(gaps.join(fills, NAME_YEAR, "left")))

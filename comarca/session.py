@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the next step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet grows severalfold when read, which the size check before a broadcast should know.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Recording the Python call site of every expression slows down building wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -41,7 +41,7 @@ def read_folder(
     """The files under `folder`, or `only` those with the given paths from `list_files`."""
     scan = _binary_scan(spark, folder)
     paths = _paths(scan) if only is None else list(only)
-    wanted = F.lit(True) if only is None else F.col("_metadata.file_path").isin(paths)
+    wanted = F.lit(True) if only is None else _has_path(paths)
     in_splits = F.col("_metadata.file_path").rlike(_COMPRESSED) | (
         F.col("_metadata.file_size") > settings.whole_file_bytes(spark)
     )
@@ -83,6 +83,12 @@ def _paths(scan: DataFrame) -> list[str]:
     return [path.replace(":///", ":/", 1) for path in filesystem.input_paths(scan)]
 
 
+def _has_path(paths: list[str]) -> Column:
+    # As text, because `isin` calls the JVM once per value. A URI holds no backslash.
+    literals = ", ".join("'" + path.replace("'", r"\'") + "'" for path in paths)
+    return F.expr(f"_metadata.file_path IN ({literals})") if paths else F.lit(False)
+
+
 def _identify(scan: DataFrame) -> DataFrame:
     return scan.withColumns(
         _identity(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))

@@ -7,7 +7,7 @@ from comarca.functions.encodings import canonical_encoding
 
 @dataclass(frozen=True)
 class TextFormat:
-    """How to cut a text into preamble, header, body and footer.
+    """How to cut a text into preamble, header, body and footer, and how it writes numbers.
 
     Attributes:
         sep: The character between fields.
@@ -18,6 +18,8 @@ class TextFormat:
         fixed_header: The header follows the preamble at once, even if its lines are empty.
             Otherwise it is made of the first records, and empty lines before it are passed over.
         multiline: A quoted field may hold line feeds.
+        thousands: The mark between groups of digits in counts and amounts, if they have one.
+        decimal: The decimal mark in amounts.
     """
 
     sep: str = ";"
@@ -27,12 +29,16 @@ class TextFormat:
     header_rows: int = 1
     fixed_header: bool = False
     multiline: bool = False
+    thousands: str | None = None
+    decimal: str = "."
 
     def __post_init__(self) -> None:
         if len(self.sep) != 1 or not self.sep.isascii() or self.sep in '"\r\n':
             raise ValueError(f"{self.sep!r} cannot separate fields: use one ASCII character")
         if min(self.skip_rows, self.skip_footer, self.header_rows) < 0:
             raise ValueError("line counts cannot be negative")
+        if self.thousands == self.decimal:
+            raise ValueError("the thousands mark and the decimal mark must differ")
         canonical_encoding(self.encoding)
 
     @property

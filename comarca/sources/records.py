@@ -4,10 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.functions.delimited import is_overlong, null_if_missing, split_fields
+from comarca.functions.numbers import parse_number
 from comarca.operators.columns import compute_once, distinct_values, quote, unique_names
 from comarca.sources.documents import Documents
 from comarca.sources.folders import read_folder
@@ -100,12 +101,13 @@ def scan_delimited(
     spark: SparkSession,
     folder: str,
     fmt: TextFormat,
-    types: Mapping[str, str] | None = None,
+    types: Mapping[str, str] | Literal["infer"] | None = None,
     on_bad: Literal["raise", "skip"] = "raise",
 ) -> DataFrame:
     """Read files with any headers into one table that has every column found, sorted by name.
 
-    Values are text, so that codes keep their leading zeros, unless `types` says otherwise.
+    Values are text unless `types` names another type for their column. With "infer", columns that
+    hold only numbers become numeric, except codes with leading zeros.
     """
     documents = read_folder(spark, folder, fmt)
     header_names = F.explode(split_fields(F.get("header", 0), fmt.sep)).alias("name")
@@ -117,5 +119,21 @@ def scan_delimited(
         if bad := records.quarantine().first():
             line = f", line {bad.line_no}" if bad.line_no else ""
             raise ValueError(f"cannot read {bad.path}{line}: {bad.reason}")
+    table = records.accepted()
+    if types == "infer":
+        types = _numeric_types(table, list(columns.values()))
     casts = {name: F.col(quote(name)).cast(kind) for name, kind in (types or {}).items()}
-    return records.accepted().withColumns(casts)
+    return table.withColumns(casts)
+
+
+def _numeric_types(table: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    kinds = ["long", "double", "string"]
+
+    def narrowest(text: Column) -> Column:
+        is_code = text.rlike(r"^ *0\d")
+        is_whole = text.try_cast("long").isNotNull()
+        kind = F.when(is_code | parse_number(text).isNull(), 2).when(is_whole, 0).otherwise(1)
+        return F.coalesce(F.max(F.when(text.isNotNull(), kind)), F.lit(2))
+
+    found = table.agg(F.array(*(narrowest(F.col(quote(name))) for name in names))).first()[0]
+    return {name: kinds[kind] for name, kind in zip(names, found, strict=True)}

@@ -4,6 +4,8 @@ Every report has its own layout. It is derived from the report's header on the e
 travels with the report's lines, so only the distinct column names are ever collected.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ class Reports:
         self.key = documents.key
         self.heads = _with_layout(documents.heads, documents.fmt.sep)
         self._documents = documents
+        self._count = partial(parse_count, thousands=documents.fmt.thousands)
 
     def lines(
         self, with_clashes: bool = False, with_heads: bool = False, **per_report: Column
@@ -63,7 +66,7 @@ class Reports:
         rows = self.rows() if rows is None else rows
         cell = F.get("fields", "column_no")
         return rows.select("*", F.inline("measures")).withColumns(
-            {"cell": cell, "count": parse_count(cell)}
+            {"cell": cell, "count": self._count(cell)}
         )
 
     def table(self, label: Column) -> DataFrame:
@@ -71,7 +74,7 @@ class Reports:
         usable = self.heads.where("reason IS NULL")
         names = distinct_values(usable.select(F.inline("measures")), "measure")
         positions = _positions(names, F.col("measures.measure"), F.col("measures.column_no"))
-        counts = F.transform("positions", lambda i: parse_count(F.get("fields", i)))
+        counts = F.transform("positions", lambda i: self._count(F.get("fields", i)))
         rows = self.lines(positions=positions).where("NOT overlong")
         return _spread_cells(rows.select(self.key, "line_no", label, counts.alias("_cells")), names)
 
@@ -81,7 +84,7 @@ class Reports:
 
         def unreadable(measure: Column) -> Column:
             cell = F.get("fields", measure["column_no"])
-            return parse_count(cell).isNull() & null_if_missing(cell).isNotNull()
+            return self._count(cell).isNull() & null_if_missing(cell).isNotNull()
 
         # A finding about a whole report or line is listed under a null measure.
         whole = F.col("reason").isNotNull() | F.col("overlong")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comarca.operators.distinct import keep_greatest
-from comarca.operators.skew import join_null_safe
+from comarca.operators.skew import join_null_safe, narrow_to_keys
 from comarca.storage.commits import Commit, CommitLog
 from comarca.storage.csv import read_csv, sink_csv
 from comarca.storage.scratch import materialize
@@ -155,15 +155,19 @@ class KeyedTable(Table):
 
         The outcome depends neither on the order of merges nor on repeats among them.
         """
-        winners = keep_greatest(rows, self.keys, precedence)
-        if self.exists():
-            stored = self.read().select(*self.keys, precedence.alias("_stored"))
-            winners = (
-                join_null_safe(winners, stored, self.keys, "left")
-                .where(F.col("_stored").isNull() | (precedence > F.col("_stored")))
-                .drop("_stored")
-            )
-        return self.upsert(winners)
+        if not self.exists():
+            return self.upsert(keep_greatest(rows, self.keys, precedence))
+        return self.upsert(self.outranking(rows, precedence).drop("stored"))
+
+    def outranking(self, rows: DataFrame, precedence: Column) -> DataFrame:
+        """Each key's greatest row, if it beats the `stored` one, which is null for a new key."""
+        winners = materialize(keep_greatest(rows, self.keys, precedence))
+        stored = narrow_to_keys(self.read(), winners, self.keys).select(
+            *self.keys, F.struct("*").alias("stored"), precedence.alias("_to_beat")
+        )
+        to_beat = F.col("_to_beat")
+        compared = join_null_safe(winners, stored, self.keys, "left")
+        return compared.where(to_beat.isNull() | (precedence > to_beat)).drop("_to_beat")
 
     def last_batch_id(self) -> int | None:
         """The `batch_id` of the latest upsert, by which a stream recognises a replayed batch."""

@@ -8,9 +8,11 @@ and is kept in RocksDB rather than on the heap.
 """
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from comarca.storage import filesystem
@@ -25,6 +27,7 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def replay(df: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -61,14 +64,22 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
 
 
 def _run(stream: DataFrame, writer: DataStreamWriter, path: str) -> None:
-    conf = stream.sparkSession.conf
-    # A query copies the settings when it starts, so the caller's session can be left as it was.
-    borrowed = {key: value for key, value in _ROCKSDB.items() if conf.get(key, None) is None}
-    try:
-        for key, value in borrowed.items():
-            conf.set(key, value)
+    with _stream_defaults(stream.sparkSession):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{path}/_checkpoint")
-    finally:
-        for key in borrowed:
-            conf.unset(key)
     query.awaitTermination()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply the settings that the session leaves open, while a query starts and copies them."""
+    # State partitions are never coalesced, so Spark's default of 200 suits few clusters.
+    defaults = {**_ROCKSDB, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

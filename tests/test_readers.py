@@ -8,10 +8,10 @@ import pytest
 
 from comarca import settings
 from comarca.operators import columns
-from comarca.plans import crime
+from comarca.plans import contacts, crime, income
 from comarca.queries import datasets, maintenance, steps
 from comarca.sources import folders, records, reports
-from comarca.sources.archive import unpack
+from comarca.sources.archive import read_archive, unpack
 from comarca.sources.formats import CONTACT_FORMAT, CRIME_FORMAT, TextFormat
 from comarca.sources.landing import Landing
 from tests import samples
@@ -92,6 +92,44 @@ def test_small_large_and_compressed_files_in_one_folder(spark, tmp_path):
     assert_rows(table.drop("file_id", "record_no"), expected)
 
 
+def test_inferred_types_spare_codes(spark, tmp_path):
+    folder = deliver(tmp_path, 1, "code;n;none;text;x\n28001;-1;;1d;2\n08001;NA;;7;0.5\n")
+    table = records.scan_delimited(spark, folder, TextFormat(), types="infer")
+    assert [kind for _, kind in table.dtypes[2:]] == "string bigint string string double".split()
+
+
+def test_chosen_files_are_found_whatever_their_names(spark, tmp_path):
+    for name in ("l'any 2020%.csv", "other.csv"):
+        (tmp_path / name).write_text(f"a\n{name}\n")
+    paths = [row.path for row in folders.list_files(spark, str(tmp_path)).collect()]
+    chosen = folders.read_folder(spark, str(tmp_path), TextFormat(), only=[min(paths)])
+    assert_rows(chosen.records().select("text"), [("l'any 2020%.csv",)])
+
+
+def test_numbers_in_a_declared_notation(spark, tmp_path):
+    spanish = {"thousands": ".", "decimal": ","}
+    report = samples.report(";Robos;", ";Enero 2019;Enero 2020", "A;1.234;1.23")
+    folder = deliver(tmp_path / "crime", 1, report)
+    documents = folders.read_folder(spark, folder, replace(CRIME_FORMAT, **spanish))
+    assert_rows(crime.crime_table(reports.Reports(documents)), [(1, 8, "A", 1234, None)])
+
+    folder = deliver(tmp_path / "income", 1, samples.INCOME)
+    downloads = income.parse_downloads(folders.read_folder(spark, folder, TextFormat(**spanish)))
+    amounts = income.parse_income(downloads.accepted()).where("cp = '28005'").select("amount")
+    assert_rows(amounts, [(32500.0,)])
+
+
+def test_large_archived_files_give_the_same_records_in_splits(spark, data_dir):
+    def parse_archive():
+        archive = Landing(spark, data_dir).archive("contact")
+        return contacts.parse_exports(read_archive(archive, CONTACT_FORMAT)).accepted()
+
+    whole = rows_of(parse_archive())
+    limits = {settings.WHOLE_FILE_BYTES: 10_000, "spark.sql.files.maxPartitionBytes": 9_000}
+    with session_settings(spark, limits):
+        assert_rows(parse_archive(), whole)
+
+
 def test_a_strict_scan_names_the_bad_line(spark, tmp_path):
     folder = deliver(tmp_path, 1, "a;b\n1;2\n1;2;3\n")
     with pytest.raises(ValueError, match="line 3: overlong"):
