@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import not_null
 from comarca.operators.distinct import count_distinct_by
 from comarca.operators.medians import median_by
 from comarca.operators.ordered import with_quantile
@@ -48,7 +49,7 @@ def answers_by_quintile(summary: DataFrame, log: DataFrame, year: int = 2020) ->
 
     A caller is a person at a code, so callers are counted per code and only then added up.
     """
-    incomes = materialize(summary.where(F.col("periodo") == year).dropna(subset=["total_imputed"]))
+    incomes = materialize(summary.where(F.col("periodo") == year).where(not_null("total_imputed")))
     codes = materialize(median_by(incomes, ["periodo", "cp"], "total_imputed", "income"))
     quintiles = with_quantile(codes, ["periodo"], ["income", "cp"], 5, "quintile")
     known = log.where("dni IS NOT NULL").withColumnRenamed("funnel_q", "answer")
@@ -67,7 +68,7 @@ def answers_by_quintile(summary: DataFrame, log: DataFrame, year: int = 2020) ->
 
 
 def _rated_areas(panel: DataFrame) -> DataFrame:
-    return materialize(panel.dropna(subset=["income", "crime_rate"]))
+    return materialize(panel.where(not_null("income", "crime_rate")))
 
 
 def _pooled_crime() -> list[Column]:

@@ -7,6 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import not_null
 from comarca.functions.places import postal_code, province
 from comarca.functions.text import clean_session_id
 from comarca.operators.skew import has_large_group
@@ -17,7 +18,7 @@ from comarca.storage.scratch import materialize
 def callers_rollup(log: DataFrame) -> DataFrame:
     """Exact distinct persons per code, province and country: by answer, and in all under null."""
     answers = log.select("dni", postal_code("cp").alias("cp"), F.col("funnel_q").alias("answer"))
-    answers = answers.dropna(subset=["dni", "cp"]).distinct().withColumn("province", province("cp"))
+    answers = answers.where(not_null("dni", "cp")).distinct().withColumn("province", province("cp"))
     areas = [["province", "cp"], ["province"], []]
     level = (
         F.when(F.col("cp").isNotNull(), "code")

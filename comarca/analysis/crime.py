@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import not_null
 from comarca.operators.skew import salted_join
 from comarca.storage.scratch import materialize
 
@@ -20,7 +21,7 @@ def year_change(counts: DataFrame, earlier: int = 2019, later: int = 2020) -> Da
     )
     before, after = map(F.col, names)
     overall = (
-        pairs.dropna(subset=names)
+        pairs.where(not_null(*names))
         .groupBy("crime_type")
         .agg(F.try_divide(F.sum(after), F.sum(before)).alias("overall_ratio"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import not_null
 from comarca.functions.dates import utc_date
 from comarca.functions.places import postal_code, province
 from comarca.operators.skew import salted_join
@@ -72,7 +73,7 @@ def income_quantiles(
     shares = [percent / 100 for percent in percentiles]
     return (
         parse_income(raw)
-        .dropna(subset=["periodo", "secciones"])
+        .where(not_null("periodo", "secciones"))
         .groupBy("periodo")
         .agg(
             F.count("amount").alias("figures"),

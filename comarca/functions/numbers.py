@@ -9,7 +9,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from comarca.functions.text import as_column
+from comarca.functions.arguments import as_column
 
 # Statistics offices print dots in place of a figure that is unknown or withheld.
 PLACEHOLDER = r"^\.+\z"

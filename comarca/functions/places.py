@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from comarca.functions.text import SPACE, as_column, strip
+from comarca.functions.arguments import as_column
+from comarca.functions.text import SPACE, strip
 
 # Regex flags: digits in the Unicode sense, and only a line feed ends a line.
 _FLAGS = "(?Ud)"

@@ -5,16 +5,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import as_column
+
 # Unicode white space, tab and no-break space included, as characters and as a regex class.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
-def as_column(column: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def strip(text: Column | str) -> Column:
     """Remove white space from both ends; Spark's `trim` only removes plain spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -51,12 +51,10 @@ def apply_revisions(revisions: DataFrame, output: str) -> KeyedTable:
 
     Each figure remembers the revision that set it, so an older or a repeated one has no effect.
     """
+    outcome = F.expr("if(stored.outcome IN ('kept', 'updated'), 'updated', 'inserted')")
+    rows = revisions.select(*FIGURE, "total", "revision_id", "published_at")
     table = figures_table(revisions.sparkSession, output)
-    changes = table.outranking(revisions, revision_precedence())
-    outcome = "if(stored.outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome"
-    return table.upsert(
-        changes.selectExpr(*FIGURE, "total", "revision_id", "published_at", outcome)
-    )
+    return table.merge(rows, revision_precedence(), outcome=outcome)
 
 
 def store_summary(figures: DataFrame, output: str) -> KeyedTable:

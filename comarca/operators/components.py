@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca import settings
+from comarca.functions.arguments import not_null
 from comarca.operators.skew import salted_join
 from comarca.storage.scratch import materialize
 
@@ -16,7 +17,7 @@ def link_by_shared_value(df: DataFrame, member: str, link: str) -> DataFrame:
     Members that occur with the same non-null `link` are in one group. Each is tied only to the
     least member of that link, so a link with many members gives as many edges, not their square.
     """
-    pairs = materialize(df.dropna(subset=[member]).select(member, link).distinct())
+    pairs = materialize(df.where(not_null(member)).select(member, link).distinct())
     linked = pairs.dropna()
     anchors = linked.groupBy(link).agg(F.min(member).alias("a"), F.count("*").alias("_sharing"))
     edges = salted_join(linked, anchors.where("_sharing > 1"), [link]).select("a", member)
@@ -39,19 +40,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are finished in one step, once a count has shown that they fit in a task.
     """
     edges = materialize(_simplify(edges))
-    merges = []
-    while not merges or edges.count() > settings.max_group_rows(edges.sparkSession):
-        merge = materialize(_choose_representatives(edges, seed=len(merges)))
-        merges.append(merge)
+    passes, count = [], edges.count()
+    while not passes or count > settings.max_group_rows(edges.sparkSession):
+        merge = materialize(_choose_representatives(edges, seed=len(passes)))
+        passes.append((merge, count + 1))
         for end in ("a", "b"):
-            edges = edges.join(merge.withColumnRenamed("node", end), end)
+            edges = salted_join(edges, merge.withColumnRenamed("node", end), [end], largest=count)
             edges = edges.withColumn(end, F.col("component")).drop("component")
         edges = materialize(_simplify(edges))
+        count = edges.count()
 
     labels = materialize(_finish(edges))
-    for merge in reversed(merges):
+    for merge, largest in reversed(passes):
         later = labels.toDF("component", "_final")
-        labels = merge.join(later, "component", "left").select(
+        labels = salted_join(merge, later, ["component"], "left", largest).select(
             "node", F.coalesce("_final", "component").alias("component")
         )
     return labels

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import not_null
 from comarca.operators.columns import distinct_values, quote, unique_names
 
 # Metadata key under which a pivoted column keeps the value that it counts.
@@ -49,7 +50,7 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], precedence: Column) -> Dat
 
 def count_distinct_by(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
     """The distinct non-null values of each key. Rows with a null key are left out."""
-    return df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count_distinct(value).alias(alias))
+    return df.where(not_null(*keys)).groupBy(*keys).agg(F.count_distinct(value).alias(alias))
 
 
 def pivot_distinct(
@@ -65,7 +66,7 @@ def pivot_distinct(
     Rows with a null index or column are left out, and absent cells hold `fill`. Without
     `values`, all that occur are used, in code point order.
     """
-    rows = df.dropna(subset=[index, column])
+    rows = df.where(not_null(index, column))
     values = distinct_values(rows, column) if values is None else list(values)
     names = unique_names([index, *values])[1:]
     cells = [
@@ -97,7 +98,7 @@ def distinct_profile(
     cells are sums of bits. A mask is null as long as `column` is, which leaves the cells null
     for an index whose `column` is always null.
     """
-    rows = df.dropna(subset=[index])
+    rows = df.where(not_null(index))
     values = distinct_values(rows, column) if values is None else list(values)
     place = F.array_position(F.lit(values).cast("array<string>"), F.col(column))
     slot = (place * F.col(value).isNotNull().cast("int") - 1).cast("int")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca import settings
-from comarca.functions.text import as_column
+from comarca.functions.arguments import as_column, not_null
 from comarca.operators.skew import has_large_group, join_null_safe, large_groups
 from comarca.storage.scratch import materialize
 
@@ -35,17 +35,16 @@ def median_by(
     than once, so materialize it first if it is costly.
     """
     keys = list(keys)
-    rows = df if keep_null_keys else df.dropna(subset=keys)
+    rows = df if keep_null_keys else df.where(not_null(*keys))
     rows = rows.select(
         *keys,
         F.nanvl(as_column(value).cast("double"), F.lit(None)).alias("_value"),
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
     )
     if has_large_group(rows, keys, largest):
+        rows = join_null_safe(rows, F.broadcast(_middle_brackets(rows, keys)), keys, "left")
         clamped = F.least(F.greatest("_value", "_low"), "_high")
-        rows = join_null_safe(rows, _middle_brackets(rows, keys), keys, "left").withColumn(
-            "_value", F.when(F.col("_value").isNotNull(), clamped)
-        )
+        rows = rows.withColumn("_value", F.when(F.col("_value").isNotNull(), clamped))
     return rows.groupBy(*keys).agg(F.percentile("_value", 0.5, F.col("_weight")).alias(alias))
 
 
@@ -62,9 +61,7 @@ def _middle_brackets(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per large group, `_low` and `_high` around its middle with few distinct values between."""
     rows = rows.where("_value IS NOT NULL")
     finite = F.when(F.abs("_value") < math.inf, F.col("_value")).otherwise(0.0)
-    brackets = materialize(
-        large_groups(rows, keys, F.min(finite).alias("_low"), F.max(finite).alias("_high"))
-    )
+    brackets = large_groups(rows, keys, F.min(finite).alias("_low"), F.max(finite).alias("_high"))
     crowded = F.col("_rows") > settings.max_group_rows(rows.sparkSession)
     while not brackets.where(crowded).isEmpty():
         narrowed = _narrow(rows, brackets.where(crowded), keys)
@@ -75,7 +72,7 @@ def _middle_brackets(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _narrow(rows: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
     """Shrink each bracket to the bin of its histogram in which the middle lies."""
     histogram = (
-        join_null_safe(rows, brackets, keys, "inner")
+        join_null_safe(rows, F.broadcast(brackets), keys, "inner")
         .groupBy(*keys, _bin(F.col("_value"), F.col("_low"), F.col("_high")).alias("_bin"))
         .agg(
             F.count("*").alias("_rows"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca import settings
-from comarca.functions.text import as_column
+from comarca.functions.arguments import as_column
 from comarca.operators.columns import quote
 from comarca.operators.skew import has_large_group, join_null_safe, salted_join
 from comarca.storage.scratch import materialize

@@ -10,7 +10,7 @@ from comarca import settings
 from comarca.operators.columns import quote
 from comarca.storage.scratch import materialize
 
-_MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_KEYS = 100_000
 
 
 class GroupSizes(NamedTuple):
@@ -21,9 +21,15 @@ class GroupSizes(NamedTuple):
 
 
 def large_groups(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The keys with more rows than one task should get, with `_rows` and the `aggregates`."""
+    """The keys with more rows than one task should get, with `_rows` and the `aggregates`.
+
+    The result may be broadcast: a key must also hold more than one part in `MAX_BROADCAST_KEYS` of
+    all rows, which fewer keys than that can.
+    """
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
-    return sizes.where(F.col("_rows") > settings.max_group_rows(df.sparkSession))
+    even_share = df.agg(F.count("*") / MAX_BROADCAST_KEYS).scalar()
+    limit = F.greatest(even_share, F.lit(settings.max_group_rows(df.sparkSession)))
+    return materialize(sizes.where(F.col("_rows") > limit))
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> GroupSizes:
@@ -56,7 +62,7 @@ def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     If a count shows the batch to be small, its keys are broadcast and the rest of the table is
     never shuffled. Otherwise the table is left whole.
     """
-    if batch.count() > _MAX_BROADCAST_KEYS:
+    if batch.count() > MAX_BROADCAST_KEYS:
         return table
     return join_null_safe(table, F.broadcast(batch.select(*keys)), keys, "left_semi")
 
@@ -67,23 +73,24 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     largest: int | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of `rows` over as many tasks as it needs.
 
     Only the `lookup` rows of hot keys are copied. The salt is a hash of the row, so a retried
-    task sends every row to the same place. `rows` is read more than once.
+    task sends every row to the same place. `rows` is read more than once. `hint` names a join
+    strategy, for a lookup whose size Spark would misjudge.
     """
     keys = list(keys)
-    if not has_large_group(rows, keys, largest):
-        return rows.join(lookup, keys, how)
-    needed = F.ceil(F.col("_rows") / settings.max_group_rows(rows.sparkSession))
-    hot = materialize(large_groups(rows, keys).select(*keys, needed.alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-
-    one_salt = F.pmod(F.xxhash64(*map(quote, rows.columns)), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    joined = salted(rows, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    if has_large_group(rows, keys, largest):
+        needed = F.ceil(F.col("_rows") / settings.max_group_rows(rows.sparkSession))
+        hot = F.broadcast(large_groups(rows, keys).select(*keys, needed.alias("_salts")))
+        salts = F.coalesce("_salts", F.lit(1))
+        rows = _with_salt(rows, hot, keys, F.pmod(F.xxhash64(*map(quote, rows.columns)), salts))
+        lookup = _with_salt(lookup, hot, keys, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, "_salt"]
+    return rows.join(lookup.hint(hint) if hint else lookup, keys, how).drop("_salt")
+
+
+def _with_salt(side: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    return join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")

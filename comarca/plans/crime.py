@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import not_null
 from comarca.functions.text import strip, strip_label_prefix
 from comarca.operators.columns import quote, require_columns, tagged_columns
 from comarca.operators.distinct import keep_greatest
@@ -120,5 +121,5 @@ def _municipality_cells(reports: Reports) -> DataFrame:
         .withColumn("municipio", strip(municipality_label()))
         .where("municipio <> ''")
     )
-    cells = reports.cells(rows).dropna(subset=["year", "count"])
+    cells = reports.cells(rows).where(not_null("year", "count"))
     return cells.withColumnsRenamed({"type": "crime_type", "year": "periodo", "count": "cases"})

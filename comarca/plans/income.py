@@ -111,7 +111,7 @@ def yearly_income_summary(raw: DataFrame, years: Sequence[int] | None = None) ->
     filled = _group_filled(rows, sizes.largest)
     summary = median_by(filled, AREA_YEAR, "amount", "own", "rows", largest=sizes.largest)
     fallbacks = median_by(filled, ["periodo"], "amount", "fallback", "rows", largest=sizes.total)
-    return summary.join(fallbacks, "periodo").select(
+    return summary.join(materialize(fallbacks), "periodo").select(
         *AREA_YEAR, F.coalesce("own", "fallback").alias("total_imputed")
     )
 

@@ -12,13 +12,34 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca import settings
 from comarca.functions.delimited import split_lines
 from comarca.functions.encodings import decode, drop_byte_order_mark, is_decodable
 from comarca.operators.columns import compute_once
 from comarca.operators.ordered import Ordering, running_sums
+from comarca.operators.skew import salted_join
 from comarca.sources.formats import TextFormat
 from comarca.storage.scratch import materialize
 
+# Heads are nearly alike and store in a few bytes, but take kilobytes each once they are parsed.
+# Their number, not their stored size, therefore decides whether they are broadcast.
+_MAX_BROADCAST_HEADS = 1000
+
+
+@dataclass(frozen=True)
+class BodyLines:
+    """The body lines of texts that are not held whole, how many `texts`, and the `longest`."""
+
+    rows: DataFrame
+    texts: int
+    longest: int
+
+    def join(self, heads: DataFrame, key: str) -> DataFrame:
+        """Give each line the columns of its head."""
+        if self.texts <= _MAX_BROADCAST_HEADS:
+            return self.rows.join(F.broadcast(heads), key)
+        return salted_join(self.rows, heads, [key], largest=self.longest, hint="merge")
+
 
 @dataclass(frozen=True)
 class Documents:
@@ -35,7 +56,7 @@ class Documents:
     key: str
     fmt: TextFormat
     heads: DataFrame
-    lines: DataFrame | None = None
+    lines: BodyLines | None = None
 
     @classmethod
     def from_contents(cls, files: DataFrame, fmt: TextFormat) -> Self:
@@ -69,16 +90,21 @@ class Documents:
         kind = F.col("line_kind")
         header_line = F.when(kind == "header", F.struct("position", "line_text"))
         facts = {"problem": F.lit(None).cast("string"), **facts}
-        heads = classified.groupBy(key).agg(
-            F.sort_array(F.collect_list(header_line))["line_text"].alias("header"),
-            F.lit(False).alias("whole"),
-            *(fact.alias(name) for name, fact in facts.items()),
+        heads = materialize(
+            classified.groupBy(key).agg(
+                F.sort_array(F.collect_list(header_line))["line_text"].alias("header"),
+                F.count("*").alias("_length"),
+                *(fact.alias(name) for name, fact in facts.items()),
+            )
         )
+        texts, longest = heads.agg(F.count("*"), F.max("_length")).first()
+        if texts > _MAX_BROADCAST_HEADS:
+            heads = heads.repartition(settings.shuffle_partitions(heads.sparkSession), key)
         body = classified.where(kind == "body").selectExpr(
             key, "line_no", "body_no AS record_no", "line_text AS text"
         )
-        # Once stored, few heads are broadcast, and with many Spark can split a long text's join.
-        return cls(key, fmt, materialize(heads), body)
+        heads = heads.drop("_length").withColumn("whole", F.lit(False))
+        return cls(key, fmt, heads, BodyLines(body, texts, longest or 0))
 
     def including(self, whole: Self) -> Self:
         """These texts together with others that are all held whole."""

@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comarca import settings
+from comarca.storage import filesystem
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -31,10 +34,10 @@ class Landing:
     def archive(self, source: str) -> DataFrame:
         """The delivered files of the source contact, income or crime, one per row."""
         files = self._table(f"{source}_files")
-        cores = self.spark.sparkContext.defaultParallelism
-        # A row is a whole file to parse, so an archive of few splits is worth spreading out.
-        if files.rdd.getNumPartitions() <= cores:
-            return files.repartition(cores, "file_id")
+        tasks = settings.shuffle_partitions(self.spark)
+        # A row is a whole file to parse, so an archive in few Parquet files is worth spreading out.
+        if len(filesystem.input_paths(files)) < self.spark.sparkContext.defaultParallelism:
+            return files.repartition(tasks, "file_id")
         return files
 
     def _table(self, name: str) -> DataFrame:

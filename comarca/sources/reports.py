@@ -32,6 +32,8 @@ class Reports:
     """
 
     def __init__(self, documents: Documents):
+        if documents.fmt.header_rows != 2:
+            raise ValueError("a report has two header rows")
         self.key = documents.key
         self.heads = _with_layout(documents.heads, documents.fmt.sep)
         self._documents = documents

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comarca.operators.distinct import keep_greatest
-from comarca.operators.skew import join_null_safe, narrow_to_keys
+from comarca.operators.skew import MAX_BROADCAST_KEYS, join_null_safe, narrow_to_keys
 from comarca.storage.commits import Commit, CommitLog
 from comarca.storage.csv import read_csv, sink_csv
 from comarca.storage.scratch import materialize
@@ -138,48 +138,62 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The content as of now, with all upserts applied."""
-        return self._overlay([self._scan(commit) for commit in self._live_commits()])
+        return self._overlay(*map(self._scan, self._live_commits()))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Self:
         """Replace all stored rows of the keys in `rows`, and insert those with new keys."""
-        live = self._live_commits() if self.exists() else []
-        if len(live) > self.max_changes:
-            layers = [*(self._scan(commit) for commit in live), materialize(rows)]
-            self._commit(self._overlay(layers), batch_id=batch_id)
+        if self.exists():
+            self._add_change(rows.withColumn("_replaces", F.lit(True)), batch_id)
         else:
-            self._commit(rows, batch_id=batch_id, change=bool(live))
+            self._commit(rows, batch_id=batch_id)
         return self
 
-    def merge(self, rows: DataFrame, precedence: Column) -> Self:
+    def merge(self, rows: DataFrame, precedence: Column, **derived: Column) -> Self:
         """Keep for each key the row, stored or new, with the greatest `precedence`.
 
-        The outcome depends neither on the order of merges nor on repeats among them.
+        The outcome depends neither on the order of merges nor on repeats among them. `derived`
+        columns are computed for a new row from the one it replaces, the struct `stored`.
         """
-        if not self.exists():
-            return self.upsert(keep_greatest(rows, self.keys, precedence))
-        return self.upsert(self.outranking(rows, precedence).drop("stored"))
-
-    def outranking(self, rows: DataFrame, precedence: Column) -> DataFrame:
-        """Each key's greatest row, if it beats the `stored` one, which is null for a new key."""
-        winners = materialize(keep_greatest(rows, self.keys, precedence))
+        winners = keep_greatest(rows, self.keys, precedence)
+        if not derived and not self.exists():
+            return self.replace(winners)
+        winners = materialize(winners)
         stored = narrow_to_keys(self.read(), winners, self.keys).select(
             *self.keys, F.struct("*").alias("stored"), precedence.alias("_to_beat")
         )
         to_beat = F.col("_to_beat")
-        compared = join_null_safe(winners, stored, self.keys, "left")
-        return compared.where(to_beat.isNull() | (precedence > to_beat)).drop("_to_beat")
+        self._add_change(
+            join_null_safe(winners, stored, self.keys, "left")
+            .where(to_beat.isNull() | (precedence > to_beat))
+            .withColumns({**derived, "_replaces": to_beat.isNotNull()})
+            .drop("stored", "_to_beat")
+        )
+        return self
 
     def last_batch_id(self) -> int | None:
         """The `batch_id` of the latest upsert, by which a stream recognises a replayed batch."""
         commit = self._log.latest()
         return commit.facts.get("batch_id") if commit else None
 
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
+    def _add_change(self, change: DataFrame, batch_id: int | None = None) -> None:
+        """Store rows that have `_replaces`, which is false where a key is known to be new."""
+        live = self._live_commits()
+        if len(live) > self.max_changes:
+            whole = self._overlay(*map(self._scan, live), materialize(change))
+            self._commit(whole, batch_id=batch_id)
+        else:
+            self._commit(change, batch_id=batch_id, change=True)
+
+    def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
         """The rows of each key from the last layer that has the key."""
-        if len(layers) == 1:
-            return layers[0]
-        numbered = (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers))
+        if not changes:
+            return base
+        layers = enumerate([base.withColumn("_replaces", F.lit(False)), *changes])
+        numbered = (rows.withColumn("_layer", F.lit(i)) for i, rows in layers)
         stacked = reduce(DataFrame.unionByName, numbered)
-        tops = stacked.where("_layer > 0").groupBy(*self.keys).agg(F.max("_layer").alias("_top"))
+        replacing = stacked.where("_replaces")
+        tops = replacing.groupBy(*self.keys).agg(F.max("_layer").alias("_top"))
+        if replacing.count() <= MAX_BROADCAST_KEYS:
+            tops = F.broadcast(tops)
         marked = join_null_safe(stacked, tops, self.keys, "left")
-        return marked.where("_layer = coalesce(_top, 0)").drop("_layer", "_top")
+        return marked.where("_top IS NULL OR _layer = _top").drop("_replaces", "_layer", "_top")

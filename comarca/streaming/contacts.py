@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import not_null
 from comarca.functions.dates import utc_date
 from comarca.functions.text import strip
 from comarca.operators.columns import unique_names
@@ -48,7 +49,7 @@ def keep_daily_answers(contacts: DataFrame, output: str) -> KeyedTable:
     day_answer = ["answer_date", "answer"]
     rows = contacts.select(
         utc_date("answered_at").alias("answer_date"), F.col("funnel_q").alias("answer"), "dni"
-    ).dropna(subset=day_answer)
+    ).where(not_null(*day_answer))
     persons = dedupe_stream(rows.dropna(), rows.columns)
     counts = (
         rows.withColumn("is_row", F.lit(True))

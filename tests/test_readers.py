@@ -211,6 +211,21 @@ def test_landed_lines_are_cut_by_order_despite_gaps(spark, any_group_size):
     assert_rows(trimmed, [*zip(texts, kinds, numbers, strict=True), ("x", "preamble", None)])
 
 
+def test_landed_reports_too_many_to_broadcast(spark):
+    sizes = {0: 300, **dict.fromkeys(range(1, 1200), 1)}
+    rows = [
+        (report, line_no, text)
+        for report, size in sizes.items()
+        for line_no, text in enumerate([f";Tipo {report % 2}", ";2020", *[f"A;{report}"] * size])
+    ]
+    lines = frame(spark, "report_id long, line_no long, line_text string", rows)
+    with session_settings(spark, {settings.MAX_GROUP_ROWS: 100}):
+        landed = crime.landed_reports(lines, TextFormat(header_rows=2, fixed_header=True))
+        cells = landed.cells().select("measure", "count")
+    expected = [(f"Tipo_{n % 2}_2020", n) for n, size in sizes.items() for _ in range(size)]
+    assert_rows(cells, expected)
+
+
 def test_unpacking_restores_every_byte(spark, data_dir, tmp_path):
     archive = Landing(spark, data_dir).archive("contact")
     folder = unpack(archive, str(tmp_path / "a folder"))
