@@ -7,6 +7,7 @@ from comarca.functions.arguments import not_null
 from comarca.operators.distinct import count_distinct_by
 from comarca.operators.medians import median_by
 from comarca.operators.ordered import with_quantile
+from comarca.operators.skew import broadcast_if_few
 from comarca.plans.contacts import DWELLINGS
 from comarca.storage.scratch import materialize
 
@@ -26,7 +27,7 @@ def crime_by_decile(panel: DataFrame) -> DataFrame:
 def crime_by_band_and_dwelling(panel: DataFrame, profile: DataFrame) -> DataFrame:
     """Crime rates per year by income band and prevailing dwelling, with subtotals under `all`."""
     areas = _rated_areas(panel)
-    medians = materialize(median_by(areas, ["periodo"], "income"))
+    medians = broadcast_if_few(median_by(areas, ["periodo"], "income"))
     most = F.greatest(*DWELLINGS)
     prevailing = F.coalesce(*(F.when(F.col(name) == most, name) for name in DWELLINGS))
     dwellings = profile.where(most > 0).select("cp", prevailing.alias("dwelling"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from comarca.functions.arguments import not_null
 from comarca.functions.places import postal_code, province
 from comarca.functions.text import clean_session_id
-from comarca.operators.skew import has_large_group
+from comarca.operators.skew import broadcast_if_few, has_large_group
 from comarca.plans.contacts import ANSWER_KEY
 from comarca.storage.scratch import materialize
 
@@ -117,7 +117,7 @@ def association_rules(
     needed = max(1, math.ceil(min_support * total))
     frequent = answers.groupBy("funnel_q").count().where(F.col("count") >= needed)
     baskets = materialize(
-        answers.join(materialize(frequent), "funnel_q", "left")
+        answers.join(broadcast_if_few(frequent), "funnel_q", "left")
         .groupBy("dni", "cp")
         .agg(F.expr("collect_list(funnel_q) FILTER (WHERE count IS NOT NULL) AS items"))
     )

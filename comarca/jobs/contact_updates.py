@@ -43,7 +43,7 @@ def merge_delivery(records: DataFrame, output: str) -> KeyedTable:
     columns = sorted(tagged_columns(stored, PIVOT_VALUE).values())
     merged = known.unionByName(fresh)
     if set(contacts.answers_found(fresh)) <= set(columns):
-        touched = merged.join(materialize(fresh.select("cp").distinct()), "cp", "left_semi")
+        touched = narrow_to_keys(merged, fresh.select("cp").distinct(), ["cp"])
         table.upsert(_with_new_persons(contacts.count_persons(touched, columns), history))
     else:
         # A new answer adds a column to every code.

@@ -1,7 +1,7 @@
 """Groups of things that are linked through chains of shared values."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +65,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
+    """For every node, the one with the least hash among itself and its neighbours."""
     rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
@@ -75,14 +76,17 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _finish(edges: DataFrame) -> DataFrame:
-    def label(few: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(few.to_numpy().ravel())
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while np.ptp(roots := root[ends], axis=1).any():
-            np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
+    """The components of edges that fit in one task, by hooking each root to its least neighbour."""
+
+    def label(few: pa.Table) -> pa.Table:
+        named = pa.concat_arrays(few["a"].chunks + few["b"].chunks).dictionary_encode()
+        nodes, ends = named.dictionary, named.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while np.ptp(roots := root[ends], axis=0).any():
+            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
+        return pa.table({"node": nodes, "component": nodes.take(root)})
 
-    schema = edges.toDF("node", "component").schema
-    return edges.groupBy().applyInPandas(label, schema)
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.groupBy().applyInArrow(label, f"node {kind}, component {kind}")

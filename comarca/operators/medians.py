@@ -61,8 +61,9 @@ def _middle_brackets(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per large group, `_low` and `_high` around its middle with few distinct values between."""
     rows = rows.where("_value IS NOT NULL")
     finite = F.when(F.abs("_value") < math.inf, F.col("_value")).otherwise(0.0)
-    brackets = large_groups(rows, keys, F.min(finite).alias("_low"), F.max(finite).alias("_high"))
-    crowded = F.col("_rows") > settings.max_group_rows(rows.sparkSession)
+    limit = settings.max_group_rows(rows.sparkSession)
+    extremes = F.min(finite).alias("_low"), F.max(finite).alias("_high")
+    brackets, crowded = large_groups(rows, keys, limit, *extremes), F.col("_rows") > limit
     while not brackets.where(crowded).isEmpty():
         narrowed = _narrow(rows, brackets.where(crowded), keys)
         brackets = materialize(brackets.where(~crowded).unionByName(narrowed))

@@ -20,18 +20,6 @@ class GroupSizes(NamedTuple):
     total: int
 
 
-def large_groups(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The keys with more rows than one task should get, with `_rows` and the `aggregates`.
-
-    The result may be broadcast: a key must also hold more than one part in `MAX_BROADCAST_KEYS` of
-    all rows, which fewer keys than that can.
-    """
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
-    even_share = df.agg(F.count("*") / MAX_BROADCAST_KEYS).scalar()
-    limit = F.greatest(even_share, F.lit(settings.max_group_rows(df.sparkSession)))
-    return materialize(sizes.where(F.col("_rows") > limit))
-
-
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Count the rows of each key now, reading only the key columns."""
     counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -49,13 +37,67 @@ def has_large_group(df: DataFrame, keys: Sequence[str], largest: int | None = No
     return largest > settings.max_group_rows(df.sparkSession)
 
 
+def large_groups(df: DataFrame, keys: Sequence[str], limit: int, *aggregates: Column) -> DataFrame:
+    """The keys with more than `limit` rows, with their `_rows` and the `aggregates`.
+
+    The result is safe to broadcast: a key must also hold more than one part in
+    `MAX_BROADCAST_KEYS` of all rows, and fewer keys than that can.
+    """
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
+    even_share = df.agg(F.count("*") / MAX_BROADCAST_KEYS).scalar()
+    return materialize(sizes.where(F.col("_rows") > F.greatest(even_share, F.lit(limit))))
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    largest: int | None = None,
+) -> DataFrame:
+    """An inner or left join that spreads each hot key of `rows` over as many tasks as it needs.
+
+    Spark splits a skewed join by itself only if both sides come straight from a shuffle, which
+    rules out joining rows back to their own aggregate. `rows` is read more than once.
+    """
+    if not has_large_group(rows, keys, largest):
+        return rows.join(lookup, list(keys), how)
+    rows, lookup = add_salt(rows, lookup, keys, settings.max_group_rows(rows.sparkSession))
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def add_salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a `_salt` that cuts each key into parts of about `limit` rows.
+
+    Only the `lookup` rows of hot keys are copied. A row's salt is its hash, so a retried task
+    sends every row to the same place.
+    """
+    needed = F.ceil(F.col("_rows") / limit).alias("_salts")
+    hot = F.broadcast(large_groups(rows, keys, limit).select(*keys, needed))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    one_salt = F.pmod(F.xxhash64(*map(quote, rows.columns)), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, one_salt), salted(lookup, every_salt)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys equal each other."""
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equal = [F.expr(f"{key} <=> {other}") for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def broadcast_if_few(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Count the rows now, and mark `df` for broadcasting unless they are too many."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows of `table` whose key occurs in `batch`, ahead of a join of the two.
 
@@ -65,32 +107,3 @@ def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     if batch.count() > MAX_BROADCAST_KEYS:
         return table
     return join_null_safe(table, F.broadcast(batch.select(*keys)), keys, "left_semi")
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    largest: int | None = None,
-    hint: str | None = None,
-) -> DataFrame:
-    """An inner or left join that spreads each hot key of `rows` over as many tasks as it needs.
-
-    Only the `lookup` rows of hot keys are copied. The salt is a hash of the row, so a retried
-    task sends every row to the same place. `rows` is read more than once. `hint` names a join
-    strategy, for a lookup whose size Spark would misjudge.
-    """
-    keys = list(keys)
-    if has_large_group(rows, keys, largest):
-        needed = F.ceil(F.col("_rows") / settings.max_group_rows(rows.sparkSession))
-        hot = F.broadcast(large_groups(rows, keys).select(*keys, needed.alias("_salts")))
-        salts = F.coalesce("_salts", F.lit(1))
-        rows = _with_salt(rows, hot, keys, F.pmod(F.xxhash64(*map(quote, rows.columns)), salts))
-        lookup = _with_salt(lookup, hot, keys, F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys = [*keys, "_salt"]
-    return rows.join(lookup.hint(hint) if hint else lookup, keys, how).drop("_salt")
-
-
-def _with_salt(side: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
-    return join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")

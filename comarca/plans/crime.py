@@ -9,10 +9,9 @@ from comarca.operators.columns import quote, require_columns, tagged_columns
 from comarca.operators.distinct import keep_greatest
 from comarca.operators.ordered import cut_into_blocks
 from comarca.plans.income import YEARS
-from comarca.sources.documents import Documents, classify_lines
 from comarca.sources.formats import CRIME_FORMAT, TextFormat
+from comarca.sources.lines import classify_lines, numbered_documents
 from comarca.sources.reports import MEASURE, Reports
-from comarca.storage.scratch import materialize
 
 # How a report's labels begin.
 MUNICIPALITY_PREFIX = "- Municipio de"
@@ -40,18 +39,19 @@ USUAL_TYPES = (
 )
 
 EDITION_KEY = ["municipio", "crime_type", "span", "periodo"]
+_LINE_COLUMNS = ["report_id", "line_no", "line_text"]
 
 
 def trim_report_lines(lines: DataFrame, fmt: TextFormat = CRIME_FORMAT) -> DataFrame:
     """Tell preamble, header, body and footer of landed report lines apart by position alone."""
-    require_columns(lines, ["report_id", "line_no", "line_text"], "the report lines")
+    require_columns(lines, _LINE_COLUMNS, "the report lines")
     return classify_lines(*cut_into_blocks(lines, ["report_id"], ["line_no"]), fmt).drop("_block")
 
 
 def landed_reports(lines: DataFrame, fmt: TextFormat = CRIME_FORMAT) -> Reports:
     """The reports in a table of `report_id`, `line_no` and `line_text`."""
-    classified = materialize(trim_report_lines(lines, fmt))
-    return Reports(Documents.from_lines(classified, "report_id", fmt))
+    require_columns(lines, _LINE_COLUMNS, "the report lines")
+    return Reports(numbered_documents(lines, "report_id", fmt))
 
 
 def municipality_label() -> Column:

@@ -10,7 +10,7 @@ from comarca.functions.places import extract_district, extract_section, split_co
 from comarca.operators.columns import compute_once, require_columns
 from comarca.operators.impute import impute_global_median, impute_group_median
 from comarca.operators.medians import median_by, overall_median
-from comarca.operators.skew import group_sizes
+from comarca.operators.skew import broadcast_if_few, group_sizes
 from comarca.sources.documents import Documents
 from comarca.sources.records import Records, parse_records
 from comarca.storage.scratch import materialize
@@ -111,7 +111,7 @@ def yearly_income_summary(raw: DataFrame, years: Sequence[int] | None = None) ->
     filled = _group_filled(rows, sizes.largest)
     summary = median_by(filled, AREA_YEAR, "amount", "own", "rows", largest=sizes.largest)
     fallbacks = median_by(filled, ["periodo"], "amount", "fallback", "rows", largest=sizes.total)
-    return summary.join(materialize(fallbacks), "periodo").select(
+    return summary.join(broadcast_if_few(fallbacks), "periodo").select(
         *AREA_YEAR, F.coalesce("own", "fallback").alias("total_imputed")
     )
 

@@ -1,10 +1,11 @@
 """Cutting many texts, each with its own header, into header and body.
 
 A text comes in one of two shapes. A small file is one row, and is cut without any shuffle. A
-large file or a landed report is one row per line, and is cut with running totals so that it never
-has to fit in one task. `Documents` hides the difference from the parsers.
+large file or a landed report is one row per line, so that it never has to fit in one task.
+`Documents` hides the difference from the parsers.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Self
@@ -16,29 +17,34 @@ from comarca import settings
 from comarca.functions.delimited import split_lines
 from comarca.functions.encodings import decode, drop_byte_order_mark, is_decodable
 from comarca.operators.columns import compute_once
-from comarca.operators.ordered import Ordering, running_sums
-from comarca.operators.skew import salted_join
+from comarca.operators.skew import add_salt
 from comarca.sources.formats import TextFormat
 from comarca.storage.scratch import materialize
 
 # Heads are nearly alike and store in a few bytes, but take kilobytes each once they are parsed.
 # Their number, not their stored size, therefore decides whether they are broadcast.
 _MAX_BROADCAST_HEADS = 1000
+# Parsing a line of many fields is about as much work as this many ordinary rows.
+_ROWS_PER_LINE = 100
 
 
 @dataclass(frozen=True)
 class BodyLines:
-    """The body lines of texts that are not held whole, how many `texts`, and the `longest`."""
+    """The lines of texts not held whole, how many `texts`, and a bound on the `longest`."""
 
     rows: DataFrame
     texts: int
     longest: int
 
     def join(self, heads: DataFrame, key: str) -> DataFrame:
-        """Give each line the columns of its head."""
-        if self.texts <= _MAX_BROADCAST_HEADS:
-            return self.rows.join(F.broadcast(heads), key)
-        return salted_join(self.rows, heads, [key], largest=self.longest, hint="merge")
+        """The lines of each text's body, with the columns of its head."""
+        rows, keys, few = self.rows, [key], self.texts <= _MAX_BROADCAST_HEADS
+        limit = math.ceil(settings.max_group_rows(rows.sparkSession) / _ROWS_PER_LINE)
+        if not few and self.longest > limit:
+            rows, heads = add_salt(rows, heads, keys, limit)
+            keys = [key, "_salt"]
+        joined = rows.join(heads.hint("broadcast" if few else "merge"), keys).drop("_salt")
+        return joined.where("line_no >= first_line AND line_no <= last_line")
 
 
 @dataclass(frozen=True)
@@ -85,26 +91,14 @@ class Documents:
         return cls("file_id", fmt, heads.drop("content", "_lines"))
 
     @classmethod
-    def from_lines(cls, classified: DataFrame, key: str, fmt: TextFormat, **facts: Column) -> Self:
-        """Texts given as the result of `classify_lines`. `facts` are further aggregates of each."""
-        kind = F.col("line_kind")
-        header_line = F.when(kind == "header", F.struct("position", "line_text"))
-        facts = {"problem": F.lit(None).cast("string"), **facts}
-        heads = materialize(
-            classified.groupBy(key).agg(
-                F.sort_array(F.collect_list(header_line))["line_text"].alias("header"),
-                F.count("*").alias("_length"),
-                *(fact.alias(name) for name, fact in facts.items()),
-            )
-        )
-        texts, longest = heads.agg(F.count("*"), F.max("_length")).first()
+    def from_lines(cls, heads: DataFrame, lines: DataFrame, key: str, fmt: TextFormat) -> Self:
+        """Texts whose body is the `lines` from their head's `first_line` to its `last_line`."""
+        heads = materialize(heads)
+        texts, span = heads.selectExpr("count(*)", "max(double(last_line) - first_line)").first()
         if texts > _MAX_BROADCAST_HEADS:
             heads = heads.repartition(settings.shuffle_partitions(heads.sparkSession), key)
-        body = classified.where(kind == "body").selectExpr(
-            key, "line_no", "body_no AS record_no", "line_text AS text"
-        )
-        heads = heads.drop("_length").withColumn("whole", F.lit(False))
-        return cls(key, fmt, heads, BodyLines(body, texts, longest or 0))
+        body = BodyLines(lines, texts, longest=int(span or 0) + 1)
+        return cls(key, fmt, heads.withColumn("whole", F.lit(False)), body)
 
     def including(self, whole: Self) -> Self:
         """These texts together with others that are all held whole."""
@@ -139,28 +133,3 @@ class Documents:
             if with_heads:
                 parts.append(heads.selectExpr(*carried, "0L AS record_no"))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
-def classify_lines(lines: DataFrame, ordering: Ordering, fmt: TextFormat) -> DataFrame:
-    """Give each `line_text` its `position` in its text, its `line_kind` and its `body_no`.
-
-    The kinds are preamble, header, body, blank and footer. Only body lines have a `body_no`.
-    """
-    lines = running_sums(lines, ordering, lines=F.lit(1))
-    position = F.col("lines_before") + 1
-    by_position = (
-        F.when(position <= fmt.skip_rows, "preamble")
-        .when(position <= fmt.leading_lines, "header")
-        .when(position > F.col("lines_total") - fmt.skip_footer, "footer")
-        .when(F.col("line_text") == "", "blank")
-    )
-    lines = lines.withColumns({"position": position, "line_kind": by_position})
-
-    is_record = F.col("line_kind").isNull()
-    lines = running_sums(lines, ordering, records=is_record.cast("int"))
-    body_no = F.col("records_before") + (1 - fmt.header_records)
-    in_body = is_record & (body_no > 0)
-    kind = F.coalesce("line_kind", F.when(in_body, "body").otherwise("header"))
-    return lines.withColumns({"line_kind": kind, "body_no": F.when(in_body, body_no)}).drop(
-        "lines_before", "lines_total", "records_before", "records_total"
-    )

@@ -1,7 +1,8 @@
 """Reading files that are too large for one task, with exact line and record numbers.
 
 Spark's text source cuts a file into splits and keeps the order of lines within each. The splits
-serve as the blocks of the running totals, so a file of any size is spread over many tasks.
+serve as the blocks of the running totals, so a file of any size is spread over many tasks. Those
+totals are worked out on a few narrow columns; the text itself is shuffled once.
 """
 
 from pyspark.sql import DataFrame
@@ -10,35 +11,22 @@ from pyspark.sql import functions as F
 from comarca.functions.delimited import ends_in_quotes
 from comarca.functions.encodings import decode, is_decodable
 from comarca.operators.ordered import Ordering, running_maxima, running_sums
-from comarca.sources.documents import Documents, classify_lines
+from comarca.sources.documents import Documents
 from comarca.sources.formats import TextFormat
+from comarca.sources.lines import classify_lines, gather_lines
 from comarca.storage.scratch import materialize
 
-_FILE = ("file_id", "path", "received_at")
+_FILE = ["file_id", "path", "received_at", "_size"]
 _IN_FILE = Ordering(keys=["file_id"], order=["_index"], block="_split")
 
 
 def split_documents(scan: DataFrame, fmt: TextFormat) -> Documents:
     """The files of a text scan whose rows also have `file_id`, `path` and `received_at`."""
-    lines = scan.select(
-        *_FILE,
-        F.col("_metadata.file_size").alias("_size"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_index"),
-        "value",
-    )
+    # Where Spark cuts a file depends on the executors it has at the time, so it is read only once.
+    lines = materialize(_describe_lines(scan, fmt))
     if fmt.multiline:
-        lines = _join_quoted_lines(lines, fmt.sep)
-
-    raw = F.col("value").cast("binary")
-    lines = lines.withColumns(
-        {
-            "line_text": F.regexp_replace(decode(raw, fmt.encoding), r"\r\z", ""),
-            "_decodable": is_decodable(raw, fmt.encoding),
-            "_hash": F.xxhash64(raw),
-        }
-    ).drop("value")
-    classified = classify_lines(lines, _IN_FILE, fmt).withColumn("line_no", F.col("position"))
+        lines = _join_quoted_lines(lines)
+    classified = materialize(classify_lines(lines, _IN_FILE, fmt).drop("_split", "_index"))
     # Hashing each line with its position gives a digest that the splits can compute apart.
     digest = F.concat_ws(
         ":",
@@ -46,52 +34,74 @@ def split_documents(scan: DataFrame, fmt: TextFormat) -> Documents:
         F.hex(F.bit_xor(F.xxhash64("position", "_hash"))),
         F.hex(F.bit_xor(F.xxhash64("_hash", "position"))),
     )
-    return Documents.from_lines(
-        materialize(classified.drop("_split", "_index")),
-        "file_id",
-        fmt,
-        path=F.max("path"),
-        received_at=F.max("received_at"),
-        problem=F.when(~F.bool_and("_decodable"), "bad_encoding"),
-        digest=digest,
+    heads = classified.groupBy("file_id", "path", "received_at").agg(
+        gather_lines(F.col("line_kind") == "header").alias("header"),
+        F.when(~F.bool_and("_decodable"), "bad_encoding").alias("problem"),
+        digest.alias("digest"),
+        F.min("position").alias("first_line"),
+        F.max("position").alias("last_line"),
     )
+    body = classified.where("line_kind = 'body'").selectExpr(
+        "file_id", "position AS line_no", "body_no AS record_no", "line_text AS text"
+    )
+    return Documents.from_lines(heads, body, "file_id", fmt)
 
 
-def _join_quoted_lines(lines: DataFrame, sep: str) -> DataFrame:
+def _describe_lines(scan: DataFrame, fmt: TextFormat) -> DataFrame:
+    raw = F.col("value").cast("binary")
+    lines = scan.withColumn("_size", F.col("_metadata.file_size")).select(
+        *_FILE,
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_index"),
+        F.regexp_replace(decode(raw, fmt.encoding), r"\r\z", "").alias("line_text"),
+        F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n").alias("_ending"),
+        is_decodable(raw, fmt.encoding).alias("_decodable"),
+        F.xxhash64(raw).alias("_hash"),
+    )
+    if not fmt.multiline:
+        return lines.drop("_ending")
+    # Whether a line ends inside a quoted field if it starts outside one, and if it starts inside.
+    text = F.col("line_text")
+    opens = text.contains('"') & ends_in_quotes(text, fmt.sep)
+    stays = ~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text), fmt.sep)
+    return lines.withColumns({"_opens": opens, "_stays": stays})
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Put the lines of each record that holds quoted line feeds back together."""
+    plain = lines.drop("_ending", "_opens", "_stays")
+    if lines.where("_opens").isEmpty():
+        return plain
     ends = (~F.col("_open")).cast("int")
-    counted = running_sums(_mark_open_quotes(lines, sep), _IN_FILE, ends=ends)
     # A quote that is never closed is plain text, or it would swallow the rest of the file.
-    is_piece = F.expr("(_open OR _continues) AND ends_before < ends_total")
-    marked = materialize(
-        counted.select(*lines.columns, F.when(is_piece, F.col("ends_before")).alias("_record"))
+    pieces = materialize(
+        running_sums(_mark_open_quotes(lines), _IN_FILE, ends=ends)
+        .where("(_open OR _continues) AND ends_before < ends_total")
+        .selectExpr("_index", "_open", "ends_before AS _record")
     )
-    pieces = F.sort_array(F.collect_list(F.struct("_split", "_index", "value")))
+    piece = F.expr("struct(_split, _index, _hash, line_text || if(_open, _ending, '') AS text)")
     joined = (
-        marked.where("_record IS NOT NULL")
-        .groupBy(*_FILE, "_size", "_record")
-        .agg(
-            pieces[0]["_split"].alias("_split"),
-            pieces[0]["_index"].alias("_index"),
-            F.array_join(pieces["value"], "\n").alias("value"),
+        lines.join(pieces, "_index")
+        .groupBy(*_FILE, "_record")
+        .agg(F.sort_array(F.collect_list(piece)).alias("p"), F.min("_decodable").alias("valid"))
+        .selectExpr(
+            *_FILE,
+            "p[0]._split AS _split",
+            "p[0]._index AS _index",
+            "array_join(p.text, '') AS line_text",
+            "valid AS _decodable",
+            "xxhash64(p._hash) AS _hash",
         )
     )
-    return marked.where("_record IS NULL").unionByName(joined).drop("_record")
+    return plain.join(pieces, "_index", "left_anti").unionByName(materialize(joined))
 
 
-def _mark_open_quotes(lines: DataFrame, sep: str) -> DataFrame:
+def _mark_open_quotes(lines: DataFrame) -> DataFrame:
     """Add `_continues` if a line starts inside a quoted field, and `_open` if it ends in one.
 
     A line either keeps that state, flips it, or ends in the same state however it started. The
     state before a line thus follows from the last line of the third kind and the flips since.
     """
-    value = F.col("value")
-    lines = lines.withColumns(
-        {
-            "_opens": value.contains('"') & ends_in_quotes(value, sep),
-            "_stays": ~value.contains('"') | ends_in_quotes(F.concat(F.lit('"'), value), sep),
-        }
-    )
     lines = running_sums(lines, _IN_FILE, seen=F.lit(1), flips=F.expr("int(_opens AND NOT _stays)"))
     # The position makes the latest such line the greatest; the lowest bit carries its state.
     anchor = F.expr("if(_opens = _stays, 2 * seen_before + (int(_opens) + flips_before) % 2, NULL)")

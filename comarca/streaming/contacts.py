@@ -12,6 +12,7 @@ from comarca.operators.columns import unique_names
 from comarca.operators.distinct import PIVOT_VALUE, dedupe_stream
 from comarca.operators.intervals import events_to_intervals, merge_intervals
 from comarca.operators.medians import median_by
+from comarca.operators.skew import broadcast_if_few
 from comarca.plans.contacts import ANSWER_KEY, USUAL_ANSWERS
 from comarca.storage.scratch import materialize
 from comarca.storage.tables import KeyedTable
@@ -86,10 +87,10 @@ def keep_visits(contacts: DataFrame, output: str, idle_seconds: int = 30 * 60) -
 def enrich_contacts(contacts: DataFrame, panel: DataFrame, output: str) -> DataFrame:
     """Append each row to `enriched_contacts` with the income and crime rate of its code and year.
 
-    The panel is first reduced to one stored row per code and year. Five-digit codes bound its
-    size, which Spark checks before it broadcasts it to the stream.
+    The panel is first reduced to one stored row per code and year. With five-digit codes that is
+    few enough to broadcast, so the stream is not shuffled and a busy code does no harm.
     """
-    lookup = materialize(_code_year_facts(materialize(panel)))
+    lookup = broadcast_if_few(materialize(_code_year_facts(materialize(panel))), max_rows=1_000_000)
     same_code_and_year = [
         strip("cp") == F.col("code"),
         F.year(utc_date("answered_at")) == F.col("periodo"),

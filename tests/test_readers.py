@@ -1,6 +1,7 @@
 """Reading delivered files, whole and in splits. All files, the broken ones too, are made up."""
 
 import gzip
+import random
 from dataclasses import replace
 from pathlib import Path
 
@@ -72,6 +73,22 @@ def test_an_unclosed_quote_does_not_swallow_the_file(spark, tmp_path, any_file_s
     assert_rows(values, [('"open', "1")] + [("x", "y")] * 60)
 
 
+def test_stray_quotes_are_read_alike_whole_and_in_splits(spark, tmp_path):
+    rng = random.Random(5)
+    for file_id in range(6):
+        # The last line closes a quote that is still open, and cannot open one.
+        deliver(tmp_path, file_id, "".join(rng.choices('aa;;"\r\n\n', k=1500)) + '\nend"\n')
+
+    def read():
+        lines = folders.read_folder(spark, str(tmp_path), CONTACT_FORMAT).records()
+        return lines.select("file_id", "line_no", "record_no", "text")
+
+    whole = rows_of(read())
+    limits = {settings.WHOLE_FILE_BYTES: 0, "spark.sql.files.maxPartitionBytes": 400}
+    with session_settings(spark, limits):
+        assert_rows(read(), whole)
+
+
 def test_equal_bytes_and_only_those_have_equal_digests(spark, tmp_path, any_file_size):
     lines = ["a;b\n", *(f"{i};{i}\n" for i in range(40))]
     swapped = [*lines[:-2], lines[-1], lines[-2]]
