@@ -19,11 +19,16 @@ from comarca.streaming.crime import keep_crime_totals
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:30}{query.__doc__}")
         return
+    try:
+        args.formats = {source: _format(args, source) for source in FORMATS if source in args}
+    except (LookupError, ValueError) as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("comarca").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)
@@ -36,9 +41,9 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         args.contact,
         args.income,
         args.output,
-        crime_format=_format(args, "crime"),
-        contact_format=_format(args, "contact"),
-        income_format=_format(args, "income"),
+        crime_format=args.formats["crime"],
+        contact_format=args.formats["contact"],
+        income_format=args.formats["income"],
         years=tuple(args.years),
     )
     print(dataset.folder())
@@ -46,7 +51,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     documents = [
-        read_folder(spark, getattr(args, source), _format(args, source))
+        read_folder(spark, getattr(args, source), args.formats[source])
         for source in ("contact", "income", "crime")
     ]
     report = validate.validate_source_files(*documents, args.output).read()
@@ -54,15 +59,15 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest_contacts(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest.ingest_contact_files(spark, args.contact, args.output, _format(args, "contact"))
+    ingest.ingest_contact_files(spark, args.contact, args.output, args.formats["contact"])
 
 
 def _ingest_income(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest.ingest_income_files(spark, args.income, args.output, _format(args, "income"))
+    ingest.ingest_income_files(spark, args.income, args.output, args.formats["income"])
 
 
 def _update_crime(spark: SparkSession, args: argparse.Namespace) -> None:
-    keep_crime_totals(spark, args.crime, args.output, _format(args, "crime"))
+    keep_crime_totals(spark, args.crime, args.output, args.formats["crime"])
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -92,6 +92,6 @@ def _write_with_quarantine(
     table, _ = side_by_side(
         records.rows.sparkSession,
         lambda: write(records.accepted()),
-        lambda: publish.publish(records.quarantine(), quarantine),
+        lambda: publish.write_quarantine(records.quarantine(), quarantine),
     )
     return table

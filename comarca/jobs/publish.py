@@ -31,12 +31,20 @@ def publish[T: Table](df: DataFrame, path: str, kind: type[T] = Table) -> T:
     return table
 
 
+def write_quarantine(rejects: DataFrame, path: str) -> Table:
+    """Write what was set aside, and warn of how much there is for each reason."""
+    table = publish(rejects, path)
+    if counts := dict(table.read().groupBy("reason").count().collect()):
+        logger.warning("set aside in %s: %s", path, counts)
+    return table
+
+
 def write_crime_table(reports: Reports, output: str) -> Table:
     """Write `crime_table`, and to `crime_quarantine` whatever could not be used and why."""
     table, _ = side_by_side(
         reports.heads.sparkSession,
         lambda: publish(crime.crime_table(reports), f"{output}/crime_table"),
-        lambda: publish(reports.quarantine(), f"{output}/crime_quarantine"),
+        lambda: write_quarantine(reports.quarantine(), f"{output}/crime_quarantine"),
     )
     return table
 

@@ -45,6 +45,6 @@ def mix_components(counts: DataFrame, year: int = 2020, components: int = 3) ->
     for number, axis in enumerate(model.pc.toArray().T, start=1):
         share = model.explainedVariance[number - 1]
         if share > _NO_VARIANCE:
-            loadings = axis * np.sign(axis[np.abs(axis).argmax()])
-            rows += [(number, name, loading, share) for name, loading in zip(types, loadings)]
+            loadings = zip(types, axis * np.sign(axis[np.abs(axis).argmax()]), strict=True)
+            rows += [(number, name, loading, share) for name, loading in loadings]
     return parameter_frame(counts.sparkSession, rows, _SCHEMA)

@@ -104,7 +104,8 @@ class _SmoothedFit:
 
 
 def _evaluate(rows: DataFrame, coefficients: np.ndarray, smoothing: float) -> _SmoothedFit:
-    fitted = " + ".join(f"{value!r}D * {term}" for value, term in zip(coefficients.tolist(), TERMS))
+    products = zip(coefficients.tolist(), TERMS, strict=True)
+    fitted = " + ".join(f"{value!r}D * {term}" for value, term in products)
     sums = (
         rows.selectExpr("*", f"crime_rate - ({fitted}) AS residual")
         .selectExpr("*", f"hypot(residual, {smoothing!r}D) AS loss")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca import settings
+from comarca.functions.arguments import not_null
 from comarca.functions.headers import measure_name
 
 # How the name of a column ends when its lower header cell was blank.
@@ -44,19 +45,20 @@ def unique_names(names: Sequence[str]) -> list[str]:
     return unique
 
 
-def distinct_values(df: DataFrame, column: Column | str) -> list[Any]:
-    """The sorted non-null values that are to become columns.
+def distinct_values(df: DataFrame, column: str, position: str | None = None) -> list[Any]:
+    """The non-null values that are to become columns, sorted or by their average `position`.
 
     Fails if there are more than `spark.sql.pivotMaxValues`, before they reach the caller.
     """
     limit = settings.max_columns(df.sparkSession)
-    rows = df.select(column).dropna().distinct().take(limit + 1)
+    place = F.avg(position) if position else F.lit(0)
+    rows = df.where(not_null(column)).groupBy(column).agg(place).take(limit + 1)
     if len(rows) > limit:
         raise ValueError(
             f"{column} has more than {limit} distinct values; "
             "name the wanted ones or raise spark.sql.pivotMaxValues"
         )
-    return sorted(row[0] for row in rows)
+    return [value for value, _ in sorted(rows, key=lambda row: (row[1], row[0]))]
 
 
 def tagged_columns(df: DataFrame, tag: str) -> dict[str, str]:

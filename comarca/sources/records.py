@@ -104,15 +104,16 @@ def scan_delimited(
     types: Mapping[str, str] | Literal["infer"] | None = None,
     on_bad: Literal["raise", "skip"] = "raise",
 ) -> DataFrame:
-    """Read files with any headers into one table that has every column found, sorted by name.
+    """Read files with any headers into one table that has every column found.
 
     Values are text unless `types` names another type for their column. With "infer", columns that
     hold only numbers become numeric, except codes with leading zeros.
     """
     documents = read_folder(spark, folder, fmt)
-    header_names = F.explode(split_fields(F.get("header", 0), fmt.sep)).alias("name")
-    names = distinct_values(documents.heads.where("problem IS NULL").select(header_names), "name")
-    columns = dict(zip(names, unique_names([*_BOOKKEEPING, *names])[len(_BOOKKEEPING) :]))
+    cells = F.posexplode(split_fields(F.get("header", 0), fmt.sep)).alias("at", "name")
+    names = distinct_values(documents.heads.where("problem IS NULL").select(cells), "name", "at")
+    renamed = unique_names([*_BOOKKEEPING, *names])[len(_BOOKKEEPING) :]
+    columns = dict(zip(names, renamed, strict=True))
     records = parse_records(documents, columns)
     if on_bad == "raise":
         records = records.materialized()

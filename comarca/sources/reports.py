@@ -74,7 +74,7 @@ class Reports:
     def table(self, label: Column) -> DataFrame:
         """One row per line, with `label` and a count for every measure that any report has."""
         usable = self.heads.where("reason IS NULL")
-        names = distinct_values(usable.select(F.inline("measures")), "measure")
+        names = distinct_values(usable.select(F.inline("measures")), "measure", "column_no")
         positions = _positions(names, F.col("measures.measure"), F.col("measures.column_no"))
         counts = F.transform("positions", lambda i: self._count(F.get("fields", i)))
         rows = self.lines(positions=positions).where("NOT overlong")
@@ -133,7 +133,7 @@ def scan_flat_header(
     reports = Reports(read_folder(spark, folder, fmt))
     flat = F.transform(F.slice("columns", 2, F.size("columns")), flatten)
     readable = reports.heads.where("problem IS NULL")
-    names = distinct_values(readable.select(F.explode(flat).alias("name")), "name")
+    names = distinct_values(readable.select(F.posexplode(flat).alias("at", "name")), "name", "at")
     positions = _positions(names, flat, F.sequence(F.lit(1), F.size("columns")))
     lines = reports.lines(with_clashes=True, positions=positions).where("NOT overlong")
     cells = F.transform("positions", lambda i: null_if_missing(F.get("fields", i)))

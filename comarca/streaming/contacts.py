@@ -34,11 +34,12 @@ def keep_profile(
     rows = contacts.where("cp IS NOT NULL").select("dni", "cp", both)
     sightings = dedupe_stream(rows, ANSWER_KEY)
     answer, person = F.col("funnel_q"), F.col("dni")
+    names = unique_names(["cp", "total_dnis", *answers])[2:]
     cells = [
         F.when(F.count(answer) > 0, F.count(F.when(answer == value, person))).alias(
             name, metadata={PIVOT_VALUE: value}
         )
-        for value, name in zip(answers, unique_names(["cp", "total_dnis", *answers])[2:])
+        for value, name in zip(answers, names, strict=True)
     ]
     total = F.count(F.when(answer.isNull(), person)).alias("total_dnis")
     table = KeyedTable(contacts.sparkSession, f"{output}/live_contact_profile", ["cp"])

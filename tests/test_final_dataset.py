@@ -6,22 +6,23 @@ from pathlib import Path
 import pytest
 
 from comarca.cli import main
+from comarca.jobs.load import load_contact_exports
 from comarca.queries.catalog import QUERIES
 from comarca.storage.tables import CsvTable, Table
 from tests import samples
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, deliver
 
 HEADER = (
-    "Municipios,CP,Periodo,total_imputed,Municipio,1.-Daños_leves_2019,1.-Daños_leves_2020,"
-    "Robos_con_fuerza_2019,Robos_con_fuerza_2020,contact_cp,total_DNIs,Chalet,Piso"
+    "Municipios,CP,Periodo,total_imputed,Municipio,Robos_con_fuerza_2019,Robos_con_fuerza_2020,"
+    "1.-Daños_leves_2019,1.-Daños_leves_2020,contact_cp,total_DNIs,Chalet,Piso"
 )
 EXPECTED = [
-    "Brezal,28002,2019,250.0,Brezal,,4,20,18,28002,1,,",
-    "Brezal,28002,2020,400.0,Brezal,,4,20,18,28002,1,,",
-    "Cañada,28003,2019,550.0,Cañada,0,1,5,6,28003,0,0,0",
-    "Cañada,28004,2019,700.0,Cañada,0,1,5,6,,,,",
-    "Álamo,28001,2019,150.0,Álamo,1,2,10,12,28001,3,1,2",
-    "Álamo,28001,2020,300.0,Álamo,1,2,10,12,28001,3,1,2",
+    "Brezal,28002,2019,250.0,Brezal,20,18,,4,28002,1,,",
+    "Brezal,28002,2020,400.0,Brezal,20,18,,4,28002,1,,",
+    "Cañada,28003,2019,550.0,Cañada,5,6,0,1,28003,0,0,0",
+    "Cañada,28004,2019,700.0,Cañada,5,6,0,1,,,,",
+    "Álamo,28001,2019,150.0,Álamo,10,12,1,2,28001,3,1,2",
+    "Álamo,28001,2020,300.0,Álamo,10,12,1,2,28001,3,1,2",
 ]
 
 
@@ -83,6 +84,18 @@ def test_validation_uses_the_given_encodings(spark, arguments, tmp_path):
     assert_rows(report, expected)
 
 
+def test_a_load_warns_of_what_it_sets_aside(spark, tmp_path, caplog):
+    folder = deliver(tmp_path / "in", 1, samples.CONTACT.replace(b";", b","))
+    assert load_contact_exports(spark, folder, str(tmp_path)).read().isEmpty()
+    assert "{'bad_header': 1}" in caplog.text
+
+
+def test_contradictory_options_are_a_usage_error(arguments, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["build", *arguments, f"--output={tmp_path}", "--thousands=."])
+    assert "must differ" in capsys.readouterr().err
+
+
 def test_queries_can_be_listed_and_stored(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

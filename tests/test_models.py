@@ -1,10 +1,10 @@
 """The models against NumPy, optimality conditions and held-out rows."""
 
 from itertools import combinations
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,23 +19,57 @@ from comarca.models import (
     segments,
 )
 from comarca.models.common import PREDICTORS
+from comarca.plans.areas import PLACE_YEAR
 from comarca.plans.contacts import USUAL_ANSWERS
 from comarca.queries.inputs import Inputs
 from comarca.storage.scratch import materialize
 from tests.helpers import assert_rows, frame, rows_of
+from tests.odd_landing import write_landing
 
-PLACE_YEAR = ["municipio", "periodo"]
 
-
-@pytest.fixture(scope="module")
-def data(spark, data_dir):
-    """The largest data set, so that the held-out rows are enough to judge by."""
-    return Inputs(spark, str(Path(data_dir).with_name("sf0.1")))
-
-
-@pytest.fixture(scope="module")
-def panel(data):
-    return materialize(data.panel())
+def made_up_panel(size=400):
+    """Areas with known effects, among them misread incomes, gaps, ties and zero counts."""
+    rng = np.random.default_rng(2)
+    areas = pd.DataFrame(rng.integers(9, size=(size, 3)) / 8, columns=PREDICTORS[1:]).assign(
+        municipio=[f"Aldea {i}" for i in range(size)],
+        cp=[f"{code:05}" for code in rng.integers(200, size=size)],
+        income=rng.lognormal(10.3, 0.25, size).round(-3),
+        sections=rng.integers(1, 9, size),
+    )
+    rows = pd.concat([areas.assign(periodo=year) for year in (2019, 2020)], ignore_index=True)
+    risk = np.exp(rows.rent_share - rows.income / 40_000) * rows.sections
+    rows["burglaries"] = pd.array(rng.poisson(risk), "Int64")
+    rows["crime_rate"] = rng.poisson(40 * risk) / rows.sections
+    rows.loc[::97, "income"] /= 1000
+    for offset, column in enumerate(["income", "burglaries", "crime_rate", "alarm_share"], start=1):
+        rows.loc[offset::50, column] = None
+    return rows
+
+
+def made_up_incomes(size=300):
+    """Sections that follow a trend, among them misread, missing, repeated and unusable rows."""
+    rng = np.random.default_rng(3)
+    figures = []
+    for section, level in enumerate(rng.lognormal(10.3, 0.25, size)):
+        for year in [2018, 2019, 2020, 2020, None][section % 5 :]:
+            amount = level * 1.05 ** ((year or 0) - 2019) * rng.lognormal(0, 0.02)
+            total = rng.choice([f"{amount:.0f}"] * 30 + [f"{amount / 1000:.3f}", ".", "0", "-1"])
+            figures.append((f"2800{section % 7} Aldea", None, f"sección {section}", year, total))
+    return [(row_id, *figures[i]) for row_id, i in enumerate(rng.permutation(len(figures)))]
+
+
+@pytest.fixture(scope="module", params=["landed", "made up"])
+def panel(request, spark, data_dir):
+    if request.param == "landed":
+        return materialize(Inputs(spark, data_dir).panel())
+    return spark.createDataFrame(pa.Table.from_pandas(made_up_panel()))
+
+
+@pytest.fixture(params=["landed", "made up"])
+def raw(request, spark, data_dir, tmp_path):
+    if request.param == "made up":
+        data_dir = write_landing(tmp_path, {"income_rows": made_up_incomes()})
+    return Inputs(spark, data_dir).income_rows()
 
 
 @pytest.fixture(scope="module")
@@ -94,10 +128,11 @@ def test_median_regression_on_the_panel(panel, complete):
     assert regression.median_regression(panel).first().mean_abs_error <= 1.002 * errors.mean()
 
 
-def test_expected_burglaries_maximise_the_likelihood(panel, complete):
+def test_expected_burglaries_maximise_the_likelihood(panel):
     fitted = burglaries.expected_burglaries(panel).select(*PLACE_YEAR, "expected").toPandas()
-    rows = complete.merge(fitted)
-    assert len(rows) == complete.burglaries.count()
+    usable = panel.toPandas().dropna(subset=["burglaries", *PREDICTORS]).query("sections > 0")
+    rows = usable.merge(fitted)
+    assert len(rows) == len(usable) == len(fitted)
     x = np.column_stack([design(rows), rows.periodo == 2020])
     assert x.T @ rows.expected == pytest.approx(x.T @ rows.burglaries, rel=1e-8)
     assert np.linalg.lstsq(x, np.log(rows.expected / rows.sections))[1] < 1e-12
@@ -146,8 +181,8 @@ def test_segments_are_tight_and_do_not_depend_on_partitioning(panel, complete):
     assert_rows(segments.segment_areas(panel.repartition(7)), rows_of(result))
 
 
-def test_principal_components(data):
-    counts = materialize(data.crime_counts())
+def test_principal_components(spark, data_dir):
+    counts = materialize(Inputs(spark, data_dir).crime_counts())
     rows = counts.where("periodo = 2020 AND crime_type NOT RLIKE '^TOTAL|[.]'").toPandas()
     table = rows.pivot(index="municipio", columns="crime_type", values="cases").fillna(0)
     variances, axes = np.linalg.eigh(table.div(table.sum(axis=1), axis=0).dropna().cov())
@@ -182,8 +217,7 @@ def test_bootstrap_interval(panel):
     assert_rows(bootstrap_interval(panel.repartition(5)), rows_of(intervals))
 
 
-def test_learned_incomes_beat_the_group_median_without_seeing_held_out_amounts(data):
-    raw = data.income_rows()
+def test_learned_incomes_beat_the_group_median_without_seeing_held_out_amounts(raw):
     predictions = materialize(income.predict_section_incomes(raw))
     rows = predictions.toPandas()
     held_out, training = rows[rows.held_out], rows[~rows.held_out]

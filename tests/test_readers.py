@@ -106,7 +106,7 @@ def test_small_large_and_compressed_files_in_one_folder(spark, tmp_path):
     with session_settings(spark, {settings.WHOLE_FILE_BYTES: 100}):
         table = records.scan_delimited(spark, str(tmp_path), TextFormat(sep=","), {"n": "long"})
     expected = [("08001", None, 1), ("08003", None, 3)] + [("08002", "x", 2)] * 20
-    assert_rows(table.drop("file_id", "record_no"), expected)
+    assert_rows(table.select("code", "extra", "n"), expected)
 
 
 def test_inferred_types_spare_codes(spark, tmp_path):
