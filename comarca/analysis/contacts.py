@@ -109,17 +109,17 @@ def association_rules(
 ) -> DataFrame:
     """Rules from a set of a caller's answers to one more, mined with parallel FP-growth.
 
-    Rare answers cannot be part of a rule and are taken out before baskets are gathered, which
-    bounds the basket of a stand-in id.
+    An answer on fewer rows than a rule needs baskets cannot be part of one. Such answers are taken
+    out before baskets are gathered, which bounds the basket of a stand-in id.
     """
-    answers = materialize(log.select(*ANSWER_KEY).dropna().distinct())
+    answers = log.select(*ANSWER_KEY).where(not_null(*ANSWER_KEY))
     total = answers.select("dni", "cp").distinct().count()
     needed = max(1, math.ceil(min_support * total))
     frequent = answers.groupBy("funnel_q").count().where(F.col("count") >= needed)
     baskets = materialize(
         answers.join(broadcast_if_few(frequent), "funnel_q", "left")
         .groupBy("dni", "cp")
-        .agg(F.expr("collect_list(funnel_q) FILTER (WHERE count IS NOT NULL) AS items"))
+        .agg(F.expr("collect_set(funnel_q) FILTER (WHERE count IS NOT NULL) AS items"))
     )
     # Half a basket below the threshold, rounding error cannot move it.
     miner = FPGrowth(minSupport=(needed - 0.5) / max(total, 1), minConfidence=min_confidence)

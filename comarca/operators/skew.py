@@ -11,18 +11,24 @@ from comarca.operators.columns import quote
 from comarca.storage.scratch import materialize
 
 MAX_BROADCAST_KEYS = 100_000
+_BUCKETS = 8192
 
 
 class GroupSizes(NamedTuple):
-    """The rows of the largest group, and of all groups."""
+    """An upper bound on the rows of the largest group, and the rows of all groups."""
 
     largest: int
     total: int
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> GroupSizes:
-    """Count the rows of each key now, reading only the key columns."""
-    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    """Count the rows now, reading only the key columns.
+
+    Keys are counted in a few thousand hash buckets, so that hardly anything is shuffled however
+    many there are. No key has more rows than its bucket.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    counts = df.groupBy(bucket).agg(F.count("*").alias("_rows"))
     largest, total = counts.agg(F.max("_rows"), F.sum("_rows")).first()
     return GroupSizes(largest or 0, total or 0)
 

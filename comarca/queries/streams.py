@@ -57,6 +57,7 @@ def stream_income_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_crime_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-wide crime totals from a watched folder of reports."""
     data = Inputs(spark, data_dir)
-    per_batch = max(1, math.ceil(data.archive("crime").count() / REPLAY_BATCHES))
+    share = math.ceil(data.archive("crime").count() / REPLAY_BATCHES)
+    per_batch = min(max(share, 1), crime.FILES_PER_BATCH)
     folder = data.unpacked("crime")
     return crime.keep_crime_totals(spark, folder, data.output(), files_per_batch=per_batch).read()

@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet grows severalfold when read, which the size check before a broadcast should know.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # Most deliveries are tiny; at the default of 4 MB each, a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
     # One run or stream batch generates more classes than the 100 that Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building wide tables.

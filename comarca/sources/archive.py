@@ -34,7 +34,8 @@ def read_archive(archive: DataFrame, fmt: TextFormat) -> Documents:
 def unpack(archive: DataFrame, folder: str | None = None) -> str:
     """Restore the archived files byte for byte, to run a job that reads a folder on them again.
 
-    The executors write the files, by default into a new scratch folder. Returns the folder.
+    The executors write the files through Arrow's file systems, by default into a new scratch
+    folder. Returns the folder.
     """
     spark = archive.sparkSession
     folder = filesystem.qualify(spark, folder or scratch_folder(spark, "deliveries"))

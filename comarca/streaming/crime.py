@@ -10,6 +10,8 @@ from comarca.sources.reports import Reports
 from comarca.storage.tables import Table
 from comarca.streaming.runner import for_each_batch
 
+FILES_PER_BATCH = 10_000
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -18,13 +20,14 @@ def keep_crime_totals(
     folder: str,
     output: str,
     fmt: TextFormat = CRIME_FORMAT,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Table:
     """Keep `crime_totals` current: the cases of all municipalities per crime type and period.
 
     The stream only tracks which files are new. A batch, at most `files_per_batch` names, is read
     like any folder and merged into the stored counts, which sets bad reports aside and ignores
-    repeats. The totals are summed from those counts, so a correction can lower them.
+    repeats. The totals are summed from those counts, so a correction can lower them. Spark does
+    not report files without bytes, so those are passed over without a quarantine entry.
     """
     totals = Table(spark, f"{output}/crime_totals")
 
