@@ -14,7 +14,6 @@ from comarca.storage.scratch import materialize
 
 TERM_COUNTS = pa.list_(pa.struct({"term": pa.int32(), "count": pa.int32()}))
 
-_STEM_LETTERS = 4
 _ASCII_SIGNS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _OTHER_SIGNS = r"[^\x00-\x7f\pL\pN\pM]"
 
@@ -22,8 +21,7 @@ _OTHER_SIGNS = r"[^\x00-\x7f\pL\pN\pM]"
 def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct terms of the texts, and for each occurrence the index of its term and its text.
 
-    Terms are the lower-cased runs of letters and digits. A longer word also counts as its stem,
-    the first four letters and `*`, which ties the forms of a word together in any language.
+    Terms are the lower-cased runs of letters and digits.
     """
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SIGNS, " ")
     validity, offsets, data = lowered.buffers()
@@ -31,18 +29,8 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     words, owners = split_words(
         pa.Array.from_buffers(lowered.type, len(lowered), [validity, offsets, spaced])
     )
-    words = words.dictionary_encode()
-    spellings, codes = words.dictionary.cast(pa.string()), words.indices.to_numpy()
-    longer = pc.greater(pc.utf8_length(spellings), _STEM_LETTERS)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, _STEM_LETTERS), "*", "")
-    stems = pc.if_else(longer, stems, None).dictionary_encode()
-    stem_codes = stems.indices.fill_null(-1).to_numpy()[codes]
-    stemmed = stem_codes >= 0
-    return (
-        pa.concat_arrays([spellings, stems.dictionary]),
-        np.append(codes, stem_codes[stemmed] + len(spellings)).astype(np.int64),
-        np.append(owners, owners[stemmed]),
-    )
+    coded = words.dictionary_encode()
+    return coded.dictionary.cast(pa.string()), coded.indices.to_numpy().astype(np.int64), owners
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
