@@ -1,24 +1,24 @@
 """How many home burglaries to expect, given a municipality's size, income and housing."""
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.models.common import PREDICTORS, complete_rows, feature_vector
+from comarca.models.common import PREDICTORS, NotConverged, complete_rows, feature_vector
 from comarca.storage.scratch import materialize
 
 
-def expected_burglaries(panel: DataFrame) -> DataFrame:
+def expected_burglaries(panel: DataFrame, max_passes: int = 100) -> DataFrame:
     """Each row's `expected` count under one Poisson model, and how many times that it has.
 
     The expected count is proportional to the sections. The panel has two years, so a linear term
-    for the year gives each its own level.
+    for the year gives each its own level. Not converging in `max_passes` is an error.
     """
     rows = materialize(complete_rows(panel, "burglaries").where("sections > 0"))
     variables = [*PREDICTORS, "periodo"]
     means, spreads, rate = rows.agg(
         F.array(*map(F.avg, variables)),
-        F.array(*map(F.stddev_pop, variables)),
+        F.array(*(F.when(F.min(v) < F.max(v), F.stddev_pop(v)) for v in variables)),
         F.try_divide(F.sum("burglaries"), F.sum("sections")),
     ).first()
     standardised = [
@@ -29,9 +29,12 @@ def expected_burglaries(panel: DataFrame) -> DataFrame:
     if rate and standardised:
         rows = rows.select("*", feature_vector(*standardised), F.log("sections").alias("offset"))
         poisson = GeneralizedLinearRegression(
-            family="poisson", labelCol="burglaries", offsetCol="offset", tol=1e-9, maxIter=100
+            family="poisson", labelCol="burglaries", offsetCol="offset", tol=1e-9
         )
-        fitted = poisson.fit(rows).transform(rows)
+        model = poisson.setMaxIter(max_passes).fit(rows)
+        fitted = model.transform(rows)
+        if model.summary.numIterations >= max_passes and not _is_level(fitted, standardised):
+            raise NotConverged("the Poisson model", max_passes)
     else:
         fitted = rows.withColumn("prediction", F.col("sections") * (rate or 0.0))
     return fitted.selectExpr(
@@ -42,3 +45,10 @@ def expected_burglaries(panel: DataFrame) -> DataFrame:
         "prediction AS expected",
         "try_divide(burglaries, prediction) AS excess_ratio",
     )
+
+
+def _is_level(fitted: DataFrame, variables: list[Column]) -> bool:
+    """Whether the likelihood has no slope left; without a maximum, coefficients never settle."""
+    residual = F.col("burglaries") - F.col("prediction")
+    slopes = (F.abs(F.sum(residual * x)) / F.sum("burglaries") for x in [F.lit(1), *variables])
+    return max(fitted.agg(*slopes).first()) < 1e-8

@@ -3,7 +3,6 @@
 Spark reduces the rows to a handful of sums, and the small system they form is solved with NumPy.
 """
 
-import logging
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -11,11 +10,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from comarca.models.common import PREDICTORS, complete_rows, parameter_frame
+from comarca.models.common import PREDICTORS, NotConverged, complete_rows, parameter_frame
 from comarca.storage.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 TERMS = ["intercept", *PREDICTORS]
 # Coefficients are per this much income.
 INCOME_UNIT = 10_000
@@ -31,7 +28,7 @@ _ROBUST_SCHEMA = (
 def least_squares_by_year(panel: DataFrame) -> DataFrame:
     """Per year and term, the coefficient for ln(1 + crime rate) with its standard error.
 
-    A year with too few rows, or whose predictors are collinear, is left out.
+    A year with too few rows, or whose predictors are constant or collinear, is left out.
     """
     variables = [*PREDICTORS, "target"]
     moments = (
@@ -41,6 +38,8 @@ def least_squares_by_year(panel: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("areas"),
             F.array(*map(F.avg, variables)).alias("means"),
+            # A constant's variance is rounding noise rather than 0 once partitions are merged.
+            F.array(*(F.min(name) < F.max(name) for name in variables)).alias("varying"),
             F.expr(_pairwise("covar_pop({}, {})", variables)).alias("covariances"),
         )
     )
@@ -59,6 +58,7 @@ def median_regression(
 
     Newton's method minimises sqrt(error ** 2 + smoothing ** 2), with one pass over the rows per
     step. The smoothing shrinks until the duality gap shows that little error is left to remove.
+    Not getting there in `max_passes` is an error.
     """
     rows = materialize(_design(panel).select(*TERMS, "crime_rate"))
     areas = rows.count()
@@ -79,7 +79,7 @@ def median_regression(
         trial = _evaluate(rows, fit.coefficients + step_size * step, fit.smoothing)
         fit, step_size = (trial, 1.0) if trial.loss < fit.loss else (fit, step_size / 4)
     else:
-        logger.warning("the median regression has not converged in %d passes", max_passes)
+        raise NotConverged("the median regression", max_passes)
     result = (areas, *fit.coefficients.tolist(), fit.error)
     return parameter_frame(panel.sparkSession, [result], _ROBUST_SCHEMA)
 
@@ -126,7 +126,8 @@ def _evaluate(rows: DataFrame, coefficients: np.ndarray, smoothing: float) -> _S
 
 
 def _solve_least_squares(year: Row) -> list[tuple]:
-    covariance, means = _symmetric(year.covariances), np.array(year.means)
+    covariance = _symmetric(year.covariances) * np.outer(year.varying, year.varying)
+    means = np.array(year.means)
     among, with_target, variance = covariance[:-1, :-1], covariance[:-1, -1], covariance[-1, -1]
     spread = np.sqrt(np.diag(among))
     if year.areas <= len(TERMS) or not spread.all():

@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.models.common import PREDICTORS, complete_rows, feature_vector
+from comarca.models.common import PREDICTORS, NotConverged, complete_rows, feature_vector
 from comarca.operators.ordered import with_ranks
 from comarca.session import side_by_side
 from comarca.storage.scratch import materialize
@@ -16,10 +16,13 @@ _ROWS_PER_TASK = 20_000
 _ATTEMPTS = 3
 
 
-def segment_areas(panel: DataFrame, year: int = 2020, segments: int = 6) -> DataFrame:
+def segment_areas(
+    panel: DataFrame, year: int = 2020, segments: int = 6, max_passes: int = 500
+) -> DataFrame:
     """Each municipality's k-means `segment` and its `distance` from that segment's mean.
 
     The coordinates are ranks as a share of all rows, so that no variable or outlier dominates.
+    Means that still move after `max_passes` are an error.
     """
     rows = materialize(complete_rows(panel, "crime_rate").where(F.col("periodo") == year))
     count = rows.count()
@@ -35,10 +38,12 @@ def segment_areas(panel: DataFrame, year: int = 2020, segments: int = 6) -> Data
     tasks = math.ceil(count / _ROWS_PER_TASK)
     arranged = points.repartition(tasks, "municipio").sortWithinPartitions("municipio")
     attempts = [
-        KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=60, tol=2e-3)
+        KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=max_passes, tol=2e-3)
         for seed in range(_ATTEMPTS)
     ]
     models = side_by_side(panel.sparkSession, *(partial(a.fit, arranged) for a in attempts))
+    if any(model.summary.numIter >= max_passes for model in models):
+        raise NotConverged("k-means", max_passes)
     # Rounded, so that the first of two attempts with the same segments always wins.
     tightest = min(models, key=lambda model: round(model.summary.trainingCost / count, 8))
 
