@@ -2,16 +2,20 @@
 
 Two names within `k` edits have a common variant with at most `k` characters deleted from each, so
 candidates come from an equi-join on those variants, and all of them are near misses. A name of `n`
-characters has about `n ** k` variants. Very long names are therefore matched another way, which
-is as exact: `k` edits leave at least one of `k + 1` pieces intact.
+characters has about `n ** k` variants, so long names are cut down first, which is as exact: `k`
+edits leave one of `k + 1` pieces intact, and without that piece the rests are as close as the names
+were. Where many names share a piece, their rests are matched in the same way again.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca import settings
+from comarca.storage.scratch import materialize
 
-_LONG_NAME = 64
+_LONG_NAME, _LONG_REST = 64, 24
+# Names that share a piece are paired at once if either side has no more of them than this.
+_FEW_NAMES = 4
 
 
 def fold_name(name: Column | str) -> Column:
@@ -23,52 +27,76 @@ def fold_name(name: Column | str) -> Column:
 
 def close_pairs(left: DataFrame, right: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every pair `left`, `right` of two one-column frames, with a `distance` up to `max_edits`."""
-    left, right = left.toDF("left").distinct(), right.toDF("right").distinct()
-    by_variants = _share_a_key(
-        _deletion_variants(left.where(F.length("left") <= _LONG_NAME + max_edits), max_edits),
-        _deletion_variants(right.where(F.length("right") <= _LONG_NAME), max_edits),
-    )
-    by_pieces = _share_a_key(
-        _pieces(left.where(F.length("left") > _LONG_NAME - max_edits), max_edits, slack=max_edits),
-        _pieces(right.where(F.length("right") > _LONG_NAME), max_edits, slack=0),
-    )
-    candidates = by_variants.unionByName(by_pieces).distinct()
     distance = F.levenshtein("left", "right", max_edits)
+    candidates = candidate_pairs(left, right, max_edits).distinct()
     return candidates.withColumn("distance", distance).where("distance >= 0")
 
 
+def candidate_pairs(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs worth measuring, with repeats: near misses, and a few more for each long name."""
+    left, right = (
+        side.toDF("name").distinct().selectExpr("name", "name AS _text", "0L AS _key")
+        for side in (left, right)
+    )
+    length, longest, found = F.length("_text"), _LONG_NAME, None
+    while True:
+        near = _share_a_key(
+            _deletion_variants(left.where(length <= longest + max_edits), max_edits),
+            _deletion_variants(right.where(length <= longest), max_edits),
+        )
+        found = near if found is None else found.union(near)
+        if right.where(length > longest).isEmpty():
+            return found
+        left = materialize(_pieces(left.where(length > longest - max_edits), max_edits, max_edits))
+        right = materialize(_pieces(right.where(length > longest), max_edits, slack=0))
+        crowded = materialize(_crowded_keys(left).intersect(_crowded_keys(right)))
+        found = found.union(_share_a_key(left.join(crowded, "_key", "left_anti"), right))
+        left, right = (side.join(crowded, "_key", "left_semi") for side in (left, right))
+        longest = max(_LONG_REST, max_edits)
+
+
 def _share_a_key(left: DataFrame, right: DataFrame) -> DataFrame:
     # The planner does not know how far the keys multiply the rows, and might broadcast them.
-    return left.join(right.hint("merge"), "_key").select("left", "right")
+    right = right.selectExpr("name AS right", "_key").hint("merge")
+    return left.selectExpr("name AS left", "_key").join(right, "_key").drop("_key")
+
+
+def _crowded_keys(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("_key").count().where(F.col("count") > _FEW_NAMES).select("_key")
 
 
 def _deletion_variants(names: DataFrame, max_edits: int) -> DataFrame:
-    """The hash `_key` of every way to delete up to `max_edits` characters from each name."""
-    (name,) = names.columns
+    """A further `_key` for every way to delete up to `max_edits` characters from each `_text`."""
     # Few bytes turn into many rows here, so the work is spread by more than the input's size.
     tasks = settings.shuffle_partitions(names.sparkSession)
-    spread = names.repartition(tasks, F.xxhash64(name))
-    variants = spread.selectExpr(name, f"{name} AS _text", "1 AS _from")
+    variants = names.repartition(tasks, F.xxhash64("name")).withColumn("_from", F.lit(1))
     for _ in range(max_edits):
         # Deleting from left to right gives each choice once; past the end, nothing is deleted.
-        variants = variants.selectExpr(
-            name, "_text", "explode(sequence(_from, length(_text) + 1)) AS _from"
-        ).withColumn("_text", F.overlay("_text", F.lit(""), "_from", 1))
-    return variants.select(name, F.xxhash64("_text").alias("_key"))
+        places = F.expr("explode(sequence(_from, length(_text) + 1))")
+        variants = variants.withColumn("_from", places)
+        variants = variants.withColumn("_text", F.overlay("_text", F.lit(""), "_from", 1))
+    return variants.select("name", F.xxhash64("_key", "_text").alias("_key"))
 
 
 def _pieces(names: DataFrame, max_edits: int, slack: int) -> DataFrame:
-    """The hash `_key` of each piece that a name up to `slack` longer or shorter could share."""
-    (name,) = names.columns
+    """A further `_key` for each piece that a text up to `slack` longer or shorter could share.
+
+    `_text` becomes what is left without the piece.
+    """
     count = max_edits + 1
     around = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-    start, end = (F.expr(f"int(_length * (_piece + {i}) DIV {count})") for i in (0, 1))
-    text = F.substring(name, start + F.col("_shift") + 1, end - start)
+    start, end = (F.expr(f"int(_length * (_piece + {i}) DIV {count}) + _shift") for i in (0, 1))
+    piece = F.substring("_text", start + 1, end - start)
     return (
         names.withColumn("_growth", around)
         .withColumn("_shift", around)
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
-        .withColumn("_length", F.length(name) + F.col("_growth"))
-        .where(start + F.col("_shift") >= 0)
-        .select(name, F.xxhash64("_length", "_piece", text).alias("_key"))
+        .withColumn("_length", F.length("_text") + F.col("_growth"))
+        .where((start >= 0) & (end <= F.length("_text")))
+        .select(
+            "name",
+            F.overlay("_text", F.lit(""), start + 1, end - start).alias("_text"),
+            F.xxhash64("_key", "_length", "_piece", piece).alias("_key"),
+        )
+        .distinct()
     )

@@ -7,7 +7,7 @@ from functools import cache
 from comarca import settings
 from comarca.audits.joins import suggest_matches
 from comarca.operators.components import link_by_shared_value
-from comarca.operators.spelling import close_pairs
+from comarca.operators.spelling import candidate_pairs, close_pairs
 from comarca.queries import analyses, audits, cleaning
 from comarca.sources.landing import Landing
 from tests.helpers import assert_rows, frame, rows_of, session_settings
@@ -87,6 +87,16 @@ def test_no_close_pair_is_missed_at_any_length(spark):
     assert_rows(close_pairs(*sides), expected)
 
 
+def test_long_names_with_one_prefix_are_not_all_paired(spark):
+    rng = random.Random(4)
+    prefix = "".join(rng.choices("abcdefghij ", k=50))
+    left = [prefix + "".join(rng.choices("klmnopqrst", k=25)) for _ in range(1000)]
+    right = [name[:-2] + "z" for name in left]
+    sides = [frame(spark, "name string", zip(side)) for side in (left, right)]
+    candidates = set(rows_of(candidate_pairs(*sides, max_edits=2).distinct()))
+    assert candidates >= set(zip(left, right, strict=True)) and len(candidates) < 5000
+
+
 def test_suggestions_forgive_case_and_accents_and_count_ties(spark):
     income = ["Cañada", "CANADA", "Cañadas", "Olmo", "Olma"]
     crime = ["cañada", "Olm", "Nada parecido", ""]
