@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from comarca.jobs import ingest, load, validate
+from comarca.jobs import ingest, load, typed, validate
 from comarca.plans.income import YEARS
 from comarca.queries.catalog import QUERIES
 from comarca.session import build_session
@@ -58,6 +58,13 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     report.groupBy("source", "status").count().orderBy("source", "status").show()
 
 
+def _load_typed(spark: SparkSession, args: argparse.Namespace) -> None:
+    folders = {source: getattr(args, source) for source in FORMATS}
+    declared = typed.CODES_AS_TEXT | dict(args.declare)
+    schemas = typed.load_typed_sources(spark, folders, args.output, args.formats, declared).read()
+    schemas.select("source", "header", "source_type").distinct().sort("source", "header").show(200)
+
+
 def _ingest_contacts(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.ingest_contact_files(spark, args.contact, args.output, args.formats["contact"])
 
@@ -81,8 +88,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _format(args: argparse.Namespace, source: str) -> TextFormat:
     options = ("encoding", "skip_rows", "skip_footer")
     chosen = {option: getattr(args, f"{source}_{option}") for option in options}
-    marks = {mark: getattr(args, mark) for mark in ("sep", "thousands", "decimal")}
-    return replace(FORMATS[source], **marks, **chosen)
+    shared = ("sep", "thousands", "decimal", "decimal_measures")
+    return replace(FORMATS[source], **{name: getattr(args, name) for name in shared}, **chosen)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -91,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, run, sources, purpose in (
         ("build", _build, FORMATS, "build the final dataset from three files or folders"),
         ("validate", _validate, FORMATS, "check delivered files without loading them"),
+        ("load-typed", _load_typed, FORMATS, "load every column with the type of its values"),
         ("ingest-contacts", _ingest_contacts, ["contact"], "add new contact exports to a table"),
         ("ingest-income", _ingest_income, ["income"], "add new income downloads to a table"),
         ("update-crime", _update_crime, ["crime"], "merge new crime reports into the totals"),
@@ -101,9 +109,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--sep", default=TextFormat.sep, help="field separator")
         command.add_argument("--thousands", help="mark between groups of digits, if any")
         command.add_argument("--decimal", default=TextFormat.decimal, help="decimal mark")
+        command.add_argument("--decimal-measures", action="store_true", help="reports hold rates")
         for source in sources:
             _add_source_options(command, source)
     commands.choices["build"].add_argument("--years", type=int, nargs="+", default=YEARS)
+    commands.choices["load-typed"].add_argument(
+        "--declare", nargs=2, action="append", default=[], metavar=("HEADER", "TYPE")
+    )
 
     query = commands.add_parser("query", help="run a query on a folder of landed tables")
     query.set_defaults(run=_query)

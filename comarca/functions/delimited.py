@@ -59,8 +59,8 @@ def split_lines(text: Column, sep: str, multiline: bool) -> Column:
 def split_fields(line: Column, sep: str) -> Column:
     """The fields of a line, unquoted and untrimmed."""
     bar = re.escape(sep)
-    field = rf'((?:"{_IN_QUOTES}")?+[^{bar}]*+){bar}'
-    fields = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field), 1)
+    field = rf'{bar}((?:"{_IN_QUOTES}")?+{_until_separator(sep)})'
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field), 1)
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, bar))
 
 
@@ -72,13 +72,18 @@ def is_overlong(fields: Column, width: Column) -> Column:
 
 def ends_in_quotes(line: Column, sep: str) -> Column:
     """Whether the line stops in the middle of a quoted field."""
-    bar = re.escape(sep)
-    complete_field = rf'(?:"{_IN_QUOTES}"|(?!"))[^{bar}]*+{bar}'
+    complete_field = rf'(?:"{_IN_QUOTES}"|(?!")){_until_separator(sep)}{re.escape(sep)}'
     return line.rlike(rf'^(?:{complete_field})*+"{_IN_QUOTES}\z')
 
 
-def _until_line_end(also_stop_at: str = "") -> str:
-    run = rf"[^{re.escape(also_stop_at)}\r\n]*+"
+def _until_separator(sep: str, also_stop_at: str = "") -> str:
+    first = re.escape(sep[:1])
+    run = rf"[^{first}{also_stop_at}]*+"
+    return rf"{run}(?:(?!{re.escape(sep)}){first}{run})*+" if len(sep) > 1 else run
+
+
+def _until_line_end(sep: str = "") -> str:
+    run = _until_separator(sep, r"\r\n")
     return rf"{run}(?:\r(?!\n|\z){run})*+"
 
 

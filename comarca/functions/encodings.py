@@ -1,21 +1,29 @@
 """Decoding of bytes in UTF-8 or a single-byte character set, named as Python names them."""
 
 import codecs
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HIGH_BYTES = bytes(range(128, 256))
+_LOW_BYTES, _HIGH_BYTES = bytes(range(128)), bytes(range(128, 256))
 _UNDEFINED = "\N{REPLACEMENT CHARACTER}"
 
 
 def canonical_encoding(name: str) -> str:
     """The standard name of an encoding: `latin1` is `iso8859-1` and `utf-8-sig` is `utf-8`."""
-    canonical = codecs.lookup(name).name.removesuffix("-sig")
-    if not re.fullmatch(r"utf-8|ascii|iso8859-\d+|cp125\d", canonical):
-        raise ValueError(f"unsupported encoding {name!r}: use UTF-8, ISO 8859 or Windows 125x")
-    return canonical
+    return codecs.lookup(name).name.removesuffix("-sig")
+
+
+def splits_at_line_feeds(encoding: str) -> bool:
+    """Whether the encoding is UTF-8, or ASCII with one more character for each higher byte.
+
+    The expressions here decode only those. Files in other encodings are recoded first.
+    """
+    if canonical_encoding(encoding) == "utf-8":
+        return True
+    decoder = codecs.getincrementaldecoder(encoding)
+    alone = [decoder("replace").decode(bytes([byte])) for byte in _LOW_BYTES + _HIGH_BYTES]
+    return all(alone) and "".join(alone).startswith(_LOW_BYTES.decode())
 
 
 def decode(content: Column, encoding: str) -> Column:

@@ -1,4 +1,4 @@
-"""How the two header rows of a report become column names."""
+"""How header rows become column names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,28 @@ from comarca.functions.text import last_word
 UNNAMED = "Unnamed"
 # Stands for the upper label of a column that has no label to its left either.
 NO_LABEL = "nan"
+# A noncharacter, which no text is meant to hold, sets a repeated name apart from its number.
+_REPEAT = "\uffff"
+
+
+def number_repeats(names: Column) -> Column:
+    """The names of a header made distinct: the second of a kind and later ones carry a number."""
+
+    def extend(done: Column, name: Column) -> Column:
+        earlier = F.size(F.filter(done, lambda other: F.substring_index(other, _REPEAT, 1) == name))
+        return F.concat(done, F.array(F.concat_ws(_REPEAT, name, F.when(earlier > 0, earlier + 1))))
+
+    return F.aggregate(names, F.array().cast("array<string>"), extend)
+
+
+def without_number(name: str) -> str:
+    """A result of `number_repeats` as it stood in the header."""
+    return name.partition(_REPEAT)[0]
+
+
+def repeat_number(name: str) -> int:
+    """Which of its kind a result of `number_repeats` is, from 1."""
+    return int(name.partition(_REPEAT)[2] or 1)
 
 
 def fill_spanning_labels(cells: Column) -> Column:

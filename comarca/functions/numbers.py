@@ -53,6 +53,12 @@ def parse_count(text: Column | str, thousands: str | None = None) -> Column:
     return F.when(text.rlike(rf"^ *+{number} *+\z"), digits.try_cast("long"))
 
 
+def parse_integer(text: Column | str) -> Column:
+    """Read a whole number of up to 18 digits, with an optional sign and surrounding spaces."""
+    text = as_column(text)
+    return F.when(text.rlike(r"^ *+[+-]?\d{1,18} *+\z"), text.try_cast("long"))
+
+
 def parse_year(text: Column | str) -> Column:
     """Read a year of exactly four digits."""
     text = as_column(text)

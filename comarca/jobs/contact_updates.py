@@ -1,17 +1,17 @@
 """Adding deliveries to the stored contact profile without counting anyone twice.
 
-Distinct counts cannot be added up, so the distinct answers behind the profile are stored too.
+Distinct counts cannot be added up, so the distinct answers behind the profile are stored too. The
+counts note which version of the answers they show, and catch up from the buckets written since.
+A job that stops between two of the tables is therefore completed by the next one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.operators.columns import quote, require_columns, tagged_columns, unique_names
+from comarca.operators.columns import require_columns, tagged_columns
 from comarca.operators.distinct import PIVOT_VALUE
-from comarca.operators.skew import join_null_safe, narrow_to_keys
 from comarca.plans import contacts
-from comarca.storage.scratch import materialize
-from comarca.storage.tables import AppendTable, KeyedTable
+from comarca.storage.keyed import KeyedTable
 
 
 def profile_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -19,54 +19,60 @@ def profile_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/merged_contact_profile", ["cp"])
 
 
+def counts_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The same counts with a row per code and answer, which suits any number of answers."""
+    return KeyedTable(spark, f"{output}/merged_contact_counts", ["cp"])
+
+
+def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The files and records of all merged deliveries that could not be used."""
+    return KeyedTable(spark, f"{output}/contact_deliveries_quarantine", ["file_id"])
+
+
 def store_history(log: DataFrame, output: str) -> KeyedTable:
     """Start the stored answers and the stored profile from the contact log."""
     require_columns(log, contacts.REQUIRED, "the contact log")
     spark = log.sparkSession
-    answers = _answers_table(spark, output).replace(_distinct_answers(log)).read()
-    profile = _with_new_persons(contacts.count_persons(answers), history=None)
-    return profile_table(spark, output).replace(profile)
+    answers = _answers_table(spark, output).replace(_distinct_answers(log, in_history=True))
+    counts = counts_table(spark, output).replace(_count(answers.read()), shows=answers.version())
+    return profile_table(spark, output).replace(_widen(counts.read()), shows=counts.version())
 
 
 def merge_delivery(records: DataFrame, output: str) -> KeyedTable:
-    """Recount the codes to which a delivery adds something, and upsert them into the profile."""
+    """Store the answers that are new, and recount the buckets of codes that they went to."""
     spark = records.sparkSession
-    answers, table = _answers_table(spark, output), profile_table(spark, output)
-    known, stored = answers.read(), table.read()
-    delivered = materialize(_distinct_answers(records))
-    seen = narrow_to_keys(known, delivered, contacts.ANSWER_KEY)
-    fresh = materialize(join_null_safe(delivered, seen, contacts.ANSWER_KEY, "left_anti"))
-    if fresh.isEmpty():
-        return table
-
-    history = stored.selectExpr("cp", "total_dnis - new_dnis AS _history")
-    columns = sorted(tagged_columns(stored, PIVOT_VALUE).values())
-    merged = known.unionByName(fresh)
-    if set(contacts.answers_found(fresh)) <= set(columns):
-        touched = narrow_to_keys(merged, fresh.select("cp").distinct(), ["cp"])
-        table.upsert(_with_new_persons(contacts.count_persons(touched, columns), history))
-    else:
-        # A new answer adds a column to every code.
-        table.replace(_with_new_persons(contacts.count_persons(merged), history))
-    # Stored last: until then a rerun finds the same fresh answers and recounts to the same result.
-    answers.append(fresh)
-    return table
-
-
-def _answers_table(spark: SparkSession, output: str) -> AppendTable:
-    return AppendTable(spark, f"{output}/contact_answers")
-
-
-def _distinct_answers(rows: DataFrame) -> DataFrame:
-    return rows.where("cp IS NOT NULL").select(*contacts.ANSWER_KEY).distinct()
-
-
-def _with_new_persons(profile: DataFrame, history: DataFrame | None) -> DataFrame:
-    """Put `new_dnis` after the total: the persons beyond each code's `_history`, or else none."""
-    cells = profile.columns[2:]
-    rows, new = profile, F.lit(0).cast("long")
-    if history is not None:
-        rows = profile.join(history, "cp", "left")
-        new = F.col("total_dnis") - F.coalesce("_history", F.lit(0))
-    rows = rows.select("cp", "total_dnis", new, *map(quote, cells))
-    return rows.toDF(*unique_names(["cp", "total_dnis", "new_dnis", *cells]))
+    answers = _answers_table(spark, output).insert_new(_distinct_answers(records, in_history=False))
+    counts, profile = counts_table(spark, output), profile_table(spark, output)
+    if behind := answers.changed_buckets(since=counts.fact("shows")):
+        counts.upsert(_count(answers.read_buckets(behind)), shows=answers.version())
+    if behind := counts.changed_buckets(since=profile.fact("shows")):
+        changed = counts.read_buckets(behind)
+        columns = sorted(tagged_columns(profile.read_buckets([]), PIVOT_VALUE).values())
+        if set(contacts.answers_counted(changed)) <= set(columns):
+            profile.upsert(_widen(changed, columns), shows=counts.version())
+        else:
+            # A new answer adds a column to every code.
+            profile.replace(_widen(counts.read()), shows=counts.version())
+    return profile
+
+
+def _answers_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/contact_answers", contacts.ANSWER_KEY, bucket_by=["cp"])
+
+
+def _distinct_answers(rows: DataFrame, in_history: bool) -> DataFrame:
+    answers = rows.where("cp IS NOT NULL").select(*contacts.ANSWER_KEY).distinct()
+    return answers.withColumn("in_history", F.lit(in_history))
+
+
+def _count(answers: DataFrame) -> DataFrame:
+    persons = contacts.with_totals(answers).groupBy("cp", "answer", "dni")
+    persons = persons.agg(F.max("in_history").alias("in_history"))
+    newcomer = F.when(~F.col("in_history"), F.col("dni"))
+    return persons.groupBy("cp", "answer").agg(
+        F.count("dni").alias("dnis"), F.count(newcomer).alias("new_dnis")
+    )
+
+
+def _widen(counts: DataFrame, answers: list[str] | None = None) -> DataFrame:
+    return contacts.widen_counts(counts, answers, totals=["new_dnis"])

@@ -1,16 +1,21 @@
-"""Keeping the stored crime counts current as editions and corrections arrive."""
+"""Keeping the stored crime counts and their totals current as editions and corrections arrive."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from comarca.plans import crime
 from comarca.session import side_by_side
 from comarca.sources.reports import Reports
-from comarca.storage.tables import KeyedTable
+from comarca.storage.keyed import KeyedTable
+from comarca.storage.scratch import releasing_steps
+from comarca.storage.tables import Table
+
+_PERIOD_TYPE = ["crime_type", "span", "periodo"]
 
 
 def editions_table(spark: SparkSession, output: str) -> KeyedTable:
     """The stored `crime_editions`: the current count per municipality, crime type and period."""
-    return KeyedTable(spark, f"{output}/crime_editions", crime.EDITION_KEY)
+    return KeyedTable(spark, f"{output}/crime_editions", crime.EDITION_KEY, bucket_by=["municipio"])
 
 
 def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -18,12 +23,18 @@ def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/crime_editions_quarantine", ["file_id"])
 
 
+def totals_table(spark: SparkSession, output: str) -> Table:
+    """The stored `crime_totals`: the cases of all municipalities per crime type and period."""
+    return Table(spark, f"{output}/crime_totals")
+
+
+@releasing_steps()
 def merge_editions(reports: Reports, output: str) -> KeyedTable:
     """Merge delivered reports into the stored counts, in any order and any number of times.
 
     The table has a row per count rather than a column per type, so new types need no change.
     """
-    spark = reports.heads.sparkSession
+    spark, reports = reports.heads.sparkSession, reports.materialized()
     counts = crime.edition_counts(reports)
     table, _ = side_by_side(
         spark,
@@ -31,3 +42,20 @@ def merge_editions(reports: Reports, output: str) -> KeyedTable:
         lambda: quarantine_table(spark, output).upsert(reports.quarantine()),
     )
     return table
+
+
+def refresh_totals(spark: SparkSession, output: str) -> Table:
+    """Bring the totals up to date, reading only the buckets of counts that have changed.
+
+    A subtotal is kept for every bucket. It is summed afresh, so a correction can lower a total.
+    """
+    counts, subtotals = editions_table(spark, output), Table(spark, f"{output}/crime_subtotals")
+    if behind := counts.changed_buckets(since=subtotals.fact("shows", 0)):
+        bucket = counts.bucket_number().alias("bucket")
+        sums = counts.read_buckets(behind).groupBy(bucket, *_PERIOD_TYPE)
+        sums = sums.agg(F.count("*").alias("municipalities"), F.sum("cases").alias("cases"))
+        if subtotals.exists():
+            sums = sums.union(subtotals.read().where(~F.col("bucket").isin(behind)))
+        subtotals.replace(sums, shows=counts.version())
+    sums = (F.sum(name).alias(name) for name in ("municipalities", "cases"))
+    return totals_table(spark, output).replace(subtotals.read().groupBy(_PERIOD_TYPE).agg(*sums))

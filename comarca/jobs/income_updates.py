@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 from comarca.operators.columns import distinct_values
 from comarca.operators.distinct import dedupe_by_key
 from comarca.plans import income
-from comarca.storage.scratch import materialize
-from comarca.storage.tables import KeyedTable, PartitionedTable
+from comarca.storage.keyed import KeyedTable
+from comarca.storage.scratch import materialize, releasing_steps
+from comarca.storage.tables import PartitionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -34,15 +34,16 @@ def summary_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/revised_income_summary", income.AREA_YEAR)
 
 
-def store_figures(raw: DataFrame, output: str) -> KeyedTable:
-    """Start the stored figures from the landed rows; of a repeated figure the first row counts."""
-    figures = dedupe_by_key(raw.select("row_id", *FIGURE, "total"), FIGURE, ["row_id"]).selectExpr(
-        *FIGURE,
-        "total",
-        "bigint(NULL) AS revision_id",
-        "timestamp(NULL) AS published_at",
-        "'kept' AS outcome",
+def starting_figures(raw: DataFrame) -> DataFrame:
+    """The figures before any revision; of a repeated figure the first landed row counts."""
+    return dedupe_by_key(raw.select("row_id", *FIGURE, "total"), FIGURE, ["row_id"]).selectExpr(
+        *FIGURE, "total", "bigint(NULL) AS revision_id", "timestamp(NULL) AS published_at"
     )
+
+
+def store_figures(raw: DataFrame, output: str) -> KeyedTable:
+    """Start the stored figures from the landed rows."""
+    figures = starting_figures(raw).withColumn("outcome", F.lit("kept"))
     return figures_table(raw.sparkSession, output).replace(figures)
 
 
@@ -77,8 +78,7 @@ def refresh_summary(figures: DataFrame, output: str) -> DataFrame:
         .join(revised.groupBy(*income.AREA_YEAR).count(), income.AREA_YEAR, "left")
     )
     changes = comparison.where("stored IS NULL OR NOT old_total <=> total_imputed")
-    if not changes.isEmpty():
-        table.upsert(changes.select(*income.AREA_YEAR, "total_imputed"))
+    table.upsert(changes.select(*income.AREA_YEAR, "total_imputed"))
     return comparison.selectExpr(
         *income.AREA_YEAR,
         "old_total",
@@ -87,20 +87,17 @@ def refresh_summary(figures: DataFrame, output: str) -> DataFrame:
     )
 
 
-def backfill_years(
-    raw: DataFrame, output: str, rebuild: Sequence[int] = (), years_per_pass: int = 10
-) -> PartitionedTable:
+@releasing_steps()
+def backfill_years(raw: DataFrame, output: str, rebuild: Sequence[int] = ()) -> PartitionedTable:
     """Write `yearly_income_summary` for the years that it lacks, and again for those to `rebuild`.
 
-    Each pass reads the source once and is committed alone, so a stopped backfill resumes with the
-    years that are still missing.
+    The source is read once and set down by year. Each year is then committed alone, so a stopped
+    backfill resumes with the years that are still missing.
     """
     table = PartitionedTable(raw.sparkSession, f"{output}/yearly_income_summary", "periodo")
     pending = sorted(set(distinct_values(raw, "periodo")) - table.parts() | set(rebuild))
-    passes = list(batched(pending, years_per_pass))
-    if not passes and not table.exists():
-        passes = [()]
-    for years in passes:
-        logger.info("summarising income for %s", years)
-        table.replace_parts(income.yearly_income_summary(raw, years), years)
-    return table
+    rows = materialize(income.coded_rows(raw, "amount", years=pending), partition_by="periodo")
+    for year in pending:
+        logger.info("summarising income for %d", year)
+        table.replace_parts(income.summarise(rows.where(F.col("periodo") == year)), [year])
+    return table if table.exists() else table.replace(income.summarise(rows))

@@ -1,121 +1,158 @@
 """Adding the records of newly delivered files to a table, each file exactly once.
 
-A run commits its records, its quarantine and its list of files together. After a stop none of the
-three is visible, so the next run takes up the same files again.
+New files are loaded in batches, oldest first. A batch commits its records, its quarantine and its
+list of files together. After a stop none of the three is visible, so the next run takes up the
+same files again.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comarca.operators.ordered import with_place
 from comarca.plans import contacts, income
 from comarca.session import side_by_side
-from comarca.sources.documents import Documents
-from comarca.sources.folders import list_files, read_folder
+from comarca.sources.folders import FILES_PER_BATCH, list_files, read_files
 from comarca.sources.formats import CONTACT_FORMAT, INCOME_FORMAT, TextFormat
 from comarca.sources.records import Records
 from comarca.storage.commits import CommitLog
-from comarca.storage.scratch import materialize
+from comarca.storage.scratch import materialize, releasing_steps
 
 logger = logging.getLogger(__name__)
 
 
 class IngestedFiles:
-    """What all completed runs have stored under one path."""
+    """What all completed batches have stored under one path."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self._spark = spark
-        self._log = CommitLog(spark, str(path))
+        self.spark = spark
+        self._path = str(path)
+        self._log = CommitLog(spark, self._path)
         self._partition_by = partition_by
 
     def exists(self) -> bool:
-        """Whether a run has ever been completed."""
+        """Whether a batch has ever been completed."""
         return self._log.latest() is not None
 
     def files(self) -> DataFrame:
         """Every file seen so far, with its `digest` and `status`."""
-        return self._spark.read.parquet(*self._folders("files"))
+        return self._scan("files")
 
     def quarantine(self) -> DataFrame:
         """The bad files and records, with reasons."""
-        return self._spark.read.parquet(*self._folders("quarantine"))
+        return self._scan("quarantine")
 
     def records(self) -> DataFrame:
         """The good records."""
-        scans = [
-            self._spark.read.schema(StructType.fromJson(commit.facts["schema"])).parquet(
-                f"{commit.folder}/records"
-            )
-            for commit in self._log.newest_first()
-        ]
-        return reduce(DataFrame.unionByName, scans)
+        return self._scan("records")
 
     def add(self, files: DataFrame, records: DataFrame, quarantine: DataFrame) -> None:
-        """Store the results of one run, all or nothing."""
-        with self._log.commit(schema=records.schema.jsonValue()) as folder:
+        """Store the results of one batch, all or nothing."""
+        parts = {"files": files, "records": records, "quarantine": quarantine}
+        schemas = {part: df.schema.jsonValue() for part, df in parts.items()}
+        earlier = self._log.latest().facts["batches"] if self.exists() else []
+        with self._log.commit(schemas=schemas) as commit:
             side_by_side(
-                self._spark,
-                lambda: records.write.partitionBy(*self._partition_by).parquet(f"{folder}/records"),
-                lambda: quarantine.write.parquet(f"{folder}/quarantine"),
-                lambda: files.write.parquet(f"{folder}/files"),
+                self.spark,
+                lambda: records.write.parquet(
+                    f"{commit.folder}/records", partitionBy=list(self._partition_by)
+                ),
+                lambda: quarantine.write.parquet(f"{commit.folder}/quarantine"),
+                lambda: files.write.parquet(f"{commit.folder}/files"),
             )
+            commit.facts["batches"] = [*earlier, commit.name]
 
-    def _folders(self, part: str) -> list[str]:
-        return [f"{commit.folder}/{part}" for commit in self._log.newest_first()]
+    def _scan(self, part: str) -> DataFrame:
+        """One scan over that part of all batches, each of which has its own partition folders."""
+        facts = self._log.latest().facts
+        reader = self.spark.read.schema(StructType.fromJson(facts["schemas"][part]))
+        folders = (f"{self._path}/{batch}/{part}" for batch in facts["batches"])
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
 
 
 def ingest_contact_files(
-    spark: SparkSession, folder: str, path: str, fmt: TextFormat = CONTACT_FORMAT
+    spark: SparkSession,
+    folder: str,
+    path: str,
+    fmt: TextFormat = CONTACT_FORMAT,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> IngestedFiles:
-    """Add the records of all contact exports in `folder` that no earlier run has seen."""
-    store = IngestedFiles(spark, path)
-    if parsed := _parse_new_files(spark, folder, fmt, store, contacts.parse_exports):
-        store.add(parsed.files(), parsed.accepted(), parsed.quarantine())
-    return store
+    """Add the records of the contact exports in `folder` that no earlier run has seen.
+
+    A file with the path and the bytes of a loaded one is that file, whatever its time now says.
+    """
+
+    def parse(paths: list[str]) -> Records:
+        return contacts.parse_exports(read_files(spark, paths, fmt))
+
+    return _ingest(IngestedFiles(spark, path), folder, parse, ["path", "digest"], files_per_batch)
 
 
 def ingest_income_files(
-    spark: SparkSession, folder: str, path: str, fmt: TextFormat = INCOME_FORMAT
+    spark: SparkSession,
+    folder: str,
+    path: str,
+    fmt: TextFormat = INCOME_FORMAT,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> IngestedFiles:
     """Add new income downloads to a table divided by year, each distinct content only once."""
+
+    def parse(paths: list[str]) -> Records:
+        return income.parse_downloads(read_files(spark, paths, fmt))
+
     store = IngestedFiles(spark, path, partition_by=["periodo"])
-    if parsed := _parse_new_files(spark, folder, fmt, store, income.parse_downloads):
-        files = _mark_repeats(parsed.files(), store)
-        loaded = files.where("status = 'ok'").select("file_id")
-        store.add(files, parsed.accepted().join(loaded, "file_id", "semi"), parsed.quarantine())
-    return store
+    return _ingest(store, folder, parse, ["digest"], files_per_batch)
 
 
-def _parse_new_files(
-    spark: SparkSession,
-    folder: str,
-    fmt: TextFormat,
+@releasing_steps()
+def _ingest(
     store: IngestedFiles,
-    parse: Callable[[Documents], Records],
-) -> Records | None:
-    """Parse the files that are not on record, without opening the others."""
-    if not store.exists():
-        logger.info("ingesting all files in %s", folder)
-        return parse(read_folder(spark, folder, fmt)).materialized()
-    unseen = list_files(spark, folder).join(store.files(), "file_id", "left_anti")
-    # Only names are collected, from a listing that Spark holds in the same process anyway.
-    paths = [row.path for row in unseen.select("path").collect()]
-    logger.info("ingesting %d new files in %s", len(paths), folder)
-    return parse(read_folder(spark, folder, fmt, only=paths)).materialized() if paths else None
-
-
-def _mark_repeats(files: DataFrame, store: IngestedFiles) -> DataFrame:
-    """Give the status `repeat` to good files whose bytes were received before."""
+    folder: str,
+    parse: Callable[[list[str]], Records],
+    identity: list[str],
+    files_per_batch: int,
+) -> IngestedFiles:
+    for paths in _new_batches(store, folder, files_per_batch):
+        logger.info("ingesting %d new files in %s", len(paths), folder)
+        with releasing_steps():
+            parsed = parse(paths).materialized()
+            files = _mark_repeats(parsed.files(), store, identity)
+            # These are files of one batch, whose number is bounded.
+            repeats = F.broadcast(files.where("status = 'repeat'").select("file_id"))
+            fresh = Records(parsed.rows.join(repeats, "file_id", "left_anti"))
+            store.add(files, fresh.accepted(), fresh.quarantine())
+    return store
+
+
+def _new_batches(store: IngestedFiles, folder: str, size: int) -> Iterator[list[str]]:
+    """The paths of the files that are not on record, at most `size` at a time, oldest first."""
+    unseen, first_run = list_files(store.spark, folder), not store.exists()
+    if not first_run:
+        unseen = unseen.join(store.files(), "file_id", "left_anti")
+    queue = materialize(unseen.withColumn("queue", F.lit(0)))
+    waiting = queue.count()
+    queue = materialize(with_place(queue, ["queue"], ["received_at", "file_id"]))
+    # Without any file, a first run still stores an empty batch, so that the tables exist.
+    for done in range(0, max(waiting, first_run), size):
+        batch = queue.where(F.col("place").between(done + 1, done + size))
+        yield [row.path for row in batch.select("path").collect()]
+
+
+def _mark_repeats(files: DataFrame, store: IngestedFiles, identity: list[str]) -> DataFrame:
+    """Give the status `repeat` to files that equal an earlier one in the `identity` columns.
+
+    A bad file is only a repeat of itself, so that each path of it is quarantined.
+    """
+    same = F.struct(*identity, F.expr("if(status IN ('ok', 'repeat'), '', path) AS bad_path"))
     arrival = F.struct("received_at", "file_id")
-    firsts = files.groupBy("digest").agg(F.min_by("file_id", arrival).alias("file_id"))
+    firsts = files.groupBy(same.alias("same")).agg(F.min_by("file_id", arrival).alias("file_id"))
     if store.exists():
-        firsts = firsts.join(store.files().select("digest"), "digest", "left_anti")
+        firsts = firsts.join(store.files().select(same.alias("same")), "same", "left_anti")
     firsts = firsts.select("file_id", F.lit(True).alias("_first"))
-    status = F.expr("if(status = 'ok' AND _first IS NULL, 'repeat', status)")
+    status = F.expr("if(_first, status, 'repeat')")
     return materialize(
         files.join(firsts, "file_id", "left").withColumn("status", status).drop("_first")
     )

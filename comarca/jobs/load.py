@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comarca.jobs import publish
 from comarca.plans import areas, contacts, income
@@ -15,11 +16,13 @@ from comarca.sources.folders import read_folder
 from comarca.sources.formats import CONTACT_FORMAT, CRIME_FORMAT, INCOME_FORMAT, TextFormat
 from comarca.sources.records import Records
 from comarca.sources.reports import Reports
+from comarca.storage.scratch import releasing_steps
 from comarca.storage.tables import CsvTable, Table
 
 logger = logging.getLogger(__name__)
 
 
+@releasing_steps()
 def load_crime_reports(
     spark: SparkSession, folder: str, output: str, fmt: TextFormat = CRIME_FORMAT
 ) -> Table:
@@ -28,18 +31,21 @@ def load_crime_reports(
     return publish.write_crime_table(Reports(read_folder(spark, folder, fmt)), output)
 
 
+@releasing_steps()
 def load_contact_exports(
     spark: SparkSession, folder: str, output: str, fmt: TextFormat = CONTACT_FORMAT
 ) -> Table:
     """Load contact exports into `contact_profile` and `contact_quarantine`."""
     logger.info("loading contact exports from %s", folder)
+    exports = contacts.parse_exports(read_folder(spark, folder, fmt), optional=())
     return _write_with_quarantine(
-        contacts.parse_exports(read_folder(spark, folder, fmt), optional=()),
+        exports.narrowed(F.struct(*contacts.ANSWER_KEY), needed="cp"),
         lambda log: publish.write_contact_profile(log, output),
         f"{output}/contact_quarantine",
     )
 
 
+@releasing_steps()
 def load_income_downloads(
     spark: SparkSession,
     folder: str,
@@ -49,9 +55,10 @@ def load_income_downloads(
 ) -> Table:
     """Load income downloads into `income_summary` and `income_quarantine`."""
     logger.info("loading income downloads from %s", folder)
+    downloads = income.parse_downloads(read_folder(spark, folder, fmt))
     return _write_with_quarantine(
-        income.parse_downloads(read_folder(spark, folder, fmt)),
-        lambda rows: publish.write_income_summary(rows, output, years),
+        downloads.narrowed(income.coded_row(years), needed="cp"),
+        lambda rows: publish.publish(income.summarise(rows), f"{output}/income_summary"),
         f"{output}/income_quarantine",
     )
 

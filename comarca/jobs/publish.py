@@ -9,6 +9,7 @@ from comarca.operators.columns import column_fill, drop_empty_columns
 from comarca.plans import areas, contacts, crime, income
 from comarca.session import side_by_side
 from comarca.sources.reports import Reports
+from comarca.storage.scratch import releasing_steps
 from comarca.storage.tables import CsvTable, Table
 
 logger = logging.getLogger(__name__)
@@ -39,8 +40,10 @@ def write_quarantine(rejects: DataFrame, path: str) -> Table:
     return table
 
 
+@releasing_steps()
 def write_crime_table(reports: Reports, output: str) -> Table:
     """Write `crime_table`, and to `crime_quarantine` whatever could not be used and why."""
+    reports = reports.materialized()
     table, _ = side_by_side(
         reports.heads.sparkSession,
         lambda: publish(crime.crime_table(reports), f"{output}/crime_table"),
@@ -50,10 +53,17 @@ def write_crime_table(reports: Reports, output: str) -> Table:
 
 
 def write_contact_profile(log: DataFrame, output: str) -> Table:
-    """Write `contact_profile`, with a column for every answer found."""
-    return publish(contacts.contact_profile(log), f"{output}/contact_profile")
+    """Write `contact_counts`, with a row per code and answer, and from it `contact_profile`.
 
+    The profile has a column for every answer found. If they are too many for columns the job
+    fails rather than leave any out, but the counts are complete by then.
+    """
+    counts = Table(log.sparkSession, f"{output}/contact_counts")
+    counts.replace(contacts.answer_counts(log))
+    return publish(contacts.widen_counts(counts.read()), f"{output}/contact_profile")
 
+
+@releasing_steps()
 def write_income_summary(
     raw: DataFrame, output: str, years: tuple[int, ...] = income.YEARS
 ) -> Table:

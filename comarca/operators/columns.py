@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comarca import settings
 from comarca.functions.arguments import not_null
-from comarca.functions.headers import measure_name
+from comarca.functions.headers import measure_name, repeat_number
 
 # How the name of a column ends when its lower header cell was blank.
 _ARTIFACT = re.compile(r"[ _]\d+_level_1\Z")
@@ -61,6 +61,12 @@ def distinct_values(df: DataFrame, column: str, position: str | None = None) ->
     return [value for value, _ in sorted(rows, key=lambda row: (row[1], row[0]))]
 
 
+def header_keys(heads: DataFrame, names: Column) -> list[str]:
+    """All results of `number_repeats` by their usual position, repeats after what they repeat."""
+    keys = distinct_values(heads.select(F.posexplode(names).alias("at", "name")), "name", "at")
+    return sorted(keys, key=repeat_number)
+
+
 def tagged_columns(df: DataFrame, tag: str) -> dict[str, str]:
     """Column name to the data value it stands for, for the columns that carry `tag`.
 
@@ -90,6 +96,7 @@ def normalize_measure_names(df: DataFrame, number_clashes: bool = False) -> Data
     """Shorten `1.-Robos con fuerza_Enero-marzo 2019` to `Robos_con_fuerza_2019`.
 
     Two periods of one year get the same name, which is an error unless `number_clashes` is set.
+    `scan_measures` reads such reports with the period as a column instead.
     """
     shortened = F.transform(F.lit(df.columns), measure_name)
     names = df.sparkSession.range(1, numPartitions=1).select(shortened).first()[0]

@@ -64,6 +64,25 @@ def with_place(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     ).drop("_block", "rows_before", "rows_total")
 
 
+def with_nearest(
+    df: DataFrame, keys: Sequence[str], position: str, value: str, alias: str
+) -> DataFrame:
+    """Add `alias`, the non-null `value` of the row's group that lies nearest by `position`.
+
+    Positions are whole numbers, and the lower one wins a tie. `df` is read more than once.
+    """
+    known, place = F.col(value).isNotNull(), F.col(position).cast("decimal(20, 0)")
+    searched = df.withColumn("_asks", ~known)
+    for side, along in [("_below", place), ("_above", -place)]:
+        blocks = cut_into_blocks(searched.withColumn("_along", along), keys, ["_along", "_asks"])
+        passed = running_maxima(*blocks, _last=F.when(known, F.struct("_along", value)))
+        last = F.col("_last_before")
+        found = F.struct((along - last["_along"]).alias("gap"), last[value].alias("value"))
+        searched = passed.select(*searched.columns, found.alias(side))
+    nearer = F.expr("if(_above.gap < _below.gap, _above.value, _below.value)")
+    return searched.select(*df.columns, F.coalesce(value, nearer, "_above.value").alias(alias))
+
+
 def with_quantile(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], parts: int, alias: str
 ) -> DataFrame:

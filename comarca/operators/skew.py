@@ -102,14 +102,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def broadcast_if_few(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Count the rows now, and mark `df` for broadcasting unless they are too many."""
     return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows of `table` whose key occurs in `batch`, ahead of a join of the two.
-
-    If a count shows the batch to be small, its keys are broadcast and the rest of the table is
-    never shuffled. Otherwise the table is left whole.
-    """
-    if batch.count() > MAX_BROADCAST_KEYS:
-        return table
-    return join_null_safe(table, F.broadcast(batch.select(*keys)), keys, "left_semi")

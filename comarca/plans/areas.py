@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.text import strip
+from comarca.operators.columns import unique_names
 from comarca.operators.distinct import count_distinct_by, dedupe_by_key
 from comarca.operators.joins import enrich_by_code, join_on_name
 from comarca.plans.crime import BURGLARIES, TOTAL
@@ -31,7 +32,7 @@ def merge_contacts(areas: DataFrame, profile: DataFrame) -> DataFrame:
 
     An area without callers stays, with nulls rather than zeros.
     """
-    spelled = profile.select(F.col("cp").alias("contact_cp"), "*")
+    spelled = profile.select("cp", "*").toDF(*unique_names(["contact_cp", *profile.columns]))
     return enrich_by_code(areas, spelled, "cp", _SUFFIXES)
 
 

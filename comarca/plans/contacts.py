@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.operators.columns import distinct_values, quote, require_columns, tagged_columns
+from comarca.operators.columns import (
+    distinct_values,
+    quote,
+    require_columns,
+    tagged_columns,
+    unique_names,
+)
 from comarca.operators.distinct import PIVOT_VALUE, dedupe_by_key, distinct_profile
 from comarca.sources.documents import Documents
 from comarca.sources.records import Records, parse_records
@@ -42,17 +48,42 @@ def contact_profile(log: DataFrame, answers: Sequence[str] | None = None) -> Dat
     but all answer columns are null for a code that has no answer at all.
     """
     require_columns(log, REQUIRED, "the contact log")
-    return count_persons(log, answers)
+    return distinct_profile(log, "cp", "funnel_q", "dni", "total_dnis", answers)
 
 
-def count_persons(rows: DataFrame, answers: Sequence[str] | None = None) -> DataFrame:
-    """The contact profile of any rows that have `dni`, `cp` and `funnel_q`."""
-    return distinct_profile(rows, "cp", "funnel_q", "dni", "total_dnis", answers)
+def with_totals(rows: DataFrame) -> DataFrame:
+    """The rows with a code, each under its `answer` and under a null one that stands for all."""
+    both = F.explode(F.array("funnel_q", F.lit(None)))
+    return rows.where("cp IS NOT NULL").withColumn("answer", both)
 
 
-def answers_found(rows: DataFrame) -> list[str]:
-    """The answers that get a column in the profile of these rows."""
-    return distinct_values(rows.where("cp IS NOT NULL"), "funnel_q")
+def answer_counts(log: DataFrame) -> DataFrame:
+    """The profile for any number of answers: `dnis` per `cp` and `answer`; null is the total."""
+    require_columns(log, ANSWER_KEY, "the contact log")
+    return with_totals(log).groupBy("cp", "answer").agg(F.count_distinct("dni").alias("dnis"))
+
+
+def answers_counted(counts: DataFrame) -> list[str]:
+    """The answers that get a column in the profile of these counts."""
+    return distinct_values(counts, "answer")
+
+
+def widen_counts(
+    counts: DataFrame, answers: Sequence[str] | None = None, totals: Sequence[str] = ()
+) -> DataFrame:
+    """The `contact_profile` of `answer_counts`. `totals` are further counts to show per code."""
+    answers = answers_counted(counts) if answers is None else list(answers)
+    wanted = F.lit(answers).cast("array<string>")
+    placed = counts.withColumn("place", F.array_position(wanted, F.col("answer")))
+    overall = {"total_dnis": "dnis", **{name: name for name in totals}}
+    names = unique_names(["cp", *overall, *answers])[len(overall) + 1 :]
+    # The place of a total is null, so a code without any answer has only null cells.
+    cells = (
+        F.expr(f"sum(int(place = {place}) * dnis)").alias(name, metadata={PIVOT_VALUE: answer})
+        for place, (answer, name) in enumerate(zip(answers, names, strict=True), start=1)
+    )
+    sums = (F.expr(f"max({c}) FILTER (WHERE answer IS NULL) AS {n}") for n, c in overall.items())
+    return placed.groupBy("cp").agg(*sums, *cells)
 
 
 def profile_cells(profile: DataFrame) -> DataFrame:

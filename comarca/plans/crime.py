@@ -8,6 +8,7 @@ from comarca.functions.text import strip, strip_label_prefix
 from comarca.operators.columns import quote, require_columns, tagged_columns
 from comarca.operators.distinct import keep_greatest
 from comarca.operators.ordered import cut_into_blocks
+from comarca.operators.skew import salted_join
 from comarca.plans.income import YEARS
 from comarca.sources.formats import CRIME_FORMAT, TextFormat
 from comarca.sources.lines import classify_lines, numbered_documents
@@ -69,6 +70,28 @@ def crime_table(reports: Reports) -> DataFrame:
     return reports.table(municipality_label())
 
 
+def corrected_crime_table(reports: Reports, counts: DataFrame) -> DataFrame:
+    """The crime table, with a municipality's `current_counts` in the cells that they concern."""
+    entry = F.struct(F.struct("crime_type", "span", "periodo"), "cases")
+    by_measure = F.map_from_entries(F.collect_list(entry))
+    latest = counts.groupBy("municipio").agg(by_measure.alias("latest"))
+
+    def correct(measure: Column, count: Column) -> Column:
+        key = F.struct(measure["type"], measure["span"], measure["year"])
+        return F.coalesce(F.col("latest")[key], count)
+
+    named = reports.rows().withColumn("municipio", _municipality_name())
+    rows = salted_join(named, latest, ["municipio"], "left")
+    return reports.table(
+        municipality_label(), rows.withColumn("counts", F.zip_with("measures", "counts", correct))
+    )
+
+
+def municipality_rows(reports: Reports) -> DataFrame:
+    """The lines that name a municipality, with that name stripped as `municipio`."""
+    return reports.rows().withColumn("municipio", _municipality_name()).where("municipio <> ''")
+
+
 def crime_labels(reports: Reports) -> DataFrame:
     """The rows of the crime table without their counts, which is far less work."""
     return reports.rows().select(reports.key, "line_no", municipality_label())
@@ -115,11 +138,9 @@ def usual_measure_columns(df: DataFrame) -> list[Column]:
 
 
 def _municipality_cells(reports: Reports) -> DataFrame:
-    rows = (
-        reports.rows()
-        .where(F.col("label").startswith(MUNICIPALITY_PREFIX))
-        .withColumn("municipio", strip(municipality_label()))
-        .where("municipio <> ''")
-    )
-    cells = reports.cells(rows).where(not_null("year", "count"))
+    cells = reports.cells(municipality_rows(reports)).where(not_null("year", "count"))
     return cells.withColumnsRenamed({"type": "crime_type", "year": "periodo", "count": "cases"})
+
+
+def _municipality_name() -> Column:
+    return F.when(F.col("label").startswith(MUNICIPALITY_PREFIX), strip(municipality_label()))

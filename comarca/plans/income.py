@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.numbers import nullify_placeholders, parse_number, parse_year
@@ -81,6 +81,14 @@ def coded_rows(raw: DataFrame, *columns: str, years: Sequence[int] | None = YEAR
     return parsed.select("parsed.*").where("cp IS NOT NULL")
 
 
+def coded_row(years: Sequence[int] = YEARS) -> Column:
+    """A raw row as `summarise` needs it, in one struct; null outside the years."""
+    code, name = split_code_name("municipios")
+    amount = parse_number("total").alias("amount")
+    parsed = F.struct(name.alias("municipios"), code.alias("cp"), "periodo", amount)
+    return F.when(F.col("periodo").isin(list(years)), parsed)
+
+
 def summary_keys(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """The rows of the income summary without their medians, which is far less work."""
     return coded_rows(raw, years=years).distinct()

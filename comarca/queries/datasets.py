@@ -4,10 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comarca.jobs import load, publish
-from comarca.plans import areas, contacts, crime, income, repairs
+from comarca.jobs import area_updates, load, publish
+from comarca.operators.changes import compare_tables
+from comarca.plans import areas, contacts, crime, income, namesakes, repairs
 from comarca.queries.inputs import Inputs
 from comarca.session import side_by_side
+from comarca.sources.reports import Reports
 
 _SUMMARY = [*income.AREA_YEAR, "total_imputed"]
 
@@ -91,6 +93,29 @@ def enriched_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return _usual_columns(table.read(), "report_id")
 
 
+def refresh_enriched_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched areas after all revisions, editions and deliveries, and what became of each."""
+    data = Inputs(spark, data_dir)
+    output, reports = data.output(), data.reports().materialized()
+    stored = area_updates.store_areas(data.income_rows(), reports, data.contact_log(), output)
+    before = stored.read()
+    area_updates.refresh_areas(
+        reports,
+        data.income_revisions(),
+        Reports(data.documents("crime")),
+        contacts.parse_exports(data.documents("contact"), optional=()),
+        output,
+    )
+    usual = (_usual_columns(table, "report_id") for table in (before, stored.read()))
+    return compare_tables(*usual, area_updates.ROW_KEY).select("row.*", "outcome")
+
+
+def resolve_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One postal code for each municipality line of the crime reports, even among namesakes."""
+    data = Inputs(spark, data_dir)
+    return namesakes.resolve_namesakes(crime.municipality_rows(data.reports()), data.summary_keys())
+
+
 def crime_counts_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One count per municipality, crime type and year."""
     return Inputs(spark, data_dir).crime_counts()

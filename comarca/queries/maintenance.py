@@ -5,7 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.jobs import contact_updates, crime_updates, income_updates, ingest, publish, validate
+from comarca.jobs import (
+    contact_updates,
+    crime_updates,
+    income_history,
+    income_updates,
+    ingest,
+    publish,
+    typed,
+    validate,
+)
 from comarca.plans import contacts, crime, income
 from comarca.queries.inputs import Inputs
 from comarca.session import side_by_side
@@ -22,6 +31,13 @@ def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.validate_source_files(*documents, data.output()).read()
 
 
+def infer_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of every good file, after loading the sources with those types."""
+    data = Inputs(spark, data_dir)
+    folders = {source: data.unpacked(source) for source in ("contact", "income", "crime")}
+    return typed.load_typed_sources(spark, folders, data.output()).read()
+
+
 def ingest_contact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the good contact exports, whether it was stored or quarantined."""
     data = Inputs(spark, data_dir)
@@ -61,6 +77,14 @@ def upsert_income_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.read().drop("published_at")
 
 
+def income_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each income figure, with the period in which it was valid."""
+    data = Inputs(spark, data_dir)
+    output = data.output()
+    income_history.start_history(data.income_rows(), output)
+    return income_history.add_revisions(data.income_revisions(), output).read()
+
+
 def refresh_income_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income summary before and after the revisions."""
     data = Inputs(spark, data_dir)
@@ -100,7 +124,8 @@ def merge_contact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     _, delivered = side_by_side(
         spark,
         lambda: contact_updates.store_history(data.contact_log(), output),
-        lambda: contacts.parse_exports(data.documents("contact"), optional=()),
+        lambda: contacts.parse_exports(data.documents("contact"), optional=()).materialized(),
     )
+    contact_updates.quarantine_table(spark, output).upsert(delivered.quarantine())
     profile = contact_updates.merge_delivery(delivered.accepted(), output).read()
     return profile.select("cp", "total_dnis", "new_dnis", *contacts.usual_answer_columns(profile))

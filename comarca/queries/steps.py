@@ -1,33 +1,35 @@
 """Each reader, function and operator applied on its own, to inspect one step of the cleaning."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.functions import numbers, places, text
+from comarca.jobs.publish import write_quarantine
 from comarca.operators import columns, distinct, impute, joins, medians
 from comarca.plans import contacts, income
 from comarca.queries.inputs import Inputs
-from comarca.sources import folders, records, reports
-from comarca.sources.formats import CONTACT_FORMAT, CRIME_FORMAT
+from comarca.sources import scans
+from comarca.sources.formats import CONTACT_FORMAT, CRIME_FORMAT, TextFormat
 from comarca.storage import csv
 from comarca.storage.scratch import materialize
 
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the readable contact exports, with every column that any of them has."""
-    folder = Inputs(spark, data_dir).unpacked("contact")
-    return records.scan_delimited(spark, folder, CONTACT_FORMAT, on_bad="skip")
+    """The records of the contact exports, with every column that any of them has."""
+    return _scan(scans.scan_delimited, Inputs(spark, data_dir), "contact", CONTACT_FORMAT)
 
 
 def scan_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the crime reports, decoded from Latin-1."""
-    folder = Inputs(spark, data_dir).unpacked("crime")
-    return folders.scan_encoded(spark, folder, CRIME_FORMAT.encoding)
+    return _scan(scans.scan_encoded, Inputs(spark, data_dir), "crime", CRIME_FORMAT.encoding)
 
 
 def scan_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the crime reports without preamble and footer."""
-    return folders.scan_trimmed(spark, Inputs(spark, data_dir).unpacked("crime"), CRIME_FORMAT)
+    return _scan(scans.scan_trimmed, Inputs(spark, data_dir), "crime", CRIME_FORMAT)
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +42,12 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_spanning_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the crime reports under its two header labels."""
-    folder = Inputs(spark, data_dir).unpacked("crime")
-    return reports.scan_spanning_header(spark, folder, CRIME_FORMAT)
+    return _scan(scans.scan_spanning_header, Inputs(spark, data_dir), "crime", CRIME_FORMAT)
 
 
 def scan_flat_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crime reports as text, with a column for each pair of header labels."""
-    return reports.scan_flat_header(spark, Inputs(spark, data_dir).unpacked("crime"), CRIME_FORMAT)
+    return _scan(scans.scan_flat_header, Inputs(spark, data_dir), "crime", CRIME_FORMAT)
 
 
 def rename_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,8 @@ def rename_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_measure_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat crime reports with short names, numbered where editions of a year share one."""
-    return columns.normalize_measure_names(scan_flat_header(spark, data_dir), number_clashes=True)
+    """The crime reports under short names, with the months that a row covers as its `span`."""
+    return _scan(scans.scan_measures, Inputs(spark, data_dir), "crime", CRIME_FORMAT)
 
 
 def drop_artifact_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +173,11 @@ def enrich_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = income.parse_income(Inputs(spark, data_dir).income_rows())
     return materialize(rows.select("row_id", *income.AREA_YEAR, "amount"))
+
+
+def _scan(
+    scan: Callable[..., DataFrame], data: Inputs, source: str, layout: TextFormat | str
+) -> DataFrame:
+    """Scan the delivered files of a source; what cannot be read is quarantined and logged."""
+    quarantine = partial(write_quarantine, path=f"{data.output()}/{source}_quarantine")
+    return scan(data.spark, data.unpacked(source), layout, on_bad=quarantine)

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.comarca.maxGroupRows"
 WHOLE_FILE_BYTES = "spark.comarca.wholeFileBytes"
+BUCKET_BYTES = "spark.comarca.bucketBytes"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -16,6 +17,11 @@ def whole_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_FILE_BYTES, str(32 * 1024 * 1024)))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """Average size of the buckets of a keyed table beyond which it gets more of them."""
+    return int(spark.conf.get(BUCKET_BYTES, str(256 * 1024 * 1024)))
+
+
 def max_columns(spark: SparkSession) -> int:
     """Number of distinct values that may be turned into columns."""
     return int(spark.conf.get("spark.sql.pivotMaxValues"))

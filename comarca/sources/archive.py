@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca import settings
+from comarca.functions.encodings import splits_at_line_feeds
 from comarca.sources.documents import Documents
 from comarca.sources.folders import delivery_name, read_folder
 from comarca.sources.formats import TextFormat
@@ -20,6 +20,8 @@ from comarca.storage.scratch import scratch_folder
 def read_archive(archive: DataFrame, fmt: TextFormat) -> Documents:
     """The archived files as documents. Those too large for one task are unpacked to be split."""
     spark = archive.sparkSession
+    if not splits_at_line_feeds(fmt.encoding):
+        return read_folder(spark, unpack(archive), fmt)
     too_large = F.length("file_bytes") > settings.whole_file_bytes(spark)
     files = archive.where(~too_large).select(
         "file_id",
@@ -39,8 +41,7 @@ def unpack(archive: DataFrame, folder: str | None = None) -> str:
     """
     spark = archive.sparkSession
     folder = filesystem.qualify(spark, folder or scratch_folder(spark, "deliveries"))
-    filesystem.make_folder(spark, folder)
-    uri = quote(folder, safe=":/@").replace("s3a://", "s3://", 1)
+    uri = filesystem.make_arrow_folder(spark, folder)
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from comarca import settings
 from comarca.functions.delimited import split_lines
+from comarca.functions.digests import digest_of_content
 from comarca.functions.encodings import decode, drop_byte_order_mark, is_decodable
 from comarca.operators.columns import compute_once
 from comarca.operators.skew import add_salt
@@ -72,7 +73,7 @@ class Documents:
             ~is_decodable(content, fmt.encoding), "bad_encoding"
         )
         text = decode(drop_byte_order_mark(content), fmt.encoding)
-        files = files.withColumns({"problem": problem, "digest": F.sha2(content, 256)})
+        files = files.withColumns({"problem": problem, "digest": digest_of_content(content)})
         files = compute_once(files, _lines=split_lines(text, fmt.sep, fmt.multiline))
 
         first = fmt.leading_lines + 1

@@ -1,25 +1,32 @@
-"""Reading a file, or a folder of files, as documents.
+"""Reading a file, a folder or chosen files as documents.
 
 Every file gets a `file_id` and a `received_at`. They are taken from a name of the form
 `delivery_<file_id>_<microseconds since 1970>.csv`; any other file is identified by a hash of its
 path and modification time, and counts as received when it was last modified.
 """
 
+import re
 from collections.abc import Sequence
-from dataclasses import replace
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca import settings
+from comarca.functions.encodings import splits_at_line_feeds
 from comarca.sources.documents import Documents
 from comarca.sources.formats import TextFormat
 from comarca.sources.splits import split_documents
+from comarca.sources.staging import COMPRESSED, stage_files, staged_format
 from comarca.storage import filesystem
+from comarca.storage.scratch import scratch_folder
 
+# The most files that jobs name at once; a longer backlog is worked off in several batches.
+FILES_PER_BATCH = 10_000
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+_FILE = ["file_id", "path", "received_at"]
 _DELIVERY_NAME = r"/delivery_(-?\d+)_(-?\d+)\.csv\z"
-_COMPRESSED = r"\.(gz|bz2)\z"
 _FILES_PER_TASK = 2000
 
 
@@ -29,70 +36,66 @@ def delivery_name(file_id: str, received_at: str) -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_id`, `path` and `received_at` of every file, without opening any."""
-    scan = _binary_scan(spark, folder)
-    filled = _identify(scan).select("file_id", "path", "received_at")
-    return filled.unionByName(_empty_files(filled, _paths(scan)).drop("content"))
-
-
-def read_folder(
-    spark: SparkSession, folder: str, fmt: TextFormat, only: Sequence[str] | None = None
-) -> Documents:
-    """The files under `folder`, or `only` those with the given paths from `list_files`."""
-    scan = _binary_scan(spark, folder)
-    paths = _paths(scan) if only is None else list(only)
-    wanted = F.lit(True) if only is None else _has_path(paths)
-    in_splits = F.col("_metadata.file_path").rlike(_COMPRESSED) | (
-        F.col("_metadata.file_size") > settings.whole_file_bytes(spark)
-    )
-    # Listing a file is no work, so a task takes far more of them than Spark would give it.
-    tasks = max(spark.sparkContext.defaultParallelism, len(paths) // _FILES_PER_TASK)
-    listing = _identify(scan.where(wanted)).select("path", in_splits.alias("split")).coalesce(tasks)
-    found = listing.selectExpr("count(*) AS files", "bool_or(split) AS any_split").first()
-
-    small = _identify(scan.where(wanted & ~in_splits))
-    small = small.select("file_id", "path", "received_at", "content")
-    if found.files < len(paths):
-        small = small.unionByName(_empty_files(listing, paths))
-    whole = Documents.from_contents(small, fmt)
-    if not found.any_split:
-        return whole
+    """The `file_id`, `path`, `received_at` and `size` of every file, without opening any."""
+    scan = _binary_scan(spark, [str(folder)])
+    filled = _listing(scan)
+    return filled.unionByName(_empty_files(scan, filled).withColumn("size", F.lit(0)))
 
-    text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    return split_documents(_identify(text.where(wanted & in_splits)), fmt).including(whole)
 
+def read_folder(spark: SparkSession, folder: str, fmt: TextFormat) -> Documents:
+    """All files under `folder`."""
+    return _read(spark, [str(folder)], fmt)
 
-def scan_encoded(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
-    """The non-empty lines, decoded, of every file that is valid in `encoding`."""
-    documents = read_folder(spark, folder, TextFormat(encoding=encoding, header_rows=0))
-    return documents.records().select("file_id", "line_no", "text")
 
+def read_files(spark: SparkSession, paths: Sequence[str], fmt: TextFormat) -> Documents:
+    """Just the files with these paths from `list_files`; their folder is not listed again."""
+    return _read(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in paths], fmt)
 
-def scan_trimmed(spark: SparkSession, folder: str, fmt: TextFormat) -> DataFrame:
-    """The non-empty lines between each file's preamble and its footer."""
-    lines = read_folder(spark, folder, replace(fmt, header_rows=0)).records()
-    return lines.select("file_id", "line_no", "text")
 
+def _read(spark: SparkSession, roots: list[str], fmt: TextFormat) -> Documents:
+    """Small files are read whole and large ones in splits, with the same results."""
+    staged = F.col("path").rlike(COMPRESSED) | F.lit(not splits_at_line_feeds(fmt.encoding))
+    large = ~staged & (F.col("size") > settings.whole_file_bytes(spark))
+    scan, plain = _binary_scan(spark, roots), staged_format(fmt)
+    listing = _listing(scan)
+    filled, any_staged, any_large = listing.agg(F.count("*"), F.max(staged), F.max(large)).first()
 
-def _binary_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(str(folder), format="binaryFile", recursiveFileLookup=True)
+    small = _identify(scan).where(~staged & ~large).select(*_FILE, "content")
+    if filled < filesystem.count_input_files(scan):
+        small = small.unionByName(_empty_files(scan, listing).withColumn("content", F.lit(b"")))
+    whole = Documents.from_contents(small, plain)
+    if not (any_staged or any_large):
+        return whole
 
+    files = listing.where(large).withColumns(dict.fromkeys(["problem", "digest"], F.lit(None)))
+    lines = _lines(spark, roots, large)
+    if any_staged:
+        folder = scratch_folder(spark, "staged")
+        named = listing.where(staged).withColumn("name", delivery_name("file_id", "received_at"))
+        files = files.unionByName(stage_files(named, fmt.encoding, folder).drop("name"))
+        lines = lines.union(_lines(spark, [folder], F.lit(True)))
+    return split_documents(files, lines, plain).including(whole)
 
-def _paths(scan: DataFrame) -> list[str]:
-    """The files of a scan, spelled as in its metadata column."""
-    return [path.replace(":///", ":/", 1) for path in filesystem.input_paths(scan)]
 
+def _binary_scan(spark: SparkSession, roots: list[str]) -> DataFrame:
+    return spark.read.load(roots, "binaryFile", BINARY_FILE, recursiveFileLookup=True)
 
-def _has_path(paths: list[str]) -> Column:
-    # As text, because `isin` calls the JVM once per value. A URI holds no backslash.
-    literals = ", ".join("'" + path.replace("'", r"\'") + "'" for path in paths)
-    return F.expr(f"_metadata.file_path IN ({literals})") if paths else F.lit(False)
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The files that have bytes."""
+    # Listing a file is no work, so a task takes far more of them than Spark would give it.
+    tasks = filesystem.count_input_files(scan) // _FILES_PER_TASK + 1
+    return _identify(scan).select(*_FILE, "size").coalesce(tasks)
+
+
+def _lines(spark: SparkSession, roots: list[str], wanted: Column) -> DataFrame:
+    scan = _identify(spark.read.text(roots, lineSep="\n", recursiveFileLookup=True)).where(wanted)
+    return scan.selectExpr("file_id", "_metadata.file_block_start AS split", "binary(value) AS raw")
 
 
 def _identify(scan: DataFrame) -> DataFrame:
-    return scan.withColumns(
-        _identity(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
-    )
+    identity = _identity(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
+    return scan.withColumns({**identity, "size": F.col("_metadata.file_size")})
 
 
 def _identity(path: Column, modified: Column) -> dict[str, Column]:
@@ -106,10 +109,8 @@ def _identity(path: Column, modified: Column) -> dict[str, Column]:
     }
 
 
-def _empty_files(filled: DataFrame, paths: list[str]) -> DataFrame:
-    """Rows for the files without bytes, which Spark lists but never scans."""
-    listed = filled.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.subtract(filled.select("path"))
-    return empty.withColumns(
-        {**_identity(F.col("path"), F.lit(None).cast("timestamp")), "content": F.lit(b"")}
-    )
+def _empty_files(scan: DataFrame, filled: DataFrame) -> DataFrame:
+    """The files without bytes, which Spark lists but never scans."""
+    as_in_metadata = F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path")
+    empty = filesystem.input_files(scan).select(as_in_metadata).subtract(filled.select("path"))
+    return empty.withColumns(_identity(F.col("path"), F.lit(None).cast("timestamp")))

@@ -10,8 +10,8 @@ class TextFormat:
     """How to cut a text into preamble, header, body and footer, and how it writes numbers.
 
     Attributes:
-        sep: The character between fields.
-        encoding: UTF-8, with or without a byte order mark, or a single-byte character set.
+        sep: The characters between fields.
+        encoding: Any that Python knows. A byte order mark is dropped.
         skip_rows: Lines of preamble, empty ones included.
         skip_footer: Lines of footer, empty ones included.
         header_rows: Lines of header.
@@ -20,6 +20,7 @@ class TextFormat:
         multiline: A quoted field may hold line feeds.
         thousands: The mark between groups of digits in counts and amounts, if they have one.
         decimal: The decimal mark in amounts.
+        decimal_measures: The measures of a report are amounts, such as rates, instead of counts.
     """
 
     sep: str = ";"
@@ -31,10 +32,11 @@ class TextFormat:
     multiline: bool = False
     thousands: str | None = None
     decimal: str = "."
+    decimal_measures: bool = False
 
     def __post_init__(self) -> None:
-        if len(self.sep) != 1 or not self.sep.isascii() or self.sep in '"\r\n':
-            raise ValueError(f"{self.sep!r} cannot separate fields: use one ASCII character")
+        if not self.sep or set(self.sep) & set('"\r\n'):
+            raise ValueError(f"{self.sep!r} cannot separate fields")
         if min(self.skip_rows, self.skip_footer, self.header_rows) < 0:
             raise ValueError("line counts cannot be negative")
         if self.thousands == self.decimal:

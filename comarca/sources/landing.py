@@ -36,7 +36,7 @@ class Landing:
         files = self._table(f"{source}_files")
         tasks = settings.shuffle_partitions(self.spark)
         # A row is a whole file to parse, so an archive in few Parquet files is worth spreading out.
-        if len(filesystem.input_paths(files)) < self.spark.sparkContext.defaultParallelism:
+        if filesystem.count_input_files(files) < self.spark.sparkContext.defaultParallelism:
             return files.repartition(tasks, "file_id")
         return files
 

@@ -2,22 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Literal, Self
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.delimited import is_overlong, null_if_missing, split_fields
-from comarca.functions.numbers import parse_number
-from comarca.operators.columns import compute_once, distinct_values, quote, unique_names
+from comarca.functions.headers import number_repeats, repeat_number
+from comarca.operators.columns import compute_once
 from comarca.sources.documents import Documents
-from comarca.sources.folders import read_folder
-from comarca.sources.formats import TextFormat
 from comarca.storage.scratch import materialize
 
 _OF_FILE = ("path", "received_at", "digest")
 _OF_RECORD = ("line_no", "status", "short", "rejected_text")
-_BOOKKEEPING = ("file_id", "record_no", *_OF_FILE, *_OF_RECORD)
+BOOKKEEPING = ("file_id", "record_no", *_OF_FILE, *_OF_RECORD)
 
 
 @dataclass(frozen=True)
@@ -51,6 +49,18 @@ class Records:
             "rejected_text AS text",
         )
 
+    def narrowed(self, values: Column, needed: str) -> Self:
+        """Only what a job uses: the quarantine, and a struct of `values` for each good record.
+
+        Records whose value `needed` is null are left out.
+        """
+        bad = F.col("status") != "ok"
+        rows = compute_once(self.rows, _values=values)
+        used = rows.where(bad | F.col("_values")[needed].isNotNull())
+        where = (F.when(bad, F.col(name)).alias(name) for name in ("line_no", "path"))
+        kept = used.select("file_id", "record_no", *where, "status", "rejected_text", "_values.*")
+        return replace(self, rows=kept)
+
     def materialized(self) -> Self:
         """Parse the files now, for a job that reads the result more than once."""
         return replace(self, rows=materialize(self.rows))
@@ -62,10 +72,13 @@ def parse_records(
     """Find `columns`, header name to column name, by the header of each file.
 
     A file whose header lacks a `required` name is bad. A value is null if it is missing, lies
-    beyond the end of a short record, or has no column in its file.
+    beyond the end of a short record, or has no column in its file. Of columns with one name the
+    first counts, unless a later one is asked for as `number_repeats` calls it.
     """
     sep = documents.fmt.sep
-    heads = compute_once(documents.heads, _names=split_fields(F.get("header", 0), sep))
+    names = split_fields(F.get("header", 0), sep)
+    wants_repeats = any(repeat_number(name) > 1 for name in columns)
+    heads = compute_once(documents.heads, _names=number_repeats(names) if wants_repeats else names)
     complete = F.size(F.array_except(F.lit(list(required)).cast("array<string>"), "_names")) == 0
     places = [F.array_position("_names", name).cast("int") - 1 for name in columns]
     heads = heads.withColumns(
@@ -94,47 +107,4 @@ def parse_records(
         "if(_overlong, NULL, _fields) AS _values",
         "_places",
     )
-    return Records(rows.select(*_BOOKKEEPING, *values))
-
-
-def scan_delimited(
-    spark: SparkSession,
-    folder: str,
-    fmt: TextFormat,
-    types: Mapping[str, str] | Literal["infer"] | None = None,
-    on_bad: Literal["raise", "skip"] = "raise",
-) -> DataFrame:
-    """Read files with any headers into one table that has every column found.
-
-    Values are text unless `types` names another type for their column. With "infer", columns that
-    hold only numbers become numeric, except codes with leading zeros.
-    """
-    documents = read_folder(spark, folder, fmt)
-    cells = F.posexplode(split_fields(F.get("header", 0), fmt.sep)).alias("at", "name")
-    names = distinct_values(documents.heads.where("problem IS NULL").select(cells), "name", "at")
-    renamed = unique_names([*_BOOKKEEPING, *names])[len(_BOOKKEEPING) :]
-    columns = dict(zip(names, renamed, strict=True))
-    records = parse_records(documents, columns)
-    if on_bad == "raise":
-        records = records.materialized()
-        if bad := records.quarantine().first():
-            line = f", line {bad.line_no}" if bad.line_no else ""
-            raise ValueError(f"cannot read {bad.path}{line}: {bad.reason}")
-    table = records.accepted()
-    if types == "infer":
-        types = _numeric_types(table, list(columns.values()))
-    casts = {name: F.col(quote(name)).cast(kind) for name, kind in (types or {}).items()}
-    return table.withColumns(casts)
-
-
-def _numeric_types(table: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    kinds = ["long", "double", "string"]
-
-    def narrowest(text: Column) -> Column:
-        is_code = text.rlike(r"^ *0\d")
-        is_whole = text.try_cast("long").isNotNull()
-        kind = F.when(is_code | parse_number(text).isNull(), 2).when(is_whole, 0).otherwise(1)
-        return F.coalesce(F.max(F.when(text.isNotNull(), kind)), F.lit(2))
-
-    found = table.agg(F.array(*(narrowest(F.col(quote(name))) for name in names))).first()[0]
-    return {name: kinds[kind] for name, kind in zip(names, found, strict=True)}
+    return Records(rows.select(*BOOKKEEPING, *values))

@@ -4,19 +4,20 @@ Every report has its own layout. It is derived from the report's header on the e
 travels with the report's lines, so only the distinct column names are ever collected.
 """
 
-from functools import partial
+from copy import copy
+from functools import cached_property
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions import headers
 from comarca.functions.delimited import is_overlong, null_if_missing, split_fields
-from comarca.functions.numbers import parse_count, parse_year
+from comarca.functions.numbers import parse_count, parse_number, parse_year
 from comarca.functions.text import last_word, strip
-from comarca.operators.columns import compute_once, distinct_values, quote, unique_names
+from comarca.operators.columns import compute_once, distinct_values, unique_names
 from comarca.sources.documents import Documents
-from comarca.sources.folders import read_folder
-from comarca.sources.formats import TextFormat
+from comarca.storage.scratch import materialize
 
 # Metadata key under which a column of the wide table keeps the name of its measure.
 MEASURE = "measure"
@@ -37,7 +38,16 @@ class Reports:
         self.key = documents.key
         self.heads = _with_layout(documents.heads, documents.fmt.sep)
         self._documents = documents
-        self._count = partial(parse_count, thousands=documents.fmt.thousands)
+
+    def materialized(self) -> Self:
+        """Parse the reports now, once, for a job that needs more than one view of their counts."""
+        stored = copy(self)
+        stored._parsed = materialize(self._parsed)
+        return stored
+
+    def readable_heads(self) -> DataFrame:
+        """The heads of the reports that have a header, even if its names clash."""
+        return self.heads.where(_usable(with_clashes=True))
 
     def lines(
         self, with_clashes: bool = False, with_heads: bool = False, **per_report: Column
@@ -47,11 +57,11 @@ class Reports:
         `per_report` are further columns to derive from each report's head, and `with_heads` is as
         in `Documents.records`.
         """
-        usable = F.col("problem" if with_clashes else "reason").isNull()
         documents = self._documents.with_heads(self.heads.withColumns(per_report))
+        lines = documents.records(_usable(with_clashes), with_heads)
         fields, width = F.col("fields"), F.col("width")
         split = split_fields(F.col("text"), documents.fmt.sep)
-        return compute_once(documents.records(usable, with_heads), fields=split).withColumns(
+        return compute_once(lines, fields=split).withColumns(
             {
                 "label": null_if_missing(fields[0]),
                 "short": F.array_size(fields) < width,
@@ -60,85 +70,87 @@ class Reports:
         )
 
     def rows(self) -> DataFrame:
-        """The lines that fit their header."""
-        return self.lines().where("NOT overlong")
+        """The lines that fit their header, with their `label`, `measures` and `counts`."""
+        return self._parsed.where("NOT overlong")
 
     def cells(self, rows: DataFrame | None = None) -> DataFrame:
-        """One row per measure of the given `rows`, or of all, with its `cell` and its `count`."""
+        """One row per measure of the given `rows`, or of all, with its `count`."""
         rows = self.rows() if rows is None else rows
-        cell = F.get("fields", "column_no")
-        return rows.select("*", F.inline("measures")).withColumns(
-            {"cell": cell, "count": self._count(cell)}
-        )
+        cells = rows.select("*", F.posexplode("measures").alias("_place", "_measure"))
+        return cells.selectExpr(*rows.columns, "_measure.*", "counts[_place] AS count")
 
-    def table(self, label: Column) -> DataFrame:
-        """One row per line, with `label` and a count for every measure that any report has."""
-        usable = self.heads.where("reason IS NULL")
+    def table(self, label: Column, rows: DataFrame | None = None) -> DataFrame:
+        """The given `rows`, or all, with `label` and a count for every measure of any report."""
+        usable = self._parsed.where("is_head AND reason IS NULL")
         names = distinct_values(usable.select(F.inline("measures")), "measure", "column_no")
-        positions = _positions(names, F.col("measures.measure"), F.col("measures.column_no"))
-        counts = F.transform("positions", lambda i: self._count(F.get("fields", i)))
-        rows = self.lines(positions=positions).where("NOT overlong")
-        return _spread_cells(rows.select(self.key, "line_no", label, counts.alias("_cells")), names)
+        counts = pick_by_name(names, F.col("measures.measure"), F.col("counts")).alias("_cells")
+        rows = self.rows() if rows is None else rows
+        return spread_cells(rows.select(self.key, "line_no", label, counts), names)
 
     def quarantine(self) -> DataFrame:
         """Unusable reports, overlong lines and cells that are neither missing nor a count."""
         source = [self.key, "path"] if "path" in self.heads.columns else [self.key]
+        faulty = self._parsed.where("reason IS NOT NULL OR overlong OR size(unreadable) > 0")
+        return faulty.select("*", F.inline_outer("unreadable")).selectExpr(
+            *source,
+            "line_no",
+            "coalesce(reason, if(overlong, 'overlong', 'unreadable_count')) AS reason",
+            "measure",
+            "coalesce(cell, rejected_text) AS text",
+        )
 
-        def unreadable(measure: Column) -> Column:
-            cell = F.get("fields", measure["column_no"])
-            return self._count(cell).isNull() & null_if_missing(cell).isNotNull()
-
-        # A finding about a whole report or line is listed under a null measure.
-        whole = F.col("reason").isNotNull() | F.col("overlong")
-        findings = F.when(whole, F.array(F.lit(None))).otherwise(F.filter("measures", unreadable))
-        return (
-            self.lines(with_heads=True)
-            .withColumn("finding", F.explode(findings))
-            .selectExpr(
-                *source,
-                "line_no",
-                "coalesce(reason, if(overlong, 'overlong', 'unreadable_count')) AS reason",
-                "finding.measure",
-                "coalesce(get(fields, finding.column_no), text) AS text",
-            )
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        """A row for each report's head and for each line, with all that the views above need."""
+        fmt = self._documents.fmt
+
+        def read(cell: Column) -> Column:
+            if fmt.decimal_measures:
+                return parse_number(cell, fmt.thousands, fmt.decimal)
+            return parse_count(cell, fmt.thousands)
+
+        def unread(measure: Column, count: Column) -> Column:
+            cell = null_if_missing(F.get("fields", measure["column_no"])).alias("cell")
+            finding = F.struct(measure["measure"].alias("measure"), cell)
+            return F.when(count.isNull() & cell.isNotNull(), finding)
+
+        counts = F.transform("measures.column_no", lambda place: read(F.get("fields", place)))
+        lines = self.lines(with_heads=True).withColumn("counts", F.when(~F.col("overlong"), counts))
+        unreadable = F.array_compact(F.zip_with("measures", "counts", unread))
+        kept = [self.key, "path", "received_at", "line_no", "reason", "overlong", "label"]
+        return lines.select(
+            *(name for name in kept if name in lines.columns),
+            F.expr("record_no <=> 0 AS is_head"),
+            "measures",
+            "counts",
+            F.when(~F.col("overlong"), unreadable).alias("unreadable"),
+            F.expr("if(overlong, text, NULL) AS rejected_text"),
         )
 
 
-def scan_spanning_header(spark: SparkSession, folder: str, fmt: TextFormat) -> DataFrame:
-    """Every cell of the reports in a folder, as text beside its upper and its lower label."""
-    lines = Reports(read_folder(spark, folder, fmt)).lines(with_clashes=True).where("NOT overlong")
-    return lines.select("file_id", "line_no", "fields", F.inline("columns")).select(
-        "file_id",
-        "line_no",
-        "column_no",
-        "upper_label",
-        "lower_label",
-        null_if_missing(F.get("fields", "column_no")).alias("cell"),
-    )
+def pick_by_name(names: list[str], own_names: Column, own_values: Column) -> Column:
+    """A report's value for each of `names`, or null if it has no such name."""
 
+    def pick(name: Column, own: Column) -> Column:
+        return F.get(own["values"], F.array_position(own["names"], name).cast("int") - 1)
 
-def scan_flat_header(
-    spark: SparkSession, folder: str, fmt: TextFormat, joiner: str = "_"
-) -> DataFrame:
-    """The reports in a folder as text: `label`, a column per pair of labels, and the line's key.
+    # Handing the report's arrays in as an argument evaluates them once, not once for every name.
+    own = F.struct(own_names.alias("names"), own_values.alias("values"))
+    return F.zip_with(F.lit(names).cast("array<string>"), F.array_repeat(own, len(names)), pick)
 
-    A blank lower label is replaced by a placeholder that `drop_artifact_columns` recognises.
-    """
 
-    def flatten(column: Column) -> Column:
-        placeholder = F.format_string(f"{headers.UNNAMED}: %d_level_1", column["column_no"])
-        lower = F.coalesce(column["lower_label"], placeholder)
-        return headers.flat_name(column["upper_label"], lower, joiner)
+def spread_cells(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Replace the array `_cells` by one column for each of `names`."""
+    kept = [name for name in rows.columns if name != "_cells"]
+    columns = [
+        F.expr(f"_cells[{i}]").alias(column, metadata={MEASURE: names[i]})
+        for i, column in enumerate(unique_names([*kept, *names])[len(kept) :])
+    ]
+    return rows.select(*kept, *columns)
+
 
-    reports = Reports(read_folder(spark, folder, fmt))
-    flat = F.transform(F.slice("columns", 2, F.size("columns")), flatten)
-    readable = reports.heads.where("problem IS NULL")
-    names = distinct_values(readable.select(F.posexplode(flat).alias("at", "name")), "name", "at")
-    positions = _positions(names, flat, F.sequence(F.lit(1), F.size("columns")))
-    lines = reports.lines(with_clashes=True, positions=positions).where("NOT overlong")
-    cells = F.transform("positions", lambda i: null_if_missing(F.get("fields", i)))
-    wide = _spread_cells(lines.select("file_id", "line_no", "label", cells.alias("_cells")), names)
-    return wide.select(*map(quote, wide.columns[2:]), "file_id", "line_no")
+def _usable(with_clashes: bool) -> Column:
+    return F.expr("nullif(reason, 'clashing_names')" if with_clashes else "reason").isNull()
 
 
 def _with_layout(heads: DataFrame, sep: str) -> DataFrame:
@@ -176,24 +188,3 @@ def _describe_measure(column: Column) -> Column:
         span.alias("span"),
         parse_year(headers.measure_year(flat)).alias("year"),
     )
-
-
-def _positions(names: list[str], own_names: Column, own_positions: Column) -> Column:
-    """Where a report has the field for each of `names`, or null if it has none."""
-
-    def position(name: Column, own: Column) -> Column:
-        return F.get(own_positions, F.array_position(own, name).cast("int") - 1)
-
-    # Handing `own_names` in as an argument evaluates it once, rather than once for every name.
-    wanted = F.lit(names).cast("array<string>")
-    return F.zip_with(wanted, F.array_repeat(own_names, len(names)), position)
-
-
-def _spread_cells(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Replace the array `_cells` by one column for each of `names`."""
-    kept = [name for name in rows.columns if name != "_cells"]
-    columns = [
-        F.expr(f"_cells[{i}]").alias(column, metadata={MEASURE: names[i]})
-        for i, column in enumerate(unique_names([*kept, *names])[len(kept) :])
-    ]
-    return rows.select(*kept, *columns)

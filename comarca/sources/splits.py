@@ -1,112 +1,179 @@
 """Reading files that are too large for one task, with exact line and record numbers.
 
-Spark's text source cuts a file into splits and keeps the order of lines within each. The splits
-serve as the blocks of the running totals, so a file of any size is spread over many tasks. Those
-totals are worked out on a few narrow columns; the text itself is shuffled once.
+Spark's text source cuts a file into splits and keeps the order of lines within each. Lines are
+counted as they are read, and a table with one row per split says what precedes each split. The
+text is thus stored once, and shuffled only if quoted line feeds have to be put together.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.functions.delimited import ends_in_quotes
+from comarca.functions.digests import digest_of_lines, line_hashes, placed_hash
 from comarca.functions.encodings import decode, is_decodable
 from comarca.operators.ordered import Ordering, running_maxima, running_sums
+from comarca.operators.skew import broadcast_if_few
 from comarca.sources.documents import Documents
 from comarca.sources.formats import TextFormat
-from comarca.sources.lines import classify_lines, gather_lines
+from comarca.sources.lines import gather_lines
 from comarca.storage.scratch import materialize
 
-_FILE = ["file_id", "path", "received_at", "_size"]
-_IN_FILE = Ordering(keys=["file_id"], order=["_index"], block="_split")
+_SPLIT = ["file_id", "split"]
+_HASHES = ["_first_hash", "_second_hash"]
+_IN_FILE = Ordering(keys=["file_id"], order=["position"], block="split")
+# A few numbers for each of this many splits, which is over 100 TB of files, are broadcast.
+_MAX_BROADCAST_SPLITS = 1_000_000
+
 
+def split_documents(files: DataFrame, scan: DataFrame, fmt: TextFormat) -> Documents:
+    """The `files`, given a scan of their lines with `file_id`, `split` and the `raw` bytes.
 
-def split_documents(scan: DataFrame, fmt: TextFormat) -> Documents:
-    """The files of a text scan whose rows also have `file_id`, `path` and `received_at`."""
+    A file has `path`, `received_at` and `size`, and may already have a `problem` and a `digest`.
+    """
     # Where Spark cuts a file depends on the executors it has at the time, so it is read only once.
-    lines = materialize(_describe_lines(scan, fmt))
-    if fmt.multiline:
-        lines = _join_quoted_lines(lines)
-    classified = materialize(classify_lines(lines, _IN_FILE, fmt).drop("_split", "_index"))
-    # Hashing each line with its position gives a digest that the splits can compute apart.
-    digest = F.concat_ws(
-        ":",
-        F.max("_size"),
-        F.hex(F.bit_xor(F.xxhash64("position", "_hash"))),
-        F.hex(F.bit_xor(F.xxhash64("_hash", "position"))),
+    lines = _store_numbered(_describe_lines(scan, fmt))
+    contents = lines.groupBy("file_id").agg(
+        F.bool_and("_decodable").alias("_decodable"),
+        *(F.bit_xor(placed_hash(F.col("position"), F.col(name))).alias(name) for name in _HASHES),
     )
-    heads = classified.groupBy("file_id", "path", "received_at").agg(
-        gather_lines(F.col("line_kind") == "header").alias("header"),
-        F.when(~F.bool_and("_decodable"), "bad_encoding").alias("problem"),
-        digest.alias("digest"),
-        F.min("position").alias("first_line"),
-        F.max("position").alias("last_line"),
-    )
-    body = classified.where("line_kind = 'body'").selectExpr(
-        "file_id", "position AS line_no", "body_no AS record_no", "line_text AS text"
+    if fmt.multiline and not lines.where("_opens").isEmpty():
+        lines = _store_numbered(_join_quoted_lines(lines))
+
+    lines = _number_records(lines, fmt)
+    below_top = F.col("position") > fmt.leading_lines
+    is_record = below_top & (F.col("position") <= F.col("last_line")) & (F.col("line_text") != "")
+    in_header = ~below_top | (is_record & (F.col("record_no") <= 0))
+    tops = lines.where(in_header & (F.col("position") > fmt.skip_rows)).groupBy("file_id")
+    tops = tops.agg(gather_lines(F.lit(True)).alias("header"))
+    ends = lines.groupBy("file_id").agg(F.max("last_line").alias("last_line"))
+
+    problem = F.when(F.col("size") == 0, "empty").when(~F.col("_decodable"), "bad_encoding")
+    for facts in (contents, tops, ends):
+        files = files.join(facts, "file_id", "left")
+    heads = files.select(
+        "file_id",
+        "path",
+        "received_at",
+        F.coalesce("header", F.array()).alias("header"),
+        F.coalesce("problem", problem).alias("problem"),
+        F.coalesce("digest", digest_of_lines(F.col("size"), map(F.col, _HASHES))).alias("digest"),
+        F.lit(fmt.leading_lines + 1).alias("first_line"),
+        "last_line",
     )
+    body = lines.where(is_record & (F.col("record_no") > 0))
+    body = body.selectExpr("file_id", "position AS line_no", "record_no", "line_text AS text")
     return Documents.from_lines(heads, body, "file_id", fmt)
 
 
 def _describe_lines(scan: DataFrame, fmt: TextFormat) -> DataFrame:
-    raw = F.col("value").cast("binary")
-    lines = scan.withColumn("_size", F.col("_metadata.file_size")).select(
-        *_FILE,
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_index"),
-        F.regexp_replace(decode(raw, fmt.encoding), r"\r\z", "").alias("line_text"),
-        F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n").alias("_ending"),
-        is_decodable(raw, fmt.encoding).alias("_decodable"),
-        F.xxhash64(raw).alias("_hash"),
+    raw, text = F.col("raw"), F.col("line_text")
+    decoded = decode(raw, fmt.encoding)
+    lines = scan.withColumns(
+        {
+            "line_text": F.regexp_replace(decoded, r"\r\z", ""),
+            "_decodable": is_decodable(raw, fmt.encoding),
+            **dict(zip(_HASHES, line_hashes(raw), strict=True)),
+        }
     )
-    if not fmt.multiline:
-        return lines.drop("_ending")
-    # Whether a line ends inside a quoted field if it starts outside one, and if it starts inside.
-    text = F.col("line_text")
-    opens = text.contains('"') & ends_in_quotes(text, fmt.sep)
-    stays = ~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text), fmt.sep)
-    return lines.withColumns({"_opens": opens, "_stays": stays})
+    # `_opens` and `_stays`: whether a line ends in a quoted field if it starts outside one, and if
+    # it starts inside. Only a quote that is not doubled can close a field.
+    quoting = {
+        "_ending": F.when(raw.cast("string").endswith("\r"), "\r\n").otherwise("\n"),
+        "_opens": text.contains('"') & ends_in_quotes(text, fmt.sep),
+        "_stays": ~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text), fmt.sep),
+        "_closes": F.replace(text, F.lit('""')).contains('"'),
+    }
+    return lines.withColumns(quoting if fmt.multiline else {}).drop("raw")
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record that holds quoted line feeds back together."""
-    plain = lines.drop("_ending", "_opens", "_stays")
-    if lines.where("_opens").isEmpty():
-        return plain
-    ends = (~F.col("_open")).cast("int")
-    # A quote that is never closed is plain text, or it would swallow the rest of the file.
-    pieces = materialize(
-        running_sums(_mark_open_quotes(lines), _IN_FILE, ends=ends)
-        .where("(_open OR _continues) AND ends_before < ends_total")
-        .selectExpr("_index", "_open", "ends_before AS _record")
+def _store_numbered(lines: DataFrame) -> DataFrame:
+    """Store lines that are in order within each split, and number them within their files.
+
+    Adds `position`, the count of `filled` lines up to there, and the file's `length` in lines.
+    """
+
+    def running_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = 0
+        for flags in batches:
+            yield pa.array(before + np.cumsum(flags.to_numpy(zero_copy_only=False)))
+            before += flags.true_count
+
+    has_text = F.col("line_text") != ""
+    counters = {
+        "_has_text": has_text,
+        "_index": F.monotonically_increasing_id(),
+        "_count": F.arrow_udf(running_count, "long").asNondeterministic()(has_text),
+    }
+    stored = materialize(lines.withColumns(counters))
+    splits = stored.groupBy(_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.count_if("_has_text").alias("filled"),
+        *(F.max(name).alias(name) for name in ("_index", "_count")),
+    )
+    file = Window.partitionBy("file_id")
+    offsets = splits.select(
+        *_SPLIT,
+        (F.sum("lines").over(file.orderBy("split")) - F.col("_index")).alias("position"),
+        (F.sum("filled").over(file.orderBy("split")) - F.col("_count")).alias("filled"),
+        F.sum("lines").over(file).alias("length"),
     )
-    piece = F.expr("struct(_split, _index, _hash, line_text || if(_open, _ending, '') AS text)")
+    placed = stored.join(broadcast_if_few(materialize(offsets), _MAX_BROADCAST_SPLITS), _SPLIT)
+    numbers = {"position": F.expr("position + _index"), "filled": F.expr("filled + _count")}
+    return placed.withColumns(numbers).drop(*counters)
+
+
+def _number_records(lines: DataFrame, fmt: TextFormat) -> DataFrame:
+    """Add the `last_line` before the footer, and a `record_no` that is 1 on the body's first."""
+    skipped = F.lit(fmt.header_records)
+    if fmt.leading_lines:
+        top = lines.where(F.col("position") <= fmt.leading_lines).groupBy("file_id")
+        top = materialize(top.agg(F.max("filled").alias("_on_top")))
+        lines = lines.join(broadcast_if_few(top, _MAX_BROADCAST_SPLITS), "file_id")
+        skipped += F.col("_on_top")
+    return lines.withColumns(
+        {"record_no": F.col("filled") - skipped, "last_line": F.col("length") - fmt.skip_footer}
+    )
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record that holds quoted line feeds back together, in order."""
+    key = ["file_id", "position"]
+    pieces = _mark_open_quotes(lines.select(*key, "split", "_opens", "_stays", "_closes"))
+    pieces = running_sums(pieces, _IN_FILE, ends=(~F.col("_open")).cast("int"))
+    pieces = materialize(pieces.selectExpr(*key, "_open", "ends_before AS _record"))
+    pieces = broadcast_if_few(pieces, _MAX_BROADCAST_SPLITS)
+    piece = F.expr("struct(position, split, line_text || if(_open, _ending, '') AS text)")
     joined = (
-        lines.join(pieces, "_index")
-        .groupBy(*_FILE, "_record")
-        .agg(F.sort_array(F.collect_list(piece)).alias("p"), F.min("_decodable").alias("valid"))
-        .selectExpr(
-            *_FILE,
-            "p[0]._split AS _split",
-            "p[0]._index AS _index",
-            "array_join(p.text, '') AS line_text",
-            "valid AS _decodable",
-            "xxhash64(p._hash) AS _hash",
-        )
+        lines.join(pieces, key)
+        .groupBy("file_id", "_record")
+        .agg(F.sort_array(F.collect_list(piece)).alias("p"))
+        .selectExpr("file_id", "p[0].position", "p[0].split", "array_join(p.text, '')")
     )
-    return plain.join(pieces, "_index", "left_anti").unionByName(materialize(joined))
+    single = lines.join(pieces, key, "left_anti").select(*key, "split", "line_text")
+    return single.union(joined).repartition(*_SPLIT).sortWithinPartitions(key).drop("position")
 
 
 def _mark_open_quotes(lines: DataFrame) -> DataFrame:
-    """Add `_continues` if a line starts inside a quoted field, and `_open` if it ends in one.
+    """The lines that start or end inside a quoted field, with `_open` if they end in one.
 
     A line either keeps that state, flips it, or ends in the same state however it started. The
-    state before a line thus follows from the last line of the third kind and the flips since.
+    state before a line thus follows from the last line of the third kind and the flips since. A
+    quote that nothing after it can close is plain text, or it would swallow the rest of the file.
     """
-    lines = running_sums(lines, _IN_FILE, seen=F.lit(1), flips=F.expr("int(_opens AND NOT _stays)"))
+    flips, closes = F.expr("int(_opens AND NOT _stays)"), F.expr("int(_closes)")
+    lines = running_sums(lines, _IN_FILE, flips=flips, closes=closes)
     # The position makes the latest such line the greatest; the lowest bit carries its state.
-    anchor = F.expr("if(_opens = _stays, 2 * seen_before + (int(_opens) + flips_before) % 2, NULL)")
-    return (
+    anchor = F.expr("if(_opens = _stays, 2 * position + (int(_opens) + flips_before) % 2, NULL)")
+    starts_inside = F.expr("(coalesce(anchor_before, 0) + flips_before) % 2 = 1")
+    ends_inside = F.when(starts_inside, F.col("_stays")).otherwise(F.col("_opens"))
+    closes_from_here = F.expr("closes_total - closes_before")
+    return materialize(
         running_maxima(lines, _IN_FILE, anchor=anchor)
-        .withColumn("_continues", F.expr("(coalesce(anchor_before, 0) + flips_before) % 2 = 1"))
-        .withColumn("_open", F.expr("if(_continues, _stays, _opens)"))
+        .withColumn("_open", ends_inside & (closes_from_here > closes))
+        .where(F.col("_open") | (starts_inside & (closes_from_here > 0)))
+        .select(*_SPLIT, "position", "_open")
     )

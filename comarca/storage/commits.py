@@ -8,6 +8,7 @@ that stops halfway therefore leaves the earlier state intact, and nothing is eve
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,11 +19,15 @@ from pyspark.sql import SparkSession
 
 from comarca.storage import filesystem
 
+_FOLDER_NAME = re.compile(r"v\d{9}-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Commit:
-    """A published folder and what its writer recorded about it."""
+    """The `folder` of one `version`, called `name`, and what its writer recorded about it."""
 
+    version: int
+    name: str
     folder: str
     facts: dict[str, Any]
 
@@ -35,22 +40,33 @@ class CommitLog:
         self._path = path
         self._entries = f"{path}/_commits"
 
-    def newest_first(self) -> Iterator[Commit]:
-        """Walk back through the commits, reading each only when it is reached."""
-        for name in reversed(filesystem.list_names(self._spark, self._entries)):
-            facts = json.loads(filesystem.read_text(self._spark, f"{self._entries}/{name}"))
-            yield Commit(f"{self._path}/{facts.pop('folder')}", facts)
-
     def latest(self) -> Commit | None:
         """The newest commit, if there is any."""
-        return next(self.newest_first(), None)
+        if not (version := self._last_version()):
+            return None
+        facts = json.loads(filesystem.read_text(self._spark, f"{self._entries}/{version:09d}.json"))
+        name = facts.pop("folder")
+        return Commit(version, name, f"{self._path}/{name}", facts)
+
+    def folders(self) -> list[str]:
+        """Every folder that a writer has begun, whether or not it was published."""
+        names = filesystem.list_names(self._spark, self._path)
+        return [f"{self._path}/{name}" for name in names if _FOLDER_NAME.fullmatch(name)]
+
+    def new_folder(self, version: int) -> str:
+        """An unused path for a version."""
+        return f"{self._path}/v{version:09d}-{uuid.uuid4().hex[:8]}"
 
     @contextmanager
-    def commit(self, **facts: Any) -> Iterator[str]:
-        """Give a new folder to write to, and publish it if the block ends without an error."""
+    def commit(self, **facts: Any) -> Iterator[Commit]:
+        """Give a new commit to write and add facts to, and publish it unless the block fails."""
+        version = self._last_version() + 1
+        folder = self.new_folder(version)
+        draft = Commit(version, folder.rpartition("/")[2], folder, facts)
+        yield draft
+        entry = json.dumps({"folder": draft.name, **draft.facts})
+        filesystem.create_text(self._spark, self._entries, f"{version:09d}.json", entry)
+
+    def _last_version(self) -> int:
         names = filesystem.list_names(self._spark, self._entries)
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        folder = f"v{number:09d}-{uuid.uuid4().hex[:8]}"
-        yield f"{self._path}/{folder}"
-        entry = json.dumps({"folder": folder, **facts})
-        filesystem.create_text(self._spark, self._entries, f"{number:09d}.json", entry)
+        return int(names[-1].removesuffix(".json")) if names else 0

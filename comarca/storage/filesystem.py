@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, through Hadoop's file system."""
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,36 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it exists."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not taken."""
+    system, location = _resolve(spark, target)
+    if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this application has made."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
+def make_arrow_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder for tasks to write to, and return its URI for Arrow's file systems."""
     system, location = _resolve(spark, path)
     system.mkdirs(location)
+    return quote(qualify(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
@@ -57,10 +84,17 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"another writer has created {folder}/{name}")
 
 
-def input_paths(scan: DataFrame) -> list[str]:
-    """`DataFrame.inputFiles` in one call to the JVM instead of one per file."""
-    paths = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
-    return paths.mkString("\n").splitlines()
+def count_input_files(scan: DataFrame) -> int:
+    """How many files a scan has listed, those without bytes included."""
+    return len(scan._jdf.inputFiles())
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The `path` of each of those files, as a table made straight from Spark's own listing."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
 
 def _resolve(spark: SparkSession, path: str):

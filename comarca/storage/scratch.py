@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,7 @@ from comarca.storage import filesystem
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _roots: dict[str, str] = {}
+_steps: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("steps")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -20,18 +24,45 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_roots[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `df` now and return it as a Parquet scan, for a result that is read repeatedly.
 
     Unlike a checkpoint, the scan prunes columns and tells the planner its true size, so the
-    result is broadcast only if it really is small.
+    result is broadcast only if it really is small. With `partition_by`, a filter on that column
+    opens only its own files.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, "step")
-    df.write.parquet(folder)
+    _steps.get([]).append((spark, folder))
+    df.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_steps() -> Iterator[None]:
+    """Remove the folders that `materialize` makes in a block or a function once that has ended.
+
+    It suits work that ends by writing a table. No frame built on those steps may leave it.
+    """
+    token = _steps.set([])
+    try:
+        yield
+    finally:
+        made = _steps.get()
+        _steps.reset(token)
+        for spark, folder in made:
+            filesystem.remove_folder(spark, folder)
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that `build` returns, and release all the steps that led to it."""
+    with releasing_steps():
+        result = materialize(build())
+        own = _steps.get().pop()
+    _steps.get([]).append(own)
+    return result
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

@@ -1,18 +1,16 @@
 """Stored tables that readers always see complete, whenever a writer stops."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from comarca.operators.distinct import keep_greatest
-from comarca.operators.skew import MAX_BROADCAST_KEYS, join_null_safe, narrow_to_keys
+from comarca.storage import filesystem
 from comarca.storage.commits import Commit, CommitLog
 from comarca.storage.csv import read_csv, sink_csv
-from comarca.storage.scratch import materialize
+
+PART = "_part"
 
 
 class Table:
@@ -27,71 +25,79 @@ class Table:
         """Whether a write has ever been completed."""
         return self._log.latest() is not None
 
-    def replace(self, df: DataFrame) -> Self:
-        """Make `df` the content of the table. It may itself read the table."""
-        self._commit(df)
+    def replace(self, df: DataFrame, **facts: Any) -> Self:
+        """Make `df`, which may itself read the table, its content. `facts` are stored with it."""
+        with self._log.commit(schema=df.schema.jsonValue(), **facts) as commit:
+            df.write.parquet(commit.folder)
         return self
 
     def read(self) -> DataFrame:
         """The content as of now; later writes do not change the returned frame."""
-        return self._scan(self._latest())
+        latest = self._latest()
+        return self._scan(latest, self._live_folders(latest))
+
+    def fact(self, name: str, default: Any = None) -> Any:
+        """What the latest write recorded under `name`."""
+        latest = self._log.latest()
+        return latest.facts.get(name, default) if latest else default
+
+    def folders(self) -> list[str]:
+        """The folders whose files are together the content, for tools that read them directly."""
+        return self._live_folders(self._latest())
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier versions, which new reads no longer need."""
-        commits = list(self._log.newest_first())
-        return [commit.folder for commit in commits[len(self._live_commits()) :]]
+        """The folders that new reads do not need: earlier versions, and what stopped jobs left.
+
+        Ask while no job is writing, because its unfinished folder is listed too.
+        """
+        live = self.folders() if self.exists() else []
+        needed = {*live, *(folder.rpartition("/")[0] for folder in live)}
+        return [folder for folder in self._log.folders() if folder not in needed]
 
     def _latest(self) -> Commit:
-        return self._live_commits()[-1]
-
-    def _live_commits(self) -> list[Commit]:
-        """The last full version and the changes since, oldest first."""
-        live = []
-        for commit in self._log.newest_first():
-            live.append(commit)
-            if not commit.facts.get("change"):
-                return live[::-1]
+        if latest := self._log.latest():
+            return latest
         raise FileNotFoundError(f"no complete table at {self.path}")
 
-    def _commit(self, df: DataFrame, **facts: Any) -> None:
-        with self._log.commit(schema=df.schema.jsonValue(), **facts) as folder:
-            self._write_files(df, folder)
+    def _live_folders(self, latest: Commit) -> list[str]:
+        return [latest.folder]
 
-    def _scan(self, commit: Commit) -> DataFrame:
-        return self._read_files(commit.folder, StructType.fromJson(commit.facts["schema"]))
+    def _scan(self, commit: Commit, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(_schema(commit)).parquet(*folders)
 
-    def _write_files(self, df: DataFrame, folder: str) -> None:
-        df.write.parquet(folder)
 
-    def _read_files(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder)
+class CsvTable(Table):
+    """Comma-separated files for use outside Spark, which are always found in `<path>/current`.
 
+    An export is written under `<path>/_versions` and, once it is complete, changes places with
+    the earlier one.
+    """
 
-class CsvTable(Table):
-    """A table of comma-separated files, for use outside Spark."""
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._log = CommitLog(spark, f"{self.path}/_versions")
 
     def folder(self) -> str:
         """The folder that holds the current files."""
-        return self._latest().folder
-
-    def _write_files(self, df: DataFrame, folder: str) -> None:
-        sink_csv(df, folder)
-
-    def _read_files(self, folder: str, schema: StructType) -> DataFrame:
-        return read_csv(self.spark, folder, schema)
-
-
-class AppendTable(Table):
-    """A table that grows by rows which are known to be new."""
-
-    def append(self, rows: DataFrame) -> Self:
-        """Add `rows` without touching the stored ones."""
-        self._commit(rows, change=self.exists())
+        return f"{self.path}/current"
+
+    def replace(self, df: DataFrame, **facts: Any) -> Self:
+        """Make `df` the current export."""
+        with self._log.commit(schema=df.schema.jsonValue(), **facts) as commit:
+            sink_csv(df, commit.folder)
+        if filesystem.exists(self.spark, self.folder()):
+            filesystem.rename(self.spark, self.folder(), self._log.new_folder(commit.version - 1))
+        filesystem.rename(self.spark, commit.folder, self.folder())
         return self
 
     def read(self) -> DataFrame:
-        """The last full version with everything appended since."""
-        return reduce(DataFrame.unionByName, map(self._scan, self._live_commits()))
+        """The current export, for as long as it is the current one."""
+        latest = self._latest()
+        return read_csv(self.spark, *self._live_folders(latest), _schema(latest))
+
+    def _live_folders(self, latest: Commit) -> list[str]:
+        not_yet_moved = filesystem.exists(self.spark, latest.folder)
+        return [latest.folder if not_yet_moved else self.folder()]
 
 
 class PartitionedTable(Table):
@@ -102,98 +108,33 @@ class PartitionedTable(Table):
         self.column = column
 
     def parts(self) -> set[int]:
-        """The values whose part has been written by `replace_parts`, even if it came out empty."""
-        commits = self._live_commits() if self.exists() else []
-        return {part for commit in commits for part in commit.facts.get("parts", ())}
+        """The values whose part has been written, even if it came out empty."""
+        return set(map(int, self.fact("parts", {})))
+
+    def replace(self, df: DataFrame, **facts: Any) -> Self:
+        """Make `df` the content of the table, with a part for each of its values."""
+        return self._write(df, {}, **facts)
 
     def replace_parts(self, rows: DataFrame, parts: Sequence[int]) -> Self:
         """Make `rows` the content of the given parts and leave the files of all others alone."""
-        self._commit(rows, parts=list(parts), change=self.exists())
-        return self
-
-    def read(self) -> DataFrame:
-        """Every part as it was last written."""
-        first, *changes = self._live_commits()
-        table, part = self._scan(first), F.col(self.column)
-        for change in changes:
-            untouched = part.isNull() | ~part.isin(change.facts["parts"])
-            table = table.where(untouched).unionByName(self._scan(change))
-        return table
-
-    def _write_files(self, df: DataFrame, folder: str) -> None:
-        df.write.partitionBy(self.column).parquet(folder)
-
-
-class KeyedTable(Table):
-    """A table whose rows are updated and inserted by key. Null keys equal each other.
+        return self._write(rows, self.fact("parts", {}) | dict.fromkeys(map(str, parts)))
 
-    An upsert writes only its own rows, and reading lays them over the last full version. After
-    `max_changes` upserts the next one writes a full version again, which keeps reads cheap.
-    """
+    def _write(self, rows: DataFrame, others: dict[str, str | None], **facts: Any) -> Self:
+        with self._log.commit(schema=rows.schema.jsonValue(), **facts) as commit:
+            written = write_parts(rows.withColumn(PART, rows[self.column]), commit)
+            commit.facts["parts"] = others | written
+        return self
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.max_changes = max_changes
+    def _live_folders(self, latest: Commit) -> list[str]:
+        return [f"{self.path}/{part}" for part in latest.facts["parts"].values() if part]
 
-    def read(self) -> DataFrame:
-        """The content as of now, with all upserts applied."""
-        return self._overlay(*map(self._scan, self._live_commits()))
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Self:
-        """Replace all stored rows of the keys in `rows`, and insert those with new keys."""
-        if self.exists():
-            self._add_change(rows.withColumn("_replaces", F.lit(True)), batch_id)
-        else:
-            self._commit(rows, batch_id=batch_id)
-        return self
 
-    def merge(self, rows: DataFrame, precedence: Column, **derived: Column) -> Self:
-        """Keep for each key the row, stored or new, with the greatest `precedence`.
+def write_parts(rows: DataFrame, commit: Commit) -> dict[str, str]:
+    """Write a folder for each value of the column `PART`; returns their paths within the table."""
+    rows.write.parquet(commit.folder, partitionBy=PART)
+    names = filesystem.list_names(rows.sparkSession, commit.folder)
+    return {name.partition("=")[2]: f"{commit.name}/{name}" for name in names if "=" in name}
 
-        The outcome depends neither on the order of merges nor on repeats among them. `derived`
-        columns are computed for a new row from the one it replaces, the struct `stored`.
-        """
-        winners = keep_greatest(rows, self.keys, precedence)
-        if not derived and not self.exists():
-            return self.replace(winners)
-        winners = materialize(winners)
-        stored = narrow_to_keys(self.read(), winners, self.keys).select(
-            *self.keys, F.struct("*").alias("stored"), precedence.alias("_to_beat")
-        )
-        to_beat = F.col("_to_beat")
-        self._add_change(
-            join_null_safe(winners, stored, self.keys, "left")
-            .where(to_beat.isNull() | (precedence > to_beat))
-            .withColumns({**derived, "_replaces": to_beat.isNotNull()})
-            .drop("stored", "_to_beat")
-        )
-        return self
 
-    def last_batch_id(self) -> int | None:
-        """The `batch_id` of the latest upsert, by which a stream recognises a replayed batch."""
-        commit = self._log.latest()
-        return commit.facts.get("batch_id") if commit else None
-
-    def _add_change(self, change: DataFrame, batch_id: int | None = None) -> None:
-        """Store rows that have `_replaces`, which is false where a key is known to be new."""
-        live = self._live_commits()
-        if len(live) > self.max_changes:
-            whole = self._overlay(*map(self._scan, live), materialize(change))
-            self._commit(whole, batch_id=batch_id)
-        else:
-            self._commit(change, batch_id=batch_id, change=True)
-
-    def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
-        """The rows of each key from the last layer that has the key."""
-        if not changes:
-            return base
-        layers = enumerate([base.withColumn("_replaces", F.lit(False)), *changes])
-        numbered = (rows.withColumn("_layer", F.lit(i)) for i, rows in layers)
-        stacked = reduce(DataFrame.unionByName, numbered)
-        replacing = stacked.where("_replaces")
-        tops = replacing.groupBy(*self.keys).agg(F.max("_layer").alias("_top"))
-        if replacing.count() <= MAX_BROADCAST_KEYS:
-            tops = F.broadcast(tops)
-        marked = join_null_safe(stacked, tops, self.keys, "left")
-        return marked.where("_top IS NULL OR _layer = _top").drop("_replaces", "_layer", "_top")
+def _schema(commit: Commit) -> StructType:
+    return StructType.fromJson(commit.facts["schema"])

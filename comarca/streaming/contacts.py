@@ -14,8 +14,8 @@ from comarca.operators.intervals import events_to_intervals, merge_intervals
 from comarca.operators.medians import median_by
 from comarca.operators.skew import broadcast_if_few
 from comarca.plans.contacts import ANSWER_KEY, USUAL_ANSWERS
+from comarca.storage.keyed import KeyedTable
 from comarca.storage.scratch import materialize
-from comarca.storage.tables import KeyedTable
 from comarca.streaming.runner import append_to, for_each_batch, upsert_into
 
 
@@ -73,13 +73,12 @@ def keep_visits(contacts: DataFrame, output: str, idle_seconds: int = 30 * 60) -
     table = KeyedTable(contacts.sparkSession, f"{output}/caller_visits", ["dni"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.last_batch_id() == batch_id:
+        if table.fact("batch_id") == batch_id:
             return
         visits = materialize(events_to_intervals(batch, "dni", "answered_at", idle_seconds))
         if table.exists():
-            callers = visits.select("dni").distinct()
-            visits = visits.unionByName(table.read().join(callers, "dni", "left_semi"))
-        table.upsert(merge_intervals(visits, "dni", idle_seconds), batch_id)
+            visits = visits.unionByName(table.lookup(visits))
+        table.upsert(merge_intervals(visits, "dni", idle_seconds), batch_id=batch_id)
 
     for_each_batch(contacts.select("dni", "answered_at").dropna(), merge_batch, table.path)
     return table

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.jobs.crime_updates import merge_editions
-from comarca.sources.folders import read_folder
+from comarca.jobs import crime_updates
+from comarca.sources.documents import Documents
+from comarca.sources.folders import BINARY_FILE, FILES_PER_BATCH, list_files, read_files
 from comarca.sources.formats import CRIME_FORMAT, TextFormat
 from comarca.sources.reports import Reports
 from comarca.storage.tables import Table
 from comarca.streaming.runner import for_each_batch
 
-FILES_PER_BATCH = 10_000
-
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
 
 def keep_crime_totals(
     spark: SparkSession,
@@ -25,31 +22,27 @@ def keep_crime_totals(
     """Keep `crime_totals` current: the cases of all municipalities per crime type and period.
 
     The stream only tracks which files are new. A batch, at most `files_per_batch` names, is read
-    like any folder and merged into the stored counts, which sets bad reports aside and ignores
-    repeats. The totals are summed from those counts, so a correction can lower them. Spark does
-    not report files without bytes, so those are passed over without a quarantine entry.
+    directly and merged into the stored counts, which sets bad reports aside and ignores repeats.
+    Spark passes no file without bytes to a stream, so one listing per run sets those aside.
     """
-    totals = Table(spark, f"{output}/crime_totals")
+    totals = crime_updates.totals_table(spark, output)
 
-    def merge_files(paths: list[str]) -> None:
-        counts = merge_editions(Reports(read_folder(spark, folder, fmt, only=paths)), output).read()
-        totals.replace(
-            counts.groupBy("crime_type", "span", "periodo").agg(
-                F.count("*").alias("municipalities"), F.sum("cases").alias("cases")
-            )
-        )
+    def merge(documents: Documents) -> None:
+        crime_updates.merge_editions(Reports(documents), output)
+        crime_updates.refresh_totals(spark, output)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        merge_files([row.file_path for row in batch.collect()])
+        merge(read_files(spark, [row.file_path for row in batch.collect()], fmt))
 
     arrivals = spark.readStream.load(
         str(folder),
         format="binaryFile",
-        schema=_BINARY_FILE,
+        schema=BINARY_FILE,
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
     )
     for_each_batch(arrivals.select("_metadata.file_path"), merge_batch, totals.path)
-    if not totals.exists():
-        merge_files([])
+    empty = list_files(spark, folder).where("size = 0")
+    if not (totals.exists() and empty.isEmpty()):
+        merge(Documents.from_contents(empty.withColumn("content", F.lit(b"")), CRIME_FORMAT))
     return totals

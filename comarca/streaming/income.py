@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from comarca.functions.numbers import parse_number
 from comarca.jobs.income_updates import FIGURE, revision_precedence
 from comarca.operators.distinct import dedupe_stream
-from comarca.storage.tables import KeyedTable
+from comarca.storage.keyed import KeyedTable
 from comarca.streaming.runner import upsert_into
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from comarca.storage import filesystem
-from comarca.storage.scratch import scratch_folder
-from comarca.storage.tables import KeyedTable
+from comarca.storage.keyed import KeyedTable
+from comarca.storage.scratch import releasing_steps, scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -36,7 +36,7 @@ def replay(df: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     folder = scratch_folder(spark, "replay")
     rows_per_file = math.ceil(df.count() / (batches * spark.sparkContext.defaultParallelism))
     df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(filesystem.input_paths(spark.read.schema(df.schema).parquet(folder)))
+    files = filesystem.count_input_files(spark.read.schema(df.schema).parquet(folder))
     reader = spark.readStream.schema(df.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
 
@@ -53,14 +53,17 @@ def upsert_into(aggregate: DataFrame, table: KeyedTable) -> KeyedTable:
 
     The rows hold totals, not increments, so writing a replayed batch again does no harm.
     """
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    _run(aggregate, writer, table.path)
+    writer = aggregate.writeStream.outputMode("update")
+    _run(aggregate, writer.foreachBatch(lambda rows, _: table.upsert(rows)), table.path)
     return table
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], path: str) -> None:
-    """Pass each batch and its number to `handle`. After a failure the last one comes again."""
-    _run(stream, stream.writeStream.foreachBatch(handle), path)
+    """Pass each batch and its number to `handle`. After a failure the last one comes again.
+
+    The intermediate results of a batch are removed when it ends.
+    """
+    _run(stream, stream.writeStream.foreachBatch(releasing_steps()(handle)), path)
 
 
 def _run(stream: DataFrame, writer: DataStreamWriter, path: str) -> None:

@@ -7,7 +7,7 @@ import pytest
 
 from comarca import settings
 from comarca.session import build_session
-from tests.helpers import session_settings
+from tests.helpers import session_settings, watching_actions
 
 
 @pytest.fixture(scope="session")
@@ -19,11 +19,14 @@ def spark():
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with watching_actions():
+        yield session
 
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,16 +1,21 @@
 """Building small inputs, and comparing results with expected rows and with DuckDB."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import datetime
+from functools import partial
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from comarca.models.common import parameter_frame
 from comarca.storage import filesystem
@@ -62,6 +67,52 @@ def stop_at_commit(number: int, after_writing: bool = False) -> Iterator[None]:
             yield
 
 
+class Plans(list[str]):
+    """The physical plans of the actions that have run."""
+
+    def naming(self, pattern: str) -> list[str]:
+        """The lines of all plans that match."""
+        return [line for plan in self for line in plan.splitlines() if re.search(pattern, line)]
+
+
+_recording: ContextVar[Plans] = ContextVar("recording")
+
+
+@contextmanager
+def recorded_plans() -> Iterator[Plans]:
+    """Gather the plan of every write and result in the block, and in the steps that it starts."""
+    token = _recording.set(Plans())
+    try:
+        yield _recording.get()
+    finally:
+        _recording.reset(token)
+
+
+@contextmanager
+def watching_actions() -> Iterator[None]:
+    """Let `recorded_plans` see the actions of DataFrames, those of stream batches included."""
+
+    def watched(action):
+        def run(subject, *args, **options):
+            if (plans := _recording.get(None)) is not None:
+                df = subject._df if isinstance(subject, DataFrameWriter) else subject
+                plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(subject, *args, **options)
+
+        return run
+
+    def for_each_batch(writer, handle, start=DataStreamWriter.foreachBatch):
+        return start(writer, partial(copy_context().run, handle))
+
+    actions = {DataFrameWriter: ["parquet", "csv"], ClassicFrame: ["collect", "toArrow"]}
+    with ExitStack() as patches:
+        patches.enter_context(patch.object(DataStreamWriter, "foreachBatch", for_each_batch))
+        for owner, names in actions.items():
+            for name in names:
+                patches.enter_context(patch.object(owner, name, watched(getattr(owner, name))))
+        yield
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a statement, with a view for each Parquet table of the folder."""
     connection = duckdb.connect()

@@ -7,10 +7,11 @@ import pytest
 
 from comarca.cli import main
 from comarca.jobs.load import load_contact_exports
+from comarca.plans.areas import merge_contacts
 from comarca.queries.catalog import QUERIES
 from comarca.storage.tables import CsvTable, Table
 from tests import samples
-from tests.helpers import assert_rows, deliver
+from tests.helpers import assert_rows, deliver, frame
 
 HEADER = (
     "Municipios,CP,Periodo,total_imputed,Municipio,Robos_con_fuerza_2019,Robos_con_fuerza_2020,"
@@ -101,3 +102,37 @@ def test_queries_can_be_listed_and_stored(spark, data_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     main(["query", "clean_session_ids", f"--data={data_dir}", f"--output={tmp_path}"])
     assert Table(spark, tmp_path).read().columns == ["row_id", "session_id"]
+
+
+def test_an_answer_may_be_spelled_like_a_column_of_the_join(spark):
+    profile = frame(spark, "cp string, total_dnis long, contact_cp long", [(" 1", 2, 3)])
+    joined = merge_contacts(frame(spark, "cp string", [("1",)]), profile)
+    assert joined.columns == ["cp", "contact_cp", "total_dnis", "contact_cp_2"]
+    assert_rows(joined, [("1", " 1", 2, 3)])
+
+
+def test_sources_are_loaded_with_inferred_and_declared_types(spark, arguments, tmp_path):
+    export = "sessionID;DNI;CP;funnel_Q;n;;n\ns;1;08001;Piso; -1 ;;x\ns;2;28001;Piso;2;0.5;\n"
+    contact = f"--contact={deliver(tmp_path / 'in', 1, export.encode('utf-16'))}"
+    options = "--contact-encoding utf-16 --declare Total decimal --declare n integer".split()
+    main(["load-typed", *arguments, contact, f"--output={tmp_path}", *options])
+
+    def table(name):
+        return Table(spark, tmp_path / name).read()
+
+    assert table("contact_typed").columns[6:] == ["n", "unnamed", "n_2"]
+    assert_rows(
+        table("contact_typed").select("CP", "n", "unnamed", "n_2"),
+        [("08001", -1, None, None), ("28001", 2, 0.5, None)],
+    )
+    assert_rows(table("contact_misfits"), [(1, 1, "n_2", "not_integer", "x")])
+    assert_rows(table("income_misfits").select("text"), zip([".", "..", "n.d."]))
+    assert dict(table("crime_typed").dtypes)["Robos_con_fuerza_2019"] == "bigint"
+    assert_rows(
+        table("source_schemas").where("source = 'contact' AND column_no > 3").drop("source"),
+        [
+            (1, 4, "n", 2, 2, -1.0, 2.0, "integer", "text"),
+            (1, 5, None, 1, 1, 0.5, 0.5, "decimal", "decimal"),
+            (1, 6, "n", 1, 0, None, None, "text", "text"),
+        ],
+    )

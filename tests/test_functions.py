@@ -128,9 +128,9 @@ def test_undecodable_bytes_are_noticed(spark, encoding):
     check(spark, lambda content: encodings.is_decodable(content, encoding), cases, "binary")
 
 
-def test_encodings_with_wide_line_ends_are_refused():
-    with pytest.raises(ValueError, match="unsupported encoding"):
-        encodings.canonical_encoding("utf-16")
+def test_encodings_with_wide_characters_are_recoded_before_they_are_split():
+    assert not any(map(encodings.splits_at_line_feeds, ["utf-16", "utf-32", "shift_jis", "cp037"]))
+    assert all(map(encodings.splits_at_line_feeds, ["utf-8-sig", "latin1", "cp850", "ascii"]))
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)

@@ -1,17 +1,30 @@
 """Jobs that build on stored state, run twice, out of order and after a stop. Inputs are made up."""
 
+import os
 from datetime import UTC, datetime
 
 import pytest
 
-from comarca.jobs import contact_updates, crime_updates, income_updates, ingest
+from comarca import settings
+from comarca.jobs import (
+    area_updates,
+    contact_updates,
+    crime_updates,
+    income_history,
+    income_updates,
+    ingest,
+    publish,
+)
+from comarca.plans import contacts, crime
 from comarca.sources.folders import read_folder
-from comarca.sources.formats import CRIME_FORMAT
+from comarca.sources.formats import CONTACT_FORMAT, CRIME_FORMAT
 from comarca.sources.reports import Reports
+from comarca.storage.tables import Table
 from tests import samples
-from tests.helpers import assert_rows, deliver, frame, stop_at_commit
+from tests.helpers import assert_rows, deliver, frame, session_settings, stop_at_commit
 
 FIGURES = "municipios string, distritos string, secciones string, periodo long, total string"
+LOG = "sessionid string, dni string, cp string, funnel_q string"
 INCOME_HEADER = "Municipios;Distritos;Secciones;Periodo;Total\n"
 
 
@@ -101,7 +114,7 @@ def test_a_backfill_resumes_and_rebuilds_single_years(spark, tmp_path):
         return income_rows(spark, *(("28001 A", year, total) for year in (2018, 2019, 2020, None)))
 
     with stop_at_commit(2):
-        income_updates.backfill_years(source("1"), str(tmp_path), years_per_pass=1)
+        income_updates.backfill_years(source("1"), str(tmp_path))
     income_updates.backfill_years(source("2"), str(tmp_path))
     table = income_updates.backfill_years(source("."), str(tmp_path), rebuild=[2020])
     totals = table.read().select("periodo", "total_imputed")
@@ -147,3 +160,91 @@ def test_a_delivery_counts_once_however_often_it_is_merged(spark, tmp_path, answ
     for _ in range(2):
         table = contact_updates.merge_delivery(frame(spark, schema, delivered), str(tmp_path))
         assert_rows(table.read(), expected)
+
+
+def test_a_touched_file_is_loaded_once_and_a_copy_under_another_name_again(spark, tmp_path):
+    folder, path = tmp_path / "in", tmp_path / "out"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(samples.CONTACT + b"1;2;3;4;5;6")
+    (folder / "bad.csv").write_text("x")
+    ingest.ingest_contact_files(spark, str(folder), path)
+    for file in folder.iterdir():
+        os.utime(file, (1e9, 1e9))
+    (folder / "b.csv").write_bytes((folder / "a.csv").read_bytes())
+    store = ingest.ingest_contact_files(spark, str(folder), path)
+    assert store.records().count() == 16
+    assert_rows(store.quarantine().select("reason"), zip(["overlong", "overlong", "bad_header"]))
+
+
+def test_a_backlog_is_loaded_in_batches_oldest_first_at_any_file_size(spark, tmp_path):
+    for file_id in range(5):
+        download = f"{INCOME_HEADER}28001 A;;;{2019 + file_id % 2};1\n"
+        folder = deliver(tmp_path / "in", file_id, download, received=9 - file_id)
+    with stop_at_commit(2):
+        ingest.ingest_income_files(spark, folder, tmp_path / "out", files_per_batch=2)
+    with session_settings(spark, {settings.WHOLE_FILE_BYTES: 0}):
+        store = ingest.ingest_income_files(spark, folder, tmp_path / "out", files_per_batch=2)
+    assert_rows(store.records().select("file_id", "periodo"), [(4, 2019), (3, 2020)])
+    assert store.files().count() == 5
+
+
+def test_counts_are_stored_even_if_the_answers_are_too_many_for_columns(spark, tmp_path):
+    output, log = str(tmp_path), frame(spark, LOG, [("s", "A", "1", answer) for answer in "xyz"])
+    expected = [("1", answer, 1) for answer in [None, *"xyz"]]
+    contact_updates.store_history(log.limit(0), output)
+    with session_settings(spark, {"spark.sql.pivotMaxValues": 2}):
+        for job in (publish.write_contact_profile, contact_updates.merge_delivery):
+            with pytest.raises(ValueError, match="more than 2"):
+                job(log, output)
+    assert_rows(Table(spark, tmp_path / "contact_counts").read(), expected)
+    assert_rows(contact_updates.counts_table(spark, output).read().drop("new_dnis"), expected)
+    assert_rows(contact_updates.merge_delivery(log, output).read(), [("1", 1, 1, 1, 1, 1)])
+
+
+def test_a_late_revision_splits_a_period_of_the_history(spark, tmp_path, any_group_size):
+    def day(number):
+        return datetime(2023, 1, number, tzinfo=UTC)
+
+    income_history.start_history(income_rows(spark, ("A", 2019, "1")), str(tmp_path))
+    repeats = revisions(spark, *((n, "A", "1", n) for n in range(5, 12)), (20, "B", None, 3))
+    late = revisions(spark, (2, "A", "2", 2), (1, "A", "9", 2))
+    for batch in (repeats, late, repeats):
+        history = income_history.add_revisions(batch, str(tmp_path)).read()
+    assert_rows(
+        history.drop("distritos", "secciones", "periodo"),
+        [
+            ("A", 1, "1", None, None, day(2)),
+            ("A", 2, "2", 2, day(2), day(5)),
+            ("A", 3, "1", 5, day(5), None),
+            ("B", 1, None, 20, day(3), None),
+        ],
+    )
+    assert_rows(income_history.figures_as_of(history, day(2)).select("total"), [("2",)])
+
+
+def test_all_three_sources_reach_the_stored_areas_once(spark, tmp_path):
+    output, header = str(tmp_path), [";1.-Robos", ";Enero-marzo 2019"]
+    texts = samples.report(*header, "- Municipio de A;", "- Municipio de B;2").decode().split("\n")
+    lines = [(1, number, text) for number, text in enumerate(texts[:-1])]
+    schema = "report_id long, line_no long, line_text string"
+    landed = crime.landed_reports(frame(spark, schema, lines))
+    figures = income_rows(spark, ("28001 A", 2019, "10"), ("28002 B", 2019, "20"))
+    log = frame(spark, LOG, [("s", "X", "28001", "Piso")])
+    table = area_updates.store_areas(figures, landed, log, output)
+
+    edition = deliver(tmp_path / "crime", 1, samples.report(*header, "- Municipio de A ;7"))
+    export = deliver(tmp_path / "contact", 1, "sessionID;DNI;CP;funnel_Q\ns;Y;28002;Piso\n")
+    changes = (
+        revisions(spark, (1, "28002 B", "25", 1)),
+        Reports(read_folder(spark, edition, CRIME_FORMAT)),
+        contacts.parse_exports(read_folder(spark, export, CONTACT_FORMAT)),
+    )
+    with stop_at_commit(4):
+        area_updates.refresh_areas(landed, *changes, output)
+    shown = ["municipio", "total_imputed", "Robos_2019", "contact_cp", "Piso"]
+    old = [("A", 10.0, None, "28001", 1), ("B", 20.0, 2, None, None)]
+    new = [("A", 10.0, 7, "28001", 1), ("B", 25.0, 2, "28002", 1)]
+    assert_rows(table.read().select(shown), old)
+    version = area_updates.refresh_areas(landed, *changes, output).version()
+    assert_rows(table.read().select(shown), new)
+    assert area_updates.refresh_areas(landed, *changes, output).version() == version

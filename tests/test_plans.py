@@ -2,14 +2,18 @@
 
 import pytest
 
+from comarca import settings
 from comarca.analysis.crime import top_municipalities
+from comarca.jobs import load
 from comarca.plans import contacts, crime, income
 from comarca.queries.inputs import Inputs
+from comarca.session import side_by_side
 from comarca.sources.folders import read_folder
-from comarca.sources.formats import CONTACT_FORMAT, CRIME_FORMAT
+from comarca.sources.formats import CONTACT_FORMAT, CRIME_FORMAT, INCOME_FORMAT
 from comarca.sources.reports import Reports
+from comarca.storage.scratch import materialize
 from tests import samples
-from tests.helpers import deliver
+from tests.helpers import assert_rows, deliver, recorded_plans, rows_of, session_settings
 
 
 @pytest.fixture
@@ -44,3 +48,41 @@ def test_small_files_are_parsed_without_a_shuffle(spark, tmp_path, plan_of):
 def test_top_places_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(top_municipalities(Inputs(spark, data_dir).crime_counts()))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_a_poor_plan_is_seen_although_its_result_is_stored(spark):
+    with recorded_plans() as plans:
+        side_by_side(spark, lambda: materialize(spark.range(2).crossJoin(spark.range(2).toDF("b"))))
+    assert plans.naming("BroadcastNestedLoopJoin")
+
+
+@pytest.mark.parametrize(
+    ("job", "content"),
+    [
+        (load.load_crime_reports, samples.CRIME),
+        (load.load_contact_exports, samples.CONTACT),
+        (load.load_income_downloads, samples.INCOME),
+    ],
+    ids=["crime", "contact", "income"],
+)
+def test_a_load_reads_its_files_once(spark, tmp_path, any_file_size, job, content):
+    with recorded_plans() as plans:
+        job(spark, deliver(tmp_path / "in", 1, content), str(tmp_path / "out"))
+    assert len(plans.naming(r"FileScan binaryFile \[content")) == 1
+    assert len(plans.naming("FileScan text")) <= 1
+
+
+def test_the_income_copy_has_only_the_years_and_columns_in_use(spark, tmp_path):
+    folder = deliver(tmp_path, 1, samples.INCOME + b"1;2;3;2018;5;6")
+    downloads = income.parse_downloads(read_folder(spark, folder, INCOME_FORMAT))
+    narrowed = downloads.narrowed(income.coded_row([2020]), needed="cp")
+    kept = narrowed.accepted().drop("file_id", "record_no")
+    assert_rows(kept, [("Álamo", "28001", 2020, 300.0), ("Brezal", "28002", 2020, 400.0)])
+    assert_rows(narrowed.quarantine(), rows_of(downloads.quarantine()))
+    assert narrowed.rows.count() == 3
+
+
+def test_the_lines_of_a_large_file_are_numbered_without_a_shuffle(spark, tmp_path, plan_of):
+    with session_settings(spark, {settings.WHOLE_FILE_BYTES: 0}):
+        lines = read_folder(spark, deliver(tmp_path, 1, samples.CRIME), CRIME_FORMAT).records()
+    assert "Exchange hashpartitioning" not in plan_of(lines)

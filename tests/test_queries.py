@@ -7,10 +7,10 @@ import pytest
 from comarca import settings
 from comarca.queries import sql
 from comarca.queries.catalog import QUERIES
-from tests.helpers import assert_same_rows, rows_of, run_sql, session_settings
+from tests.helpers import assert_same_rows, recorded_plans, rows_of, run_sql, session_settings
 from tests.odd_landing import odd_tables, write_landing
 
-ROW_BY_ROW_OR_ALL_PAIRS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+ROW_BY_ROW_OR_ALL_PAIRS = "BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin"
 
 
 @pytest.fixture(scope="module", params=["landed", "odd", "empty"])
@@ -30,8 +30,9 @@ def results(request, spark, landing):
     """The selected queries, run several at a time because each mostly waits for small jobs."""
 
     def run(name):
-        df = QUERIES[name](spark, landing)
-        return df, rows_of(df)
+        with recorded_plans() as plans:
+            df = QUERIES[name](spark, landing)
+            return df, rows_of(df), plans
 
     own = [item for item in request.session.items if item.module is request.module]
     names = {item.callspec.params["name"] for item in own}
@@ -40,11 +41,9 @@ def results(request, spark, landing):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(name, landing, results, capsys):
-    df, rows = results[name].result()
-    df.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in ROW_BY_ROW_OR_ALL_PAIRS if operator in plan]
+def test_query(name, landing, results):
+    df, rows, plans = results[name].result()
+    assert plans and not plans.naming(ROW_BY_ROW_OR_ALL_PAIRS)
     if sql.has_statement(name):
         columns, expected = run_sql(sql.statement(name), landing)
         assert df.columns == columns

@@ -1,8 +1,10 @@
 """Reading delivered files, whole and in splits. All files, the broken ones too, are made up."""
 
+import bz2
 import gzip
 import random
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,13 +13,14 @@ from comarca import settings
 from comarca.operators import columns
 from comarca.plans import contacts, crime, income
 from comarca.queries import datasets, maintenance, steps
-from comarca.sources import folders, records, reports
+from comarca.sources import folders, records, reports, scans
 from comarca.sources.archive import read_archive, unpack
 from comarca.sources.formats import CONTACT_FORMAT, CRIME_FORMAT, TextFormat
 from comarca.sources.landing import Landing
 from tests import samples
 from tests.helpers import assert_rows, deliver, frame, rows_of, session_settings
 
+BARE_REPORT = TextFormat(header_rows=2, fixed_header=True)
 LONG_NOTE = 'line;""x""\n' * 30
 UNTIDY = (
     "\ufeff\n"
@@ -73,15 +76,17 @@ def test_an_unclosed_quote_does_not_swallow_the_file(spark, tmp_path, any_file_s
     assert_rows(values, [('"open', "1")] + [("x", "y")] * 60)
 
 
-def test_stray_quotes_are_read_alike_whole_and_in_splits(spark, tmp_path):
+@pytest.mark.parametrize("sep", [";", ";;"])
+def test_stray_quotes_are_read_alike_whole_and_in_splits(spark, tmp_path, sep):
     rng = random.Random(5)
-    for file_id in range(6):
-        # The last line closes a quote that is still open, and cannot open one.
-        deliver(tmp_path, file_id, "".join(rng.choices('aa;;"\r\n\n', k=1500)) + '\nend"\n')
+    for file_id in range(60):
+        size = 1500 if file_id < 6 else 30
+        deliver(tmp_path, file_id, "".join(rng.choices('aa;;"\r\n\n', k=size)))
+    deliver(tmp_path, 60, 'h\ns;A;28001;Piso;"one\ntwo";"open\ns;B;28001;Piso\n')
 
     def read():
-        lines = folders.read_folder(spark, str(tmp_path), CONTACT_FORMAT).records()
-        return lines.select("file_id", "line_no", "record_no", "text")
+        files = folders.read_folder(spark, str(tmp_path), replace(CONTACT_FORMAT, sep=sep))
+        return files.records().select("file_id", "line_no", "record_no", "text")
 
     whole = rows_of(read())
     limits = {settings.WHOLE_FILE_BYTES: 0, "spark.sql.files.maxPartitionBytes": 400}
@@ -89,14 +94,109 @@ def test_stray_quotes_are_read_alike_whole_and_in_splits(spark, tmp_path):
         assert_rows(read(), whole)
 
 
-def test_equal_bytes_and_only_those_have_equal_digests(spark, tmp_path, any_file_size):
-    lines = ["a;b\n", *(f"{i};{i}\n" for i in range(40))]
-    swapped = [*lines[:-2], lines[-1], lines[-2]]
-    for file_id, content in enumerate([lines, lines, swapped]):
-        deliver(tmp_path, file_id, "".join(content))
-    heads = folders.read_folder(spark, str(tmp_path), TextFormat()).heads
-    digests = dict(heads.select("file_id", "digest").collect())
-    assert digests[0] == digests[1] != digests[2]
+def test_equal_bytes_and_only_those_have_equal_digests_at_any_size(spark, tmp_path):
+    lines = [b'a;"b\nc"\n', *(b"%d;%d\n" % (i, i) for i in range(40))]
+    text, swapped = b"".join(lines), b"".join([*lines[:-2], lines[-1], lines[-2]])
+    others = [swapped, text[:-1], text + b"\n", text + b"\xf1", text + b"\xf2", b"", b"\n"]
+    others += [b"\xef\xbb\xbf", b"\xef\xbb\xbf" + text, text.replace(b"\n", b"\r\n")]
+    for file_id, content in enumerate([text, text, *others]):
+        deliver(tmp_path, file_id, content)
+
+    def digests():
+        heads = folders.read_folder(spark, str(tmp_path), CONTACT_FORMAT).heads
+        return dict(heads.select("file_id", "digest").collect())
+
+    whole = digests()
+    assert whole[0] == whole[1] and len(set(whole.values())) == len(others) + 1
+    limits = {settings.WHOLE_FILE_BYTES: 0, "spark.sql.files.maxPartitionBytes": 100}
+    with session_settings(spark, limits):
+        assert digests() == whole
+
+
+def test_bad_compressed_files_are_quarantined_beside_good_ones(spark, tmp_path):
+    content = b"a;b\n" + b"".join(b"%d;x\n" % i for i in range(500))
+    files = {
+        "good.gz": gzip.compress(content),
+        "good.bz2": bz2.compress(content),
+        "cut.gz": gzip.compress(content)[:-50],
+        "cut.bz2": bz2.compress(content)[:-50],
+        "plain.gz": content,
+        "plain.bz2": content,
+        "hollow.gz": gzip.compress(b""),
+        "zero.gz": b"",
+    }
+    for name, packed in files.items():
+        (tmp_path / name).write_bytes(packed)
+    parsed = parse(spark, str(tmp_path))
+    statuses = {"good": "ok", "hollow": "empty", "zero": "empty"}
+    expected = [(name, statuses.get(name.split(".")[0], "bad_compression")) for name in files]
+    assert_rows(parsed.files().selectExpr("substring_index(path, '/', -1)", "status"), expected)
+    assert parsed.accepted().count() == 1000
+    assert parsed.files().where("digest IS NULL").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("encoding", "sep"), [("utf-16", ";"), ("utf-16-be", "\t"), ("cp850", "||"), ("utf-8", "¦ ")]
+)
+def test_other_encodings_and_separators(spark, tmp_path, any_file_size, encoding, sep):
+    lines = [["año", "b"], ["ñ|a", "x|"], [f'"1{sep}2"', "é"]]
+    text = "\r\n".join(map(sep.join, lines))
+    folder = deliver(tmp_path, 1, text.encode(encoding))
+    table = scans.scan_delimited(spark, folder, TextFormat(sep=sep, encoding=encoding))
+    assert table.columns[2:] == ["año", "b"]
+    assert_rows(table, [(1, 1, "ñ|a", "x|"), (1, 2, f"1{sep}2", "é")])
+
+
+def test_repeated_and_blank_headers_keep_their_columns(spark, tmp_path):
+    deliver(tmp_path, 1, "a;;a;a_2;\n1;2;3;4;5\n")
+    table = scans.scan_delimited(spark, deliver(tmp_path, 2, "a\n6\n"), TextFormat())
+    assert table.columns[2:] == ["a", "unnamed", "a_2", "a_3", "unnamed_2"]
+    assert_rows(table, [(1, 1, *"12435"), (2, 1, "6", None, None, None, None)])
+
+
+def test_measures_that_are_rates(spark, tmp_path):
+    folder = deliver(tmp_path, 1, samples.report(";Tasa;", ";Enero 2019;Enero 2020", "A;12,5;-3"))
+    rates = replace(CRIME_FORMAT, decimal=",", decimal_measures=True)
+    parsed = reports.Reports(folders.read_folder(spark, folder, rates))
+    assert_rows(crime.crime_table(parsed), [(1, 8, "A", 12.5, -3.0)])
+    assert parsed.quarantine().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("scan", "reasons"),
+    [
+        (partial(scans.scan_encoded, encoding="utf-8"), []),
+        (partial(scans.scan_trimmed, fmt=TextFormat(skip_rows=1)), []),
+        (partial(scans.scan_delimited, fmt=TextFormat()), ["overlong"]),
+        (partial(scans.scan_spanning_header, fmt=BARE_REPORT), ["overlong", "no_header"]),
+        (partial(scans.scan_flat_header, fmt=BARE_REPORT), ["overlong", "no_header"]),
+        (partial(scans.scan_measures, fmt=BARE_REPORT), ["overlong", "no_header"]),
+    ],
+    ids=["encoded", "trimmed", "delimited", "spanning", "flat", "measures"],
+)
+def test_no_scan_loses_input_silently(spark, tmp_path, scan, reasons):
+    contents = [";a\n;2020\nA;1\nB;1;2\n", b"x;1\n" * 100 + b"\xf1", b"", "one line"]
+    for file_id, content in enumerate(contents):
+        folder = deliver(tmp_path, file_id, content)
+    with pytest.raises(ValueError, match="cannot read .*delivery_"):
+        scan(spark, folder)
+    rejects = []
+    assert scan(spark, folder, on_bad=rejects.append).where("file_id = 0").count() > 0
+    assert_rows(rejects[0].select("reason"), zip([*reasons, "bad_encoding", "empty"]))
+
+
+def test_repeated_labels_are_numbered_and_no_name_hides_its_span(spark, tmp_path):
+    deliver(tmp_path, 1, ";1.-Robos;;\n;Enero 2019;Enero 2019;Abril 2019\nA;1;2;3\n")
+    folder = deliver(tmp_path, 2, ";7.-Robos\n;Abril 2019\nB;4\n")
+    flat = scans.scan_flat_header(spark, folder, BARE_REPORT)
+    first = flat.where("file_id = 1").first()
+    assert (first["1.-Robos_Enero 2019"], first["1.-Robos_Enero 2019_2"]) == ("1", "2")
+    with pytest.raises(ValueError, match="Robos_2019"):
+        columns.normalize_measure_names(flat)
+    short = scans.scan_measures(spark, folder, BARE_REPORT).drop("file_id", "line_no")
+    assert short.columns == ["label", "span", "Robos_2019", "Robos_2019_2"]
+    expected = [("A", "Enero", "1", "2"), ("A", "Abril", "3", None), ("B", "Abril", "4", None)]
+    assert_rows(short, expected)
 
 
 def test_small_large_and_compressed_files_in_one_folder(spark, tmp_path):
@@ -104,23 +204,23 @@ def test_small_large_and_compressed_files_in_one_folder(spark, tmp_path):
     (tmp_path / "large.csv").write_text("n,extra,code\n" + "2,x,08002\n" * 20)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"code,n\n08003,3\n"))
     with session_settings(spark, {settings.WHOLE_FILE_BYTES: 100}):
-        table = records.scan_delimited(spark, str(tmp_path), TextFormat(sep=","), {"n": "long"})
+        table = scans.scan_delimited(spark, str(tmp_path), TextFormat(sep=","), {"n": "long"})
     expected = [("08001", None, 1), ("08003", None, 3)] + [("08002", "x", 2)] * 20
     assert_rows(table.select("code", "extra", "n"), expected)
 
 
 def test_inferred_types_spare_codes(spark, tmp_path):
     folder = deliver(tmp_path, 1, "code;n;none;text;x\n28001;-1;;1d;2\n08001;NA;;7;0.5\n")
-    table = records.scan_delimited(spark, folder, TextFormat(), types="infer")
+    table = scans.scan_delimited(spark, folder, TextFormat(), types="infer")
     assert [kind for _, kind in table.dtypes[2:]] == "string bigint string string double".split()
 
 
 def test_chosen_files_are_found_whatever_their_names(spark, tmp_path):
-    for name in ("l'any 2020%.csv", "other.csv"):
+    for name in ("l'any [2020]%+{ñ}*.csv", "other.csv"):
         (tmp_path / name).write_text(f"a\n{name}\n")
     paths = [row.path for row in folders.list_files(spark, str(tmp_path)).collect()]
-    chosen = folders.read_folder(spark, str(tmp_path), TextFormat(), only=[min(paths)])
-    assert_rows(chosen.records().select("text"), [("l'any 2020%.csv",)])
+    chosen = folders.read_files(spark, [min(paths)], TextFormat())
+    assert_rows(chosen.records().select("text"), [("l'any [2020]%+{ñ}*.csv",)])
 
 
 def test_numbers_in_a_declared_notation(spark, tmp_path):
@@ -150,10 +250,10 @@ def test_large_archived_files_give_the_same_records_in_splits(spark, data_dir):
 def test_a_strict_scan_names_the_bad_line(spark, tmp_path):
     folder = deliver(tmp_path, 1, "a;b\n1;2\n1;2;3\n")
     with pytest.raises(ValueError, match="line 3: overlong"):
-        records.scan_delimited(spark, folder, TextFormat())
+        scans.scan_delimited(spark, folder, TextFormat())
 
 
-@pytest.mark.parametrize("options", [{"sep": ";;"}, {"sep": '"'}, {"skip_rows": -1}])
+@pytest.mark.parametrize("options", [{"sep": ""}, {"sep": '"'}, {"skip_rows": -1}])
 def test_impossible_formats_are_refused(options):
     with pytest.raises(ValueError):
         TextFormat(**options)
@@ -201,7 +301,7 @@ def test_a_footer_longer_than_the_body_leaves_an_empty_table(spark, tmp_path):
 
 
 def test_flat_header_operators_lead_to_the_names_of_the_crime_table(spark, tmp_path):
-    flat = reports.scan_flat_header(spark, deliver(tmp_path, 1, samples.CRIME), CRIME_FORMAT)
+    flat = scans.scan_flat_header(spark, deliver(tmp_path, 1, samples.CRIME), CRIME_FORMAT)
     assert "5.1.-Daños leves_Unnamed: 5_level_1" in flat.columns
     table = columns.drop_artifact_columns(
         columns.normalize_measure_names(columns.rename_by_position(flat, 0, "Municipio")),
@@ -248,7 +348,7 @@ def test_unpacking_restores_every_byte(spark, data_dir, tmp_path):
     folder = unpack(archive, str(tmp_path / "a folder"))
     restored = [path.read_bytes() for path in Path(folder.removeprefix("file:")).iterdir()]
     assert sorted(restored) == sorted(row.file_bytes for row in archive.collect())
-    listed = folders.list_files(spark, folder).drop("path")
+    listed = folders.list_files(spark, folder).drop("path", "size")
     assert_rows(listed, rows_of(archive.drop("file_bytes")))
 
 

@@ -1,15 +1,19 @@
 """Stored tables stay complete whatever happens to their writer."""
 
+import csv
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from comarca import settings
+from comarca.session import side_by_side
 from comarca.storage.commits import CommitLog
-from comarca.storage.scratch import CHECKPOINT_DIR, materialize
-from comarca.storage.tables import AppendTable, CsvTable, KeyedTable, PartitionedTable, Table
-from tests.helpers import assert_rows, frame, session_settings
+from comarca.storage.keyed import KeyedTable
+from comarca.storage.scratch import CHECKPOINT_DIR, materialize, materialize_only
+from comarca.storage.tables import CsvTable, PartitionedTable, Table
+from tests.helpers import assert_rows, frame, recorded_plans, session_settings, stop_at_commit
 
 
 @pytest.fixture
@@ -33,19 +37,36 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     with pytest.raises(FileExistsError), log.commit(writer="slow"), log.commit(writer="fast"):
         pass
-    assert [commit.facts for commit in log.newest_first()] == [{"writer": "fast"}]
+    assert (log.latest().version, log.latest().facts) == (1, {"writer": "fast"})
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path, pairs):
-    table = KeyedTable(spark, tmp_path, ["key"], max_changes=2)
+def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, pairs):
+    table = KeyedTable(spark, tmp_path, ["key"])
     table.upsert(pairs((1, 1), (1, 2), (None, 3), (2, 4)))
     table.upsert(pairs((1, 5), (None, 6))).upsert(pairs((None, 7), (None, 8)))
     assert_rows(table.read(), [(1, 5), (None, 7), (None, 8), (2, 4)])
-    table.upsert(pairs((None, 9)), batch_id=4)
-    assert_rows(table.read(), [(1, 5), (None, 9), (2, 4)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
-    assert len(table.superseded_folders()) == 3
-    assert table.last_batch_id() == 4
+    table.upsert(pairs((None, 9)), deleted=pairs((2, 0)), batch_id=4)
+    assert_rows(table.read(), [(1, 5), (None, 9)])
+    assert_rows(spark.read.parquet(*table.folders()), [(1, 5), (None, 9)])
+    assert table.superseded_folders()
+    assert not any(f.startswith(tuple(table.superseded_folders())) for f in table.folders())
+    assert table.fact("batch_id") == 4
+
+
+def test_a_change_of_one_key_touches_one_bucket(spark, tmp_path, pairs):
+    rows = spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS v")
+    with session_settings(spark, {settings.BUCKET_BYTES: 20_000}):
+        table = KeyedTable(spark, tmp_path, ["key"]).replace(rows)
+    before, version, change = set(table.folders()), table.version(), pairs((7, 0))
+    assert len(before) == 16
+    assert len(table.lookup(change).inputFiles()) == 1
+    with recorded_plans() as plans:
+        table.upsert(change.selectExpr("int(key)", "v"))
+    assert all("(1 paths)" in scan for scan in plans.naming("FileScan"))
+    assert len(set(table.folders()) - before) == len(table.changed_buckets(since=version)) == 1
+    with recorded_plans() as plans:
+        assert_rows(table.read().where("key = 7"), [(7, 0)])
+    assert not plans.naming("Exchange|Join") and table.read().count() == 20_000
 
 
 def test_a_merge_keeps_the_greatest_whenever_it_arrives(spark, tmp_path, pairs):
@@ -54,10 +75,11 @@ def test_a_merge_keeps_the_greatest_whenever_it_arrives(spark, tmp_path, pairs):
     assert_rows(table.read(), [(1, 5), (2, 2)])
 
 
-def test_appends_last_until_the_table_is_replaced(spark, tmp_path, pairs):
-    table = AppendTable(spark, tmp_path).append(pairs((1, 1))).append(pairs((1, 1)))
-    assert_rows(table.read(), [(1, 1), (1, 1)])
-    assert_rows(table.replace(pairs((2, 2))).read(), [(2, 2)])
+def test_only_rows_with_new_keys_are_inserted(spark, tmp_path, pairs):
+    table = KeyedTable(spark, tmp_path, ["key"]).replace(pairs((1, 1), (None, 1)))
+    table.insert_new(pairs((1, 2), (None, 2), (3, 2)))
+    assert_rows(table.read(), [(1, 1), (None, 1), (3, 2)])
+    assert table.version() == table.insert_new(pairs((3, 9))).version()
 
 
 def test_a_part_can_be_replaced_by_nothing(spark, tmp_path, pairs):
@@ -85,3 +107,30 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, pairs):
     files = materialize(pairs((1, 1))).inputFiles()
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_the_steps_behind_a_result_are_released(spark, pairs):
+    steps, earlier = [], materialize(pairs((1, 1)))
+
+    def build():
+        steps.extend(side_by_side(spark, lambda: materialize(earlier)))
+        return steps[0].union(earlier)
+
+    assert_rows(materialize_only(build), [(1, 1), (1, 1)])
+    assert_rows(earlier, [(1, 1)])
+    assert not any(Path(file.removeprefix("file:")).exists() for file in steps[0].inputFiles())
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_other_tools_find_each_exported_row_once_at_one_path(spark, tmp_path, pairs, after_writing):
+    def exported():
+        files = (tmp_path / "current").glob("*.csv")
+        return [row["key"] for file in files for row in csv.DictReader(file.read_text().split())]
+
+    table = CsvTable(spark, tmp_path).replace(pairs((1, 1))).replace(pairs((2, 2)))
+    with stop_at_commit(1, after_writing):
+        table.replace(pairs((3, 3)))
+    assert exported() == ["2"]
+    assert_rows(table.read(), [(3, 3)] if after_writing else [(2, 2)])
+    table.replace(pairs((4, 4)))
+    assert exported() == ["4"] and len(table.superseded_folders()) == 3

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from comarca.jobs import crime_updates
 from comarca.queries import streams
 from comarca.sources.landing import Landing
 from comarca.streaming import contacts, crime, income
@@ -113,7 +114,10 @@ def test_a_correction_lowers_the_crime_totals(spark, tmp_path):
     assert_rows(totals.read(), [("Robos", "Enero-marzo", 2020, 2, 12)])
     deliver(tmp_path / "in", 2, samples.report(*header, "- Municipio de A;1"))
     deliver(tmp_path / "in", 3, "not a report")
+    deliver(tmp_path / "in", 4, b"")
     with stop_at_commit(3):
         crime.keep_crime_totals(spark, folder, output)
     crime.keep_crime_totals(spark, folder, output)
     assert_rows(totals.read(), [("Robos", "Enero-marzo", 2020, 2, 8)])
+    rejects = crime_updates.quarantine_table(spark, output).read()
+    assert_rows(rejects.select("file_id", "reason"), [(3, "no_header"), (4, "empty")])
