@@ -18,7 +18,7 @@ from comarca.models import (
     regression,
     segments,
 )
-from comarca.models.common import PREDICTORS
+from comarca.models.common import PREDICTORS, NotConverged
 from comarca.plans.areas import PLACE_YEAR
 from comarca.plans.contacts import USUAL_ANSWERS
 from comarca.queries.inputs import Inputs
@@ -242,14 +242,47 @@ def test_importance_finds_a_curved_effect_and_an_interaction(spark):
     incomes = rng.uniform(10, 50, size)
     unguarded_flats = (profile.Piso > 40) & (profile.Perro < 60)
     cases = {"curved": (incomes - 30) ** 2, "joint": 50 * unguarded_flats}
+    cases["noise"] = rng.integers(50, size=size)
     counts = pd.concat(areas.assign(crime_type=t, cases=n.astype(int)) for t, n in cases.items())
+    counts = pd.concat([counts, areas[:1].assign(crime_type="lone", cases=1)])
     tables = (
         areas.assign(cp=codes, income=incomes, sections=1),
         counts,
         profile.assign(cp=codes, total_dnis=100),
     )
     ranking = importance.factor_importance(*map(spark.createDataFrame, tables)).toPandas()
+    unranked = ranking.crime_type.isin(["noise", "lone"])
+    assert unranked.sum() == 2 * len(importance.FACTORS) and ranking[unranked].place.isna().all()
+    ranking = ranking[~unranked]
+    assert (ranking[ranking.importance > 0.1].std_error.between(0.001, 0.2)).all()
     decisive = ranking[ranking.importance > 0.1].groupby("crime_type").factor.agg(set).to_dict()
     assert decisive == {"curved": {"income"}, "joint": {"piso_share", "perro_share"}}
     assert (ranking[ranking.importance > 0.1].place <= 2).all()
     assert (ranking.held_out_r_squared > 0.5).all()
+
+
+def test_a_rare_type_is_fully_shuffled_beside_a_large_one(spark):
+    rows = spark.range(200_100).selectExpr("bigint(id < 100) type_id", "hash(id) area", "id own")
+    rare = rows_of(importance.with_donors(rows, 3).where("type_id = 1").select("own", "donors"))
+    assert all(own not in donors for own, donors in rare)
+    assert all(sorted(donors[n] for _, donors in rare) == list(range(100)) for n in range(3))
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+def test_constants_are_recognised_in_any_number_of_partitions(spark, partitions):
+    rows = spark.createDataFrame(pa.Table.from_pandas(made_up_panel(200)))
+
+    def fit(**constant):
+        steady = rows.withColumns({name: F.lit(value) for name, value in constant.items()})
+        return regression.least_squares_by_year(materialize(steady).repartition(partitions))
+
+    assert fit(alarm_share=0.1).isEmpty() and fit(alarm_share=0.2).isEmpty()
+    assert_rows(fit(crime_rate=3.0).select("r_squared"), [(None,)] * 10)
+
+
+@pytest.mark.parametrize(
+    "fit", [regression.median_regression, burglaries.expected_burglaries, segments.segment_areas]
+)
+def test_a_fit_that_uses_up_its_passes_fails(spark, fit):
+    with pytest.raises(NotConverged):
+        fit(spark.createDataFrame(pa.Table.from_pandas(made_up_panel())), max_passes=1)
