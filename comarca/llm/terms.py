@@ -51,15 +51,16 @@ def flatten_counts(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def select_terms(
-    examples: DataFrame, folds: int, max_terms: int, min_lift: float
+    examples: DataFrame, folds: int, max_terms: int, min_lift: float, min_strength: float
 ) -> tuple[pa.Array, np.ndarray]:
     """The terms that mark `label` 1 among stored examples with `text`, `label` and `fold`.
 
-    A term qualifies if label 1 makes it `min_lift` times likelier, and if its log-likelihood
-    ratio (Dunning, 1993) exceeds 2 ln(terms tested), which chance alone hardly ever reaches.
+    Label 1 must make a term `min_lift` times likelier. Its strength is then by how much its
+    log-likelihood ratio (Dunning, 1993) exceeds 2 ln(terms in several examples), which is about
+    the most that chance gives any of them.
 
-    Returns the at most `max_terms` strongest terms, and a row of flags for each: whether it
-    qualifies without fold 0, 1 and so on, and lastly on all examples.
+    Returns the at most `max_terms` strongest terms above `min_strength`, and a row for each: its
+    strength without fold 0, 1 and so on, and lastly on all examples.
     """
     cell = (F.col("fold") * 2 + F.col("label")).alias("cell")
     sizes = dict(examples.groupBy(cell).count().collect())
@@ -73,21 +74,21 @@ def select_terms(
     schema = ", ".join(["term string", *(f"{name} long" for name in names)])
     partial = examples.select("text", cell).mapInArrow(tally, schema)
     tallies = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
-    tested = materialize(tallies.where(sum(map(F.col, names[1::2])) > 1))
-    least = 2 * np.log(tested.count() + 1)
+    tested = materialize(tallies.where(sum(map(F.col, names)) > 1))
+    by_chance = 2 * np.log(tested.count() + 1)
 
     def strength(left_out: int) -> Column:
         used = [[2 * fold + label for fold in range(folds) if fold != left_out] for label in (0, 1)]
         having = [sum(F.col(names[number]) for number in cells) for cells in used]
         totals = [sum(sizes.get(number, 0) for number in cells) for cells in used]
-        lifted = having[1] * totals[0] >= having[0] * totals[1] * min_lift
-        return F.when(lifted, _log_likelihood_ratio(having, totals)).otherwise(0.0)
+        lifted = having[1] * totals[0] > having[0] * totals[1] * min_lift
+        return F.when(lifted, _log_likelihood_ratio(having, totals) - by_chance).otherwise(-np.inf)
 
     rated = tested.select("term", F.array(*map(strength, range(folds + 1))).alias("strengths"))
-    best = rated.where(F.array_max("strengths") > least).orderBy(-F.array_max("strengths"), "term")
-    chosen = best.limit(max_terms).toArrow()
-    flags = pc.list_flatten(chosen["strengths"]).to_numpy().reshape(-1, folds + 1) > least
-    return chosen["term"].combine_chunks().cast(pa.string()), flags
+    greatest = F.array_max("strengths")
+    chosen = rated.where(greatest > min_strength).sort(-greatest, "term").limit(max_terms).toArrow()
+    strengths = pc.list_flatten(chosen["strengths"]).to_numpy().reshape(-1, folds + 1)
+    return chosen["term"].combine_chunks().cast(pa.string()), strengths
 
 
 def _tally(texts: pa.Array, cells: np.ndarray, names: list[str]) -> pa.RecordBatch:

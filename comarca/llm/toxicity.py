@@ -1,6 +1,8 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,15 @@ from comarca.storage.scratch import materialize
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.int32()})
 _ASSESSMENT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_EVIDENCE)})
 
-_COPY_BANDS, _COPY_SHINGLE = 6, 5
+_COPY_BANDS, _BAND_HASHES, _COPY_SHINGLE = 6, 3, 5
 # The weight of one imagined clean neighbour, so that a few distant examples make a weak vote.
 _DOUBT = 0.5
+_LEAST_DISTANCE = 0.01
 
 
 @dataclass(frozen=True)
 class Jury:
-    """Labelled examples that vote on a text, weighted by their squared cosine with it.
+    """Labelled examples that vote on a text, weighted by squared cosine over cosine distance.
 
     Terms whose `idf` is 0 are ignored.
     """
@@ -48,7 +51,8 @@ class Jury:
         for row in np.flatnonzero(lengths):
             own = slice(ends[row] - lengths[row], ends[row])
             found, cosines, _ = self.index.nearest(terms[own], weights[own], self.neighbours)
-            votes[row] = cosines**2 @ self.labels[found] / (cosines @ cosines + _DOUBT)
+            says = cosines**2 / (1 - cosines + _LEAST_DISTANCE)
+            votes[row] = says @ self.labels[found] / (says.sum() + _DOUBT)
             voters[row] = list(zip(self.ids[found], cosines, self.labels[found]))
         return votes, voters
 
@@ -84,7 +88,8 @@ class ToxicityTrainer:
     A few words make a long text toxic, and a cosine over all words would measure its topic. So
     vectors span the at most `max_terms` terms that mark toxic examples, see `select_terms`. Their
     document frequencies are counted over the whole corpus. Votes are calibrated by Platt scaling
-    on `folds` folds, each judged with terms and examples from the other folds only.
+    on `folds` folds, each judged with terms and examples from the other folds only. The same folds
+    choose which of the `cutoffs` a term's strength must exceed: the highest that does as well.
 
     The model travels to every task, so it has bounds: the examples are a seeded sample of at most
     `max_examples` labelled rows that have at most `max_postings` terms between them.
@@ -95,6 +100,7 @@ class ToxicityTrainer:
     max_postings: int = 2_000_000
     max_terms: int = 20_000
     min_lift: float = 4.0
+    cutoffs: tuple[float, ...] = (-4, 0, 6)
     folds: int = 5
     seed: int = 0
     id_column: str = "doc_id"
@@ -114,18 +120,29 @@ class ToxicityTrainer:
         label = (F.col(quote(self.label_column)).cast("int") > 0).cast("int").alias("label")
         sample = self._without_copies(self._sample(texts, labels.select(own, label).dropna()))
 
-        vocabulary, qualifies = select_terms(sample, self.folds, self.max_terms, self.min_lift)
-        counts = map_texts(lambda some: count_terms(some, vocabulary), TERM_COUNTS, "text")
+        vocabulary, strengths = select_terms(
+            sample, self.folds, self.max_terms, self.min_lift, min(self.cutoffs)
+        )
+        counts = map_texts(partial(count_terms, vocabulary=vocabulary), TERM_COUNTS, "text")
         idf = _inverse_frequencies(texts, counts, len(vocabulary))
         examples = self._collect(sample.withColumn("counts", counts).drop("text"))
 
-        folds, votes = examples["fold"].to_numpy(), np.zeros(len(examples))
+        choices = [idf * (strengths.T > cutoff) for cutoff in sorted(self.cutoffs, reverse=True)]
+        errors, calibrations = zip(*(self._cross_validate(examples, idfs) for idfs in choices))
+        best = _first_among_best(errors)
+        jury = Jury.of(examples, choices[best][-1], self.neighbours)
+        return ToxicityModel(vocabulary, jury, calibrations[best])
+
+    def _cross_validate(self, examples: pa.Table, idfs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The squared errors and the calibration when each fold is judged by the other folds."""
+        folds, labels = examples["fold"].to_numpy(), examples["label"].to_numpy()
+        votes = np.zeros(len(examples))
         for fold in range(self.folds):
-            others = Jury.of(examples.filter(folds != fold), idf * qualifies[:, fold], self.neighbours)
+            others = Jury.of(examples.filter(folds != fold), idfs[fold], self.neighbours)
             held_out = examples["counts"].filter(folds == fold).combine_chunks()
             votes[folds == fold] = others.vote(held_out)[0]
-        jury = Jury.of(examples, idf * qualifies[:, -1], self.neighbours)
-        return ToxicityModel(vocabulary, jury, _platt_scaling(votes, examples["label"].to_numpy()))
+        offset, slope = calibration = _platt_scaling(votes, labels)
+        return np.square(_logistic(offset + slope * votes) - labels), calibration
 
     def _sample(self, texts: DataFrame, labels: DataFrame) -> DataFrame:
         """At most `max_examples` rows, one text to an id, with their `draw` and `fold`."""
@@ -137,13 +154,9 @@ class ToxicityTrainer:
         return materialize(sample.withColumn("fold", F.pmod("draw", F.lit(self.folds))))
 
     def _without_copies(self, sample: DataFrame) -> DataFrame:
-        """The examples that share none of their MinHash bands with an earlier one of their label."""
-
-        def bands(texts: pa.Array) -> pa.Array:
-            minima = min_hashes(shingle_sets(texts, _COPY_SHINGLE), 3 * _COPY_BANDS, self.seed)
-            return pa.array(list(minima.reshape(-1, _COPY_BANDS, 3).sum(axis=2).view(np.int64)))
-
-        band = F.explode(map_texts(bands, pa.list_(pa.int64()), "text")).alias("band")
+        """The examples that share no MinHash band with an earlier one of their label."""
+        bands = map_texts(partial(_copy_bands, self.seed), pa.list_(pa.int64()), "text")
+        band = F.explode(bands).alias("band")
         firsts = sample.select("id", "label", band).groupBy("label", "band")
         firsts = firsts.agg(F.min("id").alias("id")).groupBy("id").count()
         originals = materialize(firsts.where(F.col("count") == _COPY_BANDS))
@@ -158,6 +171,11 @@ class ToxicityTrainer:
         return fitting.toArrow().sort_by("id")
 
 
+def _copy_bands(seed: int, texts: pa.Array) -> pa.Array:
+    minima = min_hashes(shingle_sets(texts, _COPY_SHINGLE), _COPY_BANDS * _BAND_HASHES, seed)
+    return pa.array(list(minima.reshape(-1, _COPY_BANDS, _BAND_HASHES).sum(axis=2).view(np.int64)))
+
+
 def _inverse_frequencies(texts: DataFrame, counts: Column, terms: int) -> np.ndarray:
     """1 + ln((1 + documents) / (1 + documents with the term)), for each term of the vocabulary."""
     having = texts.select(F.inline(counts)).groupBy("term").count().toArrow()
@@ -173,6 +191,12 @@ def _vectors(counts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return lengths, terms[used], unit_weights(lengths, terms[used], occurrences[used], idf)
 
 
+def _first_among_best(errors: Sequence[np.ndarray]) -> int:
+    """The first choice that trails the best by no more than a standard error or one example."""
+    excesses = np.array(errors) - min(errors, key=np.sum)
+    return int(np.argmax(excesses.sum(axis=1) <= np.linalg.norm(excesses, axis=1).clip(min=1)))
+
+
 def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Offset and slope of the logistic fit to Platt's softened labels, by Newton's method."""
     toxic, clean = labels.sum(), (labels == 0).sum()
