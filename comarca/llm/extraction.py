@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.llm.html_tokens import marked_region, tokenize
+from comarca.llm.html_tokens import Token, marked_region, tokenize
 from comarca.llm.texts import map_texts, or_empty
 from comarca.operators.columns import quote
 
 # The share of each trait's tokens that is expected inside the main text before any page is seen.
 _EXPECTED_INSIDE = {
     "word:plain": 0.9,
-    "word:link": 0.2,
+    "word:link": 0.001,
     "word:outside": 0.001,
     "word:furniture": 0.001,
     "tag:inline": 0.7,
@@ -29,7 +29,7 @@ _EXPECTED_INSIDE = {
     "tag:furniture": 0.05,
 }
 _OTHER_TAGS_INSIDE = 0.1
-_LEAST_WEIGHT, _HEAVIEST_TAG = 1e-6, 4.0
+_LEAST_SHARE, _LIGHTEST_TAG, _HEAVIEST_TAG = 1e-6, 0.02, 4.0
 _MAX_TRAITS = 1000
 
 
@@ -96,14 +96,14 @@ class Extractor:
         tokens = tokenize(page)
         weights = {trait: self.weight(trait) for trait in {token.trait for token in tokens}}
         best = best_stretch(weights[token.trait] * token.units for token in tokens)
-        return " ".join("".join(token.text for token in tokens[best]).split())
+        return " ".join("".join(token.text for token in _whole_blocks(tokens, best)).split())
 
     def weight(self, trait: str) -> float:
         """The score of one token: positive for a word, negative for a tag."""
-        share = max(self.inside.get(trait, _OTHER_TAGS_INSIDE), _LEAST_WEIGHT)
+        share = max(self.inside.get(trait, _OTHER_TAGS_INSIDE), _LEAST_SHARE)
         if trait.startswith("word:"):
             return share
-        return max(min(math.log(share), -_LEAST_WEIGHT), -_HEAVIEST_TAG)
+        return max(min(math.log(share), -_LIGHTEST_TAG), -_HEAVIEST_TAG)
 
 
 def best_stretch(scores: Iterable[float]) -> slice:
@@ -118,6 +118,16 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
+def _whole_blocks(tokens: list[Token], stretch: slice) -> list[Token]:
+    """The stretch with the rest of its first and its last block, such as a link that opens it."""
+    start, end = stretch.start, stretch.stop
+    while 0 < start < end and tokens[start - 1].is_inline:
+        start -= 1
+    while start < end < len(tokens) and tokens[end].is_inline:
+        end += 1
+    return tokens[start:end]
+
+
 def _count_traits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inside, seen = Counter(), Counter()
     for batch in batches:

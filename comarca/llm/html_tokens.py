@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from enum import IntEnum
 from typing import NamedTuple
 
 # Kinds of HTML elements.
@@ -28,8 +29,8 @@ _FURNITURE_WORDS = set(
     "popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
-_CONTENT_WORDS = set("article body content entry main post story text".split())
-_LAYOUT_WORDS = set("has layout no page with".split())
+_CONTENT_WORDS = set("article body content entry main post story".split())
+_LAYOUT_WORDS = set("has layout no with".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -42,23 +43,38 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Mark(IntEnum):
+    """How plainly a page says that a part of it is the main content."""
+
+    NONE = 0
+    NAMED = 1
+    MAIN = 2
+    ARTICLE = 3
+
+
 class Token(NamedTuple):
     """A tag or a run of text at `offset` in the page, which counts `units` times: once a word.
 
-    `text` is what it adds to the extract, and `marked` whether the page calls it main content.
+    `text` is what it adds to the extract, and `mark` is that of the elements around it.
     """
 
     trait: str
     units: int
     text: str
     offset: int
-    marked: bool
+    mark: Mark
+
+    @property
+    def is_inline(self) -> bool:
+        """Whether the token lies within a block rather than at its border."""
+        return self.trait.startswith("word:") or not self.text
 
 
 class _Element(NamedTuple):
     name: str = ""
     furniture: str = ""
-    marked: bool = False
+    mark: Mark = Mark.NONE
+    edge: bool = False
     link: bool = False
 
 
@@ -67,8 +83,9 @@ def tokenize(page: str) -> list[Token]:
 
     Traits of words are `word:furniture` in menus, adverts and the like, `word:outside` beyond the
     content that the page marks, `word:link` and `word:plain`. Traits of tags are `tag:furniture`,
-    `tag:inline`, `tag:text` for those that structure running text, and else `tag:` and the name.
-    Comments, scripts, styles and other unshown parts give no tokens.
+    `tag:inset` for furniture within marked content, `tag:inline`, `tag:text` for those that
+    structure running text, and else `tag:` and the name. Comments, scripts, styles and other
+    unshown parts give no tokens.
     """
     tokens, elements, position = [], _OpenElements(), 0
     while position < len(page):
@@ -87,37 +104,54 @@ def tokenize(page: str) -> list[Token]:
             last = re.compile(rf"</{name}\b", re.IGNORECASE).search(page, position)
             position = last.start() if last else len(page)
 
-    if marked_region(tokens) is None:
-        return tokens
+    content = _content_mark(tokens)
     return [
         token._replace(trait="word:outside")
-        if not token.marked and token.trait in ("word:plain", "word:link")
+        if token.mark < content and token.trait in ("word:plain", "word:link")
         else token
         for token in tokens
     ]
 
 
 def marked_region(tokens: list[Token]) -> tuple[int, int] | None:
-    """The offsets from the first to just after the start of the last marked run of words."""
-    offsets = [token.offset for token in tokens if token.marked and token.text.strip()]
+    """The offsets between which the words of an `article` or `main` element begin, if any."""
+    offsets = [
+        token.offset
+        for token in tokens
+        if token.mark >= Mark.MAIN and token.units and token.trait in ("word:plain", "word:link")
+    ]
     return (offsets[0], offsets[-1] + 1) if offsets else None
 
 
+def _content_mark(tokens: list[Token]) -> Mark:
+    """The plainest mark that is more than a teaser. A mere name must cover most of the page."""
+    words = Counter()
+    for token in tokens:
+        words[token.mark] += token.units * (token.trait == "word:plain")
+    marked = words.total() - words[Mark.NONE]
+    if 4 * words[Mark.ARTICLE] > marked:
+        return Mark.ARTICLE
+    if 4 * (words[Mark.ARTICLE] + words[Mark.MAIN]) > marked:
+        return Mark.MAIN
+    return Mark.NAMED if marked > words[Mark.NONE] else Mark.NONE
+
+
 def _words(text: str, offset: int, parent: _Element) -> Token:
     kind = "furniture" if parent.furniture else "link" if parent.link else "plain"
     shown = "" if parent.furniture else text
-    return Token(f"word:{kind}", len(text.split()), shown, offset, parent.marked)
+    return Token(f"word:{kind}", len(text.split()), shown, offset, parent.mark)
 
 
 def _tag(name: str, offset: int, element: _Element) -> Token:
     if element.furniture:
-        kind = "furniture"
+        kind = "inset" if element.mark else "furniture"
     elif name in _INLINE:
         kind = "inline"
+    elif name in _TEXT_STRUCTURE or name in _HEADINGS or (element.mark and not element.edge):
+        kind = "text"
     else:
-        kind = "text" if element.marked or name in _TEXT_STRUCTURE or name in _HEADINGS else name
-    trait = "tag:inset" if kind == "furniture" and element.marked else f"tag:{kind}"
-    return Token(trait, 1, "" if name in _INLINE else " ", offset, element.marked)
+        kind = name
+    return Token(f"tag:{kind}", 1, "" if name in _INLINE else " ", offset, element.mark)
 
 
 class _OpenElements:
@@ -143,7 +177,7 @@ class _OpenElements:
         return element
 
     def close(self, name: str) -> _Element:
-        element = self.current
+        element = self.current._replace(edge=False)
         while self._counts[name]:
             element = self._stack.pop()
             self._counts[element.name] -= 1
@@ -158,28 +192,36 @@ class _OpenElements:
 
 def _child(parent: _Element, name: str, attributes: str) -> _Element:
     """An element takes after its parent, unless its name or its attributes say what it is."""
-    values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
+    mark, own = _own_meaning(name, attributes)
+    if own == "title block" and not parent.mark:
+        own = "part"
+    # A wrapper may hold the whole page, and the title block of an article holds its heading.
+    leaves = {"wrapper": mark, "title block": name in _HEADINGS, "": True}.get(parent.furniture)
+    furniture = parent.furniture if leaves is None else own or ("" if leaves else parent.furniture)
+    mark = parent.mark if furniture else max(mark, parent.mark)
+    link = (name == "a" and parent.name not in _HEADINGS) or (parent.link and name in _INLINE)
+    return _Element(name, furniture, mark, mark > parent.mark, link)
+
+
+def _own_meaning(name: str, attributes: str) -> tuple[Mark, str]:
+    """Whether an element marks content, and which kind of furniture it is, if any."""
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
     words = set() if name in ("html", "body") else set(map(str.lower, _NAME_WORD.findall(names)))
-    marks = name in ("article", "main") or values.get("role", "").strip("\"'") == "main"
-    marks = marks or "articlebody" in values.get("itemprop", "").lower()
     hints = words & _FURNITURE_WORDS
 
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        own = "hidden"
-    elif name == "header" or hints == {"header"}:
-        own = "title block" if parent.marked else "part"
-    elif name == "form" or (hints and words & _LAYOUT_WORDS):
-        own = "" if marks else "wrapper"
+    if name == "article" or values.get("itemprop") == "articleBody":
+        mark = Mark.ARTICLE
+    elif "main" in (name, values.get("role")):
+        mark = Mark.MAIN
     else:
-        own = "part" if hints or name in _FURNITURE else ""
+        named = words & _CONTENT_WORDS and not hints and name in ("div", "section", "td")
+        mark = Mark.NAMED if named else Mark.NONE
 
-    # A wrapper may hold the whole page, and the title block of an article holds its heading.
-    is_content = marks or (words & _CONTENT_WORDS and not hints and name in ("div", "section"))
-    ends = {"wrapper": is_content, "title block": name in _HEADINGS}.get(parent.furniture)
-    if ends is None and parent.furniture:
-        furniture = parent.furniture
-    else:
-        furniture = own or ("" if ends else parent.furniture)
-    marked = parent.marked or (marks and not furniture)
-    return _Element(name, furniture, marked, name == "a" or (parent.link and name in _INLINE))
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        return mark, "hidden"
+    if name == "header" or hints == {"header"}:
+        return mark, "title block"
+    if name == "form" or (hints and words & _LAYOUT_WORDS):
+        return mark, "" if mark else "wrapper"
+    return mark, "part" if hints or name in _FURNITURE else ""
