@@ -8,7 +8,7 @@ so keep one common path on average, while less similar ones part quickly.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +92,8 @@ class Forest:
                 break
         small = reduce(DataFrame.union, levels).where(F.col("members") <= self.leaf_size)
         leaves = small.groupBy("node").agg(F.collect_list(F.struct("vertex", "sketch")))
-        compared = leaves.drop("node").mapInArrow(self._compare_leaves, "a long, b long")
+        compare = partial(_compare_leaves, self.agreement)
+        compared = leaves.drop("node").mapInArrow(compare, "a long, b long")
         dense = levels[-1].where(F.col("members") > self.leaf_size)
         return compared.union(dense.select("first", "vertex"))
 
@@ -116,23 +117,24 @@ class Forest:
         uniform = F.pmod(F.xxhash64(node), F.lit(1 << 20)) / (1 << 20)
         return F.transform(F.sequence(F.lit(1), F.floor(uniform + 1 / self.threshold)), child)
 
-    def _compare_leaves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare every two sketches of each leaf, for many leaves at once."""
-        for batch in batches:
-            members, sizes = batch[0].flatten(), pc.list_value_length(batch[0]).to_numpy()
-            sketches = b"".join(members.field("sketch").to_numpy(zero_copy_only=False))
-            sketches = np.frombuffer(sketches, np.uint8).reshape(-1, SKETCH_BYTES)
-            vertices, numbers = np.unique(members.field("vertex").to_numpy(), return_inverse=True)
-            ends = np.repeat(offsets_of(sizes)[1:], sizes)
-            roots = np.arange(len(vertices))
-            for left in np.array_split(np.arange(len(ends)), len(ends) // _SKETCHES_AT_ONCE + 1):
-                for gap in range(1, sizes.max(initial=0)):
-                    left = left[left + gap < ends[left]]
-                    equal = np.count_nonzero(sketches[left] == sketches[left + gap], axis=1)
-                    close = left[equal >= self.agreement]
-                    roots = unite(roots, numbers[close], numbers[close + gap])
-            linked = roots != np.arange(len(vertices))
-            yield pa.record_batch({"a": vertices[roots[linked]], "b": vertices[linked]})
+
+def _compare_leaves(agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare every two sketches of each leaf, for many leaves at once."""
+    for batch in batches:
+        members, sizes = batch[0].flatten(), pc.list_value_length(batch[0]).to_numpy()
+        sketches = b"".join(members.field("sketch").to_numpy(zero_copy_only=False))
+        sketches = np.frombuffer(sketches, np.uint8).reshape(-1, SKETCH_BYTES)
+        vertices, numbers = np.unique(members.field("vertex").to_numpy(), return_inverse=True)
+        ends = np.repeat(offsets_of(sizes)[1:], sizes)
+        roots = np.arange(len(vertices))
+        for left in np.array_split(np.arange(len(ends)), len(ends) // _SKETCHES_AT_ONCE + 1):
+            for gap in range(1, sizes.max(initial=0)):
+                left = left[left + gap < ends[left]]
+                equal = np.count_nonzero(sketches[left] == sketches[left + gap], axis=1)
+                close = left[equal >= agreement]
+                roots = unite(roots, numbers[close], numbers[close + gap])
+        linked = roots != np.arange(len(vertices))
+        yield pa.record_batch({"a": vertices[roots[linked]], "b": vertices[linked]})
 
 
 def _binomial(trials: int, chance: float) -> np.ndarray:

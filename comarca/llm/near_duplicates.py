@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -15,7 +16,7 @@ from comarca.llm.texts import map_texts, shingle_sets
 from comarca.operators.columns import quote
 from comarca.operators.components import connected_components
 from comarca.operators.skew import broadcast_if_few, salted_join
-from comarca.storage.scratch import materialize
+from comarca.storage.scratch import materialize, materialize_only
 
 _PROFILE = pa.struct(
     {"size": pa.int64(), "digest": pa.binary(), "tokens": pa.binary(), "sketch": pa.binary()}
@@ -61,7 +62,7 @@ class NearDuplicates:
         `component_id` is the smallest id that links reach, and `kept` tells if it is the row's own.
         """
         own, leader = F.col("key.id"), F.col("leader.id")
-        return self._leaders(docs).select(
+        return materialize_only(lambda: self._leaders(docs)).select(
             own.alias(self.id_column),
             F.col("size").alias("n_shingles"),
             leader.alias("component_id"),
@@ -70,8 +71,8 @@ class NearDuplicates:
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each group, one with its smallest id, with all columns as they are."""
-        rows = self._leaders(docs).withColumn("stays", F.col("key") == F.col("leader"))
-        times = F.when(F.max("size") == 0, F.count("*")).otherwise(F.max("stays").cast("long"))
+        rows = materialize_only(lambda: self._leaders(docs))
+        times = F.expr("if(max(size) = 0, count(*), bigint(bool_or(key = leader)))")
         return take_documents(docs, self._key, rows, times)
 
     @property
@@ -81,8 +82,8 @@ class NearDuplicates:
     def _leaders(self, docs: DataFrame) -> DataFrame:
         """Each row's `key` and `size`, and the key of its group's `leader`."""
         texts = docs.select(self._key.alias("key"), F.col(quote(self.text_column)).alias("text"))
-        profiled = texts.select("key", map_texts(self._profiles, _PROFILE, "text").alias("profile"))
-        rows = materialize(profiled.select("key", "profile.*"))
+        profile = map_texts(partial(_profiles, self.width, self.seed), _PROFILE, "text")
+        rows = materialize(texts.withColumn("profile", profile).select("key", "profile.*"))
 
         precedence = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")
         firsts = rows.where("size > 0").groupBy("digest").agg(
@@ -106,18 +107,20 @@ class NearDuplicates:
         near = connected_components(forest.candidate_links(sets)).toDF("vertex", "neighbourhood")
         wanted = materialize(near.join(sets.select("vertex", "size", "first.key"), "vertex"))
         fetched = texts.join(broadcast_if_few(wanted.hint("shuffle_hash")), "key")
-        shingles = map_texts(self._full_sets, pa.binary(), "text").alias("shingles")
+        shingles = map_texts(partial(_full_sets, self.width), pa.binary(), "text").alias("shingles")
         candidates = fetched.dropDuplicates(["vertex"]).select(*near.columns, "size", shingles)
         threshold = Fraction(self.threshold).limit_denominator(1_000_000)
         return confirmed_links(
             materialize(candidates), threshold, self.block_sets, self.block_bytes
         )
 
-    def _profiles(self, texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, self.width)
-        columns = [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))]
-        return pa.array(zip(*columns, *embed(sets, self.seed)), _PROFILE)
 
-    def _full_sets(self, texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, self.width)
-        return pa.array([members.astype("<u8").tobytes() for members in sets], pa.binary())
+def _profiles(width: int, seed: int, texts: pa.Array) -> pa.Array:
+    sets = shingle_sets(texts, width)
+    columns = [map(len, sets), map(xxhash.xxh3_128_digest, sets), *embed(sets, seed)]
+    return pa.array(zip(*columns, strict=True), _PROFILE)
+
+
+def _full_sets(width: int, texts: pa.Array) -> pa.Array:
+    sets = shingle_sets(texts, width)
+    return pa.array([members.astype("<u8").tobytes() for members in sets], pa.binary())

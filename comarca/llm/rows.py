@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from comarca import settings
 from comarca.operators.columns import quote
-from comarca.operators.skew import broadcast_if_few
 from comarca.storage.scratch import materialize
 
 _REPEATS_PER_TASK = 100_000
@@ -57,7 +56,7 @@ def repeat(df: DataFrame, times: str, number: str) -> DataFrame:
     A row that is wanted very often is first cut into lots, which different tasks expand.
     """
     wanted, first = F.col(times).cast("long"), F.col(number)
-    lots = F.sequence(F.lit(0).cast("long"), wanted - 1, F.lit(_REPEATS_PER_TASK))
+    lots = F.sequence(F.lit(0), F.greatest(wanted - 1, F.lit(0)), F.lit(_REPEATS_PER_TASK))
     spread = df.where(wanted > 0).withColumn(number, F.explode(lots)).hint("rebalance")
     numbers = F.sequence(first, F.least(first + _REPEATS_PER_TASK, wanted) - 1)
     return spread.withColumn(number, F.explode(numbers)).drop(times)
@@ -84,7 +83,7 @@ def take_documents(docs: DataFrame, key: Column, decisions: DataFrame, times: Co
     if most_rows > 1:
         keyed = keyed.dropDuplicates([name])
     wanted = wanted.where(F.col(count) > 0).drop("rows")
-    taken = keyed.join(broadcast_if_few(wanted.hint("shuffle_hash")), name)
+    taken = keyed.join(wanted.hint("shuffle_hash"), name)
     if most_times > _REPEATS_PER_TASK:
         taken = repeat(taken, count, number)
     else:
