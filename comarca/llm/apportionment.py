@@ -54,10 +54,11 @@ def seats_per_round(parties: DataFrame, seats: int, round_seats: int) -> DataFra
     bids = bids.withColumn("seat", F.explode(F.sequence("sure_seats", rounded(house + count))))
     quotient = F.when(sure, float("inf")).otherwise(F.col("votes") / (2 * F.col("seat") - 1))
     claim = F.when(sure, F.col("sure_seats")).otherwise(1)
-    bids = materialize(bids.select("round", "party", (-quotient).alias("turn"), claim.alias("claim")))
+    bids = bids.select("round", "party", (-quotient).alias("turn"), claim.alias("claim"))
 
-    ranked = running_sums(*cut_into_blocks(bids, ["round"], ["turn", "party"]), claim=F.col("claim"))
-    won = ranked.where(F.col("claim_before") < house)
+    in_turn = cut_into_blocks(materialize(bids), ["round"], ["turn", "party"])
+    won = running_sums(*in_turn, claim=F.col("claim")).where(F.col("claim_before") < house)
+    # What a party holds after a round counts for that round, and against the next one.
     both_rounds = won.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
     tallies = both_rounds.groupBy(F.expr("round + later").alias("round"), "party").agg(
         F.sum(F.expr("claim * (1 - 2 * later)")).alias("seats"),

@@ -31,7 +31,7 @@ _NUMBERS = re.compile(
     )(?![A-Za-z0-9])""",
     re.ASCII | re.VERBOSE,
 )
-_ADDRESS = re.compile(r"(?<![\w.%+-])\W*+(\w[\w.%+-]*+@(?:[\w-]++\.)+)[^\W\d_]{2,}")
+_ADDRESS = re.compile(r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.)+[^\W\d_]{2,})")
 # Numbers are looked for only around digits, and this far from the last one.
 _AROUND_DIGITS, _REACH = re.compile(r"[0-9](?:[^0-9]{0,80}+[0-9])*+"), 40
 
@@ -80,14 +80,13 @@ def dni_letter(digits: str) -> str:
 
 
 def _addresses(text: str) -> Iterator[Mention]:
-    """Mail addresses. The value is the whole address, of which the top-level domain stays."""
     for match in _ADDRESS.finditer(text) if "@" in text else ():
-        yield Mention(match.start(1), match.end(), "email", text[match.start(1) : match.end()].lower())
+        yield Mention(*match.span(1), "email", match[1].lower())
 
 
 def _numbers(text: str) -> Iterator[Mention]:
     for digits in _AROUND_DIGITS.finditer(text):
-        for match in _NUMBERS.finditer(text, max(digits.start() - _REACH, 0), digits.end() + _REACH):
+        for match in _NUMBERS.finditer(text, digits.start() - _REACH, digits.end() + _REACH):
             group = match.lastgroup
             kind = "phone" if group == "international" else group
             if value := _value_of_number(kind, match[group]):

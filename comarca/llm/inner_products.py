@@ -95,7 +95,7 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
 
 
 def _cut_into_bands(vectors: DataFrame, rows: int, band_rows: int) -> DataFrame:
-    """Number ranges of descending length; equal vectors may fill several, as a row number decides."""
+    """Number ranges of descending length. Equal vectors may fill several of them."""
     numbered = materialize(vectors.withColumn("row", F.monotonically_increasing_id()))
     ordered = numbered.repartitionByRange(rows // band_rows + 1, F.desc("norm"), "row")
     return materialize(ordered.drop("row").withColumn("band", F.spark_partition_id()))

@@ -118,9 +118,10 @@ class Mix:
                 "high": F.expr("earlier_seats + seats") * self.block_tokens,
             }
         )
-        quotas = quotas.select("party", cells.alias("cell"), F.struct("round", "low", "high").alias("quota"))
-        met = stretches.where("low < high").withColumn("cell", cells).join(quotas, ["party", "cell"])
-        shared = met.withColumns(
+        quota = F.struct("round", "low", "high").alias("quota")
+        quotas = quotas.select("party", cells.alias("cell"), quota)
+        stretches = stretches.where("low < high").withColumn("cell", cells)
+        shared = stretches.join(quotas, ["party", "cell"]).withColumns(
             {"low": F.greatest("low", "quota.low"), "high": F.least("high", "quota.high")}
         )
         return shared.where("low < high AND low DIV cell_tokens = cell").select(
@@ -177,7 +178,8 @@ class Mix:
         The leading bits of a row's draw are its bucket, so a source of any size is summed up in
         many tasks, and the number of buckets has no effect on the order.
         """
-        bits = (settings.shuffle_partitions(self._docs.sparkSession) * _BUCKETS_PER_TASK).bit_length()
+        tasks = settings.shuffle_partitions(self._docs.sparkSession)
+        bits = (tasks * _BUCKETS_PER_TASK).bit_length()
         draw = F.xxhash64(F.lit(self._recipe.seed), "key", "size", "copy")
         drawn = self._sized.withColumns({"draw": draw, "bucket": F.shiftright(draw, 64 - bits)})
 

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, as functions of `(spark, data_dir)`."""
+"""Each operator on a whole table of a corpus folder, as functions of `(spark, data_dir)`."""
 
 import logging
 import os

@@ -72,7 +72,7 @@ def _next_listed_name(secret: bytes, name: str) -> str:
 
 
 def _name(choose: Choose, name: str, gender: str, growth: int) -> str:
-    """Consonants and vowels in turn, about as many as the name has, and an ending for its gender."""
+    """Consonants and vowels in turn, about as many as before, and an ending for its gender."""
     alphabet = names.ALPHABETS.get(names.script_of(name[0] if name else "a"))
     if alphabet is None:
         return _same_classes(choose, name + name[-1] * growth)

@@ -44,9 +44,9 @@ def replace_personal_data(
     text = F.col(quote(text_column))
     key, edits = unused_name(docs, "text_key"), unused_name(docs, "edits")
     digest = F.unhex(F.sha2(text, 256))
-    found = docs.select(digest.alias("digest"), map_texts(_detect, pa.list_(_MENTION), text).alias("found"))
-    mentions = found.select("digest", F.inline("found"))
-    mentions = materialize(mentions.groupBy(mentions.columns).agg(F.count("*").alias("copies")))
+    found = F.inline(map_texts(_detect, pa.list_(_MENTION), "text"))
+    texts = docs.select(digest.alias("digest"), text.alias("text"))
+    mentions = materialize(texts.select("digest", found).distinct())
 
     replaced = salted_join(mentions, assign_surrogates(mentions, secret), _ENTITY)
     per_text = replaced.groupBy(F.col("digest").alias(key)).agg(
