@@ -1,5 +1,7 @@
 """From raw documents to training sequences, in five stages with a stored table after each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from comarca.llm.queries import TOXIC_FROM, read_table, standard_recipe, surroga
 from comarca.llm.surrogates import replace_personal_data
 from comarca.llm.texts import word_count
 from comarca.llm.toxicity import ToxicityTrainer
-from comarca.storage.scratch import materialize
+from comarca.storage.scratch import materialize_only
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of the folder, each to all that the one before kept."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_only(partial(stage, spark, docs, sf_dir))
     return docs
