@@ -43,8 +43,8 @@ def pack_sequences(
     hash to shards of about `shard_pieces`, each packed on its own by `best_fit`, so the result
     does not depend on the cluster or on the order of the input.
 
-    Returns one row per piece: the id, `copy`, the piece's `start` and `length` in its document,
-    its `sequence_id` and `position` there, and that sequence's `capacity` and `filled` tokens.
+    Returns one row per piece: its document's id, `n_tokens` and `copy`, its `start` and `length`
+    there, its `sequence_id` and `position`, and that sequence's `capacity` and `filled` tokens.
 
     A null, zero or negative count gives one row of length 0 in no sequence. Rows with the same id
     and count are all packed, with `copy` numbering them from 0; a null id is an id like any
@@ -60,6 +60,7 @@ def pack_sequences(
     pieces = materialize(
         sized.withColumn("start", F.explode(starts)).select(
             "id",
+            F.col("tokens").alias("n_tokens"),
             "copy",
             "start",
             F.least(F.col("tokens") - F.col("start"), F.lit(longest)).alias("length"),
@@ -80,7 +81,28 @@ def pack_sequences(
     schema = ", ".join([dealt.schema.toDDL(), *(f"{name} long" for name in _PLACEMENT)])
     packed = dealt.groupBy("shard").applyInArrow(pack, schema)
     return packed.unionByName(pieces.where("length = 0"), allowMissingColumns=True).select(
-        F.col("id").alias(id_column), "copy", "start", "length", *_PLACEMENT
+        F.col("id").alias(id_column), "n_tokens", "copy", "start", "length", *_PLACEMENT
+    )
+
+
+def assemble_sequences(
+    pieces: DataFrame, docs: DataFrame, tokens: Column | str, id_column: str = "doc_id"
+) -> DataFrame:
+    """Fill packed `pieces` with their documents' arrays of `tokens`, ready for training.
+
+    Returns each `sequence_id` with its `capacity`, its `tokens` without padding, and the `lengths`
+    of its pieces for the attention mask. Rows with one id and length count as copies.
+    """
+    own = F.struct(F.col(quote(id_column)), F.array_size(tokens).cast("long").alias("n_tokens"))
+    contents = docs.select(own.alias("document"), as_column(tokens).alias("tokens"))
+    placed = pieces.withColumn("document", F.struct(quote(id_column), "n_tokens"))
+    part = F.expr("struct(position, length, slice(tokens, int(start) + 1, int(length)) AS tokens)")
+    return (
+        placed.where("length > 0")
+        .join(contents.dropDuplicates(["document"]), "document")
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sort_array(F.collect_list(part)).alias("p"))
+        .selectExpr("sequence_id", "capacity", "flatten(p.tokens) AS tokens", "p.length AS lengths")
     )
 
 

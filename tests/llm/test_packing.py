@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import batched, islice
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from comarca.llm import queries
-from comarca.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_sequences
-from comarca.llm.texts import word_count
+from comarca.llm.packing import SEQUENCE_LENGTHS, assemble_sequences, best_fit, pack_sequences
+from comarca.llm.texts import WORD, word_count
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, words
 
@@ -72,6 +74,17 @@ def test_odd_rows_are_all_packed(spark):
     assert {piece.sequence_id for piece in pieces if not piece.length} == {None}
 
 
+def test_assembled_sequences_give_every_document_back(spark):
+    docs, tokens = documents(spark, odd_rows()), F.regexp_extract_all("text", F.lit(WORD), 0)
+    pieces, found = pack_sequences(docs, word_count("text")), []
+    for sequence in assemble_sequences(pieces, docs, tokens).collect():
+        assert sum(sequence.lengths) == len(sequence.tokens) <= sequence.capacity
+        stream = iter(sequence.tokens)
+        found += [tuple(islice(stream, length)) for length in sequence.lengths]
+    expected = [piece for _, text, _ in odd_rows() for piece in batched(words(text), 8192)]
+    assert sorted(found) == sorted(expected)
+
+
 def test_a_repeated_row_spreads_over_shards_whatever_the_partitioning(spark):
     rng = random.Random(1)
     rows = [(0, 700)] * 300 + [(i, rng.randrange(-5, 3000)) for i in range(1, 600)]
