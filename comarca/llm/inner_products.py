@@ -5,22 +5,36 @@ and on what remains after a partial sum in the SVD basis (Teflioudi, Gemulla and
 Li, Chan, Yiu and Mamoulis, 2017).
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.linalg import norm
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comarca import settings
 from comarca.functions.arguments import as_column
 from comarca.operators.columns import quote
 from comarca.storage.scratch import materialize
 
 _FIRST_STEP, _LARGEST_STEP = 32, 1024
-_COMPONENTS_AT_ONCE = 1 << 21
+_QUERIES_AT_ONCE, _COMPONENTS_AT_ONCE = 1024, 1 << 21
 # Bounds are floating-point numbers. They are widened by this share, far above their rounding error.
 _SLACK = 1e-9
 
 
+class _Vectors(NamedTuple):
+    """Exact `values`, their leading coordinates in the SVD basis, and the length of the rest."""
+
+    ids: np.ndarray
+    norms: np.ndarray
+    values: np.ndarray
+    heads: np.ndarray
+    rests: np.ndarray
+
+
 def quantize(vector: Column | str, scale: int) -> Column:
     """Each component x as floor(scale * x); one that is null or not finite becomes null."""
 
@@ -38,13 +52,13 @@ def top_inner_products(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     skip_own_id: bool = True,
-    band_rows: int = 8192,
-    block_queries: int = 2048,
+    band_rows: int = 32_768,
+    block_queries: int = 16_384,
     head_energy: float = 0.85,
 ) -> DataFrame:
     """Each query's `k` best rows of `corpus`: `query_id`, `rank` from 1, the id and `score`.
 
-    The corpus is cut into bands of about `band_rows` vectors by descending length, and the
+    The corpus is cut into bands of up to about `band_rows` vectors by descending length, and the
     queries into blocks of about `block_queries`; a task holds one of each, and nothing is
     broadcast. The band of the longest vectors gives each query a score to beat, and the query
     then visits only bands whose vectors are long enough to reach it. Partial sums cover the
@@ -97,7 +111,9 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
 def _cut_into_bands(vectors: DataFrame, rows: int, band_rows: int) -> DataFrame:
     """Number ranges of descending length. Equal vectors may fill several of them."""
     numbered = materialize(vectors.withColumn("row", F.monotonically_increasing_id()))
-    ordered = numbered.repartitionByRange(rows // band_rows + 1, F.desc("norm"), "row")
+    for_all_cores = min(settings.shuffle_partitions(vectors.sparkSession), rows // _LARGEST_STEP)
+    bands = max(rows // band_rows + 1, for_all_cores)
+    ordered = numbered.repartitionByRange(bands, F.desc("norm"), "row")
     return materialize(ordered.drop("row").withColumn("band", F.spark_partition_id()))
 
 
@@ -124,37 +140,49 @@ def _search_band(
 ) -> pa.Table:
     """For each query, the at most `k` best vectors of the band that can reach its `floor`."""
     band = band.sort_by([("norm", "descending")])
-    query_ids, ids = queries["id"].to_numpy(), band["id"].to_numpy()
-    query_norms, norms = queries["norm"].to_numpy(), band["norm"].to_numpy()
-    if query_norms.max(initial=0) * norms.max(initial=0) >= 2.0**63:
+    matrices = _matrices(queries["vector"], band["vector"])
+    head, tail = _singular_directions(matrices[1], head_energy)
+    asked, stored = (
+        _Vectors(t["id"].to_numpy(), t["norm"].to_numpy(), m, m @ head, norm(m @ tail, axis=1))
+        for t, m in zip((queries, band), matrices, strict=True)
+    )
+    if asked.norms.max(initial=0) * stored.norms.max(initial=0) >= 2.0**63:
         raise OverflowError("inner products of these vectors may not fit in 64 bits")
-    asked, stored = _matrices(queries["vector"], band["vector"])
-    head, tail = _singular_directions(stored, head_energy)
-    asked_head, asked_rest = asked @ head, np.linalg.norm(asked @ tail, axis=1)
 
     floors = queries["floor"].to_numpy().copy()
+    lots = np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1)
+    found = [_scan(asked, lot, floors, stored, k, skip_own_id) for lot in lots]
+    rows, ids, scores = np.hstack(found)
+    numbers = queries["query"].take(rows)
+    return pa.table({"query": numbers, "query_id": asked.ids[rows], "id": ids, "score": scores})
+
+
+def _scan(
+    asked: _Vectors,
+    active: np.ndarray,
+    floors: np.ndarray,
+    stored: _Vectors,
+    k: int,
+    skip_own_id: bool,
+) -> np.ndarray:
+    """Columns (query, id, score) for the `active` queries, from ever shorter `stored` vectors."""
     best = np.empty((3, 0), np.int64)
     start, step = 0, _FIRST_STEP
-    while start < len(stored):
-        reach = query_norms * norms[start]
-        active = np.flatnonzero(reach * (1 + _SLACK) >= floors)
-        if not len(active):
-            break
-        vectors = stored[start : start + step]
-        bounds = asked_head[active] @ (vectors @ head).T
-        bounds += np.outer(asked_rest[active], np.linalg.norm(vectors @ tail, axis=1))
-        rows, columns = np.nonzero(bounds >= (floors - _SLACK * reach)[active, None])
+    while start < len(stored.ids) and len(active):
+        active = active[asked.norms[active] * stored.norms[start] * (1 + _SLACK) >= floors[active]]
+        part = slice(start, start + step)
+        bounds = asked.heads[active] @ stored.heads[part].T
+        bounds += np.outer(asked.rests[active], stored.rests[part])
+        needed = floors[active] - _SLACK * asked.norms[active] * stored.norms[start]
+        rows, columns = np.nonzero(bounds >= needed[:, None])
         rows, columns = active[rows], columns + start
         if skip_own_id:
-            other = query_ids[rows] != ids[columns]
+            other = asked.ids[rows] != stored.ids[columns]
             rows, columns = rows[other], columns[other]
-        scored = np.stack([rows, ids[columns], _exact_products(asked, stored, rows, columns)])
-        best = _keep_best(np.hstack([best, scored]), k, floors)
+        scores = _exact_products(asked.values, stored.values, rows, columns)
+        best = _keep_best(np.hstack([best, [rows, stored.ids[columns], scores]]), k, floors)
         start, step = start + step, min(2 * step, _LARGEST_STEP)
-
-    rows, found, scores = best
-    numbers = queries["query"].take(rows)
-    return pa.table({"query": numbers, "query_id": query_ids[rows], "id": found, "score": scores})
+    return best
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
