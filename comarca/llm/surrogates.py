@@ -10,7 +10,7 @@ from comarca.llm.names import GENDER_OF_NAME
 from comarca.llm.rows import unused_name
 from comarca.llm.stand_ins import invent, write_like
 from comarca.llm.texts import map_texts
-from comarca.operators.columns import quote
+from comarca.operators.columns import compute_once, quote
 from comarca.operators.skew import salted_join
 from comarca.storage.scratch import materialize
 
@@ -44,17 +44,19 @@ def replace_personal_data(
     text = F.col(quote(text_column))
     key, edits = unused_name(docs, "text_key"), unused_name(docs, "edits")
     digest = F.unhex(F.sha2(text, 256))
-    found = F.inline(map_texts(_detect, pa.list_(_MENTION), "text"))
-    texts = docs.select(digest.alias("digest"), text.alias("text"))
-    mentions = materialize(texts.select("digest", found).distinct())
+    found = map_texts(_detect, pa.list_(_MENTION), "text")
+    texts = compute_once(docs.select(digest.alias("digest"), text.alias("text")), found=found)
+    texts = texts.where("found IS NOT NULL").groupBy("digest")
+    texts = materialize(texts.agg(F.first("found").alias("found"), F.count("*").alias("copies")))
 
+    mentions = texts.select("digest", F.inline("found"))
     replaced = salted_join(mentions, assign_surrogates(mentions, secret), _ENTITY)
     per_text = replaced.groupBy(F.col("digest").alias(key)).agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias(edits)
     )
-    # Both sides come straight from a shuffle, so Spark splits the copies of one text over tasks.
-    suspect = map_texts(_has_cue, pa.bool_(), text)
-    edited = docs.where(suspect).withColumn(key, digest).join(materialize(per_text), key, "left")
+    suspect, most = map_texts(_has_cue, pa.bool_(), text), texts.agg(F.max("copies")).first()[0]
+    suspects = docs.where(suspect).withColumn(key, digest)
+    edited = salted_join(suspects, materialize(per_text), [key], "left", largest=most or 0)
     edited = edited.withColumn(text_column, F.arrow_udf(_rewrite, "string")(text, edits))
     everything = edited.unionByName(docs.where(~suspect), allowMissingColumns=True)
     if count_column:
@@ -107,8 +109,9 @@ def _has_cue(texts: pa.Array) -> pa.Array:
 
 
 def _detect(texts: pa.Array) -> pa.Array:
+    """The mentions of each text, and null for one without any cue."""
     cued = _has_cue(texts).to_pylist()
-    found = [find_mentions(text.as_py()) if hit else [] for text, hit in zip(texts, cued)]
+    found = [find_mentions(text.as_py()) if hit else None for text, hit in zip(texts, cued)]
     return pa.array(found, pa.list_(_MENTION))
 
 
