@@ -28,21 +28,21 @@ def capped_shares(parties: DataFrame, total: float) -> DataFrame:
     return summed.select(*parties.columns, share.cast("double").alias("share"))
 
 
-def seats_per_round(parties: DataFrame, seats: int, round_seats: int) -> DataFrame:
-    """Hand out `seats` by the highest quotients `votes` / 1, 3, 5, ..., `round_seats` at a time.
+def seats_per_tranche(parties: DataFrame, seats: int, tranche_seats: int) -> DataFrame:
+    """Hand out `seats` by the highest quotients `votes` / 1, 3, 5, ..., `tranche_seats` at a time.
 
     No party gets more than its `max_seats`, and equal quotients go to the smaller party number.
-    Votes must be positive and respect `max_seats` themselves, up to rounding. Returns `round`,
-    `party`, its `seats` in that round, if any, and its `earlier_seats`.
+    Votes must be positive and respect `max_seats` themselves, up to rounding. Returns `tranche`,
+    `party`, its `seats` in that tranche, if any, and its `earlier_seats`.
 
     The quotients are not all listed. After h seats among n parties, every quotient that rounds to
     a seat in a house of h - n has won, and none has that fails to in a house of h + n. Only the few
-    in between are ranked, for all rounds at once.
+    in between are ranked, for all tranches at once.
     """
     count, all_votes = parties.agg(F.count("*"), F.sum("votes")).first()
-    rounds = -(-seats // round_seats)
-    houses = repeat(parties.withColumn("rounds", F.lit(rounds)), "rounds", "round")
-    house = F.least((F.col("round") + 1) * round_seats, F.lit(seats))
+    tranches = -(-seats // tranche_seats)
+    houses = repeat(parties.withColumn("tranches", F.lit(tranches)), "tranches", "tranche")
+    house = F.least((F.col("tranche") + 1) * tranche_seats, F.lit(seats))
 
     def rounded(size: Column) -> Column:
         share = F.floor(F.col("votes") / all_votes * F.greatest(size, F.lit(0)) + 0.5)
@@ -54,13 +54,13 @@ def seats_per_round(parties: DataFrame, seats: int, round_seats: int) -> DataFra
     bids = bids.withColumn("seat", F.explode(F.sequence("sure_seats", rounded(house + count))))
     quotient = F.when(sure, float("inf")).otherwise(F.col("votes") / (2 * F.col("seat") - 1))
     claim = F.when(sure, F.col("sure_seats")).otherwise(1)
-    bids = bids.select("round", "party", (-quotient).alias("turn"), claim.alias("claim"))
+    bids = bids.select("tranche", "party", (-quotient).alias("turn"), claim.alias("claim"))
 
-    in_turn = cut_into_blocks(materialize(bids), ["round"], ["turn", "party"])
+    in_turn = cut_into_blocks(materialize(bids), ["tranche"], ["turn", "party"])
     won = running_sums(*in_turn, claim=F.col("claim")).where(F.col("claim_before") < house)
-    # What a party holds after a round counts for that round, and against the next one.
-    both_rounds = won.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
-    tallies = both_rounds.groupBy(F.expr("round + later").alias("round"), "party").agg(
+    # What a party holds after a tranche counts for that tranche, and against the next one.
+    twice = won.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+    tallies = twice.groupBy(F.expr("tranche + later").alias("tranche"), "party").agg(
         F.sum(F.expr("claim * (1 - 2 * later)")).alias("seats"),
         F.sum(F.expr("claim * later")).alias("earlier_seats"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comarca import settings
 from comarca.functions.arguments import as_column
-from comarca.llm.apportionment import capped_shares, seats_per_round
+from comarca.llm.apportionment import capped_shares, seats_per_tranche
 from comarca.llm.rows import document_key, number_copies, take_documents
 from comarca.operators.columns import quote
 from comarca.operators.ordered import with_place
@@ -94,7 +94,7 @@ class Mix:
     def quotas(self) -> DataFrame:
         """The number of `blocks` that each `source` has in each `shard`, where it has any."""
         named = self._seats.join(broadcast_if_few(self._sources), "party")
-        return named.select(F.col("round").alias("shard"), "source", F.col("seats").alias("blocks"))
+        return named.selectExpr("tranche AS shard", "source", "seats AS blocks")
 
     def documents(self) -> DataFrame:
         """Each row's id, `source`, `size`, `source_size`, `target` and its tokens `taken`."""
@@ -118,14 +118,14 @@ class Mix:
                 "high": F.expr("earlier_seats + seats") * self.block_tokens,
             }
         )
-        quota = F.struct("round", "low", "high").alias("quota")
+        quota = F.struct("tranche", "low", "high").alias("quota")
         quotas = quotas.select("party", cells.alias("cell"), quota)
         stretches = stretches.where("low < high").withColumn("cell", cells)
         shared = stretches.join(quotas, ["party", "cell"]).withColumns(
             {"low": F.greatest("low", "quota.low"), "high": F.least("high", "quota.high")}
         )
         return shared.where("low < high AND low DIV cell_tokens = cell").select(
-            F.col("quota.round").alias("shard"),
+            F.col("quota.tranche").alias("shard"),
             F.col("key.id").alias(self._id_column),
             "source",
             F.expr("low - origin").alias("start"),
@@ -157,7 +157,7 @@ class Mix:
         max_seats = F.ceil(F.col("cap") / self.block_tokens).alias("max_seats")
         parties = wanted.select("party", F.col("target").alias("votes"), max_seats)
         seats = math.floor(total / self.block_tokens + 0.5)
-        return seats_per_round(parties, seats, -(-self._recipe.shard_tokens // self.block_tokens))
+        return seats_per_tranche(parties, seats, -(-self._recipe.shard_tokens // self.block_tokens))
 
     def _select_blocks(self, targets: DataFrame) -> DataFrame:
         """Each source with the `first_token` and the length, `taken`, of its run of blocks."""
@@ -197,7 +197,7 @@ class Mix:
 
 
 def _taken_of_document() -> Column:
-    """How many of a document's tokens its source's run passes on its way round the ring."""
+    """How many of a document's tokens its source's run passes on its way around the ring."""
 
     def passed_until(position: str) -> Column:
         rest = f"least(greatest(({position}) % source_size - offset, 0), size)"

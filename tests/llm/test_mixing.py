@@ -7,7 +7,7 @@ import pytest
 
 from comarca import settings
 from comarca.llm import queries
-from comarca.llm.apportionment import capped_shares, seats_per_round
+from comarca.llm.apportionment import capped_shares, seats_per_tranche
 from comarca.llm.mixing import Mix, Recipe, cycling_weights, named_weights
 from comarca.llm.texts import word_count
 from tests.helpers import assert_rows, frame, rows_of, session_settings
@@ -64,20 +64,20 @@ def test_excess_is_shared_until_no_cap_is_exceeded(spark, any_group_size, total)
 
 
 @pytest.mark.parametrize(
-    ("votes", "seats", "round_seats"),
+    ("votes", "seats", "tranche_seats"),
     [([53, 24, 23], 7, 7), ([1, 1, 1, 3], 9, 1), ([900, *[7] * 12, 1, 40], 205, 32)],
 )
-def test_seats_go_to_the_highest_quotients(spark, any_group_size, votes, seats, round_seats):
+def test_seats_go_to_the_highest_quotients(spark, any_group_size, votes, seats, tranche_seats):
     caps = [-(-count * seats // sum(votes)) for count in votes]
     held, expected = [0] * len(votes), {}
     for seat in range(seats):
         running = [party for party, cap in enumerate(caps) if held[party] < cap]
         winner = max(running, key=lambda party: votes[party] / (2 * held[party] + 1))
-        expected.setdefault((seat // round_seats, winner), [0, held[winner]])[0] += 1
+        expected.setdefault((seat // tranche_seats, winner), [0, held[winner]])[0] += 1
         held[winner] += 1
     rows = zip(range(len(votes)), map(float, votes), caps)
     parties = frame(spark, "party long, votes double, max_seats long", rows)
-    quotas = seats_per_round(parties, seats, round_seats)
+    quotas = seats_per_tranche(parties, seats, tranche_seats)
     assert_rows(quotas, [(*key, *counts) for key, counts in expected.items()])
 
 
