@@ -27,6 +27,7 @@ from comarca.storage.scratch import materialize
 COMPRESSED = r"\.(gz|bz2)\z"
 
 _OPENERS = {"gz": gzip.open, "bz2": bz2.open}
+_BAD_BZIP2 = "Invalid data stream"
 _CHUNK_BYTES = 4 << 20
 _OUTCOME = pa.struct({"size": pa.int64(), "problem": pa.string(), "digest": pa.string()})
 
@@ -69,11 +70,12 @@ def stage_files(files: DataFrame, encoding: str, folder: str) -> DataFrame:
             return copy(path, name), None, None
         except UnicodeError:
             problem = "bad_encoding"
-        except (EOFError, zlib.error, OSError) as error:
-            # A failure of the storage is no fault of the file, and the task is to be tried again.
-            if type(error) not in (EOFError, zlib.error, gzip.BadGzipFile):
-                if str(error) != "Invalid data stream":
-                    raise
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            problem = "bad_compression"
+        except OSError as error:
+            # Any other failure is the storage's rather than the file's, and the task is retried.
+            if error.args != (_BAD_BZIP2,):
+                raise
             problem = "bad_compression"
         digest = hashlib.sha256()
         with open_raw(path) as raw:

@@ -50,9 +50,15 @@ class Table:
 
         Ask while no job is writing, because its unfinished folder is listed too.
         """
-        live = self.folders() if self.exists() else []
-        needed = {*live, *(folder.rpartition("/")[0] for folder in live)}
-        return [folder for folder in self._log.folders() if folder not in needed]
+        live = set(self.folders() if self.exists() else ())
+        partly_live = {folder.rpartition("/")[0] for folder in live}
+        found = []
+        for folder in self._log.folders():
+            if folder in partly_live:
+                found += [f"{folder}/{name}" for name in _part_names(self.spark, folder)]
+            else:
+                found.append(folder)
+        return [folder for folder in found if folder not in live]
 
     def _latest(self) -> Commit:
         if latest := self._log.latest():
@@ -132,8 +138,12 @@ class PartitionedTable(Table):
 def write_parts(rows: DataFrame, commit: Commit) -> dict[str, str]:
     """Write a folder for each value of the column `PART`; returns their paths within the table."""
     rows.write.parquet(commit.folder, partitionBy=PART)
-    names = filesystem.list_names(rows.sparkSession, commit.folder)
-    return {name.partition("=")[2]: f"{commit.name}/{name}" for name in names if "=" in name}
+    names = _part_names(rows.sparkSession, commit.folder)
+    return {name.partition("=")[2]: f"{commit.name}/{name}" for name in names}
+
+
+def _part_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in filesystem.list_names(spark, folder) if name.startswith(f"{PART}=")]
 
 
 def _schema(commit: Commit) -> StructType:
