@@ -1,6 +1,6 @@
 """From raw documents to training sequences, in five stages with a stored table after each."""
 
-from functools import partial
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from comarca.llm.queries import TOXIC_FROM, read_table, standard_recipe, surroga
 from comarca.llm.surrogates import replace_personal_data
 from comarca.llm.texts import word_count
 from comarca.llm.toxicity import ToxicityTrainer
-from comarca.storage.scratch import materialize_only
+from comarca.session import build_session
+from comarca.storage.scratch import releasing_steps, scratch_folder
+from comarca.storage.tables import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +53,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of the folder, each to all that the one before kept."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of the folder, each to all that the one before kept.
+
+    Every stage is written as a Parquet table under `output`, by default a new scratch folder.
+    Stages that are complete there are not run again.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_only(partial(stage, spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = Table(spark, f"{output}/{name}")
+        if not table.exists():
+            with releasing_steps():
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the tables of the stages")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)
