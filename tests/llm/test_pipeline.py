@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from comarca.llm import queries
 from comarca.storage.scratch import materialize
-from tests.helpers import frame, recorded_plans, rows_of
+from tests.helpers import assert_rows, frame, recorded_plans, rows_of, stop_at_commit
 from tests.llm.corpus import documents, odd_rows, prose, words
 
 
@@ -47,10 +47,13 @@ def test_an_empty_corpus(spark, tmp_path):
     assert stage_outputs(spark, tmp_path, [], []) == [[]] * 5
 
 
-def test_reruns_agree_and_no_step_pairs_all_rows(spark, data_dir):
+def test_a_resumed_run_agrees_and_no_step_pairs_all_rows(spark, data_dir, tmp_path):
+    with stop_at_commit(4):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    resumed = rows_of(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
+    assert resumed and len(list(tmp_path.glob("toxicity/v*"))) == 1
     with recorded_plans() as plans:
-        first = rows_of(corpus_pipeline.run(spark, data_dir))
-    assert first and sorted(first) == sorted(rows_of(corpus_pipeline.run(spark, data_dir)))
+        assert_rows(corpus_pipeline.run(spark, data_dir), resumed)
     assert not plans.naming("BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin")
 
 
