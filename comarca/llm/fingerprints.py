@@ -5,20 +5,27 @@ of which only the low bits are kept (Li and König, 2010).
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import as_column
 from comarca.llm.arrays import owners_of, scramble
 from comarca.llm.texts import hash_shingles, map_texts
 
+_WORD_BITS = 32
+
 
 @dataclass(frozen=True)
 class Fingerprinter:
     """Fingerprints of `bins` values of `bits` bits, over shingles of `width` words.
 
+    The lowest bits of all bins are packed first, then the next ones, so that fingerprints are
+    compared 32 bins at a time with built-in functions.
+
     Both methods are column expressions that need no shuffle and see one row at a time, so
     repeated rows, other columns and empty tables make no difference.
     """
@@ -29,8 +36,8 @@ class Fingerprinter:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.bits <= 8 or self.bins < 1 or self.bins * self.bits % 8:
-            raise ValueError("bits must be from 1 to 8, and all bins must fill whole bytes")
+        if not 1 <= self.bits <= 8 or self.bins < 1 or self.bins % _WORD_BITS:
+            raise ValueError(f"bits must be from 1 to 8, and bins a multiple of {_WORD_BITS}")
 
     def fingerprint(self, text: Column | str) -> Column:
         """The packed fingerprint of the whole text, as binary.
@@ -46,16 +53,19 @@ class Fingerprinter:
         Different minima agree in their low bits by chance, which is corrected for. Two texts
         without words have similarity 1, and such a text and any other 0. Null gives null.
         """
+        chance = 2.0**-self.bits
+        first, second = as_column(left), as_column(right)
 
-        def estimate(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            first, second = self._unpack(lefts), self._unpack(rights)
-            chance = 2.0**-self.bits
-            corrected = ((first == second).all(axis=2).mean(axis=1) - chance) / (1 - chance)
-            comparable = first.any(axis=(1, 2)) == second.any(axis=(1, 2))
-            missing = np.logical_or(lefts.is_null(), rights.is_null())
-            return pa.array(corrected.clip(0, 1) * comparable, mask=missing)
+        def differing(pair: Column, word: Column) -> Column:
+            starts = ((plane * self.bins + word * _WORD_BITS) / 8 + 1 for plane in range(self.bits))
+            planes = (_word(pair[0], start).bitwiseXOR(_word(pair[1], start)) for start in starts)
+            return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), planes))
 
-        return F.arrow_udf(estimate, "double")(left, right)
+        per_word = F.array_repeat(F.array(first, second), self.bins // _WORD_BITS)
+        unequal = F.aggregate(F.transform(per_word, differing), F.lit(0), lambda a, b: a + b)
+        corrected = F.greatest(1 - unequal / (self.bins * (1 - chance)), F.lit(0.0))
+        blank = F.lit(bytes(self.bins * self.bits // 8))
+        return corrected * ((first == blank) == (second == blank)).cast("int")
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         minima, filled = self._bin_minima(texts)
@@ -63,8 +73,8 @@ class Fingerprinter:
         # With its bin hashed in, a borrowed minimum has chance agreements of its own.
         values = scramble(minima + np.arange(self.bins, dtype=np.uint64)).astype(np.uint8)
         values[~filled.any(axis=1)] = 0
-        low_bits = np.unpackbits(values[:, :, None], axis=2, count=self.bits, bitorder="little")
-        packed = np.packbits(low_bits.reshape(len(texts), self.bins * self.bits), axis=1)
+        planes = np.unpackbits(values[:, None, :], axis=1, count=self.bits, bitorder="little")
+        packed = np.packbits(planes.reshape(len(texts), self.bits * self.bins), axis=1)
         return pa.array(map(bytes, packed), pa.binary())
 
     def _bin_minima(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,8 +98,7 @@ class Fingerprinter:
             minima[rows[found], bins[found]] = minima[rows[found], donors[found]]
             rows, bins = rows[~found], bins[~found]
 
-    def _unpack(self, fingerprints: pa.Array) -> np.ndarray:
-        size = self.bins * self.bits // 8
-        whole = fingerprints.fill_null(bytes(size)).cast(pa.binary(size))
-        packed = np.frombuffer(b"".join(whole.to_pylist()), np.uint8)
-        return np.unpackbits(packed).reshape(len(fingerprints), self.bins, self.bits)
+
+def _word(fingerprint: Column, start: Column) -> Column:
+    part = F.substring(fingerprint, start.cast("int"), _WORD_BITS // 8)
+    return F.conv(F.hex(part), 16, 10).cast("long")
