@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca import settings
-from comarca.operators.columns import quote
+from comarca.operators.columns import quote, unique_names
 from comarca.storage.scratch import materialize
 
 MAX_BROADCAST_KEYS = 100_000
@@ -68,14 +68,15 @@ def salted_join(
     """
     if not has_large_group(rows, keys, largest):
         return rows.join(lookup, list(keys), how)
-    rows, lookup = add_salt(rows, lookup, keys, settings.max_group_rows(rows.sparkSession))
-    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+    name = unique_names([*rows.columns, *lookup.columns, "_salt"])[-1]
+    rows, lookup = add_salt(rows, lookup, keys, settings.max_group_rows(rows.sparkSession), name)
+    return rows.join(lookup, [*keys, name], how).drop(name)
 
 
 def add_salt(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], limit: int
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], limit: int, name: str = "_salt"
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a join a `_salt` that cuts each key into parts of about `limit` rows.
+    """Give both sides of a join a salt `name` that cuts each key into parts of about `limit` rows.
 
     Only the `lookup` rows of hot keys are copied. A row's salt is its hash, so a retried task
     sends every row to the same place.
@@ -85,7 +86,7 @@ def add_salt(
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+        return join_null_safe(side, hot, keys, "left").withColumn(name, salt).drop("_salts")
 
     one_salt = F.pmod(F.xxhash64(*map(quote, rows.columns)), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
