@@ -1,14 +1,15 @@
 """Chosen-path trees, which bring similar sets together (Christiani, Pagh and Sivertsen, 2018).
 
-A node of a tree picks one or two positions of the MinHash embedding, 1 / threshold on average,
-and sends each of its sets to the child for its token at each position. Two sets at the threshold
-so keep one common path on average, while less similar ones part quickly.
+A node of a tree picks one or two positions of the MinHash embedding, a little over 1 / threshold on
+average, and sends each of its sets to the child for its token at each position. Two sets at the
+threshold so keep a common path, while less similar ones part quickly.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.arrays import offsets_of, unite
-from comarca.llm.rows import with_group_values
 from comarca.llm.texts import min_hashes
+from comarca.operators.skew import broadcast_if_few, salted_join
 from comarca.storage.scratch import materialize
 
 TOKENS, TOKEN_BYTES, SKETCH_BYTES = 64, 4, 128
 
 # Trees are deep enough to break up a node of all sets if each two of them share this much.
 _BACKGROUND_SIMILARITY = 0.25
+# One common passage crowds a node but seldom its children, so nodes are counted every other level.
+_LEVELS_PER_SHUFFLE = 2
 _MAX_TREES = 1000
+_DENSITY_SAMPLE = 32
 _SKETCHES_AT_ONCE = 1 << 15
 
 
@@ -38,14 +42,17 @@ def embed(sets: list[np.ndarray], seed: int) -> tuple[list[bytes], list[bytes]]:
 
 @dataclass(frozen=True)
 class Forest:
-    """`trees` trees of at most `depth` levels, whose nodes are leaves up to `leaf_size` sets.
+    """`trees` trees of at most `depth` levels, whose nodes pick `branching` positions on average.
 
-    In a leaf, two sets are candidates if at least `agreement` bytes of their sketches are equal.
+    A node of up to `leaf_size` sets is a leaf, where two sets are candidates if at least
+    `agreement` bytes of their sketches are equal. A larger node whose sets agree that much on
+    average would hardly shrink by branching, so it stops, and all its sets are candidates. So do
+    the nodes that are still large at the last level.
     """
 
-    threshold: float
     trees: int
     depth: int
+    branching: float
     leaf_size: int
     agreement: int
     seed: int
@@ -53,17 +60,21 @@ class Forest:
     @classmethod
     def for_recall(
         cls, threshold: float, recall: float, sets: int, leaf_size: int, seed: int = 0
-    ) -> "Forest":
+    ) -> Self:
         """The smallest forest that finds a pair at the threshold with probability `recall`.
 
         That holds even if the pair lies in crowded nodes down to the last level. Half of the
         permitted misses are left to the sketches, and half to the trees.
         """
         misses = (1 - recall) / 2
-        depth = max(1, math.ceil(math.log(max(sets, 1) / leaf_size, 1 / _BACKGROUND_SIMILARITY)))
+        needed = math.log(max(sets, 1) / leaf_size, 1 / _BACKGROUND_SIMILARITY)
+        depth = _LEVELS_PER_SHUFFLE * max(1, math.ceil(needed / _LEVELS_PER_SHUFFLE))
         agreement = int(np.searchsorted(np.cumsum(_binomial(SKETCH_BYTES, threshold)), misses))
+        # All trees share one embedding, so a pair must last even if it has too few equal tokens.
+        unlucky = threshold - 2 * math.sqrt(threshold * (1 - threshold) / TOKENS)
+        branching = 1 / max(unlucky, threshold / 2)
 
-        one_more, branches = math.modf(1 / threshold)
+        one_more, branches = math.modf(branching)
         shared, together = np.linspace(0, 1, TOKENS + 1), 1.0
         for _ in range(depth):
             parted = 1 - shared * together
@@ -71,42 +82,60 @@ class Forest:
         chances = _binomial(TOKENS, threshold)
         for trees in range(1, _MAX_TREES + 1):
             if chances @ (1 - together) ** trees <= misses:
-                return cls(threshold, trees, depth, leaf_size, agreement, seed)
+                return cls(trees, depth, branching, leaf_size, agreement, seed)
         raise ValueError(f"recall {recall} is out of reach at a similarity of {threshold}")
 
     def candidate_links(self, sets: DataFrame) -> DataFrame:
         """Edges `a`, `b` that connect all candidates among sets with `vertex`, `tokens`, `sketch`.
 
         There are fewer edges than members in a node, however many of its pairs are candidates.
-        A node still crowded at the last level holds sets that are much alike, and all its members
-        count as candidates.
         """
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in range(self.trees)))
-        active, levels = sets.select("vertex", "tokens", "sketch", roots.alias("nodes")), []
-        for _ in range(self.depth):
-            level = materialize(self._descend(active))
-            levels.append(level.select("vertex", "sketch", F.inline("visits")))
-            crowded = F.filter("visits", lambda visit: visit["members"] > self.leaf_size)
-            active = level.withColumn("nodes", crowded["node"]).where(F.size("nodes") > 0)
-            if active.isEmpty():
+        branching, links = sets.withColumn("node", F.explode(roots)), []
+        for _ in range(self.depth // _LEVELS_PER_SHUFFLE):
+            sets, largest = self._descend(sets, branching)
+            visits = sets.select("vertex", "tokens", "sketch", F.inline("visits"))
+            links.append(self._leaf_links(visits.where(F.col("members") <= self.leaf_size)))
+            crowded = visits.where(F.col("members") > self.leaf_size)
+            if largest <= self.leaf_size:
                 break
-        small = reduce(DataFrame.union, levels).where(F.col("members") <= self.leaf_size)
-        leaves = small.groupBy("node").agg(F.collect_list(F.struct("vertex", "sketch")))
-        compare = partial(_compare_leaves, self.agreement)
-        compared = leaves.drop("node").mapInArrow(compare, "a long, b long")
-        dense = levels[-1].where(F.col("members") > self.leaf_size)
-        return compared.union(dense.select("first", "vertex"))
-
-    def _descend(self, active: DataFrame) -> DataFrame:
-        """The sets that share a child of their `nodes` with another set, with these `visits`."""
-        children = F.flatten(F.transform("nodes", lambda node: self._children(node)))
-        members = active.select("vertex", F.explode(children).alias("node"))
-        counted = with_group_values(
-            members, ["node"], "vertex", members=(F.sum, F.lit(1)), first=(F.min, "vertex")
+            dense = broadcast_if_few(materialize(self._dense_nodes(crowded)))
+            links.append(crowded.join(dense, "node", "left_semi").select("first", "vertex"))
+            branching = crowded.join(dense, "node", "left_anti")
+        else:
+            links.append(branching.select("first", "vertex"))
+        return reduce(DataFrame.union, links)
+
+    def _descend(self, sets: DataFrame, branching: DataFrame) -> tuple[DataFrame, int]:
+        """The sets that meet others further below their `branching` nodes, with these `visits`.
+
+        Also returns the size of the largest node there.
+        """
+        nodes = F.array("node")
+        for _ in range(_LEVELS_PER_SHUFFLE):
+            nodes = F.flatten(F.transform(nodes, lambda node: self._children(node)))
+        paths = branching.select("vertex", F.explode(nodes).alias("node"))
+        sizes = paths.groupBy("node").agg(
+            F.count("*").alias("members"), F.min("vertex").alias("first")
         )
-        visits = counted.where("members > 1").groupBy("vertex")
-        visits = visits.agg(F.collect_list(F.struct("node", "members", "first")).alias("visits"))
-        return active.select("vertex", "tokens", "sketch").join(visits, "vertex")
+        shared = materialize(sizes.where("members > 1"))
+        largest = shared.agg(F.max("members")).first()[0] or 0
+        visits = salted_join(paths, shared, ["node"], largest=largest).groupBy("vertex")
+        visits = visits.agg(F.collect_list(F.struct(*shared.columns)).alias("visits"))
+        level = sets.select("vertex", "tokens", "sketch").join(visits, "vertex")
+        return materialize(level), largest
+
+    def _leaf_links(self, visits: DataFrame) -> DataFrame:
+        leaves = visits.groupBy("node").agg(F.collect_list(F.struct("vertex", "sketch")))
+        compare = partial(_compare_leaves, self.agreement)
+        return leaves.drop("node").mapInArrow(compare, "a long, b long")
+
+    def _dense_nodes(self, crowded: DataFrame) -> DataFrame:
+        """Judged by a few members each. A wrong verdict costs time, but never a link."""
+        drawn = crowded.where(F.pmod(F.xxhash64("node", "vertex"), "members") < _DENSITY_SAMPLE)
+        samples = drawn.groupBy("node").agg(F.collect_list("sketch").alias("sketches"))
+        agreement = F.arrow_udf(_mean_agreements, "double")("sketches")
+        return samples.where(agreement >= self.agreement).select("node")
 
     def _children(self, node: Column) -> Column:
         def child(branch: Column) -> Column:
@@ -115,7 +144,7 @@ class Forest:
             return F.xxhash64(node, branch, token)
 
         uniform = F.pmod(F.xxhash64(node), F.lit(1 << 20)) / (1 << 20)
-        return F.transform(F.sequence(F.lit(1), F.floor(uniform + 1 / self.threshold)), child)
+        return F.transform(F.sequence(F.lit(1), F.floor(uniform + self.branching)), child)
 
 
 def _compare_leaves(agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +166,17 @@ def _compare_leaves(agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"a": vertices[roots[linked]], "b": vertices[linked]})
 
 
+def _mean_agreements(samples: pa.Array) -> pa.Array:
+    """For each list of sketches, in how many bytes two of them are equal on average."""
+
+    def mean(sample: list[bytes]) -> float:
+        sketches = np.frombuffer(b"".join(sample), np.uint8).reshape(-1, SKETCH_BYTES)
+        equal = np.count_nonzero(sketches[:, None] == sketches) - sketches.size
+        return equal / max(len(sample) * (len(sample) - 1), 1)
+
+    return pa.array(map(mean, samples.to_pylist()), pa.float64())
+
+
 def _binomial(trials: int, chance: float) -> np.ndarray:
     """The probabilities of 0 to `trials` successes."""
     hits = np.arange(trials + 1)

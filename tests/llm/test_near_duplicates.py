@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from comarca import settings
-from comarca.llm import queries
+from comarca.llm import exact_links, queries
 from comarca.llm.chosen_path import Forest
 from comarca.llm.near_duplicates import NearDuplicates
 from tests.helpers import assert_rows, rows_of, session_settings
@@ -65,6 +65,22 @@ def test_pairs_exactly_at_the_threshold_link_and_those_below_do_not(spark):
     assert groups.where("NOT kept").count() == 150
 
 
+def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    rng = random.Random(17)
+    base = prose(rng, 300)
+    rows = [(doc_id, damaged(rng, base, 1), "a") for doc_id in range(3000)]
+    link_tile, compared = exact_links._link_tile, spark.sparkContext.accumulator(0)
+
+    def counting(tile, threshold):
+        compared.add(len(tile) ** 2)
+        return link_tile(tile, threshold)
+
+    monkeypatch.setattr(exact_links, "_link_tile", counting)
+    groups = NearDuplicates(block_sets=100).groups(documents(spark, rows))
+    assert_rows(groups.groupBy("component_id").count(), [(0, 3000)])
+    assert 0 < compared.value < 150 * len(rows)
+
+
 def test_more_recall_and_more_sets_take_more_trees():
     modest, sure, vast = (
         Forest.for_recall(0.8, recall, sets, leaf_size=128)
