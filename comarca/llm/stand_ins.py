@@ -29,7 +29,9 @@ def invent(secret: bytes, kind: str, value: str, gender: str, attempt: int) -> s
 
     growth = attempt // _ATTEMPTS_PER_SIZE
     if kind in ("given_name", "surname"):
-        return "-".join(_name(choose, part, gender, growth) for part in value.split("-"))
+        name = "-".join(_name(choose, part, gender, growth) for part in value.split("-"))
+        # The ending of a surname stays in the text, so the invented stem must not have one too.
+        return names.surname_stem(name) if kind == "surname" else name
     return _INVENTORS[kind](choose, value, growth)
 
 
@@ -47,7 +49,7 @@ def write_like(written: str, kind: str, stand_in: str) -> str:
         return "".join(new.upper() if upper else new for new, upper in zip(stand_in, capitals))
     if kind == "ipv4":
         octets = zip(written.split("."), stand_in.split("."))
-        return ".".join(new.zfill(len(old)) for old, new in octets)
+        return ".".join(new.zfill(len(old)) if old[0] == "0" else new for old, new in octets)
     if kind == "ipv6":
         return _write_ipv6(written, stand_in)
     fresh = iter(stand_in)
