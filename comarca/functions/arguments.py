@@ -1,5 +1,6 @@
 """Small conveniences for functions that take columns or their names."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -11,6 +12,12 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts, in one call to the JVM instead of several for each value."""
+    literals = ", ".join(f"X'{value.encode().hex()}'" for value in values)
+    return F.expr(f"cast(array({literals}) AS array<string>)")
+
+
 def not_null(*names: str) -> Column:
     """Whether all the columns have a value. Unlike `dropna`, this filter reaches a Parquet scan."""
     return reduce(lambda known, name: known & F.isnotnull(name), names, F.lit(True))

@@ -40,7 +40,7 @@ _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
 def null_if_missing(field: Column) -> Column:
     """Turn an empty field or a mark such as `NA` into null."""
-    return F.when(~field.isin(*MISSING_MARKS), field)
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_MARKS}"), field), field)
 
 
 def split_lines(text: Column, sep: str, multiline: bool) -> Column:

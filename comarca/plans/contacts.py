@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import text_array
 from comarca.operators.columns import (
     distinct_values,
     quote,
@@ -73,7 +74,7 @@ def widen_counts(
 ) -> DataFrame:
     """The `contact_profile` of `answer_counts`. `totals` are further counts to show per code."""
     answers = answers_counted(counts) if answers is None else list(answers)
-    wanted = F.lit(answers).cast("array<string>")
+    wanted = text_array(answers)
     placed = counts.withColumn("place", F.array_position(wanted, F.col("answer")))
     overall = {"total_dnis": "dnis", **{name: name for name in totals}}
     names = unique_names(["cp", *overall, *answers])[len(overall) + 1 :]
@@ -90,8 +91,8 @@ def profile_cells(profile: DataFrame) -> DataFrame:
     """A profile as one row per code and answer, with the name of the answer's column."""
     columns = tagged_columns(profile, PIVOT_VALUE)
     cells = F.arrays_zip(
-        F.lit(list(columns.values())).cast("array<string>").alias("answer"),
-        F.lit(list(columns)).cast("array<string>").alias("column_name"),
+        text_array(columns.values()).alias("answer"),
+        text_array(columns).alias("column_name"),
         F.array(*map(quote, columns)).cast("array<long>").alias("dnis"),
     )
     return profile.select("cp", "total_dnis", F.inline(cells)).select(

@@ -7,7 +7,7 @@ large file or a landed report is one row per line, so that it never has to fit i
 
 import math
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -68,27 +68,8 @@ class Documents:
     @classmethod
     def from_contents(cls, files: DataFrame, fmt: TextFormat) -> Self:
         """Texts given as one row each, with `file_id` and the binary `content`."""
-        content = F.col("content")
-        problem = F.when(F.length(content) == 0, "empty").when(
-            ~is_decodable(content, fmt.encoding), "bad_encoding"
-        )
-        text = decode(drop_byte_order_mark(content), fmt.encoding)
-        files = files.withColumns({"problem": problem, "digest": digest_of_content(content)})
-        files = compute_once(files, _lines=split_lines(text, fmt.sep, fmt.multiline))
-
-        first = fmt.leading_lines + 1
-        length = F.greatest(F.size("_lines") - (fmt.leading_lines + fmt.skip_footer), F.lit(0))
-        numbered = F.transform(
-            F.slice("_lines", first, length),
-            lambda line, i: F.struct((i + first).cast("long").alias("line_no"), line.alias("text")),
-        )
-        records = F.filter(numbered, lambda line: line["text"] != "")
-        if fmt.fixed_header:
-            header = F.slice("_lines", fmt.skip_rows + 1, fmt.header_rows)
-        else:
-            header = F.slice(records, 1, fmt.header_rows)["text"]
-        body = F.slice(records, fmt.header_records + 1, F.size("_lines"))
-        heads = files.withColumns({"header": header, "whole": F.lit(True), "body": body})
+        of_content, lines, of_lines = _cutting_columns(fmt)
+        heads = compute_once(files.withColumns(of_content), _lines=lines).withColumns(of_lines)
         return cls("file_id", fmt, heads.drop("content", "_lines"))
 
     @classmethod
@@ -134,3 +115,32 @@ class Documents:
             if with_heads:
                 parts.append(heads.selectExpr(*carried, "0L AS record_no"))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+@cache
+def _cutting_columns(fmt: TextFormat) -> tuple[dict[str, Column], Column, dict[str, Column]]:
+    """What follows from a file's `content`, its `_lines`, and what follows from those.
+
+    Building them takes hundreds of calls to the JVM, which every batch of files would repeat.
+    """
+    content = F.col("content")
+    problem = F.when(F.length(content) == 0, "empty").when(
+        ~is_decodable(content, fmt.encoding), "bad_encoding"
+    )
+    text = decode(drop_byte_order_mark(content), fmt.encoding)
+
+    first, cut = fmt.leading_lines + 1, fmt.leading_lines + fmt.skip_footer
+    numbered = f"""transform(
+        slice(_lines, {first}, greatest(size(_lines) - {cut}, 0)),
+        (line, i) -> struct(bigint(i + {first}) AS line_no, line AS text))"""
+    records = F.expr(f"filter({numbered}, record -> record.text <> '')")
+    if fmt.fixed_header:
+        header = F.slice("_lines", fmt.skip_rows + 1, fmt.header_rows)
+    else:
+        header = F.slice(records, 1, fmt.header_rows)["text"]
+    body = F.slice(records, fmt.header_records + 1, F.size("_lines"))
+    return (
+        {"problem": problem, "digest": digest_of_content(content)},
+        split_lines(text, fmt.sep, fmt.multiline),
+        {"header": header, "whole": F.lit(True), "body": body},
+    )

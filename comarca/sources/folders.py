@@ -112,5 +112,5 @@ def _identity(path: Column, modified: Column) -> dict[str, Column]:
 def _empty_files(scan: DataFrame, filled: DataFrame) -> DataFrame:
     """The files without bytes, which Spark lists but never scans."""
     as_in_metadata = F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path")
-    empty = filesystem.input_files(scan).select(as_in_metadata).subtract(filled.select("path"))
+    empty = filesystem.input_files(scan).select(as_in_metadata).join(filled, "path", "left_anti")
     return empty.withColumns(_identity(F.col("path"), F.lit(None).cast("timestamp")))

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca.functions.arguments import text_array
 from comarca.functions.delimited import is_overlong, null_if_missing, split_fields
 from comarca.functions.headers import number_repeats, repeat_number
 from comarca.operators.columns import compute_once
@@ -79,7 +80,7 @@ def parse_records(
     names = split_fields(F.get("header", 0), sep)
     wants_repeats = any(repeat_number(name) > 1 for name in columns)
     heads = compute_once(documents.heads, _names=number_repeats(names) if wants_repeats else names)
-    complete = F.size(F.array_except(F.lit(list(required)).cast("array<string>"), "_names")) == 0
+    complete = F.size(F.array_except(text_array(required), "_names")) == 0
     places = [F.array_position("_names", name).cast("int") - 1 for name in columns]
     heads = heads.withColumns(
         {

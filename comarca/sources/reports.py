@@ -5,13 +5,14 @@ travels with the report's lines, so only the distinct column names are ever coll
 """
 
 from copy import copy
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions import headers
+from comarca.functions.arguments import text_array
 from comarca.functions.delimited import is_overlong, null_if_missing, split_fields
 from comarca.functions.numbers import parse_count, parse_number, parse_year
 from comarca.functions.text import last_word, strip
@@ -82,7 +83,8 @@ class Reports:
     def table(self, label: Column, rows: DataFrame | None = None) -> DataFrame:
         """The given `rows`, or all, with `label` and a count for every measure of any report."""
         usable = self._parsed.where("is_head AND reason IS NULL")
-        names = distinct_values(usable.select(F.inline("measures")), "measure", "column_no")
+        found = usable.select(F.inline(F.arrays_zip("measures.measure", "measures.column_no")))
+        names = distinct_values(found, "measure", "column_no")
         counts = pick_by_name(names, F.col("measures.measure"), F.col("counts")).alias("_cells")
         rows = self.rows() if rows is None else rows
         return spread_cells(rows.select(self.key, "line_no", label, counts), names)
@@ -136,7 +138,7 @@ def pick_by_name(names: list[str], own_names: Column, own_values: Column) -> Col
 
     # Handing the report's arrays in as an argument evaluates them once, not once for every name.
     own = F.struct(own_names.alias("names"), own_values.alias("values"))
-    return F.zip_with(F.lit(names).cast("array<string>"), F.array_repeat(own, len(names)), pick)
+    return F.zip_with(text_array(names), F.array_repeat(own, len(names)), pick)
 
 
 def spread_cells(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -154,8 +156,18 @@ def _usable(with_clashes: bool) -> Column:
 
 
 def _with_layout(heads: DataFrame, sep: str) -> DataFrame:
+    for name, column in _layout_steps(sep).items():
+        heads = compute_once(heads, **{name: column})
+    reason = """CASE WHEN problem IS NOT NULL THEN problem
+        WHEN size(header) < 2 THEN 'no_header'
+        WHEN size(array_distinct(measures.measure)) < size(measures) THEN 'clashing_names' END"""
+    return heads.selectExpr("* EXCEPT (_header)", "size(columns) AS width", f"{reason} AS reason")
+
+
+@cache
+def _layout_steps(sep: str) -> dict[str, Column]:
+    """The steps from a `header` to its `measures`. All batches share them."""
     upper, lower = (F.transform(split_fields(F.get("header", i), sep), strip) for i in (0, 1))
-    heads = compute_once(heads, _header=F.arrays_zip(upper.alias("upper"), lower.alias("lower")))
     labels = F.arrays_zip(
         headers.fill_spanning_labels(F.col("_header.upper")).alias("upper"),
         F.transform("_header.lower", lambda cell: F.when(cell != "", cell)).alias("lower"),
@@ -168,13 +180,12 @@ def _with_layout(heads: DataFrame, sep: str) -> DataFrame:
             pair["lower"].alias("lower_label"),
         ),
     )
-    heads = compute_once(heads, columns=columns).drop("_header")
     counted = F.filter("columns", lambda c: (c["column_no"] > 0) & c["lower_label"].isNotNull())
-    heads = compute_once(heads, measures=F.transform(counted, _describe_measure))
-    reason = F.when(F.size("header") < 2, "no_header").when(
-        F.size(F.array_distinct("measures.measure")) < F.size("measures"), "clashing_names"
-    )
-    return heads.withColumns({"width": F.size("columns"), "reason": F.coalesce("problem", reason)})
+    return {
+        "_header": F.arrays_zip(upper.alias("upper"), lower.alias("lower")),
+        "columns": columns,
+        "measures": F.transform(counted, _describe_measure),
+    }
 
 
 def _describe_measure(column: Column) -> Column:
