@@ -20,6 +20,7 @@ from comarca.operators.columns import quote
 # The share of each trait's tokens that is expected inside the main text before any page is seen.
 _EXPECTED_INSIDE = {
     "word:plain": 0.9,
+    "word:apart": 0.05,
     "word:link": 0.001,
     "word:outside": 0.001,
     "word:furniture": 0.001,

@@ -1,68 +1,47 @@
-"""Cutting a page into tags and runs of text, each with the traits that its score depends on."""
+"""Cutting a page into tags and runs of text, each with the trait that its score depends on.
+
+    word:furniture  in a menu, an advert, a comment or the like
+    word:outside    beyond what the page marks as its content
+    word:apart      on a page without `article` or `main`: not in a box like its fullest one
+    word:link       in a link, except in an `article` or a heading
+    word:plain      any other word
+    tag:furniture   of furniture; `tag:inset` if that lies within marked content
+    tag:inline      within a line
+    tag:text        structuring running text
+    tag:<name>      any other tag
+"""
 
 import html
 import re
 from collections import Counter
-from enum import IntEnum
+from collections.abc import Iterator
 from typing import NamedTuple
 
-# Kinds of HTML elements.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = set("iframe noembed noframes noscript script style template textarea title".split())
-_INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
-)
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = set("aside button dialog footer form header menu nav select svg".split())
-_ENDED_BY_SIBLING = set("dd dt li option p td th tr".split())
-_TEXT_STRUCTURE = set(
-    "blockquote br caption dd dl dt figcaption figure hr li ol p pre table tbody td th thead tr "
-    "ul".split()
-)
-
-# Words in class, id and role attributes that name page furniture, main content, and mere layout.
-_FURNITURE_WORDS = set(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs byline "
-    "comment comments complementary consent contentinfo cookie cookies copyright disqus foot "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
-_CONTENT_WORDS = set("article body content entry main post story".split())
-_LAYOUT_WORDS = set("has layout no with".split())
+from comarca.llm.html_elements import INLINE, TEXT_STRUCTURE, Element, Mark, OpenElements
 
+# Elements whose content is not shown as text.
+_UNSHOWN = set("iframe noembed noframes noscript script style template textarea title".split())
+# Such a reference names no character, and Python refuses to convert its number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | [!?][^>]*+>?
            | (/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>? )""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
-
-
-class Mark(IntEnum):
-    """How plainly a page says that a part of it is the main content."""
-
-    NONE = 0
-    NAMED = 1
-    MAIN = 2
-    ARTICLE = 3
 
 
 class Token(NamedTuple):
-    """A tag or a run of text at `offset` in the page, which counts `units` times: once a word.
+    """A tag of `element` or a run of text in it, which counts `units` times: once for each word.
 
-    `text` is what it adds to the extract, and `mark` is that of the elements around it.
+    It starts at `offset` in the page, and `text` is what it adds to the extract.
     """
 
     trait: str
     units: int
     text: str
     offset: int
-    mark: Mark
+    element: Element
 
     @property
     def is_inline(self) -> bool:
@@ -70,64 +49,66 @@ class Token(NamedTuple):
         return self.trait.startswith("word:") or not self.text
 
 
-class _Element(NamedTuple):
-    name: str = ""
-    furniture: str = ""
-    mark: Mark = Mark.NONE
-    edge: bool = False
-    link: bool = False
-
-
 def tokenize(page: str) -> list[Token]:
     """The tokens of a page, in linear time and however broken its markup is.
 
-    Traits of words are `word:furniture` in menus, adverts and the like, `word:outside` beyond the
-    content that the page marks, `word:link` and `word:plain`. Traits of tags are `tag:furniture`,
-    `tag:inset` for furniture within marked content, `tag:inline`, `tag:text` for those that
-    structure running text, and else `tag:` and the name. Comments, scripts, styles and other
-    unshown parts give no tokens.
+    Comments, scripts, styles and other unshown parts give none.
     """
-    tokens, elements, position = [], _OpenElements(), 0
+    elements = OpenElements()
+    tokens = list(_scan(page, elements))
+    by_mark, by_box = Counter(), Counter()
+    for token in tokens:
+        if token.trait == "word:plain":
+            by_mark[token.element.mark] += token.units
+            by_box[token.element.mark, token.element.box] += token.units
+    content = _content_mark(by_mark)
+    fullest = next((box for (mark, box), _ in by_box.most_common() if mark >= content), 0)
+    together = elements.within_likes_of(fullest if content < Mark.MAIN else 0)
+
+    def placed(token: Token) -> Token:
+        if token.element.mark < content:
+            return token._replace(trait="word:outside")
+        near = together[token.element.box] or token.element.heading
+        return token if near else token._replace(trait="word:apart")
+
+    return [placed(t) if t.trait in ("word:plain", "word:link") else t for t in tokens]
+
+
+def marked_region(tokens: list[Token]) -> tuple[int, int] | None:
+    """The offsets between which the words of an `article` or `main` element begin, if any."""
+    offsets = [
+        token.offset
+        for token in tokens
+        if token.trait == "word:plain" and token.units and token.element.mark >= Mark.MAIN
+    ]
+    return (offsets[0], offsets[-1] + 1) if offsets else None
+
+
+def _scan(page: str, elements: OpenElements) -> Iterator[Token]:
+    position = 0
     while position < len(page):
         tag = _MARKUP.search(page, position)
         start, end = tag.span() if tag else (len(page), len(page))
         if start > position:
-            tokens.append(_words(html.unescape(page[position:start]), position, elements.current))
+            yield _words(_decode(page[position:start]), position, elements.current)
         position = end
         if not tag or not tag[2]:
             continue
         closing, name, attributes = tag[1], tag[2].lower(), tag[3]
         if name not in _UNSHOWN:
             element = elements.close(name) if closing else elements.open(name, attributes)
-            tokens.append(_tag(name, start, element))
+            yield _tag(name, start, element)
         elif not closing and not attributes.endswith("/"):
             last = re.compile(rf"</{name}\b", re.IGNORECASE).search(page, position)
             position = last.start() if last else len(page)
 
-    content = _content_mark(tokens)
-    return [
-        token._replace(trait="word:outside")
-        if token.mark < content and token.trait in ("word:plain", "word:link")
-        else token
-        for token in tokens
-    ]
 
-
-def marked_region(tokens: list[Token]) -> tuple[int, int] | None:
-    """The offsets between which the words of an `article` or `main` element begin, if any."""
-    offsets = [
-        token.offset
-        for token in tokens
-        if token.mark >= Mark.MAIN and token.units and token.trait in ("word:plain", "word:link")
-    ]
-    return (offsets[0], offsets[-1] + 1) if offsets else None
+def _decode(text: str) -> str:
+    return html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
-def _content_mark(tokens: list[Token]) -> Mark:
+def _content_mark(words: Counter[Mark]) -> Mark:
     """The plainest mark that is more than a teaser. A mere name must cover most of the page."""
-    words = Counter()
-    for token in tokens:
-        words[token.mark] += token.units * (token.trait == "word:plain")
     marked = words.total() - words[Mark.NONE]
     if 4 * words[Mark.ARTICLE] > marked:
         return Mark.ARTICLE
@@ -136,92 +117,21 @@ def _content_mark(tokens: list[Token]) -> Mark:
     return Mark.NAMED if marked > words[Mark.NONE] else Mark.NONE
 
 
-def _words(text: str, offset: int, parent: _Element) -> Token:
-    kind = "furniture" if parent.furniture else "link" if parent.link else "plain"
-    shown = "" if parent.furniture else text
-    return Token(f"word:{kind}", len(text.split()), shown, offset, parent.mark)
+def _words(text: str, offset: int, parent: Element) -> Token:
+    if parent.furniture:
+        return Token("word:furniture", len(text.split()), "", offset, parent)
+    in_menu = parent.link and not parent.heading and parent.mark < Mark.ARTICLE
+    kind = "link" if in_menu else "plain"
+    return Token(f"word:{kind}", len(text.split()), text, offset, parent)
 
 
-def _tag(name: str, offset: int, element: _Element) -> Token:
+def _tag(name: str, offset: int, element: Element) -> Token:
     if element.furniture:
         kind = "inset" if element.mark else "furniture"
-    elif name in _INLINE:
+    elif name in INLINE:
         kind = "inline"
-    elif name in _TEXT_STRUCTURE or name in _HEADINGS or (element.mark and not element.edge):
+    elif name in TEXT_STRUCTURE or (element.mark >= Mark.MAIN and not element.edge):
         kind = "text"
     else:
         kind = name
-    return Token(f"tag:{kind}", 1, "" if name in _INLINE else " ", offset, element.mark)
-
-
-class _OpenElements:
-    """The elements around the current position. Stray end tags are ignored."""
-
-    def __init__(self) -> None:
-        self._stack = [_Element()]
-        self._counts: Counter[str] = Counter()
-
-    @property
-    def current(self) -> _Element:
-        return self._stack[-1]
-
-    def open(self, name: str, attributes: str) -> _Element:
-        if name not in _INLINE and name not in _VOID and name not in ("button", "select", "svg"):
-            self._close_paragraph()
-        if name == "a" or (name in _ENDED_BY_SIBLING and self.current.name == name):
-            self.close(name)
-        element = _child(self.current, name, attributes)
-        if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            self._stack.append(element)
-            self._counts[name] += 1
-        return element
-
-    def close(self, name: str) -> _Element:
-        element = self.current._replace(edge=False)
-        while self._counts[name]:
-            element = self._stack.pop()
-            self._counts[element.name] -= 1
-            if element.name == name:
-                break
-        return element
-
-    def _close_paragraph(self) -> None:
-        if not (self._counts["svg"] or self._counts["select"] or self._counts["button"]):
-            self.close("p")
-
-
-def _child(parent: _Element, name: str, attributes: str) -> _Element:
-    """An element takes after its parent, unless its name or its attributes say what it is."""
-    mark, own = _own_meaning(name, attributes)
-    if own == "title block" and not parent.mark:
-        own = "part"
-    # A wrapper may hold the whole page, and the title block of an article holds its heading.
-    leaves = {"wrapper": mark, "title block": name in _HEADINGS, "": True}.get(parent.furniture)
-    furniture = parent.furniture if leaves is None else own or ("" if leaves else parent.furniture)
-    mark = parent.mark if furniture else max(mark, parent.mark)
-    link = (name == "a" and parent.name not in _HEADINGS) or (parent.link and name in _INLINE)
-    return _Element(name, furniture, mark, mark > parent.mark, link)
-
-
-def _own_meaning(name: str, attributes: str) -> tuple[Mark, str]:
-    """Whether an element marks content, and which kind of furniture it is, if any."""
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    words = set() if name in ("html", "body") else set(map(str.lower, _NAME_WORD.findall(names)))
-    hints = words & _FURNITURE_WORDS
-
-    if name == "article" or values.get("itemprop") == "articleBody":
-        mark = Mark.ARTICLE
-    elif "main" in (name, values.get("role")):
-        mark = Mark.MAIN
-    else:
-        named = words & _CONTENT_WORDS and not hints and name in ("div", "section", "td")
-        mark = Mark.NAMED if named else Mark.NONE
-
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return mark, "hidden"
-    if name == "header" or hints == {"header"}:
-        return mark, "title block"
-    if name == "form" or (hints and words & _LAYOUT_WORDS):
-        return mark, "" if mark else "wrapper"
-    return mark, "part" if hints or name in _FURNITURE else ""
+    return Token(f"tag:{kind}", 1, "" if name in INLINE else " ", offset, element)

@@ -34,6 +34,11 @@ LAYOUTS = {
         "<body><form><div>{menu}</div><div role=main><h1>{title}</h1>{first}<br><br>{second}"
         "<span hidden>{noise}</span></div><div>{noise}</div></form>"
     ),
+    "meaningless classes": (
+        "<body><div class=x1>{menu}</div><div class=x2><p>{noise}</p></div><div class=x3>"
+        "<h1>{title}</h1><p>{first}</p></div><div class=x3><p>{second}</p></div>"
+        "<div class=x4><div class=x5>{noise}</div><div class=x5>{noise}</div></div>"
+    ),
     "plain table": (
         "<BODY><TABLE><TR><TD>{menu}<TD><H1>{title}</H1><P>{first}<P>{second}<TD>{menu}</TABLE>"
         "<div><div><a href='/'>About</a> <a href='/'>Contact</a></div></div>"
@@ -79,6 +84,8 @@ def test_layouts_that_were_never_seen(extractor, layout):
         ("<p>before it<script>never closed", "before it"),
         ("<nav>only a menu</nav>", ""),
         ("bare text", "bare text"),
+        pytest.param("no &#" + "9" * 5000 + ";", "no \ufffd", id="endless reference"),
+        ("<p><a href=x>A link</a> opens this</p>", "A link opens this"),
     ],
 )
 def test_references_and_broken_markup(extractor, page, text):
