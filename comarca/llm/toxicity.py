@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.arrays import owners_of
 from comarca.llm.block_max import BlockMaxIndex, unit_weights
+from comarca.llm.calibration import fit_coefficients, probabilities, vote_features
 from comarca.llm.terms import TERM_COUNTS, count_terms, flatten_counts, select_terms
 from comarca.llm.texts import map_texts, min_hashes, or_empty, shingle_sets
 from comarca.operators.columns import quote
@@ -39,13 +42,13 @@ class Jury:
     neighbours: int
 
     @classmethod
-    def of(cls, examples: pa.Table, idf: np.ndarray, neighbours: int) -> "Jury":
+    def of(cls, examples: pa.Table, idf: np.ndarray, neighbours: int) -> Self:
         """Index a table of `id`, `label` and term `counts`."""
         index = BlockMaxIndex(*_vectors(examples["counts"].combine_chunks(), idf))
         return cls(idf, index, examples["id"].to_numpy(), examples["label"].to_numpy(), neighbours)
 
-    def vote(self, counts: pa.Array) -> tuple[np.ndarray, list[list[tuple]]]:
-        """For each text's term counts, the share of toxic votes and the voters, nearest first."""
+    def vote(self, counts: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, list[list[tuple]]]:
+        """From texts' term counts and lengths, their `vote_features` and voters, nearest first."""
         lengths, terms, weights = _vectors(counts, self.idf)
         votes, voters, ends = np.zeros(len(counts)), [[]] * len(counts), np.cumsum(lengths)
         for row in np.flatnonzero(lengths):
@@ -54,12 +57,14 @@ class Jury:
             says = cosines**2 / (1 - cosines + _LEAST_DISTANCE)
             votes[row] = says @ self.labels[found] / (says.sum() + _DOUBT)
             voters[row] = list(zip(self.ids[found], cosines, self.labels[found]))
-        return votes, voters
+        lengths, terms, occurrences = flatten_counts(counts)
+        matches = np.bincount(owners_of(lengths), occurrences * (self.idf[terms] > 0), len(counts))
+        return vote_features(votes, matches, sizes), voters
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A jury over a `vocabulary`, and the logistic `calibration` of its votes: offset and slope."""
+    """A jury over a `vocabulary`, and the coefficients of the `calibration` of its votes."""
 
     vocabulary: pa.Array
     jury: Jury
@@ -76,9 +81,9 @@ class ToxicityModel:
         return map_texts(self._assess, _ASSESSMENT, text)
 
     def _assess(self, texts: pa.Array) -> pa.Array:
-        votes, voters = self.jury.vote(count_terms(texts, self.vocabulary))
-        offset, slope = self.calibration
-        return pa.array(zip(_logistic(offset + slope * votes), voters), _ASSESSMENT)
+        sizes = pc.utf8_length(texts).to_numpy()
+        votes, voters = self.jury.vote(count_terms(texts, self.vocabulary), sizes)
+        return pa.array(zip(probabilities(votes, self.calibration), voters), _ASSESSMENT)
 
 
 @dataclass(frozen=True)
@@ -100,7 +105,7 @@ class ToxicityTrainer:
     max_postings: int = 2_000_000
     max_terms: int = 20_000
     min_lift: float = 4.0
-    cutoffs: tuple[float, ...] = (-4, 0, 6)
+    cutoffs: tuple[float, ...] = (-10, -4, 6)
     folds: int = 5
     seed: int = 0
     id_column: str = "doc_id"
@@ -125,7 +130,8 @@ class ToxicityTrainer:
         )
         counts = map_texts(partial(count_terms, vocabulary=vocabulary), TERM_COUNTS, "text")
         idf = _inverse_frequencies(texts, counts, len(vocabulary))
-        examples = self._collect(sample.withColumn("counts", counts).drop("text"))
+        described = sample.withColumns({"counts": counts, "size": F.length("text")})
+        examples = self._collect(described.drop("text"))
 
         choices = [idf * (strengths.T > cutoff) for cutoff in sorted(self.cutoffs, reverse=True)]
         errors, calibrations = zip(*(self._cross_validate(examples, idfs) for idfs in choices))
@@ -135,14 +141,15 @@ class ToxicityTrainer:
 
     def _cross_validate(self, examples: pa.Table, idfs: np.ndarray) -> tuple[np.ndarray, ...]:
         """The squared errors and the calibration when each fold is judged by the other folds."""
-        folds, labels = examples["fold"].to_numpy(), examples["label"].to_numpy()
-        votes = np.zeros(len(examples))
+        folds, votes, labels = examples["fold"].to_numpy(), [], []
         for fold in range(self.folds):
             others = Jury.of(examples.filter(folds != fold), idfs[fold], self.neighbours)
-            held_out = examples["counts"].filter(folds == fold).combine_chunks()
-            votes[folds == fold] = others.vote(held_out)[0]
-        offset, slope = calibration = _platt_scaling(votes, labels)
-        return np.square(_logistic(offset + slope * votes) - labels), calibration
+            own = examples.filter(folds == fold)
+            votes.append(others.vote(own["counts"].combine_chunks(), own["size"].to_numpy())[0])
+            labels.append(own["label"].to_numpy())
+        votes, labels = np.concatenate(votes), np.concatenate(labels)
+        calibration = fit_coefficients(votes, labels)
+        return np.square(probabilities(votes, calibration) - labels), calibration
 
     def _sample(self, texts: DataFrame, labels: DataFrame) -> DataFrame:
         """At most `max_examples` rows, one text to an id, with their `draw` and `fold`."""
@@ -195,24 +202,3 @@ def _first_among_best(errors: Sequence[np.ndarray]) -> int:
     """The first choice that trails the best by no more than a standard error or one example."""
     excesses = np.array(errors) - min(errors, key=np.sum)
     return int(np.argmax(excesses.sum(axis=1) <= np.linalg.norm(excesses, axis=1).clip(min=1)))
-
-
-def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Offset and slope of the logistic fit to Platt's softened labels, by Newton's method."""
-    toxic, clean = labels.sum(), (labels == 0).sum()
-    if not toxic:
-        return np.array([-np.inf, 0.0])
-    targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    design, line = np.column_stack([np.ones(len(votes)), votes]), np.zeros(2)
-    for _ in range(100):
-        fitted = _logistic(design @ line)
-        curvature = design.T * (fitted * (1 - fitted)) @ design
-        step = np.linalg.lstsq(curvature, design.T @ (targets - fitted))[0]
-        line += step
-        if np.abs(design @ step).max() < 1e-8:
-            return line
-    raise ArithmeticError("the calibration of the votes did not converge")
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
