@@ -36,7 +36,8 @@ _ADDRESS = re.compile(r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.)+[^\W\d_
 _AROUND_DIGITS, _REACH = re.compile(r"[0-9](?:[^0-9]{0,80}+[0-9])*+"), 40
 
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}[\p{L}\p{M}]++)*+"
-_WORD = regex.compile(rf"(?<![\p{{L}}\p{{N}}]){_CAPITALISED}")
+_SMALL_TITLES = "|".join(filter(str.islower, GENDER_OF_TITLE))
+_WORD = regex.compile(rf"(?<![\p{{L}}\p{{N}}])(?:{_CAPITALISED}|{_SMALL_TITLES})")
 _FOLLOWING = regex.compile(
     rf"(?: \p{{Lu}}\.)*+(?:(?: (?:de la|de|del|van der|van|von))? ({_CAPITALISED})){{1,3}}"
 )

@@ -66,6 +66,18 @@ def test_other_numbers_and_capitals_are_left_alone(text):
     assert find_mentions(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "values"),
+    [
+        ("Dr. O'Brien and Prof. Dr. J. van Houten", ["o'brien", "houten"]),
+        ("José de la Peña Ruiz-Gil called", ["josé", "peña", "ruiz-gil"]),
+        ("пришла госпожа Белкина", ["белк"]),
+    ],
+)
+def test_names_after_titles_initials_and_particles(text, values):
+    assert [mention.value for mention in find_mentions(text)] == values
+
+
 def test_one_entity_keeps_one_surrogate_however_it_is_written(spark):
     pairs = [
         ("+1 (202) 555-0143", "1 202-555-0143"),
