@@ -10,6 +10,7 @@ that stops halfway therefore leaves the earlier state intact, and nothing is eve
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -68,5 +69,12 @@ class CommitLog:
         filesystem.create_text(self._spark, self._entries, f"{version:09d}.json", entry)
 
     def _last_version(self) -> int:
-        names = filesystem.list_names(self._spark, self._entries)
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_unused(version: int) -> bool:
+            return not filesystem.exists(self._spark, f"{self._entries}/{version:09d}.json")
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1

@@ -14,7 +14,7 @@ from comarca.storage.commits import Commit
 from comarca.storage.scratch import materialize, releasing_steps
 from comarca.storage.tables import PART, Table, write_parts
 
-_FEWEST_BUCKETS = 8
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 65_536
 
 
 class _Bucket(NamedTuple):
@@ -30,7 +30,7 @@ class KeyedTable(Table):
 
     Rows lie in hash buckets of `bucket_by`, which are some or all of the keys. A change reads and
     rewrites only the buckets of its own keys, and reading is one plain scan. The buckets multiply
-    whenever they outgrow `spark.comarca.bucketBytes` on average.
+    whenever they outgrow `spark.comarca.bucketBytes` on average, up to 65,536 of them.
     """
 
     def __init__(
@@ -133,9 +133,9 @@ class KeyedTable(Table):
                 buckets[number] = _Bucket(commit.version, folder, size)
 
         needed = sum(bucket.size for bucket in buckets) // settings.bucket_bytes(self.spark)
-        if needed <= len(buckets):
+        if needed <= len(buckets) or len(buckets) == _MOST_BUCKETS:
             return self
-        count = 1 << needed.bit_length()
+        count = min(1 << needed.bit_length(), _MOST_BUCKETS)
         return self._write(self.read(), [_Bucket()] * count, range(count), facts)
 
     def _bucket_among(self, count: int) -> Column:
