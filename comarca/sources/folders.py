@@ -19,7 +19,7 @@ from comarca.sources.formats import TextFormat
 from comarca.sources.splits import split_documents
 from comarca.sources.staging import COMPRESSED, stage_files, staged_format
 from comarca.storage import filesystem
-from comarca.storage.scratch import scratch_folder
+from comarca.storage.scratch import step_folder
 
 # The most files that jobs name at once; a longer backlog is worked off in several batches.
 FILES_PER_BATCH = 10_000
@@ -70,7 +70,7 @@ def _read(spark: SparkSession, roots: list[str], fmt: TextFormat) -> Documents:
     files = listing.where(large).withColumns(dict.fromkeys(["problem", "digest"], F.lit(None)))
     lines = _lines(spark, roots, large)
     if any_staged:
-        folder = scratch_folder(spark, "staged")
+        folder = step_folder(spark)
         named = listing.where(staged).withColumn("name", delivery_name("file_id", "received_at"))
         files = files.unionByName(stage_files(named, fmt.encoding, folder).drop("name"))
         lines = lines.union(_lines(spark, [folder], F.lit(True)))

@@ -24,6 +24,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_roots[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """As `scratch_folder`, but within `releasing_steps` it lasts only as long as that."""
+    folder = scratch_folder(spark, "step")
+    _steps.get([]).append((spark, folder))
+    return folder
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `df` now and return it as a Parquet scan, for a result that is read repeatedly.
 
@@ -32,8 +39,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     opens only its own files.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "step")
-    _steps.get([]).append((spark, folder))
+    folder = step_folder(spark)
     df.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(folder)
 

@@ -8,6 +8,7 @@ from comarca.sources.documents import Documents
 from comarca.sources.folders import BINARY_FILE, FILES_PER_BATCH, list_files, read_files
 from comarca.sources.formats import CRIME_FORMAT, TextFormat
 from comarca.sources.reports import Reports
+from comarca.sources.staging import staged_format
 from comarca.storage.tables import Table
 from comarca.streaming.runner import for_each_batch
 
@@ -44,5 +45,5 @@ def keep_crime_totals(
     for_each_batch(arrivals.select("_metadata.file_path"), merge_batch, totals.path)
     empty = list_files(spark, folder).where("size = 0")
     if not (totals.exists() and empty.isEmpty()):
-        merge(Documents.from_contents(empty.withColumn("content", F.lit(b"")), CRIME_FORMAT))
+        merge(Documents.from_contents(empty.withColumn("content", F.lit(b"")), staged_format(fmt)))
     return totals
