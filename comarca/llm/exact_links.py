@@ -30,9 +30,8 @@ def confirmed_links(
     load = F.greatest(F.col("size") * 8, F.lit(block_bytes // block_sets))
     sets = candidates.select("vertex", "shingles")
     members = candidates.select("vertex", "neighbourhood", load.alias("load"))
-    members = materialize(
-        with_group_values(members, ["neighbourhood"], "vertex", total=(F.sum, "load"))
-    )
+    overall = {"total": (F.sum, "load"), "first": (F.min, "vertex")}
+    members = materialize(with_group_values(members, ["neighbourhood"], "vertex", **overall))
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold)
@@ -50,7 +49,8 @@ def confirmed_links(
 
 def _anchored_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     blocks = F.ceil(F.col("total") / block_bytes)
-    is_anchor = F.pmod(F.xxhash64("vertex"), blocks * _ANCHOR_SHARE) == 0
+    drawn = F.pmod(F.xxhash64("vertex"), blocks * _ANCHOR_SHARE) == 0
+    is_anchor = drawn | (F.col("vertex") == F.col("first"))
     own = F.array(F.pmod(F.xxhash64("vertex"), blocks))
     tiles = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(own)
     return members.select("vertex", "neighbourhood", tiles.alias("tiles"))
