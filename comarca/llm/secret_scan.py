@@ -47,7 +47,7 @@ _HARMLESS = re.compile(
     re.VERBOSE,
 )
 _DIGEST_LABEL = re.compile(r"(?i)\b(?:md5|sha-?\d+|h1|checksum|digest|etag|commit)\W{1,4}\Z")
-_LABEL_REACH = 16
+_LABEL_REACH, _PART_LENGTH = 16, 1000
 # One part of a name in code or of a path: a number, or words in one case or in camel case.
 _NAME_PART = re.compile(r"(?:[A-Z]*|[a-z]*+(?:\d{0,4}+[A-Z]{1,6}+[a-z]{2,}+)*+[A-Z]{0,5})\d*")
 _NAME_SEPARATOR = re.compile("[-_/+=]")
@@ -98,8 +98,9 @@ class SecretScanner:
         return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
     def efficiency(self, run: str) -> float:
-        """Characters per token."""
-        return len(run) / len(self._encoding.encode_ordinary(run))
+        """Characters per token. A long run is encoded in parts, as merging is quadratic."""
+        parts = (run[start : start + _PART_LENGTH] for start in range(0, len(run), _PART_LENGTH))
+        return len(run) / sum(len(self._encoding.encode_ordinary(part)) for part in parts)
 
     def _scan_batch(self, texts: pa.Array) -> pa.Array:
         # Every span needs one of these, which a linear-time matcher rules out for most texts.

@@ -62,6 +62,11 @@ def test_random_keys_without_any_label_are_exposed(scanner, alphabet, length):
     assert sum(found(scanner, f"use {key} here") == [("random", key)] for key in keys) > 270
 
 
+def test_a_very_long_random_run_is_one_span(scanner):
+    blob = "".join(random.Random(0).choices(string.ascii_letters, k=1_000_000))
+    assert scanner.scan(blob) == [("random", 0, len(blob))]
+
+
 def test_digests_and_identifiers_are_not_random(scanner):
     digest = hashlib.sha384(b"made up").digest()
     harmless = [
