@@ -15,7 +15,7 @@ from comarca.llm.rows import document_key, take_documents, with_group_values
 from comarca.llm.texts import map_texts, shingle_sets
 from comarca.operators.columns import quote
 from comarca.operators.components import connected_components
-from comarca.operators.skew import broadcast_if_few, salted_join
+from comarca.operators.skew import MAX_BROADCAST_KEYS, salted_join
 from comarca.storage.scratch import materialize, materialize_only
 
 _PROFILE = pa.struct(
@@ -106,7 +106,8 @@ class NearDuplicates:
         )
         near = connected_components(forest.candidate_links(sets)).toDF("vertex", "neighbourhood")
         wanted = materialize(near.join(sets.select("vertex", "size", "first.key"), "vertex"))
-        fetched = texts.join(broadcast_if_few(wanted.hint("shuffle_hash")), "key")
+        few = wanted.count() <= MAX_BROADCAST_KEYS
+        fetched = texts.join(wanted.hint("broadcast" if few else "shuffle_hash"), "key")
         shingles = map_texts(partial(_full_sets, self.width), pa.binary(), "text").alias("shingles")
         candidates = fetched.dropDuplicates(["vertex"]).select(*near.columns, "size", shingles)
         threshold = Fraction(self.threshold).limit_denominator(1_000_000)
