@@ -56,7 +56,9 @@ def replace_personal_data(
     )
     suspect, most = map_texts(_has_cue, pa.bool_(), text), texts.agg(F.max("copies")).first()[0]
     suspects = docs.where(suspect).withColumn(key, digest)
-    edited = salted_join(suspects, materialize(per_text), [key], "left", largest=most or 0)
+    # This join sorts no text, and parts the two Python steps so that a task runs only one.
+    lookup = materialize(per_text).hint("shuffle_hash")
+    edited = salted_join(suspects, lookup, [key], "left", largest=most or 0)
     edited = edited.withColumn(text_column, F.arrow_udf(_rewrite, "string")(text, edits))
     everything = edited.unionByName(docs.where(~suspect), allowMissingColumns=True)
     if count_column:
