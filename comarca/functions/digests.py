@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from comarca.functions.encodings import drop_byte_order_mark
 
+_LATIN_1 = "ISO-8859-1"
+
 
 def line_hashes(raw_line: Column) -> list[Column]:
     """The two hashes of a line's bytes."""
-    return _hashes(_as_characters(raw_line))
+    return [F.xxhash64(F.lit(seed), raw_line) for seed in range(2)]
 
 
 def digest_of_lines(size: Column, sums: Iterable[Column]) -> Column:
@@ -29,19 +31,13 @@ def placed_hash(position: Column, line_hash: Column) -> Column:
 
 def digest_of_content(content: Column) -> Column:
     """The digest of a file that is held whole."""
-    text = _as_characters(drop_byte_order_mark(content))
+    # Latin-1 has a character for every byte, so splitting it as text changes none.
+    text = F.decode(drop_byte_order_mark(content), _LATIN_1)
     lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
+    lines = F.transform(lines, lambda line: F.encode(line, _LATIN_1))
 
     def combined(lane: int) -> Column:
-        placed = F.transform(lines, lambda line, i: placed_hash(i + 1, _hashes(line)[lane]))
+        placed = F.transform(lines, lambda line, i: placed_hash(i + 1, line_hashes(line)[lane]))
         return F.aggregate(placed, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
     return digest_of_lines(F.length(content), map(combined, range(2)))
-
-
-def _as_characters(raw: Column) -> Column:
-    return F.decode(raw, "ISO-8859-1")
-
-
-def _hashes(line: Column) -> list[Column]:
-    return [F.xxhash64(F.lit(seed), line) for seed in range(2)]

@@ -71,10 +71,11 @@ def split_documents(files: DataFrame, scan: DataFrame, fmt: TextFormat) -> Docum
 
 def _describe_lines(scan: DataFrame, fmt: TextFormat) -> DataFrame:
     raw, text = F.col("raw"), F.col("line_text")
-    decoded = decode(raw, fmt.encoding)
+    has_return = raw.cast("string").endswith("\r")
+    without_ending = F.substring(raw, 1, F.length(raw) - has_return.cast("int"))
     lines = scan.withColumns(
         {
-            "line_text": F.regexp_replace(decoded, r"\r\z", ""),
+            "line_text": decode(without_ending, fmt.encoding),
             "_decodable": is_decodable(raw, fmt.encoding),
             **dict(zip(_HASHES, line_hashes(raw), strict=True)),
         }
@@ -82,7 +83,7 @@ def _describe_lines(scan: DataFrame, fmt: TextFormat) -> DataFrame:
     # `_opens` and `_stays`: whether a line ends in a quoted field if it starts outside one, and if
     # it starts inside. Only a quote that is not doubled can close a field.
     quoting = {
-        "_ending": F.when(raw.cast("string").endswith("\r"), "\r\n").otherwise("\n"),
+        "_ending": F.when(has_return, "\r\n").otherwise("\n"),
         "_opens": text.contains('"') & ends_in_quotes(text, fmt.sep),
         "_stays": ~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text), fmt.sep),
         "_closes": F.replace(text, F.lit('""')).contains('"'),
