@@ -5,7 +5,7 @@ travels with the report's lines, so only the distinct column names are ever coll
 """
 
 from copy import copy
-from functools import cache, cached_property
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -39,11 +39,12 @@ class Reports:
         self.key = documents.key
         self.heads = _with_layout(documents.heads, documents.fmt.sep)
         self._documents = documents
+        self._stored: DataFrame | None = None
 
     def materialized(self) -> Self:
         """Parse the reports now, once, for a job that needs more than one view of their counts."""
         stored = copy(self)
-        stored._parsed = materialize(self._parsed)
+        stored._stored = self._stored or materialize(self._parse(with_heads=True))
         return stored
 
     def readable_heads(self) -> DataFrame:
@@ -72,7 +73,7 @@ class Reports:
 
     def rows(self) -> DataFrame:
         """The lines that fit their header, with their `label`, `measures` and `counts`."""
-        return self._parsed.where("NOT overlong")
+        return (self._stored or self._parse(with_heads=False)).where("NOT overlong")
 
     def cells(self, rows: DataFrame | None = None) -> DataFrame:
         """One row per measure of the given `rows`, or of all, with its `count`."""
@@ -82,7 +83,8 @@ class Reports:
 
     def table(self, label: Column, rows: DataFrame | None = None) -> DataFrame:
         """The given `rows`, or all, with `label` and a count for every measure of any report."""
-        usable = self._parsed.where("is_head AND reason IS NULL")
+        heads = self._stored.where("is_head") if self._stored else self.heads
+        usable = heads.where("reason IS NULL")
         found = usable.select(F.inline(F.arrays_zip("measures.measure", "measures.column_no")))
         names = distinct_values(found, "measure", "column_no")
         counts = pick_by_name(names, F.col("measures.measure"), F.col("counts")).alias("_cells")
@@ -92,7 +94,8 @@ class Reports:
     def quarantine(self) -> DataFrame:
         """Unusable reports, overlong lines and cells that are neither missing nor a count."""
         source = [self.key, "path"] if "path" in self.heads.columns else [self.key]
-        faulty = self._parsed.where("reason IS NOT NULL OR overlong OR size(unreadable) > 0")
+        parsed = self._stored or self._parse(with_heads=True)
+        faulty = parsed.where("reason IS NOT NULL OR overlong OR size(unreadable) > 0")
         return faulty.select("*", F.inline_outer("unreadable")).selectExpr(
             *source,
             "line_no",
@@ -101,9 +104,8 @@ class Reports:
             "coalesce(cell, rejected_text) AS text",
         )
 
-    @cached_property
-    def _parsed(self) -> DataFrame:
-        """A row for each report's head and for each line, with all that the views above need."""
+    def _parse(self, with_heads: bool) -> DataFrame:
+        """A row for each line, and perhaps for each head, with all that the views above need."""
         fmt = self._documents.fmt
 
         def read(cell: Column) -> Column:
@@ -117,7 +119,8 @@ class Reports:
             return F.when(count.isNull() & cell.isNotNull(), finding)
 
         counts = F.transform("measures.column_no", lambda place: read(F.get("fields", place)))
-        lines = self.lines(with_heads=True).withColumn("counts", F.when(~F.col("overlong"), counts))
+        lines = self.lines(with_heads=with_heads)
+        lines = lines.withColumn("counts", F.when(~F.col("overlong"), counts))
         unreadable = F.array_compact(F.zip_with("measures", "counts", unread))
         kept = [self.key, "path", "received_at", "line_no", "reason", "overlong", "label"]
         return lines.select(
