@@ -1,5 +1,7 @@
 """Small NumPy routines that several operators use inside their tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -21,6 +23,13 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def portions(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive runs of these lengths in lots of about `size` elements; no run is cut."""
+    lot = offsets_of(lengths)[:-1] // size
+    cuts = [0, *(np.flatnonzero(np.diff(lot)) + 1).tolist(), len(lengths)]
+    return map(slice, cuts, cuts[1:])
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges `start .. start + length - 1`, one range after the other."""
     offsets = offsets_of(lengths)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.llm.arrays import offsets_of, unite
+from comarca.llm.arrays import offsets_of, portions, scramble, unite
 from comarca.llm.texts import min_hashes
 from comarca.operators.skew import broadcast_if_few, salted_join
 from comarca.storage.scratch import materialize
@@ -31,6 +31,7 @@ _LEVELS_PER_SHUFFLE = 2
 _MAX_TREES = 1000
 _DENSITY_SAMPLE = 32
 _SKETCHES_AT_ONCE = 1 << 15
+_MEMBERSHIP = ["node", "first", "vertex"]
 
 
 def embed(sets: list[np.ndarray], seed: int) -> tuple[list[bytes], list[bytes]]:
@@ -85,26 +86,28 @@ class Forest:
                 return cls(trees, depth, branching, leaf_size, agreement, seed)
         raise ValueError(f"recall {recall} is out of reach at a similarity of {threshold}")
 
-    def candidate_links(self, sets: DataFrame) -> DataFrame:
-        """Edges `a`, `b` that connect all candidates among sets with `vertex`, `tokens`, `sketch`.
+    def candidate_nodes(self, sets: DataFrame) -> DataFrame:
+        """Where sets with `vertex`, `tokens` and `sketch` are candidates for one another.
 
-        There are fewer edges than members in a node, however many of its pairs are candidates.
+        Returns each such `node` with its `first` member and each `vertex`, so no pair is listed.
+        A leaf is cut into the groups that its candidates connect. These are named by their
+        members, alike in all trees.
         """
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in range(self.trees)))
-        branching, links = sets.withColumn("node", F.explode(roots)), []
+        branching, found = sets.withColumn("node", F.explode(roots)), []
         for _ in range(self.depth // _LEVELS_PER_SHUFFLE):
             sets, largest = self._descend(sets, branching)
             visits = sets.select("vertex", "tokens", "sketch", F.inline("visits"))
-            links.append(self._leaf_links(visits.where(F.col("members") <= self.leaf_size)))
+            found.append(self._leaf_candidates(visits.where(F.col("members") <= self.leaf_size)))
             crowded = visits.where(F.col("members") > self.leaf_size)
             if largest <= self.leaf_size:
                 break
             dense = broadcast_if_few(materialize(self._dense_nodes(crowded)))
-            links.append(crowded.join(dense, "node", "left_semi").select("first", "vertex"))
+            found.append(crowded.join(dense, "node", "left_semi").select(_MEMBERSHIP))
             branching = crowded.join(dense, "node", "left_anti")
         else:
-            links.append(branching.select("first", "vertex"))
-        return reduce(DataFrame.union, links)
+            found.append(branching.select(_MEMBERSHIP))
+        return reduce(DataFrame.union, found)
 
     def _descend(self, sets: DataFrame, branching: DataFrame) -> tuple[DataFrame, int]:
         """The sets that meet others further below their `branching` nodes, with these `visits`.
@@ -125,10 +128,10 @@ class Forest:
         level = sets.select("vertex", "tokens", "sketch").join(visits, "vertex")
         return materialize(level), largest
 
-    def _leaf_links(self, visits: DataFrame) -> DataFrame:
+    def _leaf_candidates(self, visits: DataFrame) -> DataFrame:
         leaves = visits.groupBy("node").agg(F.collect_list(F.struct("vertex", "sketch")))
         compare = partial(_compare_leaves, self.agreement)
-        return leaves.drop("node").mapInArrow(compare, "a long, b long")
+        return leaves.drop("node").mapInArrow(compare, "node long, first long, vertex long")
 
     def _dense_nodes(self, crowded: DataFrame) -> DataFrame:
         """Judged by a few members each. A wrong verdict costs time, but never a link."""
@@ -148,22 +151,28 @@ class Forest:
 
 
 def _compare_leaves(agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare every two sketches of each leaf, for many leaves at once."""
     for batch in batches:
-        members, sizes = batch[0].flatten(), pc.list_value_length(batch[0]).to_numpy()
-        sketches = b"".join(members.field("sketch").to_numpy(zero_copy_only=False))
-        sketches = np.frombuffer(sketches, np.uint8).reshape(-1, SKETCH_BYTES)
-        vertices, numbers = np.unique(members.field("vertex").to_numpy(), return_inverse=True)
-        ends = np.repeat(offsets_of(sizes)[1:], sizes)
-        roots = np.arange(len(vertices))
-        for left in np.array_split(np.arange(len(ends)), len(ends) // _SKETCHES_AT_ONCE + 1):
-            for gap in range(1, sizes.max(initial=0)):
-                left = left[left + gap < ends[left]]
-                equal = np.count_nonzero(sketches[left] == sketches[left + gap], axis=1)
-                close = left[equal >= agreement]
-                roots = unite(roots, numbers[close], numbers[close + gap])
-        linked = roots != np.arange(len(vertices))
-        yield pa.record_batch({"a": vertices[roots[linked]], "b": vertices[linked]})
+        for part in portions(pc.list_value_length(batch[0]).to_numpy(), _SKETCHES_AT_ONCE):
+            yield _connected_candidates(batch[0][part], agreement)
+
+
+def _connected_candidates(leaves: pa.Array, agreement: int) -> pa.RecordBatch:
+    """Compare every two sketches of each leaf, for many leaves at once."""
+    vertices, sketches = (each.to_numpy(False) for each in leaves.flatten().flatten())
+    sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH_BYTES)
+    sizes = pc.list_value_length(leaves).to_numpy()
+    ends = np.repeat(offsets_of(sizes)[1:], sizes)
+    left = roots = np.arange(len(vertices))
+    for gap in range(1, sizes.max(initial=0)):
+        left = left[left + gap < ends[left]]
+        close = left[np.count_nonzero(sketches[left] == sketches[left + gap], axis=1) >= agreement]
+        roots = unite(roots, close, close + gap)
+
+    names, firsts = np.zeros(len(vertices), np.int64), vertices.copy()
+    np.bitwise_xor.at(names, roots, scramble(vertices).view(np.int64))
+    np.minimum.at(firsts, roots, vertices)
+    members = pa.record_batch([names[roots], firsts[roots], vertices], _MEMBERSHIP)
+    return members.filter(np.bincount(roots)[roots] > 1)
 
 
 def _mean_agreements(samples: pa.Array) -> pa.Array:

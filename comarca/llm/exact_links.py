@@ -17,15 +17,15 @@ _CELLS_AT_ONCE = 1 << 22
 
 
 def confirmed_links(
-    candidates: DataFrame, threshold: Fraction, block_sets: int, block_bytes: int
+    candidates: DataFrame, nodes: DataFrame, threshold: Fraction, block_sets: int, block_bytes: int
 ) -> DataFrame:
-    """Edges `a`, `b` with the same components as all links within each neighbourhood.
+    """Edges `a`, `b` that connect all linked sets which share a `node` in `nodes`.
 
-    `candidates` is a stored table of `vertex`, `neighbourhood`, `size` and `shingles`. A
-    neighbourhood is cut into blocks of about `block_sets` sets or `block_bytes`, and a few anchor
-    sets visit all its blocks. For a group of near copies this linear step links everything.
-    Whatever it leaves outside the largest component is then compared with all other members,
-    block against block, so no link is lost.
+    `candidates` is a stored table of `vertex`, `size`, `shingles` and the `neighbourhood` that
+    overlapping nodes form. A neighbourhood is cut into blocks of about `block_sets` sets or
+    `block_bytes`, and a few anchor sets visit all its blocks. For a group of near copies this
+    linear step links everything. Whatever it leaves apart is then compared block against block,
+    so no link is lost.
     """
     load = F.greatest(F.col("size") * 8, F.lit(block_bytes // block_sets))
     sets = candidates.select("vertex", "shingles")
@@ -38,13 +38,14 @@ def confirmed_links(
 
     def compare(plan: DataFrame) -> DataFrame:
         dealt = plan.join(sets, "vertex").withColumn("tile", F.explode("tiles")).drop("tiles")
-        return dealt.groupBy("neighbourhood", "tile").applyInArrow(link_tile, "a long, b long")
+        return dealt.groupBy("scope", "tile").applyInArrow(link_tile, "a long, b long")
 
     links = materialize(compare(_anchored_blocks(members, block_bytes)))
     spread_out = members.where(F.col("total") > block_bytes)
     if spread_out.isEmpty():
         return links
-    return links.union(compare(_remaining_tiles(spread_out, links, block_bytes)))
+    scoped = materialize(_in_scopes(spread_out, nodes, links))
+    return links.union(compare(_remaining_tiles(scoped, block_bytes)))
 
 
 def _anchored_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
@@ -53,22 +54,55 @@ def _anchored_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     is_anchor = drawn | (F.col("vertex") == F.col("first"))
     own = F.array(F.pmod(F.xxhash64("vertex"), blocks))
     tiles = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(own)
-    return members.select("vertex", "neighbourhood", tiles.alias("tiles"))
+    return members.select("vertex", F.col("neighbourhood").alias("scope"), tiles.alias("tiles"))
 
 
-def _remaining_tiles(members: DataFrame, links: DataFrame, block_bytes: int) -> DataFrame:
-    """Pair each block of sets outside the largest component with every block."""
+def _in_scopes(members: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each member with its `component` so far, in each `scope` that it could be compared within.
+
+    Those are its `whole` neighbourhood, and each of its nodes.
+    """
     own_links = links.join(members.select(F.col("vertex").alias("b")), "b", "left_semi")
     labels = connected_components(own_links).withColumnRenamed("node", "vertex")
-    labelled = members.join(labels, "vertex", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "vertex")))
-    parts = labelled.groupBy("neighbourhood", "component").agg(F.sum("load").alias("load"))
-    cores = parts.groupBy("neighbourhood").agg(F.max(F.struct("load", "component")).alias("core"))
-    # Both sides are stored tables, so Spark splits the join where a neighbourhood is large.
-    unsettled = labelled.join(materialize(cores), "neighbourhood").where("core.load < total")
-
-    outer = F.ceil((F.col("total") - F.col("core.load")) / block_bytes)
-    inner = F.ceil(F.col("core.load") / block_bytes)
+    visits = nodes.join(members.select("vertex"), "vertex", "left_semi").groupBy("vertex")
+    visits = visits.agg(F.collect_set("node").alias("nodes"))
+    labelled = members.join(visits, "vertex").join(labels, "vertex", "left")
+    return labelled.withColumn("node", F.explode(F.array_append("nodes", None))).select(
+        "vertex",
+        "load",
+        "neighbourhood",
+        F.coalesce("component", "vertex").alias("component"),
+        F.xxhash64("neighbourhood", "node").alias("scope"),
+        F.isnull("node").alias("whole"),
+    )
+
+
+def _unsettled_scopes(scoped: DataFrame, block_bytes: int) -> DataFrame:
+    """The scopes to compare within, with their largest component `core` and their blocks.
+
+    A neighbourhood is taken as a whole or node by node, whichever sends fewer bytes: a crowd fills
+    the same nodes in every tree, while of a long chain only close members ever share one.
+    """
+    keys = ["neighbourhood", "scope", "whole"]
+    parts = scoped.groupBy(*keys, "component").agg(F.sum("load").alias("load"))
+    scopes = parts.groupBy(keys).agg(
+        F.sum("load").alias("total"), F.max(F.struct("load", "component")).alias("core")
+    )
+    scopes = materialize(scopes.where("core.load < total"))
+    core, rest = F.col("core.load"), F.col("total") - F.col("core.load")
+    outer, inner = F.ceil(rest / block_bytes), F.ceil(core / block_bytes)
+    sent = rest.cast("decimal(38)") * (outer + inner - 1) + core.cast("decimal(38)") * outer
+    excess = (F.sum, F.when(F.col("whole"), sent).otherwise(-sent))
+    weighed = with_group_values(scopes, ["neighbourhood"], "scope", excess=excess)
+    cheaper = weighed.where("whole = (excess <= 0)")
+    return cheaper.select("scope", "core", outer.alias("outer"), inner.alias("inner"))
+
+
+def _remaining_tiles(scoped: DataFrame, block_bytes: int) -> DataFrame:
+    """Pair each block of sets outside the core of a scope with every other block of it."""
+    # Both sides are stored tables, so Spark splits the join where a scope is large.
+    unsettled = scoped.join(materialize(_unsettled_scopes(scoped, block_bytes)), "scope")
+    outer, inner = F.col("outer"), F.col("inner")
     in_core, draw = F.col("component") == F.col("core.component"), F.xxhash64("vertex")
     block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
@@ -77,7 +111,7 @@ def _remaining_tiles(members: DataFrame, links: DataFrame, block_bytes: int) ->
         return F.least(block, partner) * (outer + inner) + F.greatest(block, partner)
 
     tiles = F.transform(F.array_remove(partners, block), tile)
-    return unsettled.select("vertex", "neighbourhood", tiles.alias("tiles"))
+    return unsettled.select("vertex", "scope", tiles.alias("tiles"))
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:

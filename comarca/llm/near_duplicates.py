@@ -104,7 +104,9 @@ class NearDuplicates:
         forest = Forest.for_recall(
             self.threshold, self.recall, sets.count(), self.leaf_size, self.seed
         )
-        near = connected_components(forest.candidate_links(sets)).toDF("vertex", "neighbourhood")
+        nodes = materialize(forest.candidate_nodes(sets))
+        edges = nodes.selectExpr("first AS a", "vertex AS b")
+        near = connected_components(edges).toDF("vertex", "neighbourhood")
         wanted = materialize(near.join(sets.select("vertex", "size", "first.key"), "vertex"))
         few = wanted.count() <= MAX_BROADCAST_KEYS
         fetched = texts.join(wanted.hint("broadcast" if few else "shuffle_hash"), "key")
@@ -112,7 +114,7 @@ class NearDuplicates:
         candidates = fetched.dropDuplicates(["vertex"]).select(*near.columns, "size", shingles)
         threshold = Fraction(self.threshold).limit_denominator(1_000_000)
         return confirmed_links(
-            materialize(candidates), threshold, self.block_sets, self.block_bytes
+            materialize(candidates), nodes, threshold, self.block_sets, self.block_bytes
         )
 
 

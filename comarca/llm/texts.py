@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from comarca.functions.arguments import as_column
-from comarca.llm.arrays import offsets_of, owners_of, ranges, scramble
+from comarca.llm.arrays import offsets_of, owners_of, portions, ranges, scramble
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -45,9 +45,7 @@ def map_texts(
 
 def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts into parts of about `size` bytes, which bounds working memory."""
-    part = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // size
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    return portions(pc.binary_length(texts).to_numpy(), size)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -65,22 +65,39 @@ def test_pairs_exactly_at_the_threshold_link_and_those_below_do_not(spark):
     assert groups.where("NOT kept").count() == 150
 
 
-def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
-    rng = random.Random(17)
-    base = prose(rng, 300)
-    rows = [(doc_id, damaged(rng, base, 1), "a") for doc_id in range(3000)]
-    link_tile, compared = exact_links._link_tile, spark.sparkContext.accumulator(0)
+def metered(spark, monkeypatch, power):
+    """The sum over all tiles of their number of sets, raised to that power."""
+    link_tile, total = exact_links._link_tile, spark.sparkContext.accumulator(0)
 
     def counting(tile, threshold):
-        compared.add(len(tile) ** 2)
+        total.add(len(tile) ** power)
         return link_tile(tile, threshold)
 
     monkeypatch.setattr(exact_links, "_link_tile", counting)
+    return total
+
+
+def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    rng = random.Random(17)
+    base = prose(rng, 300)
+    rows = [(doc_id, damaged(rng, base, 1), "a") for doc_id in range(3000)]
+    compared = metered(spark, monkeypatch, power=2)
     groups = NearDuplicates(block_sets=100).groups(documents(spark, rows))
     assert_rows(groups.groupBy("component_id").count(), [(0, 3000)])
     assert 0 < compared.value < 150 * len(rows)
 
 
+def test_a_long_chain_of_revisions_takes_linear_work(spark, monkeypatch):
+    # Each text moves on by 5 words. Every hundredth moves by 12, which is just too far for a link.
+    starts = [5 * doc_id + 7 * (doc_id // 100) for doc_id in range(2000)]
+    texts = (" ".join(f"w{place}" for place in range(start, start + 104)) for start in starts)
+    rows = [(doc_id, text, "a") for doc_id, text in enumerate(texts)]
+    sent = metered(spark, monkeypatch, power=1)
+    groups = NearDuplicates(block_sets=8).groups(documents(spark, rows))
+    assert_rows(groups, [(n, 100, n - n % 100, n % 100 == 0) for n in range(len(rows))])
+    assert 0 < sent.value < 40 * len(rows)
+
+
 def test_more_recall_and_more_sets_take_more_trees():
     modest, sure, vast = (
         Forest.for_recall(0.8, recall, sets, leaf_size=128)
