@@ -62,7 +62,8 @@ def top_inner_products(
     queries into blocks of about `block_queries`; a task holds one of each, and nothing is
     broadcast. The band of the longest vectors gives each query a score to beat, and the query
     then visits only bands whose vectors are long enough to reach it. Partial sums cover the
-    singular directions that hold `head_energy` of a band.
+    singular directions that hold `head_energy` of a band. No bound tells equal vectors apart, so
+    of those only the few that could win their tie are searched.
 
     Ids and components are integers. Ties go to the smaller id, and fewer than `k` candidates are
     all returned. Rows with a null id, vector or component take no part. A shorter vector counts
@@ -76,7 +77,8 @@ def top_inner_products(
     asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()))
     blocks = asked.count() // block_queries + 1
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int"))
-    bands = _cut_into_bands(_usable(corpus, id_column, vector_column), corpus.count(), band_rows)
+    contenders = _without_surplus_copies(_usable(corpus, id_column, vector_column), k)
+    bands = _cut_into_bands(contenders, band_rows)
 
     def search_tile(few_queries: pa.Table, band: pa.Table) -> pa.Table:
         return _search_band(few_queries, band, k, skip_own_id, head_energy)
@@ -108,9 +110,22 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return rows.withColumn("norm", F.sqrt(squares)).dropna()
 
 
-def _cut_into_bands(vectors: DataFrame, rows: int, band_rows: int) -> DataFrame:
-    """Number ranges of descending length. Equal vectors may fill several of them."""
+def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Of each vector its k + 1 smallest ids, as one may be the query's, at most k times each.
+
+    Every task thins out its own copies before they are shuffled.
+    """
+    counted = vectors.groupBy("vector", "norm", "id").count()
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    first = counted.withColumn("place", place).where(F.col("place") <= k + 1)
+    repeats = F.array_repeat("id", F.least("count", F.lit(k)).cast("int"))
+    return first.select(F.explode(repeats).alias("id"), "vector", "norm")
+
+
+def _cut_into_bands(vectors: DataFrame, band_rows: int) -> DataFrame:
+    """Number ranges of descending length. Vectors of one length may fill several of them."""
     numbered = materialize(vectors.withColumn("row", F.monotonically_increasing_id()))
+    rows = numbered.count()
     for_all_cores = min(settings.shuffle_partitions(vectors.sparkSession), rows // _LARGEST_STEP)
     bands = max(rows // band_rows + 1, for_all_cores)
     ordered = numbered.repartitionByRange(bands, F.desc("norm"), "row")

@@ -55,6 +55,22 @@ def test_odd_vectors(spark, k, skip_own_id):
     assert_rows(found, brute_force(rows, rows, k, skip_own_id))
 
 
+def test_a_crowd_of_equal_vectors_is_not_multiplied_out(spark, monkeypatch):
+    rows = [(vec_id, [3, 4]) for vec_id in [0] * 300 + [1] * 2 + list(range(2, 300))]
+    rows += [(300, [4, 3]), (301, [4, 4])]
+    asked = [rows[0], rows[301], *rows[-3:]]
+    search_band, searched = inner_products._search_band, spark.sparkContext.accumulator(0)
+
+    def counting(few_queries, band, *options):
+        searched.add(len(band))
+        return search_band(few_queries, band, *options)
+
+    monkeypatch.setattr(inner_products, "_search_band", counting)
+    found = top_inner_products(*(documents(spark, some, VECTORS) for some in (asked, rows)), k=5)
+    assert_rows(found, brute_force(asked, rows, 5))
+    assert 0 < searched.value < 20
+
+
 def test_empty_tables(spark):
     none, one = documents(spark, [], VECTORS), documents(spark, [(1, [1])], VECTORS)
     for asked, corpus in [(none, one), (one, none), (one, one)]:
