@@ -41,6 +41,26 @@ _WORD = regex.compile(rf"(?<![\p{{L}}\p{{N}}])(?:{_CAPITALISED}|{_SMALL_TITLES})
 _FOLLOWING = regex.compile(
     rf"(?: \p{{Lu}}\.)*+(?:(?: (?:de la|de|del|van der|van|von))? ({_CAPITALISED})){{1,3}}"
 )
+
+# Words for kinds of streets, by how an address with them is laid out.
+_STREET_WORDS = {
+    "{number} {name} {word}": "Avenue Boulevard Drive Lane Road Street",
+    "{word} {particle}{name},? {number}": "Avenida Calle Paseo Plaza avenida calle paseo plaza",
+    "{number},? {word} {particle}{name}": "Rue avenue boulevard impasse quai rue",
+    "{compound}{word} {number}": "allee gasse platz strasse straße weg",
+}
+_STREET_PARTS = {
+    "number": r"(?P<number>[1-9][0-9]{0,4})[A-Za-z]?",
+    "name": rf"(?P<name>{_CAPITALISED}(?: {_CAPITALISED}){{0,2}})",
+    "compound": r"(?P<name>\p{Lu}\p{Ll}{2,30}?)",
+    "particle": "(?:(?:de las?|de los|del|des|de|du) )?",
+}
+_STREETS = {
+    regex.compile(
+        rf"(?<!\w){layout.format(word=r'\L<words>', **_STREET_PARTS)}(?!\w)", words=words.split()
+    ): words.split()
+    for layout, words in _STREET_WORDS.items()
+}
 _DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 
 
@@ -60,9 +80,10 @@ class Mention(NamedTuple):
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in order. Of two that overlap, the earlier and then the longer one counts.
 
-    Kinds are email, phone, ipv4, ipv6, card, iban, ssn, dni, given_name and surname.
+    Kinds are email, phone, ipv4, ipv6, card, iban, ssn, dni, street, house, given_name and surname.
     """
-    found = [*_addresses(text), *_numbers(text), *_names(text)]
+    streets, elsewhere = _streets(text)
+    found = [*_addresses(text), *_numbers(text), *streets, *_names(elsewhere)]
     mentions: list[Mention] = []
     for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
         if not mentions or mention.start >= mentions[-1].end:
@@ -111,6 +132,25 @@ def _value_of_number(kind: str, written: str) -> str | None:
     return value
 
 
+def _streets(text: str) -> tuple[list[Mention], str]:
+    """The name and the house of each street address, and the text with those addresses blanked.
+
+    A house is its street and its number. A street without a number identifies nobody.
+    """
+    mentions = []
+
+    def note(match: regex.Match) -> str:
+        street = match["name"].lower()
+        mentions.append(Mention(*match.span("name"), "street", street))
+        mentions.append(Mention(*match.span("number"), "house", f"{street} {match['number']}"))
+        return " " * len(match[0])
+
+    for pattern, words in _STREETS.items():
+        if any(word in text for word in words):
+            text = pattern.sub(note, text)
+    return mentions, text
+
+
 def _names(text: str) -> Iterator[Mention]:
     """Every use of a name that is a known given name, or follows one or a title in this text."""
     words = list(_WORD.finditer(text))

@@ -4,6 +4,7 @@ import hashlib
 import hmac
 import ipaddress
 import itertools
+import re
 import string
 import unicodedata
 from collections.abc import Callable, Sequence
@@ -42,8 +43,10 @@ def is_listed_name(kind: str, value: str) -> bool:
 
 def write_like(written: str, kind: str, stand_in: str) -> str:
     """The stand-in with the capitals, separators and padding of the mention that it replaces."""
-    if kind in ("given_name", "surname"):
+    if kind in ("given_name", "surname", "street"):
         return stand_in.title()
+    if kind == "house":
+        return stand_in.rpartition(" ")[2]
     if kind == "email":
         capitals = itertools.chain(map(str.isupper, written), itertools.repeat(False))
         return "".join(new.upper() if upper else new for new, upper in zip(stand_in, capitals))
@@ -159,6 +162,16 @@ def _dni(choose: Choose, number: str, growth: int) -> str:
     return digits + dni_letter(digits)
 
 
+def _street(choose: Choose, street: str, growth: int) -> str:
+    return re.sub("[^ -]+", lambda word: _name(choose, word[0], names.UNKNOWN, growth), street)
+
+
+def _house(choose: Choose, house: str, growth: int) -> str:
+    """Another number in the same street, so that only neighbours compete for one."""
+    street, _, number = house.rpartition(" ")
+    return f"{street} {choose('123456789')}{_digits(choose, len(number) - 1 + growth)}"
+
+
 _INVENTORS = {
     "email": _email,
     "phone": _phone,
@@ -168,4 +181,6 @@ _INVENTORS = {
     "iban": _iban,
     "ssn": _ssn,
     "dni": _dni,
+    "street": _street,
+    "house": _house,
 }

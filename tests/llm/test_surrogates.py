@@ -59,6 +59,7 @@ def test_a_stand_in_is_of_the_same_kind_and_layout(written, kind, secret):
     [
         "Version 1.2.3.4.5 of 2020-01-31 at 12:30:45 costs 1 000 000 or 3.14159265358979323.",
         "Order 00000000A, account GB00 WEST 1234 5698 7654 32, host 256.1.1.1, a@b, @handle",
+        "Wall Street rose 12 points, the Calle Mayor was full, and sie ging weg 3 mal.",
         "The Mark Will Rose In May. Annabelle drank Dr pepper with id a4111111111111111f.",
     ],
 )
@@ -78,6 +79,30 @@ def test_names_after_titles_initials_and_particles(text, values):
     assert [mention.value for mention in find_mentions(text)] == values
 
 
+@pytest.mark.parametrize(
+    ("text", "house"),
+    [
+        ("at 221B Old George Street.", "old george 221"),
+        ("en la calle de Antonio Brezal, 5", "antonio brezal 5"),
+        ("au 12, rue des Tilleuls-Bleus", "tilleuls-bleus 12"),
+        ("in der Möwenstraße 7a", "möwen 7"),
+    ],
+)
+def test_street_addresses_in_four_layouts(text, house):
+    found = {mention.kind: mention.value for mention in find_mentions(text)}
+    assert found == {"street": house.rpartition(" ")[0], "house": house}
+
+
+def test_neighbours_stay_in_one_street_and_in_different_houses(spark):
+    texts = [f"{number} Elm Hollow Road" for number in (1, 1, 2, 3, 4)] + ["Möwenweg 12"]
+    *english, german = replaced(spark, texts)
+    numbers, streets = zip(*(text.split(" ", 1) for text in english))
+    assert numbers[0] == numbers[1] and len(set(numbers) - set("1234")) == 4
+    (street,) = set(streets)
+    assert re.fullmatch("[A-Z][a-z]+ [A-Z][a-z]+ Road", street) and street not in texts[0]
+    assert re.fullmatch(r"[A-Z][a-z]+weg (?!12)\d\d", german)
+
+
 def test_one_entity_keeps_one_surrogate_however_it_is_written(spark):
     pairs = [
         ("+1 (202) 555-0143", "1 202-555-0143"),
