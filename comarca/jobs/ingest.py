@@ -2,7 +2,7 @@
 
 New files are loaded in batches, oldest first. A batch commits its records, its quarantine and its
 list of files together. After a stop none of the three is visible, so the next run takes up the
-same files again.
+same files again. Small batches are merged from time to time, so frequent runs do not slow reads.
 """
 
 import logging
@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comarca import settings
 from comarca.operators.ordered import with_place
 from comarca.plans import contacts, income
 from comarca.session import side_by_side
 from comarca.sources.folders import FILES_PER_BATCH, list_files, read_files
 from comarca.sources.formats import CONTACT_FORMAT, INCOME_FORMAT, TextFormat
 from comarca.sources.records import Records
+from comarca.storage import filesystem
 from comarca.storage.commits import CommitLog
 from comarca.storage.scratch import materialize, releasing_steps
 
 logger = logging.getLogger(__name__)
 
+BATCHES_PER_MERGE = 32
+
 
 class IngestedFiles:
     """What all completed batches have stored under one path."""
@@ -49,12 +53,21 @@ class IngestedFiles:
         """The good records."""
         return self._scan("records")
 
-    def add(self, files: DataFrame, records: DataFrame, quarantine: DataFrame) -> None:
-        """Store the results of one batch, all or nothing."""
+    def add(
+        self,
+        files: DataFrame,
+        records: DataFrame,
+        quarantine: DataFrame,
+        replacing: Sequence[str] = (),
+    ) -> None:
+        """Store the results of one batch, all or nothing, in place of the batches `replacing`."""
         parts = {"files": files, "records": records, "quarantine": quarantine}
         schemas = {part: df.schema.jsonValue() for part, df in parts.items()}
-        earlier = self._log.latest().facts["batches"] if self.exists() else []
-        with self._log.commit(schemas=schemas) as commit:
+        batches, small = (
+            [name for name in self._listed(kind) if name not in replacing]
+            for kind in ("batches", "small")
+        )
+        with self._log.commit(schemas=schemas, batches=batches, small=small) as commit:
             side_by_side(
                 self.spark,
                 lambda: records.write.parquet(
@@ -63,13 +76,39 @@ class IngestedFiles:
                 lambda: quarantine.write.parquet(f"{commit.folder}/quarantine"),
                 lambda: files.write.parquet(f"{commit.folder}/files"),
             )
-            commit.facts["batches"] = [*earlier, commit.name]
+            batches.append(commit.name)
+            if filesystem.size(self.spark, commit.folder) < settings.bucket_bytes(self.spark):
+                small.append(commit.name)
+
+    def compact(self, min_batches: int = 2) -> None:
+        """Merge the batches that are smaller than a bucket, if there are at least `min_batches`.
+
+        Larger batches are never rewritten, so the cost does not grow with the table.
+        """
+        small = self._listed("small")
+        if len(small) >= min_batches:
+            self.add(
+                self._scan("files", small).hint("rebalance"),
+                self._scan("records", small).hint("rebalance", *self._partition_by),
+                self._scan("quarantine", small).hint("rebalance"),
+                replacing=small,
+            )
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of merged and of stopped batches. Ask while no job is writing."""
+        live = {f"{self._path}/{batch}" for batch in self._listed("batches")}
+        return [folder for folder in self._log.folders() if folder not in live]
+
+    def _listed(self, kind: str) -> list[str]:
+        """The names of all current `batches`, or of the `small` ones."""
+        latest = self._log.latest()
+        return latest.facts.get(kind, []) if latest else []
 
-    def _scan(self, part: str) -> DataFrame:
-        """One scan over that part of all batches, each of which has its own partition folders."""
+    def _scan(self, part: str, batches: Sequence[str] = ()) -> DataFrame:
+        """One scan over a part of these batches or of all, each with its own partition folders."""
         facts = self._log.latest().facts
         reader = self.spark.read.schema(StructType.fromJson(facts["schemas"][part]))
-        folders = (f"{self._path}/{batch}/{part}" for batch in facts["batches"])
+        folders = (f"{self._path}/{batch}/{part}" for batch in batches or facts["batches"])
         return reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
 
 
@@ -124,6 +163,7 @@ def _ingest(
             repeats = F.broadcast(files.where("status = 'repeat'").select("file_id"))
             fresh = Records(parsed.rows.join(repeats, "file_id", "left_anti"))
             store.add(files, fresh.accepted(), fresh.quarantine())
+        store.compact(BATCHES_PER_MERGE)
     return store
 
 

@@ -55,6 +55,28 @@ def test_contact_ingest_resumes_after_a_stop(spark, tmp_path):
     assert_rows(store.quarantine().select("file_id", "reason"), [(2, "overlong"), (3, "empty")])
 
 
+def test_small_batches_are_merged_and_large_ones_left_alone(spark, tmp_path, monkeypatch):
+    header, path = "Municipios;Distritos;Secciones;Periodo;Total\n", str(tmp_path / "out")
+    monkeypatch.setattr(ingest, "BATCHES_PER_MERGE", 2)
+    folder = deliver(tmp_path / "in", 1, header + "28001 A;;;2019;1")
+    with session_settings(spark, {settings.BUCKET_BYTES: 1}):
+        large = ingest.ingest_income_files(spark, folder, path).records().inputFiles()
+    deliver(tmp_path / "in", 2, header + "28001 A;;;2020;2\n28001 A;;;;3\n1;2;3;4;5;overlong")
+    deliver(tmp_path / "in", 3, header + "28001 A;;;2020;4")
+    with stop_at_commit(3):
+        ingest.ingest_income_files(spark, folder, path, files_per_batch=1)
+    deliver(tmp_path / "in", 4, header + "28001 A;;;2020;4")
+    store = ingest.ingest_income_files(spark, folder, path)
+
+    figures = [(1, 2019, "1"), (2, 2020, "2"), (2, None, "3"), (3, 2020, "4")]
+    assert_rows(store.records().select("file_id", "periodo", "total"), figures)
+    assert_rows(store.files().groupBy("status").count(), [("ok", 3), ("repeat", 1)])
+    assert_rows(store.quarantine().select("file_id", "reason"), [(2, "overlong")])
+    stored = set(store.records().inputFiles())
+    assert stored > set(large) and len(stored) == len(large) + 2
+    assert len(store.superseded_folders()) == 4
+
+
 def test_income_ingest_loads_each_content_once(spark, tmp_path):
     download = INCOME_HEADER + "28001 A;;;2019;1\n28001 A;;;2020 (avance);2\n"
     deliver(tmp_path / "in", 1, download, received=20)
