@@ -125,7 +125,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", SecretScanner().find("text").alias("found")).select(
+    scanner = SecretScanner(whole_assignments=True)
+    return docs.select("doc_id", scanner.find("text").alias("found")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_FORMS),
         F.sha2(listed(of_kind(*KNOWN_FORMS)), 256).alias("base_sha256"),

@@ -59,33 +59,38 @@ class SecretScanner:
     `vocabulary` is a tiktoken rank file, by default the one in the folder `TOKENIZER_DIR`; it is
     read once and sent along with the tasks. A run of at least `min_length` characters is random
     if it has fewer than `min_efficiency` characters per token and is no digest or identifier.
+    The span of an assignment is its value, or with `whole_assignments` begins at its name.
     """
 
     def __init__(
-        self, vocabulary: str | None = None, min_length: int = 16, min_efficiency: float = 1.9
+        self,
+        vocabulary: str | None = None,
+        min_length: int = 16,
+        min_efficiency: float = 1.9,
+        whole_assignments: bool = False,
     ) -> None:
         if vocabulary is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("name a vocabulary file, or set TOKENIZER_DIR to its folder")
         path = vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
         self._ranks = Path(path).read_bytes()
         self._min_efficiency = min_efficiency
+        self._span_group = 0 if whole_assignments else 1
         self._run = re.compile(f"[A-Za-z0-9+/_-]{{{min_length},}}=?=?")
 
     def find(self, text: Column | str) -> Column:
         """The secrets of the whole text, as an array of `kind`, `start` and exclusive `end`.
 
-        Positions count code points from 0; of an assignment, the span is the value. Spans are
-        ordered by start, then as in `KINDS`. Known forms may overlap each other, and a random run
-        is added unless one of them covers it. Null and empty texts give an empty array. The
-        expression sees one row at a time, so repeated rows, other columns and empty tables make no
-        difference.
+        Positions count code points from 0. Spans are ordered by start, then as in `KINDS`. Known
+        forms may overlap each other, and a random run is added unless one of them covers it. Null
+        and empty texts give an empty array. The expression sees one row at a time, so repeated
+        rows, other columns and empty tables make no difference.
         """
         return map_texts(self._scan_batch, _SPANS, text)
 
     def scan(self, text: str) -> list[tuple[str, int, int]]:
         """What `find` gives for one text."""
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span(self._span_group))
             for kind, (pattern, shortest) in _FORMS.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= shortest

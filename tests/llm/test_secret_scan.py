@@ -94,10 +94,18 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, scanner):
     assert docs.limit(0).select(scanner.find("text")).collect() == []
 
 
+def test_listed_assignments_begin_at_their_name(spark, tmp_path):
+    text = f'😀 Token = "{"0f" * 16}" passwd=short apikey:AKIAMADEUPFORTEST'
+    documents(spark, [(1, text, "a")]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43,assign:58:82,access:65:82"
+    expected = (1, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), [expected])
+
+
 def test_the_corpus_against_plain_patterns(spark, data_dir):
     def expected(doc_id, text):
         spans = sorted(
-            (match.start(group), kind, match.end(group))
+            (match.start(), kind, match.end())
             for kind, (pattern, group, least) in enumerate(FORMS)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
