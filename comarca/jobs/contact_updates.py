@@ -33,7 +33,8 @@ def store_history(log: DataFrame, output: str) -> KeyedTable:
     """Start the stored answers and the stored profile from the contact log."""
     require_columns(log, contacts.REQUIRED, "the contact log")
     spark = log.sparkSession
-    answers = _answers_table(spark, output).replace(_distinct_answers(log, in_history=True))
+    answers = _answers_table(spark, output)
+    answers.replace(answers.one_per_key(_answers(log)).withColumn("in_history", F.lit(True)))
     counts = counts_table(spark, output).replace(_count(answers.read()), shows=answers.version())
     return profile_table(spark, output).replace(_widen(counts.read()), shows=counts.version())
 
@@ -41,7 +42,8 @@ def store_history(log: DataFrame, output: str) -> KeyedTable:
 def merge_delivery(records: DataFrame, output: str) -> KeyedTable:
     """Store the answers that are new, and recount the buckets of codes that they went to."""
     spark = records.sparkSession
-    answers = _answers_table(spark, output).insert_new(_distinct_answers(records, in_history=False))
+    delivered = _answers(records).distinct().withColumn("in_history", F.lit(False))
+    answers = _answers_table(spark, output).insert_new(delivered)
     counts, profile = counts_table(spark, output), profile_table(spark, output)
     if behind := answers.changed_buckets(since=counts.fact("shows")):
         counts.upsert(_count(answers.read_buckets(behind)), shows=answers.version())
@@ -60,14 +62,15 @@ def _answers_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/contact_answers", contacts.ANSWER_KEY, bucket_by=["cp"])
 
 
-def _distinct_answers(rows: DataFrame, in_history: bool) -> DataFrame:
-    answers = rows.where("cp IS NOT NULL").select(*contacts.ANSWER_KEY).distinct()
-    return answers.withColumn("in_history", F.lit(in_history))
+def _answers(rows: DataFrame) -> DataFrame:
+    return rows.where("cp IS NOT NULL").select(*contacts.ANSWER_KEY)
 
 
 def _count(answers: DataFrame) -> DataFrame:
-    persons = contacts.with_totals(answers).groupBy("cp", "answer", "dni")
-    persons = persons.agg(F.max("in_history").alias("in_history"))
+    # Stored answers are distinct, so only the totals have to bring a person's rows together.
+    in_total = answers.groupBy("cp", "dni").agg(F.max("in_history").alias("in_history"))
+    by_answer = answers.where("funnel_q IS NOT NULL").withColumnRenamed("funnel_q", "answer")
+    persons = by_answer.unionByName(in_total, allowMissingColumns=True)
     newcomer = F.when(~F.col("in_history"), F.col("dni"))
     return persons.groupBy("cp", "answer").agg(
         F.count("dni").alias("dnis"), F.count(newcomer).alias("new_dnis")

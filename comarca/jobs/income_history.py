@@ -29,7 +29,8 @@ def history_table(spark: SparkSession, output: str) -> KeyedTable:
 def start_history(raw: DataFrame, output: str) -> KeyedTable:
     """Start the history with one version for each figure of the landed rows."""
     spark = raw.sparkSession
-    first = _publications_table(spark, output).replace(starting_figures(raw).select(_PUBLICATION))
+    first = _publications_table(spark, output)
+    first.replace(starting_figures(raw, first))
     return history_table(spark, output).replace(_versions(first.read()), shows=first.version())
 
 

@@ -61,12 +61,20 @@ class CommitLog:
     @contextmanager
     def commit(self, **facts: Any) -> Iterator[Commit]:
         """Give a new commit to write and add facts to, and publish it unless the block fails."""
+        draft = self.draft(**facts)
+        yield draft
+        self.publish(draft)
+
+    def draft(self, **facts: Any) -> Commit:
+        """The next commit, which counts only if it is published."""
         version = self._last_version() + 1
         folder = self.new_folder(version)
-        draft = Commit(version, folder.rpartition("/")[2], folder, facts)
-        yield draft
+        return Commit(version, folder.rpartition("/")[2], folder, facts)
+
+    def publish(self, draft: Commit) -> None:
+        """Make a completely written draft the newest commit."""
         entry = json.dumps({"folder": draft.name, **draft.facts})
-        filesystem.create_text(self._spark, self._entries, f"{version:09d}.json", entry)
+        filesystem.create_text(self._spark, self._entries, f"{draft.version:09d}.json", entry)
 
     def _last_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""

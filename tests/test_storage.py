@@ -82,6 +82,31 @@ def test_only_rows_with_new_keys_are_inserted(spark, tmp_path, pairs):
     assert table.version() == table.insert_new(pairs((3, 9))).version()
 
 
+@pytest.mark.parametrize(
+    "add", [KeyedTable.insert_new, lambda table, rows: table.merge(rows, F.struct("v"))]
+)
+def test_a_large_batch_meets_the_stored_rows_in_one_shuffle(spark, tmp_path, add):
+    def numbers(start, end):
+        return spark.range(start, end).selectExpr("id AS key", "id % 7 AS v")
+
+    table = KeyedTable(spark, tmp_path, ["key"]).replace(numbers(0, 1000))
+    with recorded_plans() as plans:
+        add(table, numbers(500, 120_000))
+    assert not plans.naming("Join") and len(plans.naming(r"Exchange .*\b(key|_part)#")) == 1
+    assert table.read().count() == 120_000 and numbers(0, 120_000).exceptAll(table.read()).isEmpty()
+
+
+def test_only_rows_that_win_change_a_bucket(spark, tmp_path, pairs, any_group_size):
+    table = KeyedTable(spark, tmp_path, ["key"]).merge(pairs(), F.col("v"))
+    rows = pairs(*((key, 5) for key in range(30)), *((None, v) for v in range(9)))
+    version, folders = table.merge(rows, F.col("v")).version(), set(tmp_path.iterdir())
+    assert table.merge(rows, F.col("v")).merge(pairs(), F.col("v")).version() == version
+    assert set(tmp_path.iterdir()) == folders
+    table.merge(rows.union(pairs((0, 6))), F.col("v"))
+    assert len(table.changed_buckets(since=version)) == 1
+    assert_rows(table.read(), [(None, 8), (0, 6), *((key, 5) for key in range(1, 30))])
+
+
 def test_a_part_can_be_replaced_by_nothing(spark, tmp_path, pairs):
     table = PartitionedTable(spark, tmp_path, "key")
     table.replace_parts(pairs((1, 1), (2, 2), (3, 3)), [1, 2, 3])
