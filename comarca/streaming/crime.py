@@ -25,11 +25,14 @@ def keep_crime_totals(
     The stream only tracks which files are new. A batch, at most `files_per_batch` names, is read
     directly and merged into the stored counts, which sets bad reports aside and ignores repeats.
     Spark passes no file without bytes to a stream, so one listing per run sets those aside.
+
+    Batches that are small beside the stored counts are stored and then merged together, at the
+    latest when the run ends. The totals follow every merge.
     """
     totals = crime_updates.totals_table(spark, output)
 
     def merge(documents: Documents) -> None:
-        crime_updates.merge_editions(Reports(documents), output)
+        crime_updates.merge_editions(Reports(documents), output, may_wait=True)
         crime_updates.refresh_totals(spark, output)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
@@ -46,4 +49,5 @@ def keep_crime_totals(
     empty = list_files(spark, folder).where("size = 0")
     if not (totals.exists() and empty.isEmpty()):
         merge(Documents.from_contents(empty.withColumn("content", F.lit(b"")), staged_format(fmt)))
-    return totals
+    crime_updates.merge_waiting(spark, output)
+    return crime_updates.refresh_totals(spark, output)

@@ -121,3 +121,30 @@ def test_a_correction_lowers_the_crime_totals(spark, tmp_path):
     assert_rows(totals.read(), [("Robos", "Enero-marzo", 2020, 2, 8)])
     rejects = crime_updates.quarantine_table(spark, output).read()
     assert_rows(rejects.select("file_id", "reason"), [(3, "no_header"), (4, "empty")])
+
+
+def test_a_backlog_of_reports_does_not_rewrite_the_counts_for_every_batch(spark, tmp_path):
+    header, output = [";1.-Robos", ";Enero-marzo 2020"], str(tmp_path / "out")
+    towns = [f"- Municipio de {name};5" for name in "ABCDEF"]
+    folder = deliver(tmp_path / "in", 1, samples.report(*header, *towns))
+    crime.keep_crime_totals(spark, folder, output)
+    for file_id, name in enumerate("AABG", start=2):
+        report = samples.report(*header, f"- Municipio de {name};{file_id}")
+        deliver(tmp_path / "in", file_id, report)
+    totals = crime.keep_crime_totals(spark, folder, output, files_per_batch=1)
+    assert_rows(totals.read(), [("Robos", "Enero-marzo", 2020, 7, 32)])
+    assert crime_updates.editions_table(spark, output).version() == 3
+
+
+def test_counts_left_waiting_by_a_stop_reach_the_totals(spark, tmp_path):
+    header, output = [";1.-Robos", ";Enero-marzo 2020"], str(tmp_path / "out")
+    towns = [f"- Municipio de {name};5" for name in "ABC"]
+    folder = deliver(tmp_path / "in", 1, samples.report(*header, *towns))
+    totals = crime.keep_crime_totals(spark, folder, output)
+    deliver(tmp_path / "in", 2, samples.report(*header, "- Municipio de A;1"))
+    with stop_at_commit(2):
+        crime.keep_crime_totals(spark, folder, output)
+    assert_rows(totals.read(), [("Robos", "Enero-marzo", 2020, 3, 15)])
+    stored = crime.keep_crime_totals(spark, folder, output).folders()
+    assert_rows(totals.read(), [("Robos", "Enero-marzo", 2020, 3, 11)])
+    assert crime.keep_crime_totals(spark, folder, output).folders() == stored
