@@ -5,12 +5,14 @@ falls in between. All publications are therefore stored, and the versions are de
 """
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comarca.jobs.income_updates import FIGURE, starting_figures
 from comarca.operators.ordered import cut_into_blocks, running_maxima, running_sums
+from comarca.operators.skew import has_large_group
 from comarca.storage.keyed import KeyedTable
 from comarca.storage.scratch import materialize, releasing_steps
 
@@ -31,7 +33,8 @@ def start_history(raw: DataFrame, output: str) -> KeyedTable:
     spark = raw.sparkSession
     first = _publications_table(spark, output)
     first.replace(starting_figures(raw, first))
-    return history_table(spark, output).replace(_versions(first.read()), shows=first.version())
+    history = history_table(spark, output)
+    return history.replace(_versions(history, first.read()), shows=first.version())
 
 
 @releasing_steps()
@@ -44,9 +47,7 @@ def add_revisions(revisions: DataFrame, output: str) -> KeyedTable:
     spark = revisions.sparkSession
     publications, history = _publications_table(spark, output), history_table(spark, output)
     publications.merge(revisions.select(_PUBLICATION), F.struct("revision_id"))
-    if behind := publications.changed_buckets(since=history.fact("shows")):
-        history.upsert(_versions(publications.read_buckets(behind)), shows=publications.version())
-    return history
+    return history.catch_up(publications, partial(_versions, history))
 
 
 def figures_as_of(history: DataFrame, moment: datetime) -> DataFrame:
@@ -59,7 +60,25 @@ def _publications_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/income_publications", [*FIGURE, "published_at"], FIGURE)
 
 
-def _versions(publications: DataFrame) -> DataFrame:
+def _versions(history: KeyedTable, publications: DataFrame) -> DataFrame:
+    """The versions among publications, found within the shuffle that `history` needs anyway."""
+    if has_large_group(publications, FIGURE):
+        return _versions_in_blocks(publications)
+    arranged, figure = history.arrange(publications)
+    oldest_first = Window.partitionBy(figure).orderBy("published_at")
+    compared = arranged.withColumn("last", F.lag(F.struct("total")).over(oldest_first))
+    return compared.where("last IS NULL OR NOT total <=> last.total").select(
+        *figure,
+        F.row_number().over(oldest_first).cast("long").alias("version_no"),
+        "total",
+        "revision_id",
+        F.col("published_at").alias("valid_from"),
+        F.lead("published_at").over(oldest_first).alias("valid_to"),
+    )
+
+
+def _versions_in_blocks(publications: DataFrame) -> DataFrame:
+    """The same when a figure has too many publications for one task."""
     oldest_first = cut_into_blocks(publications, FIGURE, ["published_at"])
     compared = running_maxima(*oldest_first, last=F.struct("published_at", "total"))
     changes = compared.where("last_before IS NULL OR NOT total <=> last_before.total")

@@ -21,7 +21,14 @@ from comarca.sources.formats import CONTACT_FORMAT, CRIME_FORMAT
 from comarca.sources.reports import Reports
 from comarca.storage.tables import Table
 from tests import samples
-from tests.helpers import assert_rows, deliver, frame, session_settings, stop_at_commit
+from tests.helpers import (
+    assert_rows,
+    deliver,
+    frame,
+    recorded_plans,
+    session_settings,
+    stop_at_commit,
+)
 
 FIGURES = "municipios string, distritos string, secciones string, periodo long, total string"
 LOG = "sessionid string, dni string, cp string, funnel_q string"
@@ -244,6 +251,19 @@ def test_a_late_revision_splits_a_period_of_the_history(spark, tmp_path, any_gro
     assert_rows(income_history.figures_as_of(history, day(2)).select("total"), [("2",)])
 
 
+def test_revising_the_history_shuffles_once_for_each_stored_table(spark, tmp_path):
+    output, day = str(tmp_path), datetime(2023, 1, 2, tzinfo=UTC)
+    income_history.start_history(income_rows(spark, ("A", 2019, "1"), (None, 2019, None)), output)
+    changes = revisions(spark, (1, "A", "2", 2), (2, None, None, 2))
+    with recorded_plans() as plans:
+        history = income_history.add_revisions(changes, output)
+    assert not plans.naming("Join") and len(plans.naming("Exchange .*municipios")) == 2
+    assert_rows(
+        history.read().drop("distritos", "secciones", "periodo", "revision_id"),
+        [("A", 1, "1", None, day), ("A", 2, "2", day, None), (None, 1, None, None, None)],
+    )
+
+
 def test_all_three_sources_reach_the_stored_areas_once(spark, tmp_path):
     output, header = str(tmp_path), [";1.-Robos", ";Enero-marzo 2019"]
     texts = samples.report(*header, "- Municipio de A;", "- Municipio de B;2").decode().split("\n")

@@ -107,6 +107,23 @@ def test_only_rows_that_win_change_a_bucket(spark, tmp_path, pairs, any_group_si
     assert_rows(table.read(), [(None, 8), (0, 6), *((key, 5) for key in range(1, 30))])
 
 
+@pytest.mark.parametrize("finer", [0, 1])
+def test_a_derived_table_catches_up_whichever_has_more_buckets(spark, tmp_path, pairs, finer):
+    rows = pairs(*((key, 0) for key in range(5000)))
+    tables = [KeyedTable(spark, tmp_path / name, ["key"]).replace(rows) for name in "ab"]
+    size = sum(size for *_, size in tables[finer].fact("buckets"))
+    with session_settings(spark, {settings.BUCKET_BYTES: size // 9}):
+        tables[finer].replace(rows)
+    source, copy = tables
+    assert len(source.fact("buckets")) != len(copy.fact("buckets"))
+    before = set(copy.replace(rows, shows=source.version()).folders())
+    source.upsert(pairs((7, 1)), deleted=pairs((8, 0)))
+    version = copy.catch_up(source, lambda rows: rows).version()
+    assert_rows(copy.read(), [(key, int(key == 7)) for key in range(5000) if key != 8])
+    assert len(before - set(copy.folders())) <= len(before) / 2
+    assert copy.catch_up(source, lambda rows: rows).version() == version
+
+
 def test_a_part_can_be_replaced_by_nothing(spark, tmp_path, pairs):
     table = PartitionedTable(spark, tmp_path, "key")
     table.replace_parts(pairs((1, 1), (2, 2), (3, 3)), [1, 2, 3])
