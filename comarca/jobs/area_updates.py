@@ -65,7 +65,7 @@ def refresh_areas(
         return table.replace(current)
     changes = materialize(compare_tables(stored, current, ROW_KEY).where("outcome <> 'kept'"))
     deleted = changes.where("outcome = 'deleted'").select("row.*")
-    return table.upsert(changes.where("outcome <> 'deleted'").select("row.*"), deleted)
+    return table.upsert(changes.where("outcome <> 'deleted'").select("row.*"), deleted, copy=False)
 
 
 def _joined(summary: KeyedTable, crime_table: DataFrame, profile: KeyedTable) -> DataFrame:

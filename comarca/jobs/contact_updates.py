@@ -68,13 +68,14 @@ def _answers(rows: DataFrame) -> DataFrame:
 
 def _count(answers: DataFrame) -> DataFrame:
     # Stored answers are distinct, so only the totals have to bring a person's rows together.
-    in_total = answers.groupBy("cp", "dni").agg(F.max("in_history").alias("in_history"))
-    by_answer = answers.where("funnel_q IS NOT NULL").withColumnRenamed("funnel_q", "answer")
-    persons = by_answer.unionByName(in_total, allowMissingColumns=True)
-    newcomer = F.when(~F.col("in_history"), F.col("dni"))
-    return persons.groupBy("cp", "answer").agg(
-        F.count("dni").alias("dnis"), F.count(newcomer).alias("new_dnis")
+    person = F.when(F.isnull("answer"), F.col("dni")).alias("person")
+    groups = contacts.with_totals(answers).groupBy("cp", "answer", person)
+    groups = groups.agg(
+        F.expr("count(dni) AS given"), F.expr("count(dni) FILTER (WHERE in_history) AS known")
     )
+    dnis = F.expr("sum(if(answer IS NULL, least(given, 1), given))")
+    known = F.expr("sum(if(answer IS NULL, least(known, 1), known))")
+    return groups.groupBy("cp", "answer").agg(dnis.alias("dnis"), (dnis - known).alias("new_dnis"))
 
 
 def _widen(counts: DataFrame, answers: list[str] | None = None) -> DataFrame:

@@ -290,3 +290,61 @@ def test_all_three_sources_reach_the_stored_areas_once(spark, tmp_path):
     version = area_updates.refresh_areas(landed, *changes, output).version()
     assert_rows(table.read().select(shown), new)
     assert area_updates.refresh_areas(landed, *changes, output).version() == version
+
+
+def test_a_refresh_makes_no_second_copies_and_no_unused_counts(spark, tmp_path):
+    output, header = str(tmp_path), [";1.-Robos", ";Enero-marzo 2019"]
+    texts = samples.report(*header, "- Municipio de A;2").decode().splitlines()
+    lines = [(1, number, text) for number, text in enumerate(texts)]
+    schema = "report_id long, line_no long, line_text string"
+    landed = crime.landed_reports(frame(spark, schema, lines)).materialized()
+    log = frame(spark, LOG, [("s", "X", "28001", "Piso")])
+    area_updates.store_areas(income_rows(spark, ("28001 A", 2019, "10")), landed, log, output)
+
+    edition = deliver(tmp_path / "crime", 1, samples.report(*header, "- Municipio de A;7"))
+    export = deliver(tmp_path / "contact", 1, "sessionID;DNI;CP;funnel_Q\n")
+    changes = (
+        revisions(spark, (1, "28001 A", "25", 1)),
+        Reports(read_folder(spark, edition, CRIME_FORMAT)),
+        contacts.parse_exports(read_folder(spark, export, CONTACT_FORMAT)),
+    )
+    with recorded_plans() as plans:
+        table = area_updates.refresh_areas(landed, *changes, output)
+    assert not plans.naming(r"FileScan parquet \[[^\]]*crime_type#[^\]]*received_at#")
+    assert len(plans.naming(r"FileScan parquet \[[^\]]*Robos_2019#")) == 2
+    assert not plans.naming(r"isnotnull\(revision_id")
+    assert_rows(table.read().select("total_imputed", "Robos_2019", "Piso"), [(25.0, 7, 1)])
+
+
+def test_stored_answers_are_counted_in_one_scan_whatever_is_null(spark, tmp_path):
+    def log(*rows):
+        return frame(spark, LOG, [("s", *row) for row in rows * 2])
+
+    history = log(("A", "1", "x"), ("A", "1", None), (None, "2", "x"), ("A", None, "x"))
+    delivered = log(("A", "1", ""), ("B", "1", "x"), ("B", "1", ""), ("", "3", None))
+    with recorded_plans() as plans:
+        contact_updates.store_history(history, str(tmp_path))
+    assert len(plans.naming(r"FileScan parquet \[[^\]]*in_history#")) == 1
+    contact_updates.merge_delivery(delivered, str(tmp_path))
+    assert_rows(
+        contact_updates.counts_table(spark, str(tmp_path)).read(),
+        [
+            ("1", None, 2, 1),
+            ("1", "x", 2, 1),
+            ("1", "", 2, 2),
+            ("2", None, 0, 0),
+            ("2", "x", 0, 0),
+            ("3", None, 1, 1),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("cells", "is_hot"), [("123456", True), ("12????", False), ("1", False)])
+def test_only_a_hot_count_is_reduced_before_it_is_merged(spark, tmp_path, cells, is_hot):
+    lines = [*(f"- Municipio de A;{cell}" for cell in cells), "- Municipio de ;8", ";9"]
+    folder = deliver(tmp_path / "in", 1, samples.report(";1.-Robos", ";Enero-marzo 2019", *lines))
+    reports = Reports(read_folder(spark, folder, CRIME_FORMAT))
+    with session_settings(spark, {settings.MAX_GROUP_ROWS: 5}), recorded_plans() as plans:
+        table = crime_updates.merge_editions(reports, str(tmp_path))
+    assert bool(plans.naming("partial_max_by")) == is_hot
+    assert_rows(table.read().select("municipio", "cases"), [("A", 1)])
