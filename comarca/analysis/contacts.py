callers_rollup: count persons per code before rolling up

Symptom: Tasks held far more than their input, and spilled once they got about a million rows each.
Evidence: Every distinct answer was copied into six grouping sets, person included, and hashed again. On 2M rows that stage held 159 MB in a task and shuffled 6.4M rows.
Fix: Order each person's distinct codes, count the person on their first row in each code, province and the country, and roll up those few additive counts.
Effect: at 1 GB of input CPU 508 -> 404 s, shuffle 2.22 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 906 -> 237 MB; at 6 GB of input CPU 4301 -> 1432 s, shuffle 10.32 -> 6.01 GB, spill 4.14 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 90 -> 21 s, peak JVM execution memory of a task 1778 -> 403 MB; with hot keys, at 1 GB of input CPU 536 -> 393 s, shuffle 2.40 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 1007 -> 271 MB.

@@ -4,32 +4,61 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.functions.arguments import not_null
 from comarca.functions.places import postal_code, province
 from comarca.functions.text import clean_session_id
 from comarca.operators.skew import broadcast_if_few, has_large_group
-from comarca.plans.contacts import ANSWER_KEY
+from comarca.plans.contacts import ANSWER_KEY, with_totals
 from comarca.storage.scratch import materialize
 
 
 def callers_rollup(log: DataFrame) -> DataFrame:
     """Exact distinct persons per code, province and country: by answer, and in all under null."""
-    answers = log.select("dni", postal_code("cp").alias("cp"), F.col("funnel_q").alias("answer"))
-    answers = answers.where(not_null("dni", "cp")).distinct().withColumn("province", province("cp"))
     areas = [["province", "cp"], ["province"], []]
     level = (
         F.when(F.col("cp").isNotNull(), "code")
         .when(F.col("province").isNotNull(), "province")
         .otherwise("country")
     )
+    dnis = (
+        F.when(F.col("cp").isNotNull(), F.col("in_code"))
+        .when(F.col("province").isNotNull(), F.col("in_province"))
+        .otherwise(F.col("in_country"))
+    )
     return (
-        answers.groupingSets([*areas, *([*a, "answer"] for a in areas)], "province", "cp", "answer")
-        .agg(F.count_distinct("dni").alias("dnis"), F.grouping("answer").alias("any_answer"))
-        .where("any_answer = 1 OR answer IS NOT NULL")
-        .select(level.alias("geo_level"), "province", "cp", "answer", "dnis")
+        _persons_per_code(log)
+        .withColumn("province", province("cp"))
+        .groupingSets([[*area, "answer"] for area in areas], "province", "cp", "answer")
+        .agg(*(F.sum(name).alias(name) for name in ("in_code", "in_province", "in_country")))
+        .select(level.alias("geo_level"), "province", "cp", "answer", dnis.alias("dnis"))
+    )
+
+
+def _persons_per_code(log: DataFrame) -> DataFrame:
+    """Per `cp` and `answer`, the persons that it counts `in_code`, `in_province` and `in_country`.
+
+    A person counts only on their first row in each area, in order of codes, so these counts add
+    up. Repeats collapse before that: however often a person calls, they keep one row per code and
+    answer.
+    """
+
+    def entering(area: Column, previous_area: Column) -> Column:
+        return F.count_if(~area.eqNullSafe(previous_area))
+
+    rows = log.select("dni", postal_code("cp").alias("cp"), "funnel_q").where(not_null("dni", "cp"))
+    by_code = Window.partitionBy("dni", "answer").orderBy("cp")
+    return (
+        with_totals(rows.distinct())
+        .withColumn("previous", F.lag("cp").over(by_code))
+        .groupBy("cp", "answer")
+        .agg(
+            entering(F.col("cp"), F.col("previous")).alias("in_code"),
+            entering(province("cp"), province("previous")).alias("in_province"),
+            F.count_if(F.isnull("previous")).alias("in_country"),
+        )
     )
 
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from comarca.analysis.contacts import callers_rollup
 from comarca.operators import columns, distinct, joins
 from tests.helpers import assert_rows, frame, rows_of, session_settings
 
@@ -100,3 +101,23 @@ def test_code_join_keeps_leading_zeros_and_unmatched_rows(spark):
     right = frame(spark, "cp string, n long", [(" 08001", 4), ("8001", 5), (None, 6)])
     enriched = joins.enrich_by_code(left, right, "cp")
     assert_rows(enriched, [(1, "08001", 4), (2, "28001", None), (3, None, None)])
+
+
+@pytest.mark.parametrize("size", [0, 200])
+def test_a_caller_counts_once_in_each_area(spark, size):
+    # Persons, codes and answers are made up for the test.
+    pick = random.Random(3).choice
+    codes = {"28001": "28001", "\t28001 ": "28001", "28002": "28002", "08001": "08001"}
+    written = [*codes, None, "", "2800", "28O01"]
+    rows = [
+        (pick([None, "", "a", *"ABCDEFGHIJKL"]), pick(written), pick([None, "", "Piso", "piso"]))
+        for _ in range(size)
+    ]
+    persons = {}
+    for dni, code, answer in rows:
+        if dni is not None and (cp := codes.get(code)):
+            areas = [("code", cp[:2], cp), ("province", cp[:2], None), ("country", None, None)]
+            for cell in [(*area, given) for area in areas for given in (answer, None)]:
+                persons.setdefault(cell, set()).add(dni)
+    log = frame(spark, "dni string, cp string, funnel_q string", rows * 2)
+    assert_rows(callers_rollup(log), [(*cell, len(dnis)) for cell, dnis in persons.items()])

@@ -3,6 +3,7 @@
 import pytest
 
 from comarca import settings
+from comarca.analysis.contacts import callers_rollup
 from comarca.analysis.crime import top_municipalities
 from comarca.jobs import load
 from comarca.plans import contacts, crime, income
@@ -38,6 +39,13 @@ def test_the_profile_scans_three_columns_once(spark, data_dir, plan_of):
     assert "[IsNotNull(cp)], ReadSchema: struct<dni:string,cp:string,funnel_q:string>" in plan
 
 
+def test_callers_are_counted_before_they_are_rolled_up(spark, data_dir, plan_of):
+    plan = plan_of(callers_rollup(Inputs(spark, data_dir).contact_log()))
+    assert plan.count("FileScan") == 1
+    assert not [line for line in plan.splitlines() if "Expand" in line and "dni#" in line]
+    assert "HashAggregate" in plan.rpartition("Exchange")[2]
+
+
 def test_small_files_are_parsed_without_a_shuffle(spark, tmp_path, plan_of):
     exports = read_folder(spark, deliver(tmp_path / "a", 1, samples.CONTACT), CONTACT_FORMAT)
     reports = read_folder(spark, deliver(tmp_path / "b", 1, samples.CRIME), CRIME_FORMAT)
