@@ -29,6 +29,7 @@ CODES_AS_TEXT = dict.fromkeys(("CP", "DNI", "sessionID", "phone_token"), "text")
 
 _REQUIRED = {"contact": contacts.REQUIRED, "income": income.HEADER}
 _RECORD = ["file_id", "record_no"]
+_NUMBER_TYPES = ("integer", "decimal")
 
 
 @releasing_steps()
@@ -54,9 +55,14 @@ def load_typed_sources(
     def load(source: str) -> DataFrame:
         fmt, prefix = formats[source], f"{output}/{source}"
         rows = materialize(_split(read_folder(spark, folders[source], fmt), _REQUIRED.get(source)))
-        write_quarantine(Records(rows).quarantine(), f"{prefix}_quarantine")
-        schemas = materialize(_describe_columns(rows.where("status = 'ok'"), fmt))
-        _write_typed(rows.where("status = 'ok'"), schemas, declared, fmt, prefix)
+        # Heads and rejects lie scattered among the records, so one scan picks out both.
+        aside = materialize(rows.where("record_no = 0 OR status <> 'ok'").drop("headers", "fields"))
+        write_quarantine(Records(aside).quarantine(), f"{prefix}_quarantine")
+        keys = header_keys(aside.where("status = 'ok'"), F.col("keys"))
+        per_file = materialize(_describe_columns(rows.where("status = 'ok'"), fmt))
+        # There are no more distinct headers than keys, whose number has just been checked.
+        schemas, inferred = _source_types(per_file)
+        _write_typed(rows.where("status = 'ok'"), keys, inferred, declared, fmt, prefix)
         return schemas.select(F.lit(source).alias("source"), "*")
 
     described = side_by_side(spark, *(partial(load, source) for source in folders))
@@ -107,27 +113,33 @@ def _describe_columns(rows: DataFrame, fmt: TextFormat) -> DataFrame:
     cells = cells.withColumn("value", null_if_missing(F.get("fields", "column_no")))
     cells = cells.withColumns({kind: _read(F.col("value"), kind, fmt) for kind in TYPES[1:]})
     fitting = (F.when(F.isnotnull(kind), TYPES.index(kind)) for kind in TYPES[1:])
-    per_file = materialize(
-        cells.groupBy("file_id", "column_no", F.expr("nullif(header, '') AS header")).agg(
-            F.count("value").alias("filled"),
-            F.count("decimal").alias("numbers"),
-            F.min("decimal").alias("min_number"),
-            F.max("decimal").alias("max_number"),
-            F.max(F.coalesce(*fitting, F.lit(0))).alias("file_type"),
-        )
+    return cells.groupBy("file_id", "column_no", F.expr("nullif(header, '') AS header")).agg(
+        F.count("value").alias("filled"),
+        F.count("decimal").alias("numbers"),
+        F.min("decimal").alias("min_number"),
+        F.max("decimal").alias("max_number"),
+        F.max(F.coalesce(*fitting, F.lit(0))).alias("file_type"),
     )
-    widest = per_file.groupBy("header").agg(F.max("file_type").alias("source_type"))
-    described = join_null_safe(per_file, broadcast_if_few(widest), ["header"], "inner")
-    return described.withColumns({c: F.get(F.lit(TYPES), c) for c in ("file_type", "source_type")})
+
+
+def _source_types(per_file: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The described columns with their `source_type`, and that type for each header."""
+    widest = per_file.groupBy("header").agg(F.max("file_type").alias("source_type")).toArrow()
+    by_header = {row["header"] or "": TYPES[row["source_type"]] for row in widest.to_pylist()}
+    lookup = broadcast_if_few(per_file.sparkSession.createDataFrame(widest))
+    named = {c: F.get(F.lit(TYPES), c) for c in ("file_type", "source_type")}
+    return join_null_safe(per_file, lookup, ["header"], "inner").withColumns(named), by_header
 
 
 def _write_typed(
-    rows: DataFrame, schemas: DataFrame, declared: Mapping[str, str], fmt: TextFormat, prefix: str
+    rows: DataFrame,
+    keys: list[str],
+    inferred: Mapping[str, str],
+    declared: Mapping[str, str],
+    fmt: TextFormat,
+    prefix: str,
 ) -> None:
-    keys = header_keys(rows.where("record_no = 0"), F.col("keys"))
-    # There are no more distinct headers than keys, whose number has just been checked.
-    inferred = schemas.selectExpr("coalesce(header, '')", "source_type").distinct().collect()
-    types = dict(inferred) | dict(declared)
+    types = {**inferred, **declared}
     headers = list(map(without_number, keys))
     names = unique_names([*_RECORD, *headers])[len(_RECORD) :]
 
@@ -141,9 +153,11 @@ def _write_typed(
         text = F.when(values[name].isNull(), F.col(quote(name)))
         return F.struct(F.lit(name), F.lit(f"not_{types[header]}"), text)
 
-    misfits = (misfit(n, header) for n, header in zip(names, headers) if header in declared)
+    # Every value fits its inferred type and fits as text, so only declared numbers are searched.
+    misfits = [misfit(n, h) for n, h in zip(names, headers) if declared.get(h) in _NUMBER_TYPES]
     listed = F.array(*misfits).cast("array<struct<column_name:string, reason:string, text:string>>")
-    write_quarantine(texts.select(*_RECORD, F.inline(listed)).dropna(), f"{prefix}_misfits")
+    searched = texts if misfits else texts.limit(0)
+    write_quarantine(searched.select(*_RECORD, F.inline(listed)).dropna(), f"{prefix}_misfits")
 
 
 def _read(text: Column, kind: str, fmt: TextFormat) -> Column:

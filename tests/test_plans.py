@@ -5,7 +5,7 @@ import pytest
 from comarca import settings
 from comarca.analysis.contacts import callers_rollup
 from comarca.analysis.crime import top_municipalities
-from comarca.jobs import load
+from comarca.jobs import load, typed
 from comarca.plans import contacts, crime, income
 from comarca.queries.inputs import Inputs
 from comarca.session import side_by_side
@@ -13,6 +13,7 @@ from comarca.sources.folders import read_folder
 from comarca.sources.formats import CONTACT_FORMAT, CRIME_FORMAT, INCOME_FORMAT
 from comarca.sources.reports import Reports
 from comarca.storage.scratch import materialize
+from comarca.storage.tables import Table
 from tests import samples
 from tests.helpers import assert_rows, deliver, recorded_plans, rows_of, session_settings
 
@@ -80,6 +81,48 @@ def test_a_load_reads_its_files_once(spark, tmp_path, any_file_size, job, conten
     assert len(plans.naming("FileScan text")) <= 1
 
 
+@pytest.mark.parametrize(
+    ("kind", "scans", "misfits"),
+    [("text", 2, []), ("integer", 3, [(1, 1, "n_2", "not_integer", "x")] * 2)],
+)
+def test_a_typed_load_scans_for_misfits_only_if_any_can_exist(
+    spark, tmp_path, kind, scans, misfits
+):
+    # Made-up exports: one id three times, blank and repeated headers, bad files and records.
+    header, folder = "sessionID;DNI;CP;funnel_Q", tmp_path / "in"
+    for received in (1, 2):
+        deliver(folder, 1, f"{header};n;n\ns;NA;08001;;1;x\ns\n1;2;3;4;5;6;7\n", received)
+    deliver(folder, 1, f"{header};;n\ns;A;;Piso;0.5;2\n", received=3)
+    for file_id, content in [(2, f"{header};unused\n"), (3, "other\n1\n"), (4, "")]:
+        deliver(folder, file_id, content)
+    with recorded_plans() as plans:
+        schemas = typed.load_typed_sources(
+            spark, {"contact": str(folder)}, str(tmp_path), declared={"CP": "text", "n": kind}
+        )
+
+    def table(name):
+        return Table(spark, tmp_path / f"contact_{name}").read()
+
+    assert_rows(table("misfits"), misfits)
+    assert table("misfits").columns == ["file_id", "record_no", "column_name", "reason", "text"]
+    rejects = [(1, "overlong"), (1, "overlong"), (3, "bad_header"), (4, "empty")]
+    assert_rows(table("quarantine").select("file_id", "reason"), rejects)
+    assert table("typed").columns[6:] == ["unnamed", "unused", "n", "n_2"]
+    records = [("08001", None), (None, None)] * 2 + [(None, 0.5)]
+    assert_rows(table("typed").select("CP", "unnamed"), records)
+    assert_rows(
+        schemas.read().where("column_no > 3").drop("source"),
+        [
+            (1, 4, "n", 2, 2, 1.0, 1.0, "integer", "text"),
+            (1, 4, None, 1, 1, 0.5, 0.5, "decimal", "decimal"),
+            (1, 5, "n", 3, 1, 2.0, 2.0, "text", "text"),
+            (2, 4, "unused", 0, 0, None, None, "empty", "empty"),
+        ],
+    )
+    assert len(plans.naming("FileScan parquet .*fields#")) == scans
+    assert len(plans.naming("FileScan parquet .*header#")) == 2
+
+
 def test_the_income_copy_has_only_the_years_and_columns_in_use(spark, tmp_path):
     folder = deliver(tmp_path, 1, samples.INCOME + b"1;2;3;2018;5;6")
     downloads = income.parse_downloads(read_folder(spark, folder, INCOME_FORMAT))
